@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +87,17 @@ def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet") -> str:
     A table is a folder of immutable versions, so a job never overwrites data
     that its own plan is still reading.
     """
-    path = f"{table_dir.rstrip('/')}/v-{uuid.uuid4().hex}"
+    path = f"{table_dir.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").format(fmt).save(path)
     return path
+
+
+def latest_version_path(spark: SparkSession, table_dir: str) -> str | None:
+    """Path of the newest version folder of a versioned table, or None when it has none."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(jvm_path)
+                   if st.isDirectory() and st.getPath().getName().startswith("v-"))
+    return f"{table_dir.rstrip('/')}/{names[-1]}" if names else None
