@@ -7,6 +7,7 @@ temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,8 +47,9 @@ def apply_required_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the cluster names none, because lineage cuts and job outputs
-    must land on storage every executor can reach.
+    On a cluster the setting is required, because lineage cuts and job
+    outputs must land on storage every executor can reach; a single-machine
+    (local) session without it gets a fresh private folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -56,7 +58,12 @@ def checkpoint_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir() or root
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job outputs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job outputs")
+        # A single-machine session has no shared storage to name; use a fresh private folder.
+        root = tempfile.mkdtemp(prefix="ledgerlake-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
