@@ -26,12 +26,13 @@ from ledgerlake.sources.tables import read_table, table_path
 PREVIEW_ROWS = 10
 NO_DATA = '{"message": "No data"}'
 
-# Report sections in page order, with the order of their preview rows.
+# Report sections in page order, with the columns ordering their preview rows
+# (ascending, nulls first).
 SECTIONS = [
-    ("inventory_summary", [F.col("product_id").asc()]),
-    ("movement_summary", [F.col("product_id").asc()]),
-    ("warehouse_summary", [F.col("site_id").asc(), F.col("dst").asc_nulls_first()]),
-    ("financial_summary", [F.col("inventory_id").asc()]),
+    ("inventory_summary", ["product_id"]),
+    ("movement_summary", ["product_id"]),
+    ("warehouse_summary", ["site_id", "dst"]),
+    ("financial_summary", ["inventory_id"]),
 ]
 
 
@@ -105,8 +106,9 @@ def report_preview_rows(sections: dict[str, DataFrame], n: int = PREVIEW_ROWS) -
     so no section is sorted or collected whole.
     """
     parts = []
-    for position_in_page, (name, order) in enumerate(SECTIONS):
+    for position_in_page, (name, order_cols) in enumerate(SECTIONS):
         df = sections[name]
+        order = [F.col(c).asc_nulls_first() for c in order_cols]
         top = df.orderBy(*order).limit(n)
         rows = top.select(F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTIONS).alias("row_json"),
                           *df.columns)

@@ -20,7 +20,7 @@ from ledgerlake.sources.files import write_version
 from ledgerlake.sources.tables import read_table
 
 # The relational movement table: its columns, in order, with their types.
-RELATIONAL_MOVEMENTS = StructType.fromDDL(
+RELATIONAL_MOVEMENTS_DDL = (
     "movement_id bigint, movement_reference string, product_id bigint, from_warehouse_id bigint, "
     "to_warehouse_id bigint, quantity decimal(18,4), movement_type string, reason string, "
     "related_table string, related_id bigint, created_by string, created_at timestamp")
@@ -32,7 +32,8 @@ def _tables(spark: SparkSession, data_dir: str, names=TABLES) -> dict[str, DataF
 
 def conform_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Movement rows brought to the relational movement table's columns and types."""
-    return cleaning.conform_table(read_table(spark, data_dir, "stock_movements"), RELATIONAL_MOVEMENTS,
+    return cleaning.conform_table(read_table(spark, data_dir, "stock_movements"),
+                                  StructType.fromDDL(RELATIONAL_MOVEMENTS_DDL),
                                   {"created_at": ts_lit(settings.as_of)})
 
 
