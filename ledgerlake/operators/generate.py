@@ -111,9 +111,17 @@ def weighted_sample(spark: SparkSession, items: DataFrame, item_col: str, weight
 
 
 def product_weights(products: DataFrame, seed: int) -> DataFrame:
-    """Weight 5 for a random fifth of the products (by hash), else 1."""
-    heavy = uniform(seed, "product_id", "heavy") < F.lit(HEAVY_PRODUCT_SHARE)
-    return products.select("product_id", F.when(heavy, HEAVY_PRODUCT_WEIGHT).otherwise(1).alias("weight"))
+    """Weight 5 for a random fifth of the products, else 1.
+
+    The fifth is exact: products are ranked by a seeded hash (a distributed
+    running count) and the first ``floor(n / 5)`` are heavy.
+    """
+    ids = products.select("product_id").filter(F.col("product_id").isNotNull())
+    n = ids.count()
+    keyed = ids.withColumn("_h", F.xxhash64(F.lit(seed), F.col("product_id"), F.lit("heavy")))
+    ranked_ids = global_running_sum(keyed, [("_h", True), ("product_id", True)], {"_rank": F.lit(1).cast("bigint")})
+    heavy = F.col("_rank") <= F.lit(int(n * HEAVY_PRODUCT_SHARE))
+    return ranked_ids.select("product_id", F.when(heavy, HEAVY_PRODUCT_WEIGHT).otherwise(1).alias("weight"))
 
 
 def _type_from(u: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.session import run_folder
@@ -17,9 +18,14 @@ def publish(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None =
     and is returned as it is.
     """
     out_dir = out_dir or run_folder(spark, name)
-    written = sink_parquet(df, out_dir, name)
+    # The emptiness probe, the Parquet write and the CSV write share one computation.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        written = sink_parquet(kept, out_dir, name)
+        if written and csv:
+            sink_csv(kept, out_dir, name)
+    finally:
+        kept.unpersist()
     if not written:
         return df
-    if csv:
-        sink_csv(df, out_dir, name)
     return spark.read.parquet(output_path(out_dir, name, "parquet"))
