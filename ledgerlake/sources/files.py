@@ -15,11 +15,11 @@ log = logging.getLogger(__name__)
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CSV_OPTIONS = {
     "header": "true",
-    # Keep leading and trailing spaces, and tell an empty string from a null.
+    # Keep leading and trailing spaces. A null is written as \N and an empty
+    # string as "", so the two stay distinct when the file is read back.
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": "\"\"",
+    "nullValue": "\\N",
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
     "dateFormat": "yyyy-MM-dd",
     "escape": "\"",
