@@ -61,7 +61,7 @@ def audit_stock_changes(changes: DataFrame, table: str, key: str, as_of) -> Data
                           data.alias("row_data"))
 
 
-def audit_trail(entries: DataFrame, buckets: int = 64) -> DataFrame:
+def audit_trail(entries: DataFrame, buckets: int | None = None) -> DataFrame:
     """Entries newest first (ties by record id) with a stable 1-based position."""
     keyed = entries.withColumn("_t", F.unix_micros("changed_at"))
     ranked = global_running_sum(keyed, [("_t", False), ("record_id", True)],

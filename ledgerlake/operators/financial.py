@@ -24,7 +24,7 @@ def holding_cost(inventory: DataFrame, rate: float = HOLDING_COST_RATE) -> DataF
     return valued.withColumn("annual_holding_cost", F.col("inventory_value") * F.lit(float(rate)))
 
 
-def value_pareto(inventory: DataFrame, buckets: int = 64) -> DataFrame:
+def value_pareto(inventory: DataFrame, buckets: int | None = None) -> DataFrame:
     """Products by summed value, descending (ties by id), with running value and share.
 
     The share divides by the grand total, or by 1 when the total is not
@@ -46,12 +46,12 @@ def abc_label(share, a: float = CLASS_A_SHARE, b: float = CLASS_B_SHARE):
 
 
 def abc_classification(inventory: DataFrame, a: float = CLASS_A_SHARE, b: float = CLASS_B_SHARE,
-                       buckets: int = 64) -> DataFrame:
+                       buckets: int | None = None) -> DataFrame:
     """Class A up to cumulative share ``a``, B up to ``b``, else C; the share includes the product."""
     return value_pareto(inventory, buckets).select("product_id", abc_label(F.col("pct_cum"), a, b).alias("class"))
 
 
-def financial_summary(inventory: DataFrame, rate: float = HOLDING_COST_RATE, buckets: int = 64) -> DataFrame:
+def financial_summary(inventory: DataFrame, rate: float = HOLDING_COST_RATE, buckets: int | None = None) -> DataFrame:
     """Each inventory row with value, annual holding cost and its product's class."""
     classes = abc_classification(inventory, buckets=buckets)
     return holding_cost(inventory, rate).join(classes, "product_id", "left").select(

@@ -9,7 +9,7 @@ from ledgerlake.operators.scans import global_running_sum
 
 
 def assign_ids(df: DataFrame, order: list[tuple[str, bool]], start: int = 1, out: str = "new_id",
-               buckets: int = 64) -> DataFrame:
+               buckets: int | None = None) -> DataFrame:
     """Consecutive ids ``start, start+1, ...`` following ``order`` across the whole table.
 
     ``order`` is a list of (column, ascending) ending in a unique column. The

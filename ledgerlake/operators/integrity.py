@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.joins import bounded_broadcast
+
 # Required (NOT NULL) columns of the relational schema, per table.
 NOT_NULL = {
     "warehouses": ["code", "name", "is_active"],
@@ -121,33 +123,48 @@ def _key_text(cols: list[str]):
 
 
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
-    """Key values held by two or more rows; rows with a null key column never collide."""
+    """Key values held by two or more rows; rows with a null key column never collide.
+
+    Every (table, key) pair is brought to text form and counted in one
+    aggregate, so the whole check is a single shuffle with map-side combining.
+    """
     parts = []
     for table, df in tables.items():
         for cols in [[df.columns[0]]] + UNIQUE_KEYS.get(table, []):
-            dup = (df.select(*cols).dropna(subset=cols).groupBy(*cols).count()
-                   .filter(F.col("count") > 1))
-            parts.append(dup.select(F.lit(table).alias("table_name"), F.lit(",".join(cols)).alias("key_columns"),
-                                    _key_text(cols).alias("key_value"), F.col("count").alias("occurrences")))
-    return _union(parts)
+            parts.append(df.dropna(subset=cols).select(F.lit(table).alias("table_name"),
+                                                       F.lit(",".join(cols)).alias("key_columns"),
+                                                       _key_text(cols).alias("key_value")))
+    return (_union(parts).groupBy("table_name", "key_columns", "key_value")
+            .agg(F.count(F.lit(1)).alias("occurrences")).filter(F.col("occurrences") > 1))
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Non-null references with no parent row, once per (table, column, row key)."""
-    parts = []
+    """Non-null references with no parent row, once per (table, column, row key).
+
+    References are first reduced to their distinct values per (table,
+    column), so a value used by a third of all rows is one row before any
+    join; only the dangling values are then matched back to the child rows.
+    """
+    refs, parents = [], []
     for child, column, parent, parent_id in FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue
-        c = tables[child]
-        key = c.columns[0]
-        parents = tables[parent].select(F.col(parent_id).alias("_parent")).distinct()
-        dangling = (c.select(F.col(key).cast("string").alias("row_key"), F.col(column).alias("ref_value"))
-                    .filter(F.col("ref_value").isNotNull())
-                    .join(parents, F.col("ref_value") == F.col("_parent"), "left_anti"))
-        parts.append(dangling.select(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
-                                     "row_key", "ref_value"))
-    return (_union(parts).groupBy("table_name", "column_name", "row_key")
-            .agg(F.min("ref_value").alias("ref_value")))
+        refs.append(tables[child].select(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
+                                         F.lit(parent).alias("_parent_table"), F.col(column).alias("ref_value"))
+                    .filter(F.col("ref_value").isNotNull()))
+        parents.append(tables[parent].select(F.lit(parent).alias("_parent_table"), F.col(parent_id).alias("ref_value")))
+    distinct_refs = _union(refs).distinct()
+    dangling = distinct_refs.join(_union(parents).distinct(), ["_parent_table", "ref_value"], "left_anti")
+    rows = []
+    for child, column, parent, _ in FOREIGN_KEYS:
+        if child not in tables or parent not in tables:
+            continue
+        key = tables[child].columns[0]
+        rows.append(tables[child].select(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
+                                         F.col(key).cast("string").alias("row_key"), F.col(column).alias("ref_value")))
+    missing = dangling.select("table_name", "column_name", "ref_value")
+    return (_union(rows).join(bounded_broadcast(missing), ["table_name", "column_name", "ref_value"], "left_semi")
+            .groupBy("table_name", "column_name", "row_key").agg(F.min("ref_value").alias("ref_value")))
 
 
 def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:

@@ -74,8 +74,8 @@ def _positions(legs: DataFrame, chunk_seconds: int) -> DataFrame:
     )
 
 
-def _emptied_at(positions: DataFrame, rows_per_chunk: int) -> DataFrame:
-    """For each layer, the time of the first debit whose ``taken`` reaches the layer's upper bound.
+def _layers_with_emptying(positions: DataFrame, rows_per_chunk: int) -> DataFrame:
+    """Each layer with its remaining quantity and the time of the first debit whose ``taken`` reaches its upper bound.
 
     Layer bounds and debit positions are merged along the quantity axis:
     sorted by (value, layers before debits, ledger order), the emptying debit
@@ -88,11 +88,16 @@ def _emptied_at(positions: DataFrame, rows_per_chunk: int) -> DataFrame:
                        / F.greatest(F.lit(1.0), F.col("_key_rows") / F.lit(float(rows_per_chunk))),
                        F.lit(1e-9))
     common = [*KEY, "moved_at", "movement_id", "leg_no", width.alias("_w")]
-    layer_rows = positions.filter(F.col("delta") > 0).select(
+    q = F.col("delta")
+    consumed = F.least(q, F.greatest(F.lit(0).cast(QTY), F.col("taken_final") - (F.col("cum_in") - q)))
+    layer_rows = positions.filter(q > 0).select(
         *common, F.col("cum_in").alias("_v"), F.lit(0).alias("_kind"),
-        F.lit(None).cast("timestamp").alias("_debit_at"))
-    debit_rows = positions.filter(F.col("delta") < 0).select(
-        *common, F.col("taken").alias("_v"), F.lit(1).alias("_kind"), F.col("moved_at").alias("_debit_at"))
+        F.lit(None).cast("timestamp").alias("_debit_at"),
+        q.cast(QTY).alias("received_qty"), (q - consumed).cast(QTY).alias("remaining_qty"), "unit_cost")
+    debit_rows = positions.filter(q < 0).select(
+        *common, F.col("taken").alias("_v"), F.lit(1).alias("_kind"), F.col("moved_at").alias("_debit_at"),
+        F.lit(None).cast(QTY).alias("received_qty"), F.lit(None).cast(QTY).alias("remaining_qty"),
+        F.lit(None).cast(QTY).alias("unit_cost"))
     merged = (layer_rows.unionByName(debit_rows)
               .withColumn("_vc", F.floor(F.col("_v").cast("double") / F.col("_w"))))
     # Descending order turns "next debit after" into "latest debit before", an incremental frame.
@@ -107,23 +112,15 @@ def _emptied_at(positions: DataFrame, rows_per_chunk: int) -> DataFrame:
     w_later = (Window.partitionBy(*KEY).orderBy(F.col("_vc").desc())
                .rowsBetween(Window.unboundedPreceding, -1))
     later = chunk_first.select(*KEY, "_vc", F.last("_first", ignorenulls=True).over(w_later).alias("_next_later"))
-    return (local.filter(F.col("_kind") == 0).select(*KEY, "_vc", "movement_id", "_next_in_chunk")
+    emptied = F.coalesce("_next_in_chunk", "_next_later")
+    return (local.filter(F.col("_kind") == 0)
             .join(later, [*KEY, "_vc"], "left")
-            .select(*KEY, "movement_id", F.coalesce("_next_in_chunk", "_next_later").alias("consumed_at")))
+            .select("movement_id", *KEY, "received_qty", "remaining_qty", "unit_cost",
+                    F.col("moved_at").alias("received_at"),
+                    F.when(F.col("remaining_qty") == 0, emptied).alias("consumed_at")))
 
 
 def cost_layers(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS,
                 rows_per_value_chunk: int = ROWS_PER_VALUE_CHUNK) -> DataFrame:
     """One layer per credit leg with what remains of it and when it was emptied."""
-    pos = _positions(legs, chunk_seconds)
-    q = F.col("delta")
-    lower = F.col("cum_in") - q
-    consumed = F.least(q, F.greatest(F.lit(0).cast(QTY), F.col("taken_final") - lower))
-    layers = (pos.filter(q > 0)
-              .select(*KEY, "movement_id", q.cast(QTY).alias("received_qty"),
-                      (q - consumed).cast(QTY).alias("remaining_qty"), "unit_cost",
-                      F.col("moved_at").alias("received_at")))
-    emptied = _emptied_at(pos, rows_per_value_chunk)
-    return (layers.join(emptied, [*KEY, "movement_id"], "left")
-            .withColumn("consumed_at", F.when(F.col("remaining_qty") == 0, F.col("consumed_at")))
-            .select(*LAYER_COLUMNS))
+    return _layers_with_emptying(_positions(legs, chunk_seconds), rows_per_value_chunk).select(*LAYER_COLUMNS)

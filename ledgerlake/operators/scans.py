@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.columns import lexicographic_ge
 
 ROWS_PER_SAMPLED_BOUNDARY = 64
+# Target rows per range bucket of a global scan, and the most buckets used.
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 1024
 
 
 def _order_keys(df: DataFrame, order: list[tuple[str, bool]]) -> list[Column]:
@@ -47,16 +50,21 @@ def _bucket_expr(keys: list[Column], bounds: list[tuple]) -> Column:
     return search(0, len(bounds))
 
 
-def sample_bounds(df: DataFrame, keys: list[Column], buckets: int, seed: int = 7) -> list[tuple]:
+def sample_bounds(df: DataFrame, keys: list[Column], buckets: int | None, seed: int = 7) -> list[tuple]:
     """Up to ``buckets - 1`` sorted boundary tuples sampled from the key distribution.
 
-    Only a bounded sample (about 64 rows per bucket) reaches the driver.
+    With ``buckets=None`` the count follows the data: one bucket per
+    ``ROWS_PER_BUCKET`` rows, at most ``MAX_BUCKETS``. Bounds are tuples of
+    the whole composite key, so a run of ties in the leading column is still
+    split. Only a bounded sample (about 64 rows per bucket) reaches the driver.
     """
-    if buckets <= 1:
-        return []
     n = df.count()
     if n == 0:
         return []
+    if buckets is None:
+        buckets = min(MAX_BUCKETS, -(-n // ROWS_PER_BUCKET))
+    if buckets <= 1:
+        return []
     want = buckets * ROWS_PER_SAMPLED_BOUNDARY
     fraction = min(1.0, want / n)
     names = [f"_k{i}" for i in range(len(keys))]
@@ -70,7 +78,7 @@ def sample_bounds(df: DataFrame, keys: list[Column], buckets: int, seed: int = 7
 
 
 def global_running_sum(df: DataFrame, order: list[tuple[str, bool]], values: dict[str, Column],
-                       buckets: int = 64, seed: int = 7) -> DataFrame:
+                       buckets: int | None = None, seed: int = 7) -> DataFrame:
     """Inclusive running sums of ``values`` over the whole table in ``order``.
 
     ``order`` is a list of (numeric column, ascending) that must define a
@@ -86,7 +94,7 @@ def global_running_sum(df: DataFrame, order: list[tuple[str, bool]], values: dic
     w_local = (Window.partitionBy("_bucket").orderBy(*key_names)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = bucketed.withColumns({f"_l_{n}": F.sum(v).over(w_local) for n, v in values.items()})
-    # At most `buckets` rows: the offsets are computed in one small task and broadcast.
+    # At most MAX_BUCKETS rows: the offsets are computed in one small task and broadcast.
     totals = bucketed.groupBy("_bucket").agg(*[F.sum(v).alias(f"_t_{n}") for n, v in values.items()])
     w_prev = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_bucket", *[F.sum(f"_t_{n}").over(w_prev).alias(f"_o_{n}") for n in values])

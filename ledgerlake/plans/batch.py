@@ -103,22 +103,27 @@ def report_preview_rows(sections: dict[str, DataFrame], n: int = PREVIEW_ROWS) -
     """The first ``n`` rows of each section as JSON, or one no-data row for an empty section.
 
     Each preview is an ordered top-``n`` (a per-partition top-n and a merge),
-    so no section is sorted or collected whole.
+    so no section is sorted or collected whole. The no-data rows are decided
+    over the (at most ``n`` + 1 rows per section) union, so every section's
+    plan runs once.
     """
     parts = []
-    for position_in_page, (name, order_cols) in enumerate(SECTIONS):
+    for page, (name, order_cols) in enumerate(SECTIONS):
         df = sections[name]
         order = [F.col(c).asc_nulls_first() for c in order_cols]
         top = df.orderBy(*order).limit(n)
-        rows = top.select(F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTIONS).alias("row_json"),
-                          *df.columns)
-        ranked = rows.withColumn("position", F.row_number().over(Window.orderBy(*order)))
-        empty = (ranked.agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") == 0)
-                 .select(F.lit(1).alias("position"), F.lit(NO_DATA).alias("row_json")))
-        parts.append(ranked.select("position", "row_json").unionByName(empty)
-                     .select(F.lit(name).alias("section"), F.col("position").cast("int"), "row_json",
-                             F.lit(position_in_page).alias("_page")))
-    return reduce(DataFrame.unionByName, parts).orderBy("_page", "position").drop("_page")
+        ranked = top.select(F.row_number().over(Window.orderBy(*order)).alias("position"),
+                            F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTIONS).alias("row_json"))
+        parts.append(ranked.select(F.lit(name).alias("section"), F.lit(page).alias("_page"), "position",
+                                   "row_json", F.lit(True).alias("_data")))
+        parts.append(df.sparkSession.range(1).select(F.lit(name).alias("section"), F.lit(page).alias("_page"),
+                                                     F.lit(1).alias("position"), F.lit(NO_DATA).alias("row_json"),
+                                                     F.lit(False).alias("_data")))
+    rows = reduce(DataFrame.unionByName, parts)
+    has_data = F.max(F.col("_data").cast("int")).over(Window.partitionBy("section")) == 1
+    return (rows.withColumn("_has_data", has_data).filter(F.col("_data") | ~F.col("_has_data"))
+            .select("section", F.col("position").cast("int").alias("position"), "row_json", "_page")
+            .orderBy("_page", "position").drop("_page"))
 
 
 def render_report(rows: list) -> str:
@@ -138,9 +143,9 @@ def render_report(rows: list) -> str:
     return "\n".join(out)
 
 
-def write_report(spark: SparkSession, preview: DataFrame, out_dir: str) -> str:
+def write_report(spark: SparkSession, preview, out_dir: str) -> str:
     """Write the report page; the preview holds at most 40 rows, so it is rendered on the driver."""
-    page = render_report(preview.collect())
+    page = render_report(preview if isinstance(preview, list) else preview.collect())
     path = output_path(out_dir, "report", "html")
     spark.createDataFrame([(page,)], "value string").coalesce(1).write.mode("overwrite").text(path)
     return path
@@ -152,9 +157,10 @@ def report_preview(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     out_dir = out_dir or run_folder(spark, "report_preview")
     inv = cleaning.clean_inventory(versions.current_inventory(read_table(spark, data_dir, "site_inventory")))
     mov = cleaning.clean_movements(versions.current_movements(read_table(spark, data_dir, "stock_movements")))
-    preview = report_preview_rows(summaries(inv, mov, settings))
-    write_report(spark, preview, out_dir)
-    return preview
+    rows = report_preview_rows(summaries(inv, mov, settings)).collect()
+    write_report(spark, rows, out_dir)
+    # At most forty rows, already on the driver for the page.
+    return spark.createDataFrame(rows, "section string, position int, row_json string")
 
 
 def etl_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, out_dir: str | None = None,
