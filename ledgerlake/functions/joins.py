@@ -1,24 +1,19 @@
-"""Join helpers that broadcast only what is proven small."""
+"""Lookup helpers for joins against dimension tables.
+
+No broadcast hint is forced here: Spark's planner broadcasts a lookup side
+whose estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and
+adaptive execution re-decides from the measured size at run time, so a
+dimension that grows with the data falls back to a shuffle join by itself.
+Explicit broadcasts elsewhere are reserved for one-row aggregates and
+per-bucket offset tables, whose size is bounded by construction.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup side (in rows) that is shipped to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    The row count is checked with a count job on the (usually small) lookup
-    side. A larger side is returned unhinted and joins by shuffle.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
 
-def id_lookup(df: DataFrame, id_col: str, flag: str, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Distinct non-null ids of ``df`` renamed to ``flag`` (used as a membership flag after a left join)."""
-    ids = df.select(F.col(id_col).alias(flag)).filter(F.col(flag).isNotNull()).distinct()
-    return bounded_broadcast(ids, max_rows)
+def id_lookup(df: DataFrame, id_col: str, flag: str) -> DataFrame:
+    """Distinct non-null ids of ``df`` renamed to ``flag`` (a membership flag after a left join)."""
+    return df.select(F.col(id_col).alias(flag)).filter(F.col(flag).isNotNull()).distinct()

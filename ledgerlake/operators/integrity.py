@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.joins import bounded_broadcast
 
 # Required (NOT NULL) columns of the relational schema, per table.
 NOT_NULL = {
@@ -163,7 +162,7 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
         rows.append(tables[child].select(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
                                          F.col(key).cast("string").alias("row_key"), F.col(column).alias("ref_value")))
     missing = dangling.select("table_name", "column_name", "ref_value")
-    return (_union(rows).join(bounded_broadcast(missing), ["table_name", "column_name", "ref_value"], "left_semi")
+    return (_union(rows).join(missing, ["table_name", "column_name", "ref_value"], "left_semi")
             .groupBy("table_name", "column_name", "row_key").agg(F.min("ref_value").alias("ref_value")))
 
 

@@ -27,16 +27,27 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.ledger import CHUNK_SECONDS, KEY, QTY, with_chunk
 
 ROWS_PER_VALUE_CHUNK = 100_000
+# Quantities have four decimal places; scans run on exact integer counts of 1/10000 units.
+UNITS_PER_QTY = 10_000
 
 LAYER_COLUMNS = ["movement_id", "product_id", "warehouse_id", "received_qty", "remaining_qty",
                  "unit_cost", "received_at", "consumed_at"]
 
 
+def _units(c):
+    """A ``decimal(18,4)`` quantity as an exact count of 1/10000 units (a long, fast to sum)."""
+    return (c * F.lit(UNITS_PER_QTY)).cast("bigint")
+
+
+def _from_units(c):
+    return (c.cast("decimal(38,0)") / F.lit(UNITS_PER_QTY)).cast(QTY)
+
+
 def _positions(legs: DataFrame, chunk_seconds: int) -> DataFrame:
-    """Per leg: cum_in, cum_out, E (units taken from layers so far), and the key's final E."""
+    """Per leg, in 1/10000 units: cum_in, cum_out, taken (E so far) and the key's final E."""
     chunked = with_chunk(legs, chunk_seconds).withColumns({
-        "_in": F.when(F.col("delta") > 0, F.col("delta")).otherwise(F.lit(0).cast(QTY)),
-        "_out": F.when(F.col("delta") < 0, -F.col("delta")).otherwise(F.lit(0).cast(QTY)),
+        "_in": F.when(F.col("delta") > 0, _units(F.col("delta"))).otherwise(F.lit(0).cast("bigint")),
+        "_out": F.when(F.col("delta") < 0, _units(-F.col("delta"))).otherwise(F.lit(0).cast("bigint")),
     })
     order = [F.col("moved_at"), F.col("movement_id"), F.col("leg_no")]
     w_run = (Window.partitionBy(*KEY, "_chunk").orderBy(*order)
@@ -50,7 +61,7 @@ def _positions(legs: DataFrame, chunk_seconds: int) -> DataFrame:
                    F.count(F.lit(1)).alias("_t_rows")))
     w_prev = Window.partitionBy(*KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     w_key = Window.partitionBy(*KEY)
-    zero = F.lit(0).cast(QTY)
+    zero = F.lit(0).cast("bigint")
     chunks = chunks.withColumns({
         "_o_in": F.coalesce(F.sum("_t_in").over(w_prev), zero),
         "_o_out": F.coalesce(F.sum("_t_out").over(w_prev), zero),
@@ -87,19 +98,20 @@ def _layers_with_emptying(positions: DataFrame, rows_per_chunk: int) -> DataFram
     width = F.greatest(F.col("_key_in").cast("double")
                        / F.greatest(F.lit(1.0), F.col("_key_rows") / F.lit(float(rows_per_chunk))),
                        F.lit(1e-9))
-    common = [*KEY, "moved_at", "movement_id", "leg_no", width.alias("_w")]
-    q = F.col("delta")
-    consumed = F.least(q, F.greatest(F.lit(0).cast(QTY), F.col("taken_final") - (F.col("cum_in") - q)))
-    layer_rows = positions.filter(q > 0).select(
-        *common, F.col("cum_in").alias("_v"), F.lit(0).alias("_kind"),
-        F.lit(None).cast("timestamp").alias("_debit_at"),
-        q.cast(QTY).alias("received_qty"), (q - consumed).cast(QTY).alias("remaining_qty"), "unit_cost")
-    debit_rows = positions.filter(q < 0).select(
-        *common, F.col("taken").alias("_v"), F.lit(1).alias("_kind"), F.col("moved_at").alias("_debit_at"),
-        F.lit(None).cast(QTY).alias("received_qty"), F.lit(None).cast(QTY).alias("remaining_qty"),
-        F.lit(None).cast(QTY).alias("unit_cost"))
-    merged = (layer_rows.unionByName(debit_rows)
-              .withColumn("_vc", F.floor(F.col("_v").cast("double") / F.col("_w"))))
+    # Every leg is either a layer (a credit, at its upper bound cum_in) or a debit (at taken).
+    q = _units(F.col("delta"))
+    is_layer = F.col("delta") > 0
+    consumed = F.least(q, F.greatest(F.lit(0).cast("bigint"), F.col("taken_final") - (F.col("cum_in") - q)))
+    merged = positions.select(
+        *KEY, "moved_at", "movement_id", "leg_no",
+        F.when(is_layer, F.col("cum_in")).otherwise(F.col("taken")).alias("_v"),
+        F.when(is_layer, 0).otherwise(1).alias("_kind"),
+        F.when(~is_layer, F.col("moved_at")).alias("_debit_at"),
+        F.when(is_layer, F.col("delta")).cast(QTY).alias("received_qty"),
+        F.when(is_layer, _from_units(q - consumed)).alias("remaining_qty"),
+        F.when(is_layer, F.col("unit_cost")).alias("unit_cost"),
+        width.alias("_w"),
+    ).withColumn("_vc", F.floor(F.col("_v").cast("double") / F.col("_w")))
     # Descending order turns "next debit after" into "latest debit before", an incremental frame.
     desc = [F.col("_v").desc(), F.col("_kind").desc(), F.col("moved_at").desc(),
             F.col("movement_id").desc(), F.col("leg_no").desc()]

@@ -93,9 +93,12 @@ def global_running_sum(df: DataFrame, order: list[tuple[str, bool]], values: dic
     bucketed = keyed.withColumn("_bucket", _bucket_expr([F.col(nm) for nm in key_names], bounds))
     w_local = (Window.partitionBy("_bucket").orderBy(*key_names)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = bucketed.withColumns({f"_l_{n}": F.sum(v).over(w_local) for n, v in values.items()})
+    w_bucket = Window.partitionBy("_bucket")
+    local = bucketed.withColumns({**{f"_l_{n}": F.sum(v).over(w_local) for n, v in values.items()},
+                                  **{f"_c_{n}": F.sum(v).over(w_bucket) for n, v in values.items()}})
     # At most MAX_BUCKETS rows: the offsets are computed in one small task and broadcast.
-    totals = bucketed.groupBy("_bucket").agg(*[F.sum(v).alias(f"_t_{n}") for n, v in values.items()])
+    totals = local.groupBy("_bucket").agg(*[F.first(f"_c_{n}").alias(f"_t_{n}") for n in values])
+    local = local.drop(*[f"_c_{n}" for n in values])
     w_prev = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_bucket", *[F.sum(f"_t_{n}").over(w_prev).alias(f"_o_{n}") for n in values])
     joined = local.join(F.broadcast(offsets), "_bucket", "left")
@@ -115,8 +118,13 @@ def keyed_running_sums(df: DataFrame, keys: list[str], chunk: str, order: list[C
     """
     w_local = (Window.partitionBy(*keys, chunk).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = df.withColumns({f"_l_{n}": F.sum(v).over(w_local) for n, v in values.items()})
-    totals = df.groupBy(*keys, chunk).agg(*[F.sum(v).alias(f"_t_{n}") for n, v in values.items()])
+    w_chunk = Window.partitionBy(*keys, chunk)
+    # Running and whole-chunk sums come from the same partitioning, and the chunk
+    # totals are read off the scanned rows, so the input is evaluated once.
+    local = df.withColumns({**{f"_l_{n}": F.sum(v).over(w_local) for n, v in values.items()},
+                            **{f"_c_{n}": F.sum(v).over(w_chunk) for n, v in values.items()}})
+    totals = local.groupBy(*keys, chunk).agg(*[F.first(f"_c_{n}").alias(f"_t_{n}") for n in values])
+    local = local.drop(*[f"_c_{n}" for n in values])
     w_prev = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     cols = [F.coalesce(F.sum(f"_t_{n}").over(w_prev), F.lit(0)).alias(f"_o_{n}") for n in values]
     if key_totals:
