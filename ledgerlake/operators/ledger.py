@@ -142,12 +142,13 @@ def gate_skip(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS, known_keys: D
     already have a stock row).
     """
     is_credit = (F.col("delta") > 0) & (F.col("leg_no") == 2)
-    scanned = keyed_running_sums(with_chunk(legs, chunk_seconds), KEY, "_chunk", ledger_order(),
-                                 {"_credits": F.when(is_credit, 1).otherwise(0)})
-    counted = is_credit | (F.col("_credits") > 0)
+    known = None
     if known_keys is not None:
         known = known_keys.select(*KEY).distinct().withColumn("_known", F.lit(True))
-        scanned = scanned.join(known, KEY, "left")
+    scanned = keyed_running_sums(with_chunk(legs, chunk_seconds), KEY, "_chunk", ledger_order(),
+                                 {"_credits": F.when(is_credit, 1).otherwise(0)}, key_attributes=known)
+    counted = is_credit | (F.col("_credits") > 0)
+    if known is not None:
         counted = counted | F.coalesce(F.col("_known"), F.lit(False))
     return scanned.filter(counted).drop("_credits", "_chunk", "_known")
 

@@ -107,7 +107,8 @@ def global_running_sum(df: DataFrame, order: list[tuple[str, bool]], values: dic
 
 
 def keyed_running_sums(df: DataFrame, keys: list[str], chunk: str, order: list[Column],
-                       values: dict[str, Column], key_totals: bool = False) -> DataFrame:
+                       values: dict[str, Column], key_totals: bool = False,
+                       key_attributes: DataFrame | None = None) -> DataFrame:
     """Inclusive running sums of ``values`` per key in ``order``, in two levels.
 
     ``chunk`` names a column that never decreases along ``order`` within a
@@ -115,6 +116,9 @@ def keyed_running_sums(df: DataFrame, keys: list[str], chunk: str, order: list[C
     a window over the chunk totals of each key, which holds one row per chunk
     rather than one per event, so a hot key is spread over its chunks. With
     ``key_totals`` each row also gets ``_total_<name>``, the key's grand total.
+    ``key_attributes`` (one row per key) is joined to the per-chunk offsets,
+    not to the rows, so its columns reach every row without another shuffle
+    of the full input.
     """
     w_local = (Window.partitionBy(*keys, chunk).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -131,6 +135,8 @@ def keyed_running_sums(df: DataFrame, keys: list[str], chunk: str, order: list[C
         w_all = Window.partitionBy(*keys)
         cols += [F.sum(f"_t_{n}").over(w_all).alias(f"_total_{n}") for n in values]
     offsets = totals.select(*keys, chunk, *cols)
+    if key_attributes is not None:
+        offsets = offsets.join(key_attributes, keys, "left")
     out = local.join(offsets, [*keys, chunk])
     out = out.withColumns({n: F.col(f"_o_{n}") + F.col(f"_l_{n}") for n in values})
     return out.drop(*[f"_l_{n}" for n in values], *[f"_o_{n}" for n in values])

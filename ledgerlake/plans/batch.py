@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import cleaning, financial, inventory, movement, versions, warehouse
 from ledgerlake.operators.audit import JSON_OPTIONS
+from ledgerlake.plans.outputs import publish
 from ledgerlake.plans.settings import DEFAULT, Settings
 from ledgerlake.schemas import schema_of
 from ledgerlake.session import run_folder
@@ -195,16 +196,13 @@ def etl_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, ou
     inv = cleaning.clean_inventory(inv_raw).persist()
     mov = cleaning.clean_movements(mov_raw).persist()
     outputs = summaries(inv, mov, settings)
-    manifest = []
+    manifest, written = [], {}
     for name, df in outputs.items():
-        sink_parquet(df, out_dir, name)
+        csv = settings.csv_output and name in ("inventory_summary", "movement_summary")
+        written[name] = publish(spark, df, name, out_dir, csv=csv)
         manifest.append((name, output_path(out_dir, name, "parquet")))
-        if settings.csv_output and name in ("inventory_summary", "movement_summary"):
-            sink_csv(df, out_dir, name)
+        if csv:
             manifest.append((name, output_path(out_dir, name, "csv")))
-    written = {name: spark.read.parquet(output_path(out_dir, name, "parquet"))
-               if _exists(spark, output_path(out_dir, name, "parquet")) else df
-               for name, df in outputs.items()}
     manifest.append(("report", write_report(spark, report_preview_rows(written), out_dir)))
     reads = {k: v for k, v in (("site_inventory", inv_read), ("stock_movements", mov_read)) if v is not None}
     if reads:
@@ -214,7 +212,3 @@ def etl_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, ou
     mov.unpersist()
     return spark.createDataFrame(manifest, "artifact string, path string")
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)

@@ -33,9 +33,25 @@ def stream_ingest_movements(spark: SparkSession, data_dir: str, work_dir: str |
     return spark.read.schema(read_table(spark, data_dir, "stock_movements").schema).parquet(f"{work_dir}/movements")
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep large streaming state in RocksDB (on disk) unless the session already chose a provider."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def stream_stock_balances(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Balances kept current from the streamed feed (every leg nets; corrections replace versions)."""
+    """Balances kept current from the streamed feed (every leg nets; corrections replace versions).
+
+    The per-movement version state never expires (late rows must still
+    apply), so it lives in the RocksDB state store.
+    """
     work_dir = work_dir or run_folder(spark, "stream_stock_balances")
+    use_rocksdb_state(spark)
     updates = streaming.stream_balances(movement_feed(spark, data_dir), read_table(spark, data_dir, "products"),
                                         read_table(spark, data_dir, "warehouses"))
     streaming.keep_balances(updates, f"{work_dir}/balances", f"{work_dir}/checkpoint")
