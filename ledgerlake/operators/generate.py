@@ -173,8 +173,9 @@ def inject_defects(movements: DataFrame, fraction: float, seed: int) -> DataFram
     n = movements.count()
     m = int(math.floor(fraction * n))
     keyed = movements.withColumn("_h", F.xxhash64(F.lit(seed), F.col("movement_id"), F.lit("defect")))
-    by_hash = global_running_sum(keyed, [("_h", True), ("movement_id", True)], {"_rank": F.lit(1).cast("bigint")})
-    by_id = global_running_sum(by_hash, [("movement_id", True)], {"_pos": F.lit(1).cast("bigint")})
+    by_hash = global_running_sum(keyed, [("_h", True), ("movement_id", True)], {"_rank": F.lit(1).cast("bigint")},
+                                 by_width=True)
+    by_id = global_running_sum(by_hash, [("movement_id", True)], {"_pos": F.lit(1).cast("bigint")}, by_width=True)
     chosen = by_id.withColumn("_kind", F.when(F.col("_rank") <= F.lit(m), (F.col("_rank") - 1) % 4))
     previous = by_id.select((F.col("_pos") + 1).alias("_pos"), F.col("movement_reference").alias("_prev_ref"))
     joined = chosen.join(previous, "_pos", "left")

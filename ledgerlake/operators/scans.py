@@ -27,6 +27,7 @@ ROWS_PER_SAMPLED_BOUNDARY = 64
 # Target rows per range bucket of a global scan, and the most buckets used.
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 1024
+MAX_WIDTH_BUCKETS = 1 << 20
 
 
 def _order_keys(df: DataFrame, order: list[tuple[str, bool]]) -> list[Column]:
@@ -77,26 +78,52 @@ def sample_bounds(df: DataFrame, keys: list[Column], buckets: int | None, seed:
     return bounds[: buckets - 1]
 
 
+def width_buckets(df: DataFrame, key: str, rows_per_bucket: int | None = None,
+                  max_buckets: int = MAX_WIDTH_BUCKETS) -> Column:
+    """Equal-width buckets of the leading sort key, one per ``rows_per_bucket`` rows.
+
+    Suited to leading keys spread evenly over their range (event times,
+    hashes); the bucket is a function of the key alone, so ties never straddle
+    two buckets. Costs one aggregate job for the count and the key range.
+    """
+    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
+    count = max(1, min(max_buckets, -(-n // rows_per_bucket))) if n else 1
+    if count == 1 or lo is None or hi == lo:
+        return F.lit(0)
+    width = (float(hi) - float(lo)) / count
+    return F.least(F.floor((F.col(key).cast("double") - F.lit(float(lo))) / F.lit(width)),
+                   F.lit(count - 1)).cast("int")
+
+
 def global_running_sum(df: DataFrame, order: list[tuple[str, bool]], values: dict[str, Column],
-                       buckets: int | None = None, seed: int = 7) -> DataFrame:
+                       buckets: int | None = None, seed: int = 7, by_width: bool = False) -> DataFrame:
     """Inclusive running sums of ``values`` over the whole table in ``order``.
 
     ``order`` is a list of (numeric column, ascending) that must define a
     total order (end it with a unique column). Each output column named in
     ``values`` holds the sum of its expression over all rows up to and
-    including the row.
+    including the row. Buckets come from sampled bounds of the whole
+    composite key (any distribution, up to ``MAX_BUCKETS``), or with
+    ``by_width`` from equal-width ranges of the leading key (evenly spread
+    keys, up to ``MAX_WIDTH_BUCKETS``).
     """
     keys = _order_keys(df, order)
     key_names = [f"_k{i}" for i in range(len(keys))]
     keyed = df.withColumns({nm: k for nm, k in zip(key_names, keys)})
-    bounds = sample_bounds(keyed, [F.col(nm) for nm in key_names], buckets, seed)
-    bucketed = keyed.withColumn("_bucket", _bucket_expr([F.col(nm) for nm in key_names], bounds))
+    if by_width:
+        bucketed = keyed.withColumn("_bucket", width_buckets(keyed, key_names[0]))
+    else:
+        bounds = sample_bounds(keyed, [F.col(nm) for nm in key_names], buckets, seed)
+        bucketed = keyed.withColumn("_bucket", _bucket_expr([F.col(nm) for nm in key_names], bounds))
     w_local = (Window.partitionBy("_bucket").orderBy(*key_names)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     w_bucket = Window.partitionBy("_bucket")
     local = bucketed.withColumns({**{f"_l_{n}": F.sum(v).over(w_local) for n, v in values.items()},
                                   **{f"_c_{n}": F.sum(v).over(w_bucket) for n, v in values.items()}})
-    # At most MAX_BUCKETS rows: the offsets are computed in one small task and broadcast.
+    # One row per bucket (bounded by the row count / ROWS_PER_BUCKET): the offsets are
+    # computed in one small task and broadcast.
     totals = local.groupBy("_bucket").agg(*[F.first(f"_c_{n}").alias(f"_t_{n}") for n in values])
     local = local.drop(*[f"_c_{n}" for n in values])
     w_prev = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -86,7 +86,7 @@ def delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """New consecutive ids for the current movements in (created_at, movement_id) order."""
     return (ids.assign_ids(current_movements(spark, data_dir).select("movement_id", "created_at"),
-                           [("created_at", True), ("movement_id", True)], start=1)
+                           [("created_at", True), ("movement_id", True)], start=1, by_width=True)
             .select("movement_id", "new_id"))
 
 

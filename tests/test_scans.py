@@ -32,3 +32,18 @@ def test_keyed_running_sums_over_chunks(spark):
             want[(k, r[1])] = (c, sum(x[3] for x in ks))
     for r in got.collect():
         assert (r["run"], r["_total_run"]) == want[(r["k"], r["t"])]
+
+
+def test_width_buckets_give_the_same_positions(spark):
+    rows = [(i, (i * 7919) % 1000) for i in range(1, 2001)]
+    df = spark.createDataFrame(rows, "id bigint, t bigint")
+    import ledgerlake.operators.scans as scans
+    saved = scans.ROWS_PER_BUCKET
+    scans.ROWS_PER_BUCKET = 100
+    try:
+        got = {r["id"]: r["pos"] for r in scans.global_running_sum(
+            df, [("t", True), ("id", True)], {"pos": F.lit(1)}, by_width=True).collect()}
+    finally:
+        scans.ROWS_PER_BUCKET = saved
+    ordered = sorted(rows, key=lambda r: (r[1], r[0]))
+    assert got == {r[0]: i + 1 for i, r in enumerate(ordered)}
