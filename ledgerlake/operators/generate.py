@@ -252,3 +252,66 @@ def gen_sales_orders(spark: SparkSession, products: DataFrame, warehouses: DataF
     return priced.select("so_id", "so_date", "warehouse_id", "customer", "total_lines", "so_detail_id",
                          "product_id", uniform_int(seed, did, "quantity", 1, 20).cast("int").alias("quantity"),
                          _price(F.col("retail_price"), uniform(seed, did, "price")).alias("unit_price"))
+
+
+# Dimension and product generation settings.
+PRICE_LOGNORMAL = (10.0, 0.8)
+PRICE_RANGE = (50_000, 5_000_000)
+REORDER_POINTS = [0, 5, 10, 20, 50]
+MAX_STOCK_PER_RECORD = 500
+
+
+def normal(seed: int, row_id, field: str) -> Column:
+    """A standard normal draw (Box-Muller over two hashed uniforms)."""
+    u1 = F.greatest(uniform(seed, row_id, field + ":1"), F.lit(1e-300))
+    u2 = uniform(seed, row_id, field + ":2")
+    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
+
+
+def gen_dimensions(spark: SparkSession, warehouses: int, categories: int, suppliers: int,
+                   seed: int) -> dict[str, DataFrame]:
+    """Warehouses (``WH01``...), categories with a peak month 1-12, and suppliers with a contact."""
+    wh = spark.range(1, warehouses + 1).select(
+        F.col("id").alias("warehouse_id"), F.format_string("WH%02d", F.col("id")).alias("warehouse_code"),
+        F.format_string("Warehouse %d", F.col("id")).alias("name"))
+    cat = spark.range(1, categories + 1).select(
+        F.col("id").alias("category_id"), F.format_string("Category %d", F.col("id")).alias("category_name"),
+        uniform_int(seed, F.col("id"), "peak_month", 1, 12).cast("int").alias("season_peak_month"))
+    sup = spark.range(1, suppliers + 1).select(
+        F.col("id").alias("supplier_id"), customer_name(seed, F.col("id")).alias("supplier_name"),
+        F.format_string("+1-555-%04d", uniform_int(seed, F.col("id"), "phone", 0, 9999)).alias("contact"))
+    return {"warehouses": wh, "categories": cat, "suppliers": sup}
+
+
+def gen_products(spark: SparkSession, categories: DataFrame, suppliers: DataFrame, n: int, seed: int,
+                 price_range: tuple[int, int] = PRICE_RANGE) -> DataFrame:
+    """Products with a uniform category and supplier, a clamped lognormal price and a movement weight."""
+    base = spark.range(1, n + 1).withColumnRenamed("id", "product_id")
+    pid = F.col("product_id")
+    rows = uniform_pick(base, categories, "category_id", uniform(seed, pid, "category"), "category_id")
+    rows = uniform_pick(rows, suppliers, "supplier_id", uniform(seed, pid, "supplier"), "supplier_id")
+    mean, sigma = PRICE_LOGNORMAL
+    raw = F.round(F.exp(F.lit(mean) + F.lit(sigma) * normal(seed, pid, "price"))).cast("bigint")
+    price = F.least(F.greatest(raw, F.lit(price_range[0])), F.lit(price_range[1]))
+    weights = product_weights(base, seed).withColumnRenamed("weight", "movement_weight")
+    return (rows.join(weights, "product_id")
+            .select("product_id", F.format_string("SKU-%06d", pid).alias("sku"),
+                    F.format_string("Product %d", pid).alias("product_name"), "category_id", "supplier_id",
+                    price.alias("price"), F.col("movement_weight").cast("double").alias("movement_weight")))
+
+
+def gen_stock(spark: SparkSession, products: DataFrame, warehouses: DataFrame, n: int, seed: int,
+              start: str = "2024-01-01", days: int = 731) -> DataFrame:
+    """Stock records: uniform product, warehouse and date; quantity 0-500; a reorder point from a fixed set."""
+    base = spark.range(1, n + 1).withColumnRenamed("id", "stock_id")
+    sid = F.col("stock_id")
+    rows = uniform_pick(base, warehouses, "warehouse_id", uniform(seed, sid, "warehouse"), "warehouse_id")
+    rows = uniform_pick(rows, products, "product_id", uniform(seed, sid, "product"), "product_id")
+    points = F.array(*[F.lit(p) for p in REORDER_POINTS])
+    point = F.element_at(points, uniform_int(seed, sid, "reorder", 1, len(REORDER_POINTS)).cast("int"))
+    return rows.select(
+        "stock_id", "warehouse_id", "product_id",
+        uniform_int(seed, sid, "quantity", 0, MAX_STOCK_PER_RECORD).cast("int").alias("quantity"),
+        point.alias("reorder_point"),
+        F.date_add(F.lit(start).cast("date"), uniform_int(seed, sid, "date", 0, days - 1).cast("int"))
+        .alias("last_updated"))

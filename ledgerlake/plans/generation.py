@@ -46,3 +46,15 @@ def gen_purchase_orders(spark: SparkSession, data_dir: str, n: int = 100_000, se
 def gen_sales_orders(spark: SparkSession, data_dir: str, n: int = 200_000, seed: int = SEED) -> DataFrame:
     return generate.gen_sales_orders(spark, read_table(spark, data_dir, "products"),
                                      read_table(spark, data_dir, "warehouses"), n, seed)
+
+
+def gen_products(spark: SparkSession, data_dir: str, n: int = 5_000, seed: int = SEED) -> DataFrame:
+    """Stand-in products drawn over the stored categories and suppliers."""
+    return generate.gen_products(spark, read_table(spark, data_dir, "categories"),
+                                 read_table(spark, data_dir, "suppliers"), n, seed)
+
+
+def gen_stock(spark: SparkSession, data_dir: str, n: int = 100_000, seed: int = SEED) -> DataFrame:
+    """Stand-in stock records over the stored products and warehouses."""
+    return generate.gen_stock(spark, read_table(spark, data_dir, "products"),
+                              read_table(spark, data_dir, "warehouses"), n, seed)

@@ -78,3 +78,19 @@ def test_orders_have_one_to_five_lines(spark):
     so = generation.gen_sales_orders(spark, data_dir(), n=5_000)
     assert so.filter((F.col("quantity") < 1) | (F.col("quantity") > 20)).isEmpty()
     assert so.filter(F.col("customer").isNull() | (F.length("customer") == 0)).isEmpty()
+
+
+def test_products_and_stock(spark):
+    from ledgerlake.operators import generate
+    dims = generate.gen_dimensions(spark, 10, 50, 200, 42)
+    assert dims["warehouses"].filter(F.col("warehouse_code") == "WH01").count() == 1
+    products = generate.gen_products(spark, dims["categories"], dims["suppliers"], 5_000, 42)
+    assert products.count() == 5_000
+    heavy = products.filter(F.col("movement_weight") == 5.0).count()
+    assert heavy == 1_000
+    assert products.filter((F.col("price") < 50_000) | (F.col("price") > 5_000_000)).isEmpty()
+    clamped = products.filter(F.col("price") == 50_000).count() / 5_000
+    assert 0.75 < clamped < 0.95
+    stock = generation.gen_stock(spark, data_dir(), n=10_000)
+    assert stock.filter((F.col("quantity") < 0) | (F.col("quantity") > 500)).isEmpty()
+    assert {r[0] for r in stock.select("reorder_point").distinct().collect()} == {0, 5, 10, 20, 50}

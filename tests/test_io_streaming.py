@@ -123,3 +123,18 @@ def test_stream_upsert_and_audit_run(spark):
     audited = streams.stream_audit(spark, data_dir())
     assert audited.filter(F.col("table_name") == "stock_movements").count() == \
         read_table(spark, data_dir(), "stock_movements").count()
+
+
+def test_scan_csv_parses_time_and_tolerates_missing_path(spark):
+    from pyspark.sql.types import StructType
+    from ledgerlake.sources.files import scan_csv
+    folder = _scratch()
+    path = os.path.join(folder, "movements.csv")
+    # Made-up rows for the test, one with an unreadable time.
+    with open(path, "w") as fh:
+        fh.write("product_id,quantity,movement_type,modified_date\n1,50,out,2025-01-01\n2,x,in,not a date\n")
+    df = scan_csv(spark, path, time_col="modified_date")
+    rows = sorted(df.collect(), key=lambda r: r["product_id"])
+    assert rows[0]["modified_date"] is not None and rows[1]["modified_date"] is None
+    schema = StructType.fromDDL("product_id bigint, quantity double")
+    assert scan_csv(spark, os.path.join(folder, "absent.csv"), schema).count() == 0
