@@ -74,8 +74,3 @@ def lexicographic_ge(keys: list[Column], bounds: list) -> Column:
     for k, b in zip(reversed(keys[:-1]), reversed(bounds[:-1])):
         result = (k > F.lit(b)) | ((k == F.lit(b)) & result)
     return result
-
-
-def as_text(c: str | Column) -> Column:
-    """A value rendered as text, as used for row keys in violation reports."""
-    return col(c).cast("string")

@@ -34,9 +34,6 @@ KEY = ["product_id", "warehouse_id"]
 # Width of the time chunks that split a key's ledger for two-level scans.
 CHUNK_SECONDS = 3600
 
-REJECTION_ORDER = ("null_product", "unknown_product", "bad_quantity", "bad_type",
-                   "missing_endpoint", "unknown_warehouse")
-
 
 class MovementRejected(ValueError):
     """Raised in strict mode when a movement breaks a ledger rule."""

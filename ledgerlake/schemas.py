@@ -45,16 +45,10 @@ TABLE_DDL = {
 
 TABLES = tuple(TABLE_DDL)
 
-# Canonical frames produced by the ledger operators.
-LEG_DDL = ("movement_id bigint, leg_no int, product_id bigint, warehouse_id bigint, delta decimal(18,4), "
-           "unit_cost decimal(18,4), moved_at timestamp")
+# Balances produced by the ledger operators.
 BALANCE_DDL = "product_id bigint, warehouse_id bigint, quantity decimal(18,4), last_movement_at timestamp"
 
 
 def schema_of(table: str) -> StructType:
     """The declared schema of one inventory table."""
     return StructType.fromDDL(TABLE_DDL[table])
-
-
-def columns_of(table: str) -> list[str]:
-    return [f.name for f in schema_of(table).fields]

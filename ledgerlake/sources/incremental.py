@@ -20,8 +20,6 @@ from ledgerlake.functions.columns import ts_lit, utc
 from ledgerlake.operators.versions import latest_version
 from ledgerlake.sources.files import latest_version_path, write_version
 
-CURSOR_DDL = "source string, cursor timestamp"
-
 
 def filter_incremental(df: DataFrame, column: str, since) -> DataFrame:
     """Rows with ``column >= since``; with no cursor every row (nulls included) is kept."""

@@ -26,7 +26,3 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         for f in schema.fields
     ]
     return raw.select(*cols)
-
-
-def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, t) for t in tables]
