@@ -138,3 +138,34 @@ def test_scan_csv_parses_time_and_tolerates_missing_path(spark):
     assert rows[0]["modified_date"] is not None and rows[1]["modified_date"] is None
     schema = StructType.fromDDL("product_id bigint, quantity double")
     assert scan_csv(spark, os.path.join(folder, "absent.csv"), schema).count() == 0
+
+
+def test_report_preview_rows_and_no_data_section(spark):
+    import json
+    from ledgerlake.plans import kpis
+    rows = batch.report_preview(spark, data_dir(), out_dir=_scratch()).collect()
+    by_section = {}
+    for r in rows:
+        by_section.setdefault(r["section"], []).append(r)
+    assert [s for s in by_section] == ["inventory_summary", "movement_summary", "warehouse_summary",
+                                       "financial_summary"]
+    first = sorted(kpis.inventory_summary_frame(spark, data_dir()).collect(), key=lambda r: r["product_id"])[:10]
+    got = [json.loads(r["row_json"]) for r in sorted(by_section["inventory_summary"], key=lambda r: r["position"])]
+    assert [g["product_id"] for g in got] == [r["product_id"] for r in first]
+    assert got[0]["quantity"] == pytest.approx(first[0]["quantity"], rel=1e-9)
+    sections = batch.summaries(*[spark.createDataFrame([], df.schema) for df in (
+        spark.read.parquet(f"{data_dir()}/site_inventory.parquet"),
+        spark.read.parquet(f"{data_dir()}/stock_movements.parquet"))], batch.DEFAULT)
+    empty = batch.report_preview_rows(sections).collect()
+    assert len(empty) == 4 and all(json.loads(r["row_json"]) == {"message": "No data"} for r in empty)
+
+
+def test_etl_run_writes_outputs_then_cursors(spark):
+    out = _scratch()
+    manifest = {r["path"] for r in batch.etl_run(spark, data_dir(), out_dir=out).collect()}
+    for name in ("inventory_summary", "movement_summary", "warehouse_summary", "financial_summary"):
+        assert any(p.endswith(f"{name}.parquet") for p in manifest)
+    cursors = incremental.load_cursors(spark, f"{out}/state/cursors")
+    assert set(cursors) == {"site_inventory", "stock_movements"}
+    batch.etl_run(spark, data_dir(), out_dir=out)
+    assert incremental.load_cursors(spark, f"{out}/state/cursors") == cursors
