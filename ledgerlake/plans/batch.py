@@ -19,7 +19,7 @@ from ledgerlake.operators.audit import JSON_OPTIONS
 from ledgerlake.plans.outputs import publish
 from ledgerlake.plans.settings import DEFAULT, Settings
 from ledgerlake.schemas import schema_of
-from ledgerlake.session import run_folder
+from ledgerlake.session import apply_required_conf, run_folder
 from ledgerlake.sources import incremental
 from ledgerlake.sources.files import latest_version_path, output_path, read_csv, sink_csv, sink_parquet, write_version
 from ledgerlake.sources.tables import read_table, table_path
@@ -38,7 +38,8 @@ SECTIONS = [
 
 
 def read_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A source table read with its declared schema."""
+    """A source table read with its declared schema (session pinned to UTC, as for every job)."""
+    apply_required_conf(spark)
     return spark.read.schema(schema_of(table)).parquet(table_path(data_dir, table))
 
 

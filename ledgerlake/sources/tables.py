@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.schemas import schema_of
+from ledgerlake.session import apply_required_conf
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -16,8 +17,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one table and bring it to its declared column order and types.
 
     The projection is a pure cast/select on top of the Parquet scan, so column
-    pruning and filter pushdown still reach the file reader.
+    pruning and filter pushdown still reach the file reader. Reading also pins
+    the session settings the jobs rely on (UTC time zone, adaptive execution),
+    so calendar dates and timestamp text are always UTC.
     """
+    apply_required_conf(spark)
     schema = schema_of(table)
     raw = spark.read.parquet(table_path(data_dir, table))
     present = set(raw.columns)
