@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.operators import ledger
 from ledgerlake.plans.settings import DEFAULT, Settings
 from ledgerlake.session import run_folder
+from ledgerlake.sources.files import is_directory
 from ledgerlake.sources.tables import read_table, table_path
 from ledgerlake.streaming import movements as streaming
 
@@ -19,11 +20,10 @@ from ledgerlake.streaming import movements as streaming
 def movement_feed(spark: SparkSession, data_dir: str, files_per_trigger: int | None = 1) -> DataFrame:
     """The movement table as a file stream (a single file or a folder of part files)."""
     path = table_path(data_dir, "stock_movements")
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.getFileStatus(jpath).isDirectory():
+    if is_directory(spark, path):
         return streaming.movement_stream(spark, path, files_per_trigger=files_per_trigger)
-    return streaming.movement_stream(spark, data_dir, pattern=jpath.getName(), files_per_trigger=files_per_trigger)
+    return streaming.movement_stream(spark, data_dir, pattern=path.rsplit("/", 1)[-1],
+                                     files_per_trigger=files_per_trigger)
 
 
 def stream_ingest_movements(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

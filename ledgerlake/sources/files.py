@@ -92,12 +92,32 @@ def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet") -> str:
     return path
 
 
+def _filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` (local disk, HDFS or an object store) and the path."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _filesystem(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _filesystem(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
+def child_dirs(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Names of the sub-folders of ``path`` that start with ``prefix`` (empty when ``path`` is absent)."""
+    fs, p = _filesystem(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
 def latest_version_path(spark: SparkSession, table_dir: str) -> str | None:
     """Path of the newest version folder of a versioned table, or None when it has none."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(jvm_path)
-                   if st.isDirectory() and st.getPath().getName().startswith("v-"))
+    names = child_dirs(spark, table_dir, "v-")
     return f"{table_dir.rstrip('/')}/{names[-1]}" if names else None

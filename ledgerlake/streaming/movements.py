@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlake.operators import audit, cleaning, ledger
 from ledgerlake.schemas import BALANCE_DDL, schema_of
+from ledgerlake.sources.files import child_dirs, path_exists
 
 OLDEST_STAMP = -(2 ** 63)
 LEG_DELTA_DDL = "product_id bigint, warehouse_id bigint, delta decimal(18,4), created_us bigint, is_new boolean"
@@ -129,29 +130,15 @@ def balance_schema() -> StructType:
     return StructType.fromDDL(BALANCE_DDL)
 
 
-def _fs(spark: SparkSession, path: str):
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
-
-
 def _batch_dir(table_dir: str, batch_id: int) -> str:
     return f"{table_dir}/batch-{batch_id:012d}"
 
 
 def batch_version(spark: SparkSession, table_dir: str, before: int | None = None) -> str | None:
     """The newest complete batch version of a table (optionally written by a batch before ``before``)."""
-    fs, root = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return None
-    names = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if not name.startswith("batch-"):
-            continue
-        if before is not None and int(name.split("-")[1]) >= before:
-            continue
-        if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{name}/_SUCCESS")):
-            names.append(name)
+    names = [n for n in child_dirs(spark, table_dir, "batch-")
+             if (before is None or int(n.split("-")[1]) < before)
+             and path_exists(spark, f"{table_dir}/{n}/_SUCCESS")]
     return f"{table_dir}/{max(names)}" if names else None
 
 
