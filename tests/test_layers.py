@@ -5,6 +5,7 @@ from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from ledgerlake.operators import layers, ledger, valuation
@@ -139,3 +140,28 @@ def test_skip_and_create_balances(spark):
 def test_adjustment_with_both_ends_credits_only(spark):
     legs = ledger.movement_legs(_movements(spark, [("ADJUSTMENT", 1, 2, "3", None)])).collect()
     assert [(r["leg_no"], r["warehouse_id"], r["delta"]) for r in legs] == [(2, 2, Decimal(3))]
+
+
+def test_hot_key_is_spread_and_exact(spark):
+    """One (product, warehouse) key holds a third of all legs; results still match the loop."""
+    import random
+    rng = random.Random(5)
+    rows = []
+    for i in range(6000):
+        hot = i % 3 == 0
+        product, wh = (1, 1) if hot else (2 + rng.randrange(50), 1 + rng.randrange(5))
+        t = rng.choice(["IN", "OUT", "OUT", "TRANSFER"])
+        q = Decimal(rng.randrange(1, 40)) / (4 if rng.random() < 0.1 else 1)
+        frm = wh if t in ("OUT", "TRANSFER") else None
+        to = (wh if t == "IN" else 1 + rng.randrange(5)) if t in ("IN", "TRANSFER") else None
+        rows.append((i + 1, product, t, frm, to, q, Decimal(rng.randrange(1, 9)), T0 + timedelta(minutes=7 * i)))
+    mv = spark.createDataFrame(rows, MOVEMENT_DDL)
+    legs = ledger.movement_legs(mv)
+    want = simulate_layers([r.asDict() for r in legs.collect()])
+    got = _layers_by_key(layers.cost_layers(legs, rows_per_value_chunk=100))
+    assert {k: (g["remaining_qty"], g["consumed_at"]) for k, g in got.items()} == \
+        {k: (w["remaining_qty"], w["consumed_at"]) for k, w in want.items()}
+    # The scans partition by (key, hour): no single partition holds more than a sliver of the hot key.
+    sizes = ledger.with_chunk(legs).groupBy("product_id", "warehouse_id", "_chunk").count()
+    hot_legs = legs.filter((F.col("product_id") == 1) & (F.col("warehouse_id") == 1)).count()
+    assert sizes.agg(F.max("count")).first()[0] <= hot_legs / 100
