@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.ledger import CHUNK_SECONDS, KEY, QTY, with_chunk
+from ledgerlake.operators.scans import next_payload
 
 ROWS_PER_VALUE_CHUNK = 100_000
 # Quantities have four decimal places; scans run on exact integer counts of 1/10000 units.
@@ -91,9 +92,8 @@ def _layers_with_emptying(positions: DataFrame, rows_per_chunk: int) -> DataFram
     Layer bounds and debit positions are merged along the quantity axis:
     sorted by (value, layers before debits, ledger order), the emptying debit
     is the next debit after the layer. The axis is cut into value chunks
-    holding about ``rows_per_chunk`` rows of their key; a layer whose chunk
-    has no later debit takes the first debit of the nearest later chunk,
-    found by a window over the per-key chunk summaries.
+    holding about ``rows_per_chunk`` rows of their key (see
+    :func:`ledgerlake.operators.scans.next_payload`).
     """
     width = F.greatest(F.col("_key_in").cast("double")
                        / F.greatest(F.lit(1.0), F.col("_key_rows") / F.lit(float(rows_per_chunk))),
@@ -112,24 +112,13 @@ def _layers_with_emptying(positions: DataFrame, rows_per_chunk: int) -> DataFram
         F.when(is_layer, F.col("unit_cost")).alias("unit_cost"),
         width.alias("_w"),
     ).withColumn("_vc", F.floor(F.col("_v").cast("double") / F.col("_w")))
-    # Descending order turns "next debit after" into "latest debit before", an incremental frame.
-    desc = [F.col("_v").desc(), F.col("_kind").desc(), F.col("moved_at").desc(),
-            F.col("movement_id").desc(), F.col("leg_no").desc()]
-    w_in = Window.partitionBy(*KEY, "_vc").orderBy(*desc).rowsBetween(Window.unboundedPreceding, -1)
-    local = merged.withColumn("_next_in_chunk", F.last("_debit_at", ignorenulls=True).over(w_in))
-
-    ordering = F.struct("_v", "moved_at", "movement_id", "leg_no")
-    chunk_first = (merged.groupBy(*KEY, "_vc")
-                   .agg(F.min_by(F.col("_debit_at"), F.when(F.col("_kind") == 1, ordering)).alias("_first")))
-    w_later = (Window.partitionBy(*KEY).orderBy(F.col("_vc").desc())
-               .rowsBetween(Window.unboundedPreceding, -1))
-    later = chunk_first.select(*KEY, "_vc", F.last("_first", ignorenulls=True).over(w_later).alias("_next_later"))
-    emptied = F.coalesce("_next_in_chunk", "_next_later")
-    return (local.filter(F.col("_kind") == 0)
-            .join(later, [*KEY, "_vc"], "left")
+    # Sorted by (value, layers before debits, ledger order), the emptying debit is the next debit row.
+    found = next_payload(merged, KEY, "_vc", ["_v", "_kind", "moved_at", "movement_id", "leg_no"],
+                         "_debit_at", "_emptied_by")
+    return (found.filter(F.col("_kind") == 0)
             .select("movement_id", *KEY, "received_qty", "remaining_qty", "unit_cost",
                     F.col("moved_at").alias("received_at"),
-                    F.when(F.col("remaining_qty") == 0, emptied).alias("consumed_at")))
+                    F.when(F.col("remaining_qty") == 0, F.col("_emptied_by")).alias("consumed_at")))
 
 
 def cost_layers(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS,

@@ -167,3 +167,25 @@ def keyed_running_sums(df: DataFrame, keys: list[str], chunk: str, order: list[C
     out = local.join(offsets, [*keys, chunk])
     out = out.withColumns({n: F.col(f"_o_{n}") + F.col(f"_l_{n}") for n in values})
     return out.drop(*[f"_l_{n}" for n in values], *[f"_o_{n}" for n in values])
+
+
+def next_payload(df: DataFrame, keys: list[str], chunk: str, order: list[str], payload: str,
+                 out: str) -> DataFrame:
+    """For each row, ``payload`` of the nearest later row (by ``order`` within its key) that has one.
+
+    ``order`` lists columns that sort each key's rows ascending; ``chunk``
+    never decreases along that order. Inside a (key, chunk) the lookup is an
+    incremental window over the rows in descending order; across chunks it
+    comes from a window over one summary row per (key, chunk), so neither step
+    holds a whole key in one task.
+    """
+    desc = [F.col(c).desc() for c in order]
+    w_in = Window.partitionBy(*keys, chunk).orderBy(*desc).rowsBetween(Window.unboundedPreceding, -1)
+    local = df.withColumn("_next_here", F.last(payload, ignorenulls=True).over(w_in))
+    first = F.min_by(F.col(payload), F.when(F.col(payload).isNotNull(), F.struct(*order)))
+    firsts = local.groupBy(*keys, chunk).agg(first.alias("_first"))
+    w_later = Window.partitionBy(*keys).orderBy(F.col(chunk).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    later = firsts.select(*keys, chunk, F.last("_first", ignorenulls=True).over(w_later).alias("_next_later"))
+    return (local.join(later, [*keys, chunk], "left")
+            .withColumn(out, F.coalesce("_next_here", "_next_later"))
+            .drop("_next_here", "_next_later"))

@@ -13,8 +13,10 @@ For FIFO and LIFO each layer takes ``min(remaining, max(0, Q - prior))``,
 where ``prior`` is the remaining quantity of the layers before it in the
 chosen order; uncovered units and non-positive stock are worth 0, and a null
 unit cost counts as 0. ``prior`` is a per-key running sum computed in two
-levels (per key and hour of receipt, then over the hourly totals), so a hot
-key is not scanned in one task.
+levels (per key and hour of receipt, then over the hourly totals), and each
+stock row finds the one layer its quantity reaches by a next-row lookup along
+the quantity axis, so a hot key is neither scanned in one task nor paired
+row by row with its layers.
 """
 
 from __future__ import annotations
@@ -23,10 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.ledger import KEY, QTY
-from ledgerlake.operators.scans import keyed_running_sums
+from ledgerlake.operators.scans import keyed_running_sums, next_payload
 
 METHODS = ("FIFO", "LIFO", "AVG", "WEIGHTED_AVG")
 VALUE = "decimal(38,8)"
+ROWS_PER_VALUE_CHUNK = 100_000
 LAYER_CHUNK_SECONDS = 3600
 
 
@@ -39,37 +42,75 @@ def check_method(method: str) -> str:
 
 def layer_priors(layers: DataFrame, newest_first: bool, tie: str = "batch_id",
                  chunk_seconds: int = LAYER_CHUNK_SECONDS) -> DataFrame:
-    """Add ``prior``: remaining quantity of the key's layers before each layer in the chosen order.
+    """Add the per-key running position of each layer in the chosen order.
 
-    ``layers`` needs ``product_id, warehouse_id, remaining_qty, unit_cost,
-    received_at`` and the tie-break column ``tie``.
+    ``prior`` is the remaining quantity of the layers before it, ``upto``
+    includes it, ``value_before`` is the cost (null cost as 0) of the layers
+    before it, and ``_key_qty``, ``_key_value`` and ``_key_layers`` are the
+    key's totals. ``layers`` needs ``product_id, warehouse_id, remaining_qty,
+    unit_cost, received_at`` and the tie-break column ``tie``.
     """
     hour = F.floor(F.unix_seconds("received_at") / F.lit(chunk_seconds))
     if newest_first:
         chunk, order = -hour, [F.col("received_at").desc(), F.col(tie).desc()]
     else:
         chunk, order = hour, [F.col("received_at").asc(), F.col(tie).asc()]
+    cost = F.col("remaining_qty") * F.coalesce(F.col("unit_cost"), F.lit(0).cast(QTY))
     scanned = keyed_running_sums(layers.withColumn("_chunk", chunk), KEY, "_chunk", order,
-                                 {"_upto": F.col("remaining_qty")})
-    return scanned.withColumn("prior", F.col("_upto") - F.col("remaining_qty")).drop("_upto", "_chunk")
-
-
-def _take_value(qty_col: str) -> F.Column:
-    take = F.greatest(F.lit(0).cast(QTY), F.least(F.col("remaining_qty"), F.col(qty_col) - F.col("prior")))
-    return take * F.coalesce(F.col("unit_cost"), F.lit(0).cast(QTY))
+                                 {"upto": F.col("remaining_qty"), "_value_upto": cost, "_n": F.lit(1)},
+                                 key_totals=True)
+    return (scanned.withColumns({"prior": F.col("upto") - F.col("remaining_qty"),
+                                 "value_before": F.col("_value_upto") - cost})
+            .withColumnsRenamed({"_total_upto": "_key_qty", "_total__value_upto": "_key_value",
+                                 "_total__n": "_key_layers"})
+            .drop("_value_upto", "_n", "_chunk"))
 
 
 def value_rows_by_layers(stock: DataFrame, row_key: list[str], layers: DataFrame, newest_first: bool,
-                         tie: str = "batch_id") -> DataFrame:
-    """``total_value`` per stock row (identified by ``row_key``) under FIFO or LIFO."""
-    priced = layer_priors(layers, newest_first, tie).select(*KEY, "remaining_qty", "unit_cost", "prior")
-    stock_rows = stock.select(*row_key, *[k for k in KEY if k not in row_key], F.col("quantity").alias("_q"))
-    # Only layers that start below the row's quantity can contribute.
-    valued = (stock_rows.join(priced, KEY, "inner").filter(F.col("prior") < F.col("_q"))
-              .groupBy(*row_key).agg(F.sum(_take_value("_q")).alias("_value")))
-    return (stock_rows.join(valued, row_key, "left")
-            .select(*row_key, *[k for k in KEY if k not in row_key], F.col("_q").alias("total_qty"),
-                    F.coalesce(F.col("_value"), F.lit(0)).cast(VALUE).alias("total_value")))
+                         tie: str = "batch_id", rows_per_chunk: int = ROWS_PER_VALUE_CHUNK) -> DataFrame:
+    """``total_value`` per stock row (identified by ``row_key``) under FIFO or LIFO.
+
+    A row with quantity Q takes whole layers while their running total stays
+    within Q and part of the first layer that reaches it, so its value is
+    ``value_before + cost * (Q - prior)`` of the first layer whose ``upto``
+    reaches Q, or the key's whole layer value when no layer does; Q <= 0 is
+    worth 0. That first layer is found by merging stock quantities and layer
+    bounds along the quantity axis (a next-row lookup), so no stock row is
+    paired with every layer of its key.
+    """
+    priced = layer_priors(layers, newest_first, tie)
+    totals = priced.groupBy(*KEY).agg(F.first("_key_qty").alias("_key_qty"),
+                                      F.first("_key_value").alias("_key_value"),
+                                      F.first("_key_layers").alias("_key_layers"))
+    extra = [k for k in KEY if k not in row_key]
+    rows = stock.select(*row_key, *extra, F.col("quantity").alias("_q")).join(totals, KEY, "left")
+    width = F.greatest(F.col("_key_qty").cast("double")
+                       / F.greatest(F.lit(1.0), F.col("_key_layers") / F.lit(float(rows_per_chunk))), F.lit(1e-9))
+    # Stock quantities sort before layer bounds of the same value: a bound equal to Q is at or after Q.
+    queries = rows.select(*row_key, *extra, F.col("_q").cast("decimal(38,4)").alias("_v"), F.lit(0).alias("_kind"),
+                          F.lit(None).cast("decimal(38,4)").alias("_seq"), width.alias("_w"), "_q", "_key_value",
+                          F.lit(None).cast("struct<prior:decimal(38,4),value_before:decimal(38,8),"
+                                           "unit_cost:decimal(18,4)>").alias("_layer"))
+    bounds = priced.select(*[F.lit(None).cast(stock.schema[c].dataType).alias(c) for c in row_key if c not in KEY],
+                           *KEY, F.col("upto").cast("decimal(38,4)").alias("_v"), F.lit(1).alias("_kind"),
+                           F.col("prior").cast("decimal(38,4)").alias("_seq"),
+                           F.greatest(F.col("_key_qty").cast("double")
+                                      / F.greatest(F.lit(1.0), F.col("_key_layers") / F.lit(float(rows_per_chunk))),
+                                      F.lit(1e-9)).alias("_w"),
+                           F.lit(None).cast(QTY).alias("_q"), F.lit(None).cast("decimal(38,8)").alias("_key_value"),
+                           F.struct(F.col("prior").cast("decimal(38,4)").alias("prior"),
+                                    F.col("value_before").cast("decimal(38,8)").alias("value_before"),
+                                    F.col("unit_cost").cast(QTY).alias("unit_cost")).alias("_layer"))
+    merged = (queries.unionByName(bounds, allowMissingColumns=True)
+              .withColumn("_vc", F.floor(F.col("_v").cast("double") / F.col("_w"))))
+    found = next_payload(merged, KEY, "_vc", ["_v", "_kind", "_seq"], "_layer", "_reach")
+    reach = F.col("_reach")
+    partial = reach["value_before"] + F.coalesce(reach["unit_cost"], F.lit(0).cast(QTY)) * (F.col("_q") - reach["prior"])
+    value = (F.when(F.col("_q") <= 0, F.lit(0))
+             .when(reach.isNotNull(), partial)
+             .otherwise(F.coalesce(F.col("_key_value"), F.lit(0))))
+    return (found.filter(F.col("_kind") == 0)
+            .select(*row_key, *extra, F.col("_q").alias("total_qty"), value.cast(VALUE).alias("total_value")))
 
 
 def usable_layers(receipts: DataFrame) -> DataFrame:
