@@ -6,7 +6,8 @@ of all types are added as stored, without a sign by direction.
 
 The summary is two stacked aggregates: per (product, day), which also carries
 each row's trailing-window contribution, then per product. The only global
-value, the latest event time, is a one-row aggregate joined by broadcast.
+value, the latest event time, is one aggregate value read first and used as a
+literal, so no join is needed for it.
 """
 
 from __future__ import annotations
@@ -29,13 +30,13 @@ def daily_avg_peak(movements: DataFrame) -> DataFrame:
             .agg(F.avg("quantity").alias("avg_daily"), F.max("quantity").alias("peak_daily")))
 
 
-def _latest_time(movements: DataFrame) -> DataFrame:
-    # One row by construction, so broadcasting it is always safe.
-    return F.broadcast(movements.agg(F.max("event_time").alias("_t")))
+def _latest_time(movements: DataFrame):
+    """The table's latest event time (a single value)."""
+    return movements.agg(F.max("event_time")).first()[0]
 
 
-def _window_flags(days: int):
-    t = F.col("_t")
+def _window_flags(latest, days: int):
+    t = F.lit(latest).cast("timestamp")
     lo1 = t - F.make_dt_interval(F.lit(days))
     lo2 = t - F.make_dt_interval(F.lit(2 * days))
     e = F.col("event_time")
@@ -45,8 +46,8 @@ def _window_flags(days: int):
 
 
 def _daily_with_windows(movements: DataFrame, days: int) -> DataFrame:
-    in_w1, in_w2 = _window_flags(days)
-    return (movements.crossJoin(_latest_time(movements))
+    in_w1, in_w2 = _window_flags(_latest_time(movements), days)
+    return (movements
             .groupBy("product_id", F.to_date("event_time").alias("date"))
             .agg(F.sum("quantity").alias("day_qty"),
                  F.sum(F.when(in_w1, F.col("quantity"))).alias("w1"),
