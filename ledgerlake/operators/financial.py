@@ -34,10 +34,9 @@ def value_pareto(inventory: DataFrame, buckets: int | None = None) -> DataFrame:
               .groupBy("product_id").agg(F.sum("inventory_value").alias("inventory_value")))
     ranked = global_running_sum(values, [("inventory_value", False), ("product_id", True)],
                                 {"cum_value": F.col("inventory_value")}, buckets=buckets)
-    total = values.agg(F.sum("inventory_value")).first()[0]
-    divisor = float(total) if total is not None and total > 0 else 1.0
-    return ranked.select("product_id", "inventory_value", "cum_value",
-                         (F.col("cum_value") / F.lit(divisor)).alias("pct_cum"))
+    total = values.agg(F.sum("inventory_value")).scalar()
+    divisor = F.when(total > 0, total).otherwise(F.lit(1.0))
+    return ranked.select("product_id", "inventory_value", "cum_value", (F.col("cum_value") / divisor).alias("pct_cum"))
 
 
 def abc_label(share, a: float = CLASS_A_SHARE, b: float = CLASS_B_SHARE):

@@ -88,14 +88,14 @@ def weighted_draw(draws: DataFrame, items: DataFrame, item_col: str, weight_col:
     """
     pos = items.filter(F.col(weight_col) > 0).select(item_col, F.col(weight_col).cast("double").alias("_w"))
     cum = global_running_sum(pos, [(item_col, True)], {"_hi": F.col("_w")})
-    n_items, total = pos.agg(F.count(F.lit(1)), F.sum("_w")).first()
-    total = float(total or 0.0)
-    width = F.lit(total / max(1, n_items) if total > 0 else 1.0)
+    # Scalar subqueries: the total weight and the bucket width (mean weight per item).
+    total = pos.agg(F.coalesce(F.sum("_w"), F.lit(0.0))).scalar()
+    width = pos.agg(F.coalesce(F.sum("_w") / F.count(F.lit(1)), F.lit(1.0))).scalar()
     spans = (cum
              .select(item_col, (F.col("_hi") - F.col("_w")).alias("_lo"), "_hi",
                      F.explode(F.sequence(F.floor((F.col("_hi") - F.col("_w")) / width).cast("bigint"),
                                           F.floor(F.col("_hi") / width).cast("bigint"))).alias("_b")))
-    targets = (draws.withColumn("_target", u * F.lit(total))
+    targets = (draws.withColumn("_target", u * total)
                .withColumn("_b", F.floor(F.col("_target") / width).cast("bigint")))
     return (targets.join(spans, "_b")
             .filter((F.col("_target") >= F.col("_lo")) & (F.col("_target") < F.col("_hi")))

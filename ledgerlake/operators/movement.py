@@ -6,8 +6,9 @@ of all types are added as stored, without a sign by direction.
 
 The summary is two stacked aggregates: per (product, day), which also carries
 each row's trailing-window contribution, then per product. The only global
-value, the latest event time, is one aggregate value read first and used as a
-literal, so no join is needed for it.
+value, the latest event time, is a scalar subquery inside the same plan, so it
+needs neither a join nor a trip through the driver, and the scan and dedupe
+exchange it shares with the main aggregate can be reused.
 """
 
 from __future__ import annotations
@@ -31,12 +32,12 @@ def daily_avg_peak(movements: DataFrame) -> DataFrame:
 
 
 def _latest_time(movements: DataFrame):
-    """The table's latest event time (a single value)."""
-    return movements.agg(F.max("event_time")).first()[0]
+    """The table's latest event time, as a scalar subquery column."""
+    return movements.agg(F.max("event_time")).scalar()
 
 
 def _window_flags(latest, days: int):
-    t = F.lit(latest).cast("timestamp")
+    t = latest
     lo1 = t - F.make_dt_interval(F.lit(days))
     lo2 = t - F.make_dt_interval(F.lit(2 * days))
     e = F.col("event_time")

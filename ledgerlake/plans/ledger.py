@@ -15,7 +15,7 @@ from ledgerlake.operators import ledger as ops
 from ledgerlake.operators import replenishment, valuation
 from ledgerlake.plans.inputs import current_movements
 from ledgerlake.plans.settings import DEFAULT, Settings
-from ledgerlake.session import run_folder
+from ledgerlake.session import checkpoint_root, run_folder
 from ledgerlake.sources.files import write_version
 from ledgerlake.sources.tables import read_table
 
@@ -156,8 +156,13 @@ def stock_valuation(spark: SparkSession, data_dir: str, methods=valuation.METHOD
 
 
 def valuation_from_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """FIFO value of ledger balances against layers rebuilt from the same movements."""
-    legs = ledger_legs(spark, data_dir)
+    """FIFO value of ledger balances against layers rebuilt from the same movements.
+
+    The legs feed both the balances and the layers, so they are checkpointed
+    once to the shared folder instead of being derived twice.
+    """
+    checkpoint_root(spark)
+    legs = ledger_legs(spark, data_dir).checkpoint()
     return valuation.valuation_from_ledger(ops.balances_create(legs), layer_ops.cost_layers(legs))
 
 
