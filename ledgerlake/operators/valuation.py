@@ -29,6 +29,8 @@ from ledgerlake.operators.scans import keyed_running_sums, next_payload
 
 METHODS = ("FIFO", "LIFO", "AVG", "WEIGHTED_AVG")
 VALUE = "decimal(38,8)"
+PART = "decimal(30,8)"
+RUN_QTY = "decimal(28,4)"
 ROWS_PER_VALUE_CHUNK = 100_000
 LAYER_CHUNK_SECONDS = 3600
 
@@ -55,12 +57,14 @@ def layer_priors(layers: DataFrame, newest_first: bool, tie: str = "batch_id",
         chunk, order = -hour, [F.col("received_at").desc(), F.col(tie).desc()]
     else:
         chunk, order = hour, [F.col("received_at").asc(), F.col(tie).asc()]
-    cost = F.col("remaining_qty") * F.coalesce(F.col("unit_cost"), F.lit(0).cast(QTY))
+    # Explicit precisions keep every product and difference exact (8 decimal places):
+    # decimal(18,4) * decimal(18,4) is decimal(37,8), and sums stay within decimal(30,8).
+    cost = (F.col("remaining_qty") * F.coalesce(F.col("unit_cost"), F.lit(0).cast(QTY))).cast(PART)
     scanned = keyed_running_sums(layers.withColumn("_chunk", chunk), KEY, "_chunk", order,
                                  {"upto": F.col("remaining_qty"), "_value_upto": cost, "_n": F.lit(1)},
                                  key_totals=True)
-    return (scanned.withColumns({"prior": F.col("upto") - F.col("remaining_qty"),
-                                 "value_before": F.col("_value_upto") - cost})
+    return (scanned.withColumns({"prior": (F.col("upto") - F.col("remaining_qty")).cast(RUN_QTY),
+                                 "value_before": (F.col("_value_upto").cast(PART) - cost).cast(PART)})
             .withColumnsRenamed({"_total_upto": "_key_qty", "_total__value_upto": "_key_value",
                                  "_total__n": "_key_layers"})
             .drop("_value_upto", "_n", "_chunk"))
@@ -89,7 +93,7 @@ def value_rows_by_layers(stock: DataFrame, row_key: list[str], layers: DataFrame
     # Stock quantities sort before layer bounds of the same value: a bound equal to Q is at or after Q.
     queries = rows.select(*row_key, *extra, F.col("_q").cast("decimal(38,4)").alias("_v"), F.lit(0).alias("_kind"),
                           F.lit(None).cast("decimal(38,4)").alias("_seq"), width.alias("_w"), "_q", "_key_value",
-                          F.lit(None).cast("struct<prior:decimal(38,4),value_before:decimal(38,8),"
+                          F.lit(None).cast("struct<prior:decimal(28,4),value_before:decimal(30,8),"
                                            "unit_cost:decimal(18,4)>").alias("_layer"))
     bounds = priced.select(*[F.lit(None).cast(stock.schema[c].dataType).alias(c) for c in row_key if c not in KEY],
                            *KEY, F.col("upto").cast("decimal(38,4)").alias("_v"), F.lit(1).alias("_kind"),
@@ -98,14 +102,15 @@ def value_rows_by_layers(stock: DataFrame, row_key: list[str], layers: DataFrame
                                       / F.greatest(F.lit(1.0), F.col("_key_layers") / F.lit(float(rows_per_chunk))),
                                       F.lit(1e-9)).alias("_w"),
                            F.lit(None).cast(QTY).alias("_q"), F.lit(None).cast("decimal(38,8)").alias("_key_value"),
-                           F.struct(F.col("prior").cast("decimal(38,4)").alias("prior"),
-                                    F.col("value_before").cast("decimal(38,8)").alias("value_before"),
+                           F.struct(F.col("prior").cast(RUN_QTY).alias("prior"),
+                                    F.col("value_before").cast(PART).alias("value_before"),
                                     F.col("unit_cost").cast(QTY).alias("unit_cost")).alias("_layer"))
     merged = (queries.unionByName(bounds, allowMissingColumns=True)
               .withColumn("_vc", F.floor(F.col("_v").cast("double") / F.col("_w"))))
     found = next_payload(merged, KEY, "_vc", ["_v", "_kind", "_seq"], "_layer", "_reach")
     reach = F.col("_reach")
-    partial = reach["value_before"] + F.coalesce(reach["unit_cost"], F.lit(0).cast(QTY)) * (F.col("_q") - reach["prior"])
+    gap = (F.col("_q") - reach["prior"]).cast(QTY)
+    partial = reach["value_before"] + F.coalesce(reach["unit_cost"], F.lit(0).cast(QTY)) * gap
     value = (F.when(F.col("_q") <= 0, F.lit(0))
              .when(reach.isNotNull(), partial)
              .otherwise(F.coalesce(F.col("_key_value"), F.lit(0))))

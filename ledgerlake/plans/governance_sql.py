@@ -79,3 +79,33 @@ FROM categories c LEFT JOIN (
 
 TABLE_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in TABLES)
+
+_INVENTORY_CHANGES = """
+WITH before AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY inventory_id ORDER BY last_updated DESC NULLS LAST) AS rn
+    FROM site_inventory WHERE last_updated IS NULL OR last_updated < TIMESTAMPTZ '2025-07-01 00:00:00+00')
+  WHERE rn = 1),
+after AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY inventory_id ORDER BY last_updated DESC NULLS LAST) AS rn
+    FROM site_inventory WHERE last_updated IS NULL OR last_updated < TIMESTAMPTZ '2026-01-01 00:00:00+00')
+  WHERE rn = 1),
+changes AS (
+  SELECT coalesce(a.inventory_id, b.inventory_id) AS record_id,
+         CASE WHEN b.inventory_id IS NULL THEN 'INSERT' WHEN a.inventory_id IS NULL THEN 'DELETE'
+              WHEN a.product_id IS DISTINCT FROM b.product_id OR a.site_id IS DISTINCT FROM b.site_id
+                OR a.quantity IS DISTINCT FROM b.quantity OR a.unit_cost IS DISTINCT FROM b.unit_cost
+                OR a.last_updated IS DISTINCT FROM b.last_updated THEN 'UPDATE' END AS operation
+  FROM before b FULL OUTER JOIN after a ON a.inventory_id = b.inventory_id)
+"""
+
+AUDIT_TRAIL_SQL = _INVENTORY_CHANGES + """
+SELECT row_number() OVER (ORDER BY record_id) AS position, 'site_inventory' AS table_name, operation, record_id,
+       TIMESTAMPTZ '2026-01-01 00:00:00+00' AS changed_at
+FROM changes WHERE operation IS NOT NULL"""
+
+CONFORM_TABLE_SQL = """
+SELECT movement_id, movement_reference, product_id, from_warehouse_id, to_warehouse_id, quantity, movement_type,
+       reason, related_table, related_id, created_by, created_at
+FROM stock_movements"""

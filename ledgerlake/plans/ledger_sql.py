@@ -143,3 +143,47 @@ STOCK_VALUATION_SQL = (
     + VALUATION_AVG_SQL + ")\nUNION ALL\n"
     "SELECT 'WEIGHTED_AVG', stock_id, product_id, warehouse_id, total_qty, total_value FROM ("
     + VALUATION_WEIGHTED_AVG_SQL + ")")
+
+# Cost layers: with cum_in / cum_out the running credits and debits of a key in ledger order,
+# the units taken from layers so far are cum_out - max(0, running max of (cum_out - cum_in)).
+COST_LAYERS_BODY = VALIDATED + """,
+pos AS (
+  SELECT *,
+         sum(CASE WHEN delta > 0 THEN delta ELSE 0 END) OVER w AS cum_in,
+         sum(CASE WHEN delta < 0 THEN -delta ELSE 0 END) OVER w AS cum_out
+  FROM legs
+  WINDOW w AS (PARTITION BY product_id, warehouse_id ORDER BY moved_at, movement_id, leg_no
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+taken AS (
+  SELECT *, cum_out - greatest(0, max(cum_out - cum_in) OVER (
+              PARTITION BY product_id, warehouse_id ORDER BY moved_at, movement_id, leg_no
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS taken
+  FROM pos),
+fin AS (SELECT product_id, warehouse_id, max(taken) AS taken_final FROM taken GROUP BY 1, 2),
+lay AS (
+  SELECT t.*, least(t.delta, greatest(0, f.taken_final - (t.cum_in - t.delta))) AS consumed
+  FROM taken t JOIN fin f USING (product_id, warehouse_id) WHERE t.delta > 0),
+layers AS (
+  SELECT l.movement_id, l.product_id, l.warehouse_id, l.delta::DECIMAL(18,4) AS received_qty,
+         (l.delta - l.consumed)::DECIMAL(18,4) AS remaining_qty, l.unit_cost, l.moved_at AS received_at,
+         CASE WHEN l.delta - l.consumed = 0 THEN (
+           SELECT min(d.moved_at) FROM taken d
+           WHERE d.product_id = l.product_id AND d.warehouse_id = l.warehouse_id AND d.delta < 0
+             AND d.taken >= l.cum_in) END AS consumed_at
+  FROM lay l)
+"""
+
+COST_LAYERS_SQL = COST_LAYERS_BODY + "SELECT * FROM layers"
+
+VALUATION_FROM_LEDGER_SQL = COST_LAYERS_BODY + """,
+bal AS (SELECT product_id, warehouse_id, sum(delta)::DECIMAL(18,4) AS q FROM legs GROUP BY 1, 2),
+pri AS (
+  SELECT *, coalesce(sum(remaining_qty) OVER (
+              PARTITION BY product_id, warehouse_id ORDER BY received_at, movement_id
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS prior
+  FROM layers WHERE remaining_qty > 0)
+SELECT b.product_id, b.warehouse_id, b.q AS total_qty,
+       coalesce(sum(greatest(0, least(p.remaining_qty, b.q - p.prior)) * coalesce(p.unit_cost, 0)), 0)
+         ::DECIMAL(38,8) AS total_value
+FROM bal b LEFT JOIN pri p ON b.product_id = p.product_id AND b.warehouse_id = p.warehouse_id
+GROUP BY b.product_id, b.warehouse_id, b.q"""

@@ -14,7 +14,7 @@ def _norm(v):
     if isinstance(v, float):
         return v
     if isinstance(v, decimal.Decimal):
-        return float(v)
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -31,12 +31,20 @@ def _rows(records):
 
 
 def _key(row):
-    return tuple((0, "") if x is None else (1, round(x, 6) if isinstance(x, float) else x) for x in row)
+    def part(x):
+        if x is None:
+            return (0, "")
+        if isinstance(x, (float, decimal.Decimal)):
+            return (1, round(float(x), 6))
+        return (1, x)
+    return tuple(part(x) for x in row)
 
 
 def _close(a, b, rel=1e-9, abs_=1e-9):
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, decimal.Decimal) and isinstance(b, decimal.Decimal):
+        return a == b
     if isinstance(a, float) or isinstance(b, float):
         fa, fb = float(a), float(b)
         if math.isnan(fa) or math.isnan(fb):
