@@ -25,6 +25,8 @@ from ledgerlake.sources.files import latest_version_path, output_path, read_csv,
 from ledgerlake.sources.tables import read_table, table_path
 
 PREVIEW_ROWS = 10
+# Environment variable holding the password of a JDBC inventory source.
+DB_PASSWORD_ENV = "LEDGERLAKE_DB_PASSWORD"
 NO_DATA = '{"message": "No data"}'
 
 # Report sections in page order, with the columns ordering their preview rows
@@ -43,12 +45,20 @@ def read_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schema_of(table)).parquet(table_path(data_dir, table))
 
 
-def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cursor per source from whole reads of inventory (last_updated) and movements (modified_date)."""
-    return incremental.high_water_marks({
+def high_water_marks(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Cursor per source from whole reads of inventory (last_updated) and movements (modified_date).
+
+    The cursors are merged with those already in the control table under
+    ``state_dir`` (none on a first run), stored as its new version, and the
+    stored table is returned.
+    """
+    state_dir = state_dir or run_folder(spark, "high_water_marks")
+    control_dir = f"{state_dir}/cursors"
+    marks = incremental.high_water_marks({
         "site_inventory": (read_source(spark, data_dir, "site_inventory"), "last_updated"),
         "stock_movements": (read_source(spark, data_dir, "stock_movements"), "modified_date"),
-    })
+    }, incremental.cursor_table(spark, control_dir))
+    return spark.read.parquet(incremental.save_cursors(spark, control_dir, marks))
 
 
 def movements_incremental_load(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -64,13 +74,25 @@ def movements_incremental_load(spark: SparkSession, data_dir: str, state_dir: st
 
 
 def inventory_incremental_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
-                               state_dir: str | None = None) -> DataFrame:
-    """Extract inventory rows changed since the cursor (first run: as_of minus the lookback)."""
+                               state_dir: str | None = None, jdbc: dict | None = None) -> DataFrame:
+    """Extract inventory rows changed since the cursor (first run: as_of minus the lookback).
+
+    The source is the data folder's ``site_inventory`` table, or with ``jdbc``
+    (``url``, ``table``, ``user`` and optionally ``password_env``) a database
+    table read over JDBC with the cursor filter pushed to the database and the
+    password taken from that environment variable.
+    """
     state_dir = state_dir or run_folder(spark, "inventory_incremental_load")
     first = incremental.first_run_cursor(settings.as_of, settings.lookback_days)
-    table, _ = incremental.load_increment(spark, read_source(spark, data_dir, "site_inventory"),
-                                          "site_inventory", "inventory_id", "last_updated", state_dir,
-                                          first_run_since=first)
+    if jdbc:
+        saved = incremental.load_cursors(spark, f"{state_dir}/cursors").get("site_inventory", first)
+        source = incremental.scan_jdbc_incremental(
+            spark, jdbc["url"], jdbc["table"], "last_updated", saved, jdbc["user"],
+            jdbc.get("password_env", DB_PASSWORD_ENV))
+    else:
+        source = read_source(spark, data_dir, "site_inventory")
+    table, _ = incremental.load_increment(spark, source, "site_inventory", "inventory_id", "last_updated",
+                                          state_dir, first_run_since=first)
     return table
 
 

@@ -169,3 +169,11 @@ def test_etl_run_writes_outputs_then_cursors(spark):
     assert set(cursors) == {"site_inventory", "stock_movements"}
     batch.etl_run(spark, data_dir(), out_dir=out)
     assert incremental.load_cursors(spark, f"{out}/state/cursors") == cursors
+
+
+def test_jdbc_source_needs_the_password_variable(spark, monkeypatch):
+    # Made-up connection settings for the test; no database is contacted.
+    monkeypatch.delenv("LEDGERLAKE_TEST_DB_PASSWORD", raising=False)
+    with pytest.raises(RuntimeError, match="LEDGERLAKE_TEST_DB_PASSWORD"):
+        incremental.scan_jdbc_incremental(spark, "jdbc:postgresql://db.example/inventory", "inventory",
+                                          "last_updated", None, "etl", "LEDGERLAKE_TEST_DB_PASSWORD")

@@ -30,3 +30,15 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_ledger_job_matches_reference_sql(spark, duck, name, sql):
     assert_same(getattr(ledger, name)(spark, data_dir()), duck.sql(sql))
+
+
+def test_validation_quarantines_rejects_and_strict_mode_fails_fast(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from ledgerlake.operators.ledger import MovementRejected
+    out = str(tmp_path / "run")
+    result = ledger.validate_movements(spark, data_dir(), out_dir=out)
+    quarantine = spark.read.parquet(*[str(p) for p in (tmp_path / "run" / "quarantine").iterdir()])
+    assert quarantine.count() == result.filter(~F.col("valid")).count() > 0
+    assert quarantine.filter(F.col("reject_reason").isNull()).isEmpty()
+    with pytest.raises(MovementRejected):
+        ledger.validate_movements(spark, data_dir(), strict=True, out_dir=str(tmp_path / "strict"))
