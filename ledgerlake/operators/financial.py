@@ -34,9 +34,11 @@ def value_pareto(inventory: DataFrame, buckets: int | None = None) -> DataFrame:
               .groupBy("product_id").agg(F.sum("inventory_value").alias("inventory_value")))
     ranked = global_running_sum(values, [("inventory_value", False), ("product_id", True)],
                                 {"cum_value": F.col("inventory_value")}, buckets=buckets)
-    total = values.agg(F.sum("inventory_value")).scalar()
-    divisor = F.when(total > 0, total).otherwise(F.lit(1.0))
-    return ranked.select("product_id", "inventory_value", "cum_value", (F.col("cum_value") / divisor).alias("pct_cum"))
+    # The grand total is a global aggregate (exactly one row), attached by broadcasting that row.
+    total = F.broadcast(values.agg(F.sum("inventory_value").alias("_total")))
+    divisor = F.when(F.col("_total") > 0, F.col("_total")).otherwise(F.lit(1.0))
+    return (ranked.crossJoin(total)
+            .select("product_id", "inventory_value", "cum_value", (F.col("cum_value") / divisor).alias("pct_cum")))
 
 
 def abc_label(share, a: float = CLASS_A_SHARE, b: float = CLASS_B_SHARE):

@@ -88,15 +88,17 @@ def weighted_draw(draws: DataFrame, items: DataFrame, item_col: str, weight_col:
     """
     pos = items.filter(F.col(weight_col) > 0).select(item_col, F.col(weight_col).cast("double").alias("_w"))
     cum = global_running_sum(pos, [(item_col, True)], {"_hi": F.col("_w")})
-    # Scalar subqueries: the total weight and the bucket width (mean weight per item).
-    total = pos.agg(F.coalesce(F.sum("_w"), F.lit(0.0))).scalar()
-    width = pos.agg(F.coalesce(F.sum("_w") / F.count(F.lit(1)), F.lit(1.0))).scalar()
-    spans = (cum
+    # The total weight and the bucket width (mean weight per item) form one global
+    # aggregate row, attached to both sides by broadcasting that single row.
+    stats = F.broadcast(pos.agg(F.coalesce(F.sum("_w"), F.lit(0.0)).alias("_total"),
+                                F.coalesce(F.sum("_w") / F.count(F.lit(1)), F.lit(1.0)).alias("_width")))
+    total, width = F.col("_total"), F.col("_width")
+    spans = (cum.crossJoin(stats)
              .select(item_col, (F.col("_hi") - F.col("_w")).alias("_lo"), "_hi",
                      F.explode(F.sequence(F.floor((F.col("_hi") - F.col("_w")) / width).cast("bigint"),
                                           F.floor(F.col("_hi") / width).cast("bigint"))).alias("_b")))
-    targets = (draws.withColumn("_target", u * total)
-               .withColumn("_b", F.floor(F.col("_target") / width).cast("bigint")))
+    targets = (draws.crossJoin(stats).withColumn("_target", u * total)
+               .withColumn("_b", F.floor(F.col("_target") / width).cast("bigint")).drop("_total", "_width"))
     return (targets.join(spans, "_b")
             .filter((F.col("_target") >= F.col("_lo")) & (F.col("_target") < F.col("_hi")))
             .withColumnRenamed(item_col, out).drop("_b", "_lo", "_hi", "_target"))

@@ -6,9 +6,9 @@ of all types are added as stored, without a sign by direction.
 
 The summary is two stacked aggregates: per (product, day), which also carries
 each row's trailing-window contribution, then per product. The only global
-value, the latest event time, is a scalar subquery inside the same plan, so it
-needs neither a join nor a trip through the driver, and the scan and dedupe
-exchange it shares with the main aggregate can be reused.
+value, the latest event time, is a one-row aggregate attached to every row by
+a broadcast of that single row; it is computed in the same plan, so the scan
+and the dedupe exchange it shares with the main aggregate are reused.
 """
 
 from __future__ import annotations
@@ -31,13 +31,18 @@ def daily_avg_peak(movements: DataFrame) -> DataFrame:
             .agg(F.avg("quantity").alias("avg_daily"), F.max("quantity").alias("peak_daily")))
 
 
-def _latest_time(movements: DataFrame):
-    """The table's latest event time, as a scalar subquery column."""
-    return movements.agg(F.max("event_time")).scalar()
+def _with_latest_time(movements: DataFrame) -> DataFrame:
+    """Every row with ``_t``, the table's latest event time.
 
+    The other side is a global aggregate, exactly one row, so broadcasting it
+    is always safe and pairs each row with that single value only.
+    """
+    latest = F.broadcast(movements.agg(F.max("event_time").alias("_t")))
+    return movements.crossJoin(latest)
 
-def _window_flags(latest, days: int):
-    t = latest
+
+def _window_flags(days: int):
+    t = F.col("_t")
     lo1 = t - F.make_dt_interval(F.lit(days))
     lo2 = t - F.make_dt_interval(F.lit(2 * days))
     e = F.col("event_time")
@@ -47,8 +52,8 @@ def _window_flags(latest, days: int):
 
 
 def _daily_with_windows(movements: DataFrame, days: int) -> DataFrame:
-    in_w1, in_w2 = _window_flags(_latest_time(movements), days)
-    return (movements
+    in_w1, in_w2 = _window_flags(days)
+    return (_with_latest_time(movements)
             .groupBy("product_id", F.to_date("event_time").alias("date"))
             .agg(F.sum("quantity").alias("day_qty"),
                  F.sum(F.when(in_w1, F.col("quantity"))).alias("w1"),
