@@ -19,9 +19,11 @@ twice.
 
 from __future__ import annotations
 
+import sys
 from decimal import Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -101,7 +103,12 @@ def _version_deltas(key, batches, state):
 
 
 def balance_deltas(stream: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Leg deltas of the validated stream, one stateful group per movement id."""
+    """Leg deltas of the validated stream, one stateful group per movement id.
+
+    The per-group function is shipped to the Python workers by value, so the
+    workers need not have this package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     checked = ledger.validate_movements(stream, products, warehouses)
     slim = checked.select(
         "movement_id", "product_id", "movement_type", "from_warehouse_id", "to_warehouse_id",
