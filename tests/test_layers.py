@@ -165,3 +165,18 @@ def test_hot_key_is_spread_and_exact(spark):
     sizes = ledger.with_chunk(legs).groupBy("product_id", "warehouse_id", "_chunk").count()
     hot_legs = legs.filter((F.col("product_id") == 1) & (F.col("warehouse_id") == 1)).count()
     assert sizes.agg(F.max("count")).first()[0] <= hot_legs / 100
+
+
+def test_upsert_counts_debits_on_stored_keys_only(spark):
+    # Warehouse 1 has a stored row; warehouse 2 does not. Each key gets OUT 5 then IN 10.
+    rows = [("OUT", 1, None, "5", None), ("IN", None, 1, "10", None),
+            ("OUT", 2, None, "5", None), ("IN", None, 2, "10", None)]
+    legs = ledger.movement_legs(_movements(spark, rows))
+    snapshot = spark.createDataFrame(
+        [(1, 1, Decimal(3), Decimal(1), Decimal(2), Decimal(4), None)],
+        "product_id bigint, warehouse_id bigint, quantity decimal(18,4), reserved_quantity decimal(18,4), "
+        "reorder_point decimal(18,4), safety_stock decimal(18,4), last_movement_at timestamp")
+    got = {r["warehouse_id"]: r for r in ledger.apply_movements(snapshot, legs).collect()}
+    assert got[1]["quantity"] == Decimal(8) and got[1]["reserved_quantity"] == Decimal(1)
+    assert got[2]["quantity"] == Decimal(10) and got[2]["reorder_point"] == Decimal(0)
+    assert got[1]["last_movement_at"] == (T0 + timedelta(hours=1)).replace(tzinfo=None)
