@@ -177,3 +177,29 @@ def test_jdbc_source_needs_the_password_variable(spark, monkeypatch):
     with pytest.raises(RuntimeError, match="LEDGERLAKE_TEST_DB_PASSWORD"):
         incremental.scan_jdbc_incremental(spark, "jdbc:postgresql://db.example/inventory", "inventory",
                                           "last_updated", None, "etl", "LEDGERLAKE_TEST_DB_PASSWORD")
+
+
+def test_stream_upsert_applies_batches_in_order(spark):
+    from datetime import datetime, timezone
+    from decimal import Decimal
+    from ledgerlake.schemas import schema_of
+    feed, work = _scratch(), _scratch()
+    t = datetime(2025, 1, 1, tzinfo=timezone.utc)
+
+    def movement(mid, mtype, frm, to, qty):
+        return (mid, "ref", 1, mtype, frm, to, Decimal(qty), None, None, None, None, None, t, t)
+
+    # Made-up feed for the test: first file opens warehouse 7 after a lost debit, second file debits it.
+    first = [movement(1, "OUT", 7, None, "4"), movement(2, "IN", None, 7, "10")]
+    second = [movement(3, "OUT", 7, None, "3")]
+    for name, rows in (("a", first), ("b", second)):
+        spark.createDataFrame(rows, schema_of("stock_movements")).coalesce(1).write.parquet(f"{feed}/{name}")
+    products = spark.createDataFrame([(1,)], "product_id bigint")
+    warehouses = spark.createDataFrame([(7,)], "warehouse_id bigint")
+    snapshot = spark.createDataFrame([], "product_id bigint, warehouse_id bigint, quantity decimal(18,4), "
+                                         "reserved_quantity decimal(18,4), reorder_point decimal(18,4), "
+                                         "safety_stock decimal(18,4), last_movement_at timestamp")
+    stream = streaming.movement_stream(spark, f"{feed}/*", files_per_trigger=1)
+    streaming.upsert_stream(stream, snapshot, products, warehouses, f"{work}/stock", f"{work}/ckpt")
+    final = streaming.read_versioned(spark, f"{work}/stock", snapshot.schema).collect()
+    assert [(r["warehouse_id"], r["quantity"]) for r in final] == [(7, Decimal(7))]
