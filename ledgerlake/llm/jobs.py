@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import licenses, mixing, quality, url_filter
+from ledgerlake.llm import (chat, decontamination, html_text, language, licenses, mixing, near_dup, pii, quality,
+                            url_filter)
 from ledgerlake.llm.common import read
 
 # Which sites to take: all of .com but one section, none of two sections of .net.
@@ -52,3 +58,60 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_max(starts).alias("last_word"), labels(phrases).alias("base_labels"),
         labels(F.col("findings")).alias("labels"),
         F.coalesce(F.array_max(F.transform("findings", lambda x: x["score"])), F.lit(0.0)).alias("score"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in at most three bits."""
+    return near_dup.groups(read(spark, data_dir, "documents"), shingle=3, radius=3).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.fit(docs.where(~held_out))
+    return language.predict(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that stand in documents."""
+    return decontamination.leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = pii.find(read(spark, data_dir, "documents"))
+    counts = [F.size(F.filter("fixed", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{kind}")
+              for k, kind in enumerate(pii.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(pii.listed(F.col("fixed")), 256).alias("base_sha256"),
+                        pii.listed(F.col("found")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract(read(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def conversation_digests(conversations: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Digests of formatted conversations, read back from the formatted text and its loss mask.
+
+    ``tokenizer`` is a byte-level tokenizer file; by default the one in the folder that ``TOKENIZER_DIR`` names.
+    """
+    source = chat.tokenizer_source(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+    @F.pandas_udf("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string")
+    def digest(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        sha = lambda text: hashlib.sha256(text.encode("utf-8", "replace")).hexdigest()
+        for texts, spans in batches:
+            rows = []
+            for text, loss in zip(texts, spans):
+                turns, said = chat.parse(text), chat.loss_text(text, loss)
+                rows.append((len(turns), sha("".join(f"{role}\n{body}\n" for role, body in turns)), len(said), sha(said)))
+            yield pd.DataFrame(rows, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256"])
+
+    formatted = chat.format_conversations(conversations, source)
+    return formatted.select("conv_id", digest("text", "loss_spans").alias("digest"), F.length("text").cast("long").alias(
+        "formatted_chars"), F.size("token_ids").cast("long").alias("n_tokens")).select(
+        "conv_id", "digest.*", "formatted_chars", "n_tokens")

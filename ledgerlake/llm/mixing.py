@@ -80,8 +80,10 @@ def copies(docs: DataFrame, size: Column | None = None, weights: tuple[float, ..
 def mix(docs: DataFrame, key: str = "doc_id", **settings) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, numbered by ``copy`` from 1.
 
-    ``key`` must be unique and not null here; documents the mix leaves out are gone.
+    Documents the mix leaves out are gone. Rows that share a key, or have none, are all taken as often
+    as the most taken of them.
     """
-    taken = copies(docs, key=key, **settings).where("copies > 0").select(key, F.col("copies").alias("_copies"))
+    taken = copies(docs, key=key, **settings).groupBy(F.col(key).alias("_key")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
     kept = [c for c in docs.columns if c != "copy"]
-    return docs.select(*kept).join(taken, key).select(*kept, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("copy"))
+    return docs.select(*kept).join(taken, F.col(key).eqNullSafe(F.col("_key"))).select(
+        *kept, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("copy"))
