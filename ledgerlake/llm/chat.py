@@ -22,6 +22,7 @@ CONTROL = re.compile(r"\\|<(?=/?turn)")
 ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 MEANING = {"\\": "\\", "l": "<", "g": ">"}
 TURN = re.compile(r"<turn:([^>]*)>(.*?)</turn>\n", re.DOTALL)
+HELD = 100
 SPANS = "array<struct<start:int,end:int>>"
 SCHEMA = f"text string, token_ids array<int>, loss_mask array<boolean>, loss_spans {SPANS}"
 
@@ -97,19 +98,21 @@ def format_conversations(conversations: DataFrame, tokenizer: str, key: str = "c
     turns = conversations.select(F.col(key), F.struct("turn", "role", "text").alias("turn")).groupBy(key).agg(
         F.sort_array(F.collect_list("turn")).alias("turns"))
 
-    @F.pandas_udf(SCHEMA)
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _tokenizer(tokenizer)
         for batch in batches:
-            rows = []
-            for turns_ in batch:
-                text, spans = render((t["role"], t["text"]) for t in turns_)
-                encoded = encoder.encode(text, add_special_tokens=False)
-                mask, covered = masked(encoded.offsets, spans)
-                rows.append((text, encoded.ids, mask, [{"start": s, "end": e} for s, e in covered]))
-            yield pd.DataFrame(rows, columns=["text", "token_ids", "loss_mask", "loss_spans"])
-
-    return turns.select(key, encode("turns").alias("_chat")).select(key, "_chat.*")
+            # Token lists are large next to their texts, so few conversations are held at a time.
+            for start in range(0, len(batch), HELD):
+                rows = []
+                for name, turns_ in batch.iloc[start:start + HELD].itertuples(index=False):
+                    text, spans = render((t["role"], t["text"]) for t in turns_)
+                    encoded = encoder.encode(text, add_special_tokens=False)
+                    mask, covered = masked(encoded.offsets, spans)
+                    rows.append((name, text, encoded.ids, mask, [{"start": s, "end": e} for s, e in covered]))
+                yield pd.DataFrame(rows, columns=[key, "text", "token_ids", "loss_mask", "loss_spans"])
+
+    kind = conversations.schema[key].dataType.simpleString()
+    return turns.mapInPandas(encode, f"`{key}` {kind}, {SCHEMA}")
 
 
 def loss_text(text: str, spans: Iterable) -> str:

@@ -153,5 +153,7 @@ def predict(docs: DataFrame, model: Model, text: str = "text", batch: int = 256)
         for texts in series:
             yield pd.concat([label(list(texts[i:i + batch])) for i in range(0, len(texts), batch)] or [label([])])
 
+    # Only a nondeterministic function is sure to run once for its three results.
+    guess = guess.asNondeterministic()
     kept = [c for c in docs.columns if c not in ("lang_pred", "score", "rejected")]
     return docs.select(*kept, guess(F.col(text)).alias("_guess")).select(*kept, "_guess.*")
