@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DIMENSIONS = 1 << 13
+SLICES = 64
 UNKNOWN = "und"
 # ASCII other than letters separates words; bytes of other characters stay.
 TABLE = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
@@ -107,9 +108,12 @@ def fit(labelled: DataFrame, settings: Settings = Settings(), key: str = "doc_id
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         "text is not null and lang is not null")
     idf = inverse_frequencies(rows)
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
-    # Keys only: at most ``sample`` per language.
-    chosen = rows.select("key", "lang").withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= settings.sample).drop("n")
+    chosen = rows.select("key", "lang").withColumn("slice", F.pmod(F.xxhash64("key", F.lit(1)), F.lit(SLICES)))
+    # Keys only, at most ``sample`` per language. A common language is first cut down slice by slice.
+    for group in (["lang", "slice"], ["lang"]):
+        by_hash = Window.partitionBy(*group).orderBy(F.xxhash64("key"), "key")
+        chosen = chosen.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= settings.sample)
+    chosen = chosen.select("key", "lang")
     sample = rows.join(F.broadcast(chosen), ["key", "lang"])
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:

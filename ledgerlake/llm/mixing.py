@@ -6,7 +6,7 @@ integer boundary once per copy. Documents are summed in the order of their sizes
 neighbours are alike and a source's words stay near its target.
 
 A running sum over a source is its number of earlier documents times the rate. It is found
-from counts per (source, size, slice), where the slice is a hash of the key: neither a hot
+from counts per size and slice, where the slice is a hash of the key: neither a hot
 source nor a hot size is ever in one task.
 """
 
@@ -61,10 +61,16 @@ def copies(docs: DataFrame, size: Column | None = None, weights: tuple[float, ..
                    .withColumn("slice", F.pmod(F.xxhash64(key), F.lit(SLICES))), "sizes")
     goals = targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     cells = sized.groupBy("source", "size", "slice").count()
-    earlier = Window.partitionBy("source").orderBy("size", "slice").rowsBetween(Window.unboundedPreceding, -1)
-    cells = cells.select("source", "size", "slice", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("earlier"))
-    plan = cells.alias("c").join(goals.alias("g"), F.col("c.source").eqNullSafe(F.col("g.source"))).select(
-        "c.source", "size", "slice", "earlier", "source_size", "target")
+    # Documents of smaller sizes, then those of the same size in earlier slices. A source of W words has at most
+    # sqrt(2 W) different sizes, so the first running sum stays short.
+    smaller = Window.partitionBy("source").orderBy("size").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = cells.groupBy("source", "size").agg(F.sum("count").alias("count")).select(
+        "source", "size", F.coalesce(F.sum("count").over(smaller), F.lit(0)).alias("smaller"))
+    alike = Window.partitionBy("source", "size").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    cells = cells.withColumn("alike", F.coalesce(F.sum("count").over(alike), F.lit(0)))
+    plan = (cells.alias("c").join(sizes.alias("s"), F.col("c.source").eqNullSafe(F.col("s.source")) & (F.col("c.size") == F.col("s.size")))
+            .join(goals.alias("g"), F.col("c.source").eqNullSafe(F.col("g.source")))
+            .select("c.source", "c.size", "slice", (F.col("smaller") + F.col("alike")).alias("earlier"), "source_size", "target"))
     within = Window.partitionBy("source", "size", "slice").orderBy(F.xxhash64(key, F.lit(seed)), key)
     ranked = sized.withColumn("rank", F.row_number().over(within))
     offset = random.Random(seed).random()
