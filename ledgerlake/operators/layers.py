@@ -45,7 +45,7 @@ def _from_units(c):
 
 
 def _positions(legs: DataFrame, chunk_seconds: int) -> DataFrame:
-    """Per leg, in 1/10000 units: cum_in, cum_out, taken (E so far) and the key's final E."""
+    """Per leg, in 1/10000 units: cum_in, cum_out, taken (E so far), whether it takes any, and the key's final E."""
     chunked = with_chunk(legs, chunk_seconds).withColumns({
         "_in": F.when(F.col("delta") > 0, _units(F.col("delta"))).otherwise(F.lit(0).cast("bigint")),
         "_out": F.when(F.col("delta") < 0, _units(-F.col("delta"))).otherwise(F.lit(0).cast("bigint")),
@@ -55,7 +55,8 @@ def _positions(legs: DataFrame, chunk_seconds: int) -> DataFrame:
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = (chunked.withColumns({"_l_in": F.sum("_in").over(w_run), "_l_out": F.sum("_out").over(w_run)})
              .withColumn("_l_d", F.col("_l_out") - F.col("_l_in")))
-    local = local.withColumn("_l_maxd", F.max("_l_d").over(w_run))
+    w_before = w_run.rowsBetween(Window.unboundedPreceding, -1)
+    local = local.withColumns({"_l_maxd": F.max("_l_d").over(w_run), "_l_maxb": F.max("_l_d").over(w_before)})
 
     chunks = (local.groupBy(*KEY, "_chunk")
               .agg(F.max("_l_in").alias("_t_in"), F.max("_l_out").alias("_t_out"), F.max("_l_d").alias("_t_maxd"),
@@ -76,8 +77,11 @@ def _positions(legs: DataFrame, chunk_seconds: int) -> DataFrame:
 
     joined = local.join(chunks, [*KEY, "_chunk"])
     run_max = F.greatest(F.col("_p_before"), F.col("_o_out") - F.col("_o_in") + F.col("_l_maxd"))
+    before = F.greatest(F.lit(0), F.col("_p_before"), F.col("_o_out") - F.col("_o_in") + F.col("_l_maxb"))
     return joined.select(
         *legs.columns,
+        # A debit takes something if the key had units on hand: the shortage so far exceeds debits less credits.
+        (before > F.col("_o_out") - F.col("_o_in") + F.col("_l_d") - F.col("_out")).alias("takes"),
         (F.col("_o_in") + F.col("_l_in")).alias("cum_in"),
         (F.col("_o_out") + F.col("_l_out")).alias("cum_out"),
         ((F.col("_o_out") + F.col("_l_out")) - F.greatest(F.lit(0), run_max)).alias("taken"),
@@ -102,7 +106,8 @@ def _layers_with_emptying(positions: DataFrame, rows_per_chunk: int) -> DataFram
     q = _units(F.col("delta"))
     is_layer = F.col("delta") > 0
     consumed = F.least(q, F.greatest(F.lit(0).cast("bigint"), F.col("taken_final") - (F.col("cum_in") - q)))
-    merged = positions.select(
+    # Debits during a shortage take nothing and empty no layer.
+    merged = positions.where(is_layer | F.col("takes")).select(
         *KEY, "moved_at", "movement_id", "leg_no",
         F.when(is_layer, F.col("cum_in")).otherwise(F.col("taken")).alias("_v"),
         F.when(is_layer, 0).otherwise(1).alias("_kind"),

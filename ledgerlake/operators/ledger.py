@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import LEDGER_TYPES, ts_lit
 from ledgerlake.functions.joins import id_lookup
-from ledgerlake.operators.scans import keyed_running_sums
 
 QTY = "decimal(18,4)"
 KEY = ["product_id", "warehouse_id"]
@@ -117,10 +116,6 @@ def with_chunk(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame
     return legs.withColumn("_chunk", F.floor(F.unix_seconds("moved_at") / F.lit(chunk_seconds)))
 
 
-def ledger_order() -> list[Column]:
-    return [F.col("moved_at"), F.col("movement_id"), F.col("leg_no")]
-
-
 def _balances(legs: DataFrame) -> DataFrame:
     return (legs.groupBy(*KEY)
             .agg(F.sum("delta").cast(QTY).alias("quantity"), F.max("moved_at").alias("last_movement_at")))
@@ -131,7 +126,7 @@ def balances_create(legs: DataFrame) -> DataFrame:
     return _balances(legs)
 
 
-def gate_skip(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS, known_keys: DataFrame | None = None) -> DataFrame:
+def gate_skip(legs: DataFrame, known_keys: DataFrame | None = None) -> DataFrame:
     """Keep the legs the relational trigger counts.
 
     A credit always counts. A debit counts when a credit precedes it on its
@@ -139,20 +134,19 @@ def gate_skip(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS, known_keys: D
     already have a stock row).
     """
     is_credit = (F.col("delta") > 0) & (F.col("leg_no") == 2)
-    known = None
+    place = F.struct("moved_at", "movement_id", "leg_no")
+    keys = legs.where(is_credit).groupBy(*KEY).agg(F.min(place).alias("_first"))
+    counted = is_credit | (place > F.col("_first"))
     if known_keys is not None:
-        known = known_keys.select(*KEY).distinct().withColumn("_known", F.lit(True))
-    scanned = keyed_running_sums(with_chunk(legs, chunk_seconds), KEY, "_chunk", ledger_order(),
-                                 {"_credits": F.when(is_credit, 1).otherwise(0)}, key_attributes=known)
-    counted = is_credit | (F.col("_credits") > 0)
-    if known is not None:
-        counted = counted | F.coalesce(F.col("_known"), F.lit(False))
-    return scanned.filter(counted).drop("_credits", "_chunk", "_known")
+        keys = keys.join(known_keys.select(*KEY).distinct().withColumn("_known", F.lit(True)), KEY, "full_outer")
+        counted = counted | F.col("_known")
+    # Debits on keys without an entry have nothing to count against.
+    return legs.join(keys, KEY).where(counted).select(*legs.columns)
 
 
-def balances_skip(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+def balances_skip(legs: DataFrame) -> DataFrame:
     """Balances where a debit on a key with no stock row yet is lost."""
-    return _balances(gate_skip(legs, chunk_seconds))
+    return _balances(gate_skip(legs))
 
 
 def balances_as_of(legs: DataFrame, as_of) -> DataFrame:
@@ -166,7 +160,7 @@ def latest_snapshot(stock: DataFrame) -> DataFrame:
     return latest_version(stock, KEY, "updated_at", [F.col("stock_id").desc()])
 
 
-def apply_movements(snapshot: DataFrame, legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+def apply_movements(snapshot: DataFrame, legs: DataFrame) -> DataFrame:
     """Upsert a batch of legs onto a stock snapshot (one row per key).
 
     Snapshot keys take every leg; new keys appear only when a leg counts
@@ -174,7 +168,7 @@ def apply_movements(snapshot: DataFrame, legs: DataFrame, chunk_seconds: int = C
     keep their values. ``last_movement_at`` is the latest of the stored value
     and the counted legs' times.
     """
-    counted = gate_skip(legs, chunk_seconds, known_keys=snapshot)
+    counted = gate_skip(legs, known_keys=snapshot)
     moved = (counted.groupBy(*KEY)
              .agg(F.sum("delta").alias("_delta"), F.max("moved_at").alias("_moved")))
     zero = F.lit(0).cast(QTY)

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ledgerlake.functions.columns import lexicographic_ge
 
@@ -165,10 +166,19 @@ def keyed_running_sums(df: DataFrame, keys: list[str], chunk: str, order: list[C
     if key_attributes is not None:
         offsets = offsets.join(key_attributes, keys, "left")
     out = local.join(offsets, [*keys, chunk])
-    out = out.withColumns({n: F.col(f"_o_{n}") + F.col(f"_l_{n}") for n in values})
+    out = out.withColumns({n: _exact_sum(out, f"_o_{n}", f"_l_{n}") for n in values})
     return out.drop(*[f"_l_{n}" for n in values], *[f"_o_{n}" for n in values])
 
 
+def _exact_sum(df: DataFrame, a: str, b: str) -> Column:
+    """``a + b``; decimals of full precision give up a leading digit, as Spark would cut a decimal place."""
+    kind = df.schema[b].dataType
+    if isinstance(kind, DecimalType) and kind.precision == 38:
+        exact = DecimalType(37, kind.scale)
+        return F.col(a).cast(exact) + F.col(b).cast(exact)
+    return F.col(a) + F.col(b)
+
+
 def next_payload(df: DataFrame, keys: list[str], chunk: str, order: list[str], payload: str,
                  out: str) -> DataFrame:
     """For each row, ``payload`` of the nearest later row (by ``order`` within its key) that has one.

@@ -21,7 +21,7 @@ row by row with its layers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.ledger import KEY, QTY
@@ -42,32 +42,71 @@ def check_method(method: str) -> str:
     return method
 
 
+def _cost() -> Column:
+    """What is left of a layer times its unit cost (null as 0), exact to eight places."""
+    return (F.col("remaining_qty") * F.coalesce(F.col("unit_cost"), F.lit(0).cast(QTY))).cast(PART)
+
+
 def layer_priors(layers: DataFrame, newest_first: bool, tie: str = "batch_id",
-                 chunk_seconds: int = LAYER_CHUNK_SECONDS) -> DataFrame:
+                 chunk_seconds: int = LAYER_CHUNK_SECONDS, key_attributes: DataFrame | None = None) -> DataFrame:
     """Add the per-key running position of each layer in the chosen order.
 
     ``prior`` is the remaining quantity of the layers before it, ``upto``
-    includes it, ``value_before`` is the cost (null cost as 0) of the layers
-    before it, and ``_key_qty``, ``_key_value`` and ``_key_layers`` are the
-    key's totals. ``layers`` needs ``product_id, warehouse_id, remaining_qty,
-    unit_cost, received_at`` and the tie-break column ``tie``.
+    includes it, and ``value_before`` is the cost (null cost as 0) of the layers
+    before it. ``layers`` needs ``product_id, warehouse_id, remaining_qty,
+    unit_cost, received_at`` and the tie-break column ``tie``. The columns of
+    ``key_attributes`` (one row per key) are added to the key's layers.
     """
     hour = F.floor(F.unix_seconds("received_at") / F.lit(chunk_seconds))
     if newest_first:
         chunk, order = -hour, [F.col("received_at").desc(), F.col(tie).desc()]
     else:
         chunk, order = hour, [F.col("received_at").asc(), F.col(tie).asc()]
-    # Explicit precisions keep every product and difference exact (8 decimal places):
-    # decimal(18,4) * decimal(18,4) is decimal(37,8), and sums stay within decimal(30,8).
-    cost = (F.col("remaining_qty") * F.coalesce(F.col("unit_cost"), F.lit(0).cast(QTY))).cast(PART)
     scanned = keyed_running_sums(layers.withColumn("_chunk", chunk), KEY, "_chunk", order,
-                                 {"upto": F.col("remaining_qty"), "_value_upto": cost, "_n": F.lit(1)},
-                                 key_totals=True)
+                                 {"upto": F.col("remaining_qty"), "_value_upto": _cost()},
+                                 key_attributes=key_attributes)
     return (scanned.withColumns({"prior": (F.col("upto") - F.col("remaining_qty")).cast(RUN_QTY),
-                                 "value_before": (F.col("_value_upto").cast(PART) - cost).cast(PART)})
-            .withColumnsRenamed({"_total_upto": "_key_qty", "_total__value_upto": "_key_value",
-                                 "_total__n": "_key_layers"})
-            .drop("_value_upto", "_n", "_chunk"))
+                                 "value_before": (F.col("_value_upto").cast(PART) - _cost()).cast(PART)})
+            .drop("_value_upto", "_chunk"))
+
+
+def quantity_cuts(stock: DataFrame, layers: DataFrame, rows_per_chunk: int) -> DataFrame:
+    """Per key, the largest quantity on hand (``_most``) and where to cut the quantity axis (``_cuts``).
+
+    Keys with more than ``rows_per_chunk`` different quantities are cut at their percentiles, and keys
+    with more layers than that at a hundred even steps; other keys aren't cut.
+    """
+    percentiles = [i / 100 for i in range(1, 100)]
+    asked = stock.groupBy(*KEY).agg(
+        F.max("_q").alias("_most"), F.count("*").alias("_n"),
+        F.percentile_approx(F.col("_q").cast("double"), percentiles, 10_000).alias("_at"))
+    held = layers.groupBy(*KEY).agg(F.count("*").alias("_layers"))
+    none = F.array().cast("array<double>")
+    even = F.transform(F.sequence(F.lit(1), F.lit(99)), lambda i: F.col("_most").cast("double") * i / 100)
+    cuts = F.concat(F.when(F.col("_n") > rows_per_chunk, F.col("_at")).otherwise(none),
+                    F.when(F.col("_layers") > rows_per_chunk, even).otherwise(none))
+    return asked.join(held, KEY, "left").select(*KEY, "_most", F.array_distinct(cuts).alias("_cuts"))
+
+
+def lookup_rows(asked: DataFrame, layers: DataFrame, newest_first: bool, tie: str,
+                rows_per_chunk: int = ROWS_PER_VALUE_CHUNK) -> DataFrame:
+    """Quantities (``_kind`` 0) and layer bounds (1) along each key's quantity axis, cut into chunks ``_vc``.
+
+    Used-up layers and layers beyond the largest quantity can't be reached and are left out.
+    """
+    layers = layers.where("remaining_qty > 0")
+    cuts = quantity_cuts(asked, layers, rows_per_chunk)
+    bounds = layer_priors(layers, newest_first, tie, key_attributes=cuts).where("prior < _most")
+    chunk = lambda v: F.size(F.filter("_cuts", lambda c: c < F.col(v).cast("double")))
+    layer = F.struct(F.col("prior").cast(RUN_QTY).alias("prior"), F.col("value_before").cast(PART).alias("value_before"),
+                     F.col("unit_cost").cast(QTY).alias("unit_cost"))
+    queries = asked.join(cuts, KEY).select(
+        *KEY, F.col("_q").cast(RUN_QTY).alias("_v"), F.lit(0).alias("_kind"), "_q",
+        F.lit(None).cast("struct<prior:decimal(28,4),value_before:decimal(30,8),unit_cost:decimal(18,4)>").alias("_layer"),
+        chunk("_q").alias("_vc"))
+    return queries.unionByName(bounds.select(
+        *KEY, F.col("upto").cast(RUN_QTY).alias("_v"), F.lit(1).alias("_kind"), F.lit(None).cast(QTY).alias("_q"),
+        layer.alias("_layer"), chunk("upto").alias("_vc")))
 
 
 def value_rows_by_layers(stock: DataFrame, row_key: list[str], layers: DataFrame, newest_first: bool,
@@ -78,44 +117,24 @@ def value_rows_by_layers(stock: DataFrame, row_key: list[str], layers: DataFrame
     within Q and part of the first layer that reaches it, so its value is
     ``value_before + cost * (Q - prior)`` of the first layer whose ``upto``
     reaches Q, or the key's whole layer value when no layer does; Q <= 0 is
-    worth 0. That first layer is found by merging stock quantities and layer
-    bounds along the quantity axis (a next-row lookup), so no stock row is
-    paired with every layer of its key.
+    worth 0. That first layer is found once per different quantity of a key, by merging
+    quantities and layer bounds along the quantity axis (a next-row lookup).
     """
-    priced = layer_priors(layers, newest_first, tie)
-    totals = priced.groupBy(*KEY).agg(F.first("_key_qty").alias("_key_qty"),
-                                      F.first("_key_value").alias("_key_value"),
-                                      F.first("_key_layers").alias("_key_layers"))
     extra = [k for k in KEY if k not in row_key]
-    rows = stock.select(*row_key, *extra, F.col("quantity").alias("_q")).join(totals, KEY, "left")
-    width = F.greatest(F.col("_key_qty").cast("double")
-                       / F.greatest(F.lit(1.0), F.col("_key_layers") / F.lit(float(rows_per_chunk))), F.lit(1e-9))
-    # Stock quantities sort before layer bounds of the same value: a bound equal to Q is at or after Q.
-    queries = rows.select(*row_key, *extra, F.col("_q").cast("decimal(38,4)").alias("_v"), F.lit(0).alias("_kind"),
-                          F.lit(None).cast("decimal(38,4)").alias("_seq"), width.alias("_w"), "_q", "_key_value",
-                          F.lit(None).cast("struct<prior:decimal(28,4),value_before:decimal(30,8),"
-                                           "unit_cost:decimal(18,4)>").alias("_layer"))
-    bounds = priced.select(*[F.lit(None).cast(stock.schema[c].dataType).alias(c) for c in row_key if c not in KEY],
-                           *KEY, F.col("upto").cast("decimal(38,4)").alias("_v"), F.lit(1).alias("_kind"),
-                           F.col("prior").cast("decimal(38,4)").alias("_seq"),
-                           F.greatest(F.col("_key_qty").cast("double")
-                                      / F.greatest(F.lit(1.0), F.col("_key_layers") / F.lit(float(rows_per_chunk))),
-                                      F.lit(1e-9)).alias("_w"),
-                           F.lit(None).cast(QTY).alias("_q"), F.lit(None).cast("decimal(38,8)").alias("_key_value"),
-                           F.struct(F.col("prior").cast(RUN_QTY).alias("prior"),
-                                    F.col("value_before").cast(PART).alias("value_before"),
-                                    F.col("unit_cost").cast(QTY).alias("unit_cost")).alias("_layer"))
-    merged = (queries.unionByName(bounds, allowMissingColumns=True)
-              .withColumn("_vc", F.floor(F.col("_v").cast("double") / F.col("_w"))))
-    found = next_payload(merged, KEY, "_vc", ["_v", "_kind", "_seq"], "_layer", "_reach")
+    rows = stock.select(*row_key, *extra, F.col("quantity").alias("_q"))
+    asked = rows.where("_q > 0").select(*KEY, "_q").distinct()
+    # A quantity sorts before a layer bound of the same value: a bound equal to Q reaches it.
+    found = next_payload(lookup_rows(asked, layers, newest_first, tie, rows_per_chunk), KEY, "_vc", ["_v", "_kind"],
+                         "_layer", "_reach").where("_kind = 0").select(*KEY, "_q", "_reach")
+    totals = layers.groupBy(*KEY).agg(F.sum(_cost()).alias("_key_value"))
     reach = F.col("_reach")
     gap = (F.col("_q") - reach["prior"]).cast(QTY)
     partial = reach["value_before"] + F.coalesce(reach["unit_cost"], F.lit(0).cast(QTY)) * gap
-    value = (F.when(F.col("_q") <= 0, F.lit(0))
-             .when(reach.isNotNull(), partial)
-             .otherwise(F.coalesce(F.col("_key_value"), F.lit(0))))
-    return (found.filter(F.col("_kind") == 0)
-            .select(*row_key, *extra, F.col("_q").alias("total_qty"), value.cast(VALUE).alias("total_value")))
+    priced = found.join(totals, KEY, "left").select(*KEY, "_q", F.when(reach.isNotNull(), partial.cast(VALUE)).otherwise(
+        F.coalesce(F.col("_key_value"), F.lit(0)).cast(VALUE)).alias("_value"))
+    return rows.join(priced, [*KEY, "_q"], "left").select(
+        *row_key, *extra, F.col("_q").alias("total_qty"),
+        F.when(F.col("_q") <= 0, F.lit(0)).otherwise(F.col("_value")).cast(VALUE).alias("total_value"))
 
 
 def usable_layers(receipts: DataFrame) -> DataFrame:

@@ -180,3 +180,48 @@ def test_upsert_counts_debits_on_stored_keys_only(spark):
     assert got[1]["quantity"] == Decimal(8) and got[1]["reserved_quantity"] == Decimal(1)
     assert got[2]["quantity"] == Decimal(10) and got[2]["reorder_point"] == Decimal(0)
     assert got[1]["last_movement_at"] == (T0 + timedelta(hours=1)).replace(tzinfo=None)
+
+
+def test_values_are_exact_to_eight_places(spark):
+    batches = spark.createDataFrame([(1, 1, 1, Decimal("1.0001"), Decimal("1.0001"), Decimal("1.0003"), T0),
+                                     (2, 1, 1, Decimal(50), Decimal(50), Decimal(1), T0 + timedelta(days=1)),
+                                     (3, 1, 1, Decimal("1.0001"), Decimal("1.0001"), Decimal("1.0003"), T0 + timedelta(days=2))],
+                                    BATCH_DDL)
+    stock = spark.createDataFrame([(1, 1, 1, Decimal(3))], STOCK_DDL)
+    assert valuation.valuation_fifo(stock, batches).first()["total_value"] == Decimal("3.00030003")
+    assert valuation.valuation_lifo(stock, batches).first()["total_value"] == Decimal("3.00030003")
+    balances = stock.drop("stock_id")
+    built = batches.withColumnRenamed("batch_id", "movement_id")
+    assert valuation.valuation_from_ledger(balances, built).first()["total_value"] == Decimal("3.00030003")
+
+
+def test_a_hot_key_is_cut_evenly_along_its_quantities(spark):
+    """Half of the layers are used up, and all stock rows lie in a narrow range."""
+    layers_ = spark.range(4000).selectExpr(
+        "id batch_id", "1L product_id", "1L warehouse_id", "cast(10 as decimal(18,4)) received_qty",
+        "cast(if(id % 2 = 0, 0, 10) as decimal(18,4)) remaining_qty", "cast(id % 7 as decimal(18,4)) unit_cost",
+        "timestamp'2024-01-01' + make_interval(0, 0, 0, 0, id) received_at")
+    stock = spark.range(8000).selectExpr("id stock_id", "1L product_id", "1L warehouse_id",
+                                         "cast(100 + (id % 4000) / 100 as decimal(18,4)) quantity")
+    asked = stock.selectExpr("product_id", "warehouse_id", "quantity _q").distinct()
+    rows = valuation.lookup_rows(asked, layers_, False, "batch_id", rows_per_chunk=200)
+    assert rows.count() < 4100
+    assert rows.groupBy("_vc").count().agg(F.max("count")).first()[0] <= 200
+    got = {r["stock_id"]: r["total_value"] for r in valuation.value_rows_by_layers(
+        stock, ["stock_id"], layers_, False, rows_per_chunk=200).collect()}
+    costs = [(i % 7) for i in range(4000) if i % 2]
+    for i in range(0, 8000, 37):
+        q = Decimal(100) + Decimal(i % 4000) / 100
+        want = sum(max(Decimal(0), min(Decimal(10), q - 10 * n)) * c for n, c in enumerate(costs[:20]))
+        assert got[i] == want
+
+
+def test_debits_in_a_long_shortage_are_left_out_of_the_search(spark):
+    rows = [("IN", None, 1, "10", "2")] + [("OUT", 1, None, "4", None)] * 3000 + [("IN", None, 1, "6", "3"), ("OUT", 1, None, "6", None)]
+    legs = ledger.movement_legs(_movements(spark, rows))
+    taking = layers._positions(legs, 3600).where("delta < 0 and takes")
+    assert taking.count() == 4
+    want = simulate_layers([r.asDict() for r in legs.collect()])
+    got = _layers_by_key(layers.cost_layers(legs, rows_per_value_chunk=100))
+    assert {k: (g["remaining_qty"], g["consumed_at"]) for k, g in got.items()} == \
+        {k: (w["remaining_qty"], w["consumed_at"]) for k, w in want.items()}
