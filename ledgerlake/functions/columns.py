@@ -66,11 +66,3 @@ def null_safe_row_equal(left: list[Column], right: list[Column]) -> Column:
     for a, b in zip(left, right):
         cond = cond & a.eqNullSafe(b)
     return cond
-
-
-def lexicographic_ge(keys: list[Column], bounds: list) -> Column:
-    """``tuple(keys) >= tuple(bounds)`` in lexicographic order (no nulls expected)."""
-    result = keys[-1] >= F.lit(bounds[-1])
-    for k, b in zip(reversed(keys[:-1]), reversed(bounds[:-1])):
-        result = (k > F.lit(b)) | ((k == F.lit(b)) & result)
-    return result

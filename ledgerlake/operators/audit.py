@@ -61,7 +61,7 @@ def audit_stock_changes(changes: DataFrame, table: str, key: str, as_of) -> Data
                           data.alias("row_data"))
 
 
-def audit_trail(entries: DataFrame, limit: int | None = None, buckets: int | None = None) -> DataFrame:
+def audit_trail(entries: DataFrame, limit: int | None = None) -> DataFrame:
     """Entries newest first (ties by record id) with a stable 1-based position.
 
     With ``limit`` only the newest ``limit`` entries are listed (an ordered
@@ -71,5 +71,5 @@ def audit_trail(entries: DataFrame, limit: int | None = None, buckets: int | Non
     if limit is not None:
         keyed = keyed.orderBy(F.col("_t").desc(), F.col("record_id").asc()).limit(limit)
     ranked = global_running_sum(keyed, [("_t", False), ("record_id", True)],
-                                {"position": F.lit(1).cast("bigint")}, buckets=buckets)
+                                {"position": F.lit(1).cast("bigint")})
     return ranked.select("position", "table_name", "operation", "record_id", "changed_at")

@@ -27,14 +27,16 @@ def normalize_columns(df: DataFrame, defaults: dict | None = None) -> DataFrame:
 
     ``defaults`` maps an expected column to its default (default:
     ``quantity`` 0 and ``unit_cost`` 0.0). A column that exists keeps its
-    values, nulls included. Names that collide after normalization keep the
-    first occurrence.
+    values, nulls included. Two columns whose names become equal raise an error.
     """
     defaults = {"quantity": 0, "unit_cost": 0.0} if defaults is None else defaults
     seen: dict[str, str] = {}
     for name in df.columns:
-        seen.setdefault(name.strip().lower(), name)
-    out = df.select(*[F.col(f"`{orig}`").alias(new) for new, orig in seen.items()])
+        plain = name.strip().lower()
+        if plain in seen:
+            raise ValueError(f"columns {seen[plain]!r} and {name!r} are both named {plain!r}; rename or drop one")
+        seen[plain] = name
+    out = df.toDF(*seen)
     missing = {c: F.lit(v) for c, v in defaults.items() if c not in seen}
     return out.withColumns(missing) if missing else out
 

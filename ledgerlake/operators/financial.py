@@ -24,7 +24,7 @@ def holding_cost(inventory: DataFrame, rate: float = HOLDING_COST_RATE) -> DataF
     return valued.withColumn("annual_holding_cost", F.col("inventory_value") * F.lit(float(rate)))
 
 
-def value_pareto(inventory: DataFrame, buckets: int | None = None) -> DataFrame:
+def value_pareto(inventory: DataFrame) -> DataFrame:
     """Products by summed value, descending (ties by id), with running value and share.
 
     The share divides by the grand total, or by 1 when the total is not
@@ -33,7 +33,7 @@ def value_pareto(inventory: DataFrame, buckets: int | None = None) -> DataFrame:
     values = (row_inventory_value(inventory).filter(F.col("product_id").isNotNull())
               .groupBy("product_id").agg(F.sum("inventory_value").alias("inventory_value")))
     ranked = global_running_sum(values, [("inventory_value", False), ("product_id", True)],
-                                {"cum_value": F.col("inventory_value")}, buckets=buckets)
+                                {"cum_value": F.col("inventory_value")})
     # The grand total is a global aggregate (exactly one row), attached by broadcasting that row.
     total = F.broadcast(values.agg(F.sum("inventory_value").alias("_total")))
     divisor = F.when(F.col("_total") > 0, F.col("_total")).otherwise(F.lit(1.0))
@@ -45,14 +45,14 @@ def abc_label(share, a: float = CLASS_A_SHARE, b: float = CLASS_B_SHARE):
     return F.when(share <= a, "A").when(share <= b, "B").otherwise("C")
 
 
-def abc_classification(inventory: DataFrame, a: float = CLASS_A_SHARE, b: float = CLASS_B_SHARE,
-                       buckets: int | None = None) -> DataFrame:
+def abc_classification(inventory: DataFrame, a: float = CLASS_A_SHARE, b: float = CLASS_B_SHARE) -> DataFrame:
     """Class A up to cumulative share ``a``, B up to ``b``, else C; the share includes the product."""
-    return value_pareto(inventory, buckets).select("product_id", abc_label(F.col("pct_cum"), a, b).alias("class"))
+    return value_pareto(inventory).select("product_id", abc_label(F.col("pct_cum"), a, b).alias("class"))
 
 
-def financial_summary(inventory: DataFrame, rate: float = HOLDING_COST_RATE, buckets: int | None = None) -> DataFrame:
+def financial_summary(inventory: DataFrame, rate: float = HOLDING_COST_RATE,
+                      a: float = CLASS_A_SHARE, b: float = CLASS_B_SHARE) -> DataFrame:
     """Each inventory row with value, annual holding cost and its product's class."""
-    classes = abc_classification(inventory, buckets=buckets)
+    classes = abc_classification(inventory, a, b)
     return holding_cost(inventory, rate).join(classes, "product_id", "left").select(
         *inventory.columns, "inventory_value", "annual_holding_cost", "class")

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake.session import checkpoint_root
 
-MAX_ROUNDS = 64
-
 
 def tree_paths(nodes: DataFrame, node_col: str, parent_col: str) -> DataFrame:
     """Per node: ``root_id``, ``depth`` (edges to the root) and ``path`` ('root/.../node').
@@ -30,10 +28,9 @@ def tree_paths(nodes: DataFrame, node_col: str, parent_col: str) -> DataFrame:
                          F.col(parent_col).alias("next"), F.lit(0).alias("depth"),
                          F.lit(False).alias("broken"))
     ids = nodes.select(F.col(node_col).alias("_id")).distinct()
-    for _ in range(MAX_ROUNDS):
-        open_rows = F.col("next").isNotNull() & ~F.col("broken")
-        if state.filter(open_rows).isEmpty():
-            break
+    open_rows = F.col("next").isNotNull() & ~F.col("broken")
+    # Ends by itself: paths double in every round, and a cycle is marked broken.
+    while not state.filter(open_rows).isEmpty():
         parent = state.select(F.col("node").alias("p_node"), F.col("path").alias("p_path"),
                               F.col("next").alias("p_next"), F.col("depth").alias("p_depth"),
                               F.col("broken").alias("p_broken"))

@@ -9,15 +9,14 @@ from ledgerlake.operators.scans import global_running_sum
 
 
 def assign_ids(df: DataFrame, order: list[tuple[str, bool]], start: int = 1, out: str = "new_id",
-               buckets: int | None = None, by_width: bool = False) -> DataFrame:
+               partitions: int | None = None) -> DataFrame:
     """Consecutive ids ``start, start+1, ...`` following ``order`` across the whole table.
 
     ``order`` is a list of (column, ascending) ending in a unique column. The
     position is a distributed running count, so the ids do not depend on how
-    the input is partitioned. ``by_width`` suits leading keys spread evenly
-    over their range, such as event times.
+    the input is partitioned.
     """
-    counted = global_running_sum(df, order, {"_pos": F.lit(1).cast("bigint")}, buckets=buckets, by_width=by_width)
+    counted = global_running_sum(df, order, {"_pos": F.lit(1).cast("bigint")}, partitions)
     return counted.withColumn(out, F.col("_pos") + F.lit(start - 1).cast("bigint")).drop("_pos")
 
 

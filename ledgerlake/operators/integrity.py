@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -95,26 +95,30 @@ def _exploded_rules(table: str, df: DataFrame, failures: list) -> DataFrame:
             .select(F.lit(table).alias("table_name"), "rule", "row_key"))
 
 
+def _missing_or_long(table: str) -> list[Column]:
+    return ([F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in NOT_NULL.get(table, [])]
+            + [F.when(F.length(c) > n, F.lit(f"length:{c}")) for c, n in MAX_LENGTH.get(table, {}).items()])
+
+
+def _broken_checks(table: str) -> list[Column]:
+    """An unknown result passes a check."""
+    return [F.when(F.expr(cond).eqNullSafe(F.lit(False)), F.lit(name)) for name, cond in CHECKS.get(table, [])]
+
+
+def _row_failures(tables: dict[str, DataFrame], *families) -> DataFrame:
+    """Failed rules, once per (table, rule, row key), from one scan of each table."""
+    rules = {table: [rule for family in families for rule in family(table)] for table in tables}
+    return _union([_exploded_rules(t, df, rules[t]) for t, df in tables.items() if rules[t]]).distinct()
+
+
 def check_required(tables: dict[str, DataFrame]) -> DataFrame:
     """Missing required values and over-long text, once per (table, rule, row key)."""
-    parts = []
-    for table, df in tables.items():
-        failures = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in NOT_NULL.get(table, [])]
-        failures += [F.when(F.length(c) > n, F.lit(f"length:{c}")) for c, n in MAX_LENGTH.get(table, {}).items()]
-        if failures:
-            parts.append(_exploded_rules(table, df, failures))
-    return _union(parts).distinct()
+    return _row_failures(tables, _missing_or_long)
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows for which a CHECK is false (an unknown result passes), all rules of a table in one scan."""
-    parts = []
-    for table, df in tables.items():
-        rules = CHECKS.get(table)
-        if rules:
-            failures = [F.when(F.expr(cond).eqNullSafe(F.lit(False)), F.lit(name)) for name, cond in rules]
-            parts.append(_exploded_rules(table, df, failures))
-    return _union(parts).distinct()
+    """Rows for which a CHECK is false, once per (table, rule, row key)."""
+    return _row_failures(tables, _broken_checks)
 
 
 def _key_text(cols: list[str]):
@@ -168,13 +172,13 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """All four rule families in one report: (check_kind, table_name, rule, row_key), each once."""
-    required = check_required(tables).select(F.lit("required").alias("check_kind"), *VIOLATION_COLUMNS)
-    constraint = check_constraints(tables).select(F.lit("constraint").alias("check_kind"), *VIOLATION_COLUMNS)
+    kind = F.when(F.col("rule").rlike("^(not_null|length):"), "required").otherwise("constraint")
+    rows = _row_failures(tables, _missing_or_long, _broken_checks).select(kind.alias("check_kind"), *VIOLATION_COLUMNS)
     unique = check_unique(tables).select(F.lit("unique").alias("check_kind"), "table_name",
                                          F.col("key_columns").alias("rule"), F.col("key_value").alias("row_key"))
     foreign = check_foreign_keys(tables).select(F.lit("foreign_key").alias("check_kind"), "table_name",
                                                 F.col("column_name").alias("rule"), "row_key")
-    return required.unionByName(constraint).unionByName(unique).unionByName(foreign).distinct()
+    return rows.unionByName(unique).unionByName(foreign)
 
 
 def delete_cascade(child: DataFrame, deleted_parents: DataFrame, fk: str, parent_id: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import ts_lit
+from ledgerlake.functions.columns import OUTBOUND_TYPES, ts_lit
 from ledgerlake.operators.ledger import KEY, QTY
 
 # Age buckets of remaining cost layers: (label, largest whole-day age in the bucket).
@@ -53,12 +53,16 @@ def turnover_by_warehouse(legs: DataFrame, days_per_year: float = 365.0) -> Data
 
 def _open_quantities(lines: DataFrame, headers: DataFrame, order_id: str, done_col: str, statuses,
                      out: str) -> DataFrame:
-    """Open line quantity (ordered minus done) per (product, warehouse) for orders in ``statuses``."""
+    """Open line quantity (ordered minus done, at least 0) per (product, warehouse) for orders in ``statuses``.
+
+    Lines without a positive quantity are left out.
+    """
     open_orders = headers.filter(F.col("status").isin(*statuses)).select(order_id, "warehouse_id")
     return (lines.join(open_orders, order_id)
-            .filter(F.col("product_id").isNotNull() & F.col("warehouse_id").isNotNull())
+            .filter(F.col("product_id").isNotNull() & F.col("warehouse_id").isNotNull() & (F.col("quantity") > 0))
             .groupBy(*KEY)
-            .agg(F.sum(F.col("quantity") - F.coalesce(F.col(done_col), F.lit(0).cast(QTY))).cast(QTY).alias(out)))
+            .agg(F.sum(F.greatest(F.col("quantity") - F.coalesce(F.col(done_col), F.lit(0).cast(QTY)),
+                                  F.lit(0).cast(QTY))).cast(QTY).alias(out)))
 
 
 def open_order_exposure(balances: DataFrame, po_lines: DataFrame, purchase_orders: DataFrame,
@@ -76,3 +80,24 @@ def open_order_exposure(balances: DataFrame, po_lines: DataFrame, purchase_order
         F.coalesce("open_outbound", zero).alias("open_outbound"),
         (F.coalesce("on_hand", zero) + F.coalesce("open_inbound", zero) - F.coalesce("open_outbound", zero))
         .cast("decimal(21,4)").alias("projected"))
+
+
+def demand_baseline(movements: DataFrame, time_col: str = "modified_date") -> DataFrame:
+    """Mean daily demand per product, month and weekday (1 is Monday) over the whole history.
+
+    Demand is the quantity of outbound movements. The history runs from the first to the last date of all
+    movements; dates without demand count as 0. ``days`` is the number of dates with that month and weekday.
+    """
+    dated = movements.where(F.col("product_id").isNotNull() & F.col(time_col).isNotNull()).select(
+        "product_id", F.to_date(time_col).alias("date"), F.coalesce("quantity", F.lit(0)).alias("quantity"),
+        F.lower("movement_type").isin(*OUTBOUND_TYPES).alias("out"))
+    slot = [F.month("date").alias("month"), (F.weekday("date") + 1).cast("int").alias("weekday")]
+    # At most 84 rows: every month and weekday with dates in the history.
+    calendar = (dated.agg(F.min("date").alias("first"), F.max("date").alias("last")).where("first is not null")
+                .select(F.explode(F.sequence("first", "last")).alias("date")).groupBy(*slot).agg(F.count("*").alias("days"))).collect()
+    slots = F.array(*[F.struct(*[F.lit(v).cast(t).alias(n) for n, v, t in zip(("month", "weekday", "days"), c, ("int", "int", "bigint"))])
+                      for c in calendar]) if calendar else F.array().cast("array<struct<month:int,weekday:int,days:bigint>>")
+    demand = dated.where("out").groupBy("product_id", *slot).agg(F.sum("quantity").cast("double").alias("total"))
+    wanted = demand.select("product_id").distinct().select("product_id", F.inline(slots))
+    return wanted.join(demand, ["product_id", "month", "weekday"], "left").select(
+        "product_id", "month", "weekday", "days", (F.coalesce("total", F.lit(0.0)) / F.col("days")).alias("baseline_qty"))

@@ -4,15 +4,15 @@ Spark runs a window without ``partitionBy`` in one task, and a window
 partitioned by a hot key puts all of that key's rows in one task. Both scans
 here split the work in two levels:
 
-* :func:`global_running_sum` cuts a total order into range buckets with
-  boundaries sampled from the data, scans inside each bucket, and adds the
-  totals of the earlier buckets (a table with one row per bucket).
+* :func:`global_running_sum` range-partitions the table by its total order, scans
+  inside each partition, and adds the totals of the earlier ones (a table with
+  one row per partition).
 * :func:`keyed_running_sums` scans inside (key, chunk), where the chunk is a
   coarse, order-preserving function of the ordering (for example the hour of
   the event), and adds per-key offsets computed over the chunk totals, a
   table with one row per (key, chunk).
 
-Results are exact: bucket and chunk choices only change how the work is
+Results are exact: partition and chunk choices only change how the work is
 spread, never the numbers.
 """
 
@@ -22,13 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ledgerlake.functions.columns import lexicographic_ge
-
-ROWS_PER_SAMPLED_BOUNDARY = 64
-# Target rows per range bucket of a global scan, and the most buckets used.
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 1024
-MAX_WIDTH_BUCKETS = 1 << 20
+from ledgerlake.session import run_folder
 
 
 def _order_keys(df: DataFrame, order: list[tuple[str, bool]]) -> list[Column]:
@@ -41,97 +35,32 @@ def _order_keys(df: DataFrame, order: list[tuple[str, bool]]) -> list[Column]:
     return keys
 
 
-def _bucket_expr(keys: list[Column], bounds: list[tuple]) -> Column:
-    """Index of the range bucket of ``keys`` (0..len(bounds)), by binary search over sorted bounds."""
-    def search(lo: int, hi: int) -> Column:
-        # bucket index lies in [lo, hi]
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2  # bounds[mid-1] separates bucket mid-1 from mid
-        return F.when(lexicographic_ge(keys, list(bounds[mid - 1])), search(mid, hi)).otherwise(search(lo, mid - 1))
-    return search(0, len(bounds))
-
-
-def sample_bounds(df: DataFrame, keys: list[Column], buckets: int | None, seed: int = 7) -> list[tuple]:
-    """Up to ``buckets - 1`` sorted boundary tuples sampled from the key distribution.
-
-    With ``buckets=None`` the count follows the data: one bucket per
-    ``ROWS_PER_BUCKET`` rows, at most ``MAX_BUCKETS``. Bounds are tuples of
-    the whole composite key, so a run of ties in the leading column is still
-    split. Only a bounded sample (about 64 rows per bucket) reaches the driver.
-    """
-    n = df.count()
-    if n == 0:
-        return []
-    if buckets is None:
-        buckets = min(MAX_BUCKETS, -(-n // ROWS_PER_BUCKET))
-    if buckets <= 1:
-        return []
-    want = buckets * ROWS_PER_SAMPLED_BOUNDARY
-    fraction = min(1.0, want / n)
-    names = [f"_k{i}" for i in range(len(keys))]
-    sample = df.select(*[k.alias(nm) for k, nm in zip(keys, names)]).sample(False, fraction, seed)
-    rows = sorted(tuple(r) for r in sample.limit(want * 2).collect())
-    if not rows:
-        return []
-    step = max(1, len(rows) // buckets)
-    bounds = sorted({rows[i] for i in range(step, len(rows), step)})
-    return bounds[: buckets - 1]
-
-
-def width_buckets(df: DataFrame, key: str, rows_per_bucket: int | None = None,
-                  max_buckets: int = MAX_WIDTH_BUCKETS) -> Column:
-    """Equal-width buckets of the leading sort key, one per ``rows_per_bucket`` rows.
-
-    Suited to leading keys spread evenly over their range (event times,
-    hashes); the bucket is a function of the key alone, so ties never straddle
-    two buckets. Costs one aggregate job for the count and the key range.
-    """
-    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    count = max(1, min(max_buckets, -(-n // rows_per_bucket))) if n else 1
-    if count == 1 or lo is None or hi == lo:
-        return F.lit(0)
-    width = (float(hi) - float(lo)) / count
-    return F.least(F.floor((F.col(key).cast("double") - F.lit(float(lo))) / F.lit(width)),
-                   F.lit(count - 1)).cast("int")
-
-
 def global_running_sum(df: DataFrame, order: list[tuple[str, bool]], values: dict[str, Column],
-                       buckets: int | None = None, seed: int = 7, by_width: bool = False) -> DataFrame:
+                       partitions: int | None = None) -> DataFrame:
     """Inclusive running sums of ``values`` over the whole table in ``order``.
 
-    ``order`` is a list of (numeric column, ascending) that must define a
+    ``order`` is a list of (numeric or time column, ascending) that must define a
     total order (end it with a unique column). Each output column named in
     ``values`` holds the sum of its expression over all rows up to and
-    including the row. Buckets come from sampled bounds of the whole
-    composite key (any distribution, up to ``MAX_BUCKETS``), or with
-    ``by_width`` from equal-width ranges of the leading key (evenly spread
-    keys, up to ``MAX_WIDTH_BUCKETS``).
+    including the row.
+
+    The rows are range-partitioned by the whole order and stored once in the shared folder, so that all later
+    steps see the same partitions. ``partitions`` sets their number; by default the session's shuffle settings do.
     """
-    keys = _order_keys(df, order)
-    key_names = [f"_k{i}" for i in range(len(keys))]
-    keyed = df.withColumns({nm: k for nm, k in zip(key_names, keys)})
-    if by_width:
-        bucketed = keyed.withColumn("_bucket", width_buckets(keyed, key_names[0]))
-    else:
-        bounds = sample_bounds(keyed, [F.col(nm) for nm in key_names], buckets, seed)
-        bucketed = keyed.withColumn("_bucket", _bucket_expr([F.col(nm) for nm in key_names], bounds))
-    w_local = (Window.partitionBy("_bucket").orderBy(*key_names)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    w_bucket = Window.partitionBy("_bucket")
-    local = bucketed.withColumns({**{f"_l_{n}": F.sum(v).over(w_local) for n, v in values.items()},
-                                  **{f"_c_{n}": F.sum(v).over(w_bucket) for n, v in values.items()}})
-    # One row per bucket (bounded by the row count / ROWS_PER_BUCKET): the offsets are
-    # computed in one small task and broadcast.
-    totals = local.groupBy("_bucket").agg(*[F.first(f"_c_{n}").alias(f"_t_{n}") for n in values])
-    local = local.drop(*[f"_c_{n}" for n in values])
-    w_prev = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_bucket", *[F.sum(f"_t_{n}").over(w_prev).alias(f"_o_{n}") for n in values])
-    joined = local.join(F.broadcast(offsets), "_bucket", "left")
-    out = joined.withColumns({n: F.coalesce(F.col(f"_o_{n}"), F.lit(0)) + F.col(f"_l_{n}") for n in values})
-    return out.drop("_bucket", *key_names, *[f"_l_{n}" for n in values], *[f"_o_{n}" for n in values])
+    keys = {f"_k{i}": key for i, key in enumerate(_order_keys(df, order))}
+    ranged = df.withColumns(keys)
+    ranged = ranged.repartitionByRange(partitions, *keys) if partitions else ranged.repartitionByRange(*keys)
+    path = run_folder(df.sparkSession, "ranges")
+    ranged.withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    run = Window.partitionBy("_part").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = stored.withColumns({f"_l_{n}": F.sum(v).over(run) for n, v in values.items()})
+    # One row per partition.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stored.groupBy("_part").agg(*[F.sum(v).alias(f"_t_{n}") for n, v in values.items()]).select(
+        "_part", *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in values])
+    joined = local.join(F.broadcast(offsets), "_part")
+    return joined.withColumns({n: _exact_sum(joined, f"_o_{n}", f"_l_{n}") for n in values}).select(*df.columns, *values)
 
 
 def keyed_running_sums(df: DataFrame, keys: list[str], chunk: str, order: list[Column],

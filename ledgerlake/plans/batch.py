@@ -21,7 +21,7 @@ from ledgerlake.plans.settings import DEFAULT, Settings
 from ledgerlake.schemas import schema_of
 from ledgerlake.session import apply_required_conf, run_folder
 from ledgerlake.sources import incremental
-from ledgerlake.sources.files import latest_version_path, output_path, read_csv, sink_csv, sink_parquet, write_version
+from ledgerlake.sources.files import output_path, read_csv, read_movement_feed, sink_csv, sink_parquet, write_version
 from ledgerlake.sources.tables import read_table, table_path
 
 PREVIEW_ROWS = 10
@@ -73,29 +73,52 @@ def movements_incremental_load(spark: SparkSession, data_dir: str, state_dir: st
     return table
 
 
+def inventory_source(spark: SparkSession, data_dir: str, since=None, jdbc: dict | None = None) -> DataFrame:
+    """Site inventory from the data folder, or from a database table.
+
+    ``jdbc`` holds ``url``, ``table`` and ``user``, and optionally ``password_env``, the
+    environment variable with the password. The cursor filter is pushed to the database. With
+    ``partition_column``, ``lower_bound``, ``upper_bound`` and ``num_partitions`` it is read in parallel ranges.
+    """
+    if not jdbc:
+        return read_source(spark, data_dir, "site_inventory")
+    options = {"password_env": DB_PASSWORD_ENV, **jdbc}
+    return incremental.scan_jdbc_incremental(spark, column="last_updated", since=since, **options)
+
+
 def inventory_incremental_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
                                state_dir: str | None = None, jdbc: dict | None = None) -> DataFrame:
-    """Extract inventory rows changed since the cursor (first run: as_of minus the lookback).
+    """Extract inventory rows changed since the cursor (without one: as_of minus the lookback).
 
-    The source is the data folder's ``site_inventory`` table, or with ``jdbc``
-    (``url``, ``table``, ``user`` and optionally ``password_env``) a database
-    table read over JDBC with the cursor filter pushed to the database and the
-    password taken from that environment variable.
+    See :func:`inventory_source` for reading from a database.
     """
     state_dir = state_dir or run_folder(spark, "inventory_incremental_load")
     first = incremental.first_run_cursor(settings.as_of, settings.lookback_days)
-    if jdbc:
-        saved = incremental.load_cursors(spark, f"{state_dir}/cursors").get("site_inventory", first)
-        source = incremental.scan_jdbc_incremental(
-            spark, jdbc["url"], jdbc["table"], "last_updated", saved, jdbc["user"],
-            jdbc.get("password_env", DB_PASSWORD_ENV))
-    else:
-        source = read_source(spark, data_dir, "site_inventory")
-    table, _ = incremental.load_increment(spark, source, "site_inventory", "inventory_id", "last_updated",
-                                          state_dir, first_run_since=first)
+    saved = incremental.cursor_for(incremental.load_cursors(spark, f"{state_dir}/cursors"), "site_inventory", first)
+    table, _ = incremental.load_increment(spark, inventory_source(spark, data_dir, saved, jdbc), "site_inventory",
+                                          "inventory_id", "last_updated", state_dir, first_run_since=first)
     return table
 
 
+def csv_movement_load(spark: SparkSession, feed: str, state_dir: str | None = None) -> DataFrame:
+    """Load movements from headed CSV text into a table, from the saved cursor on.
+
+    Header names may differ in case and blanks. A missing or unreadable quantity is 0, an
+    unreadable time is null, records without a product are dropped, and repeats stay. A missing feed
+    gives a warning and no rows. The cursor, the largest ``modified_date`` loaded, is saved after the write.
+    """
+    apply_required_conf(spark)
+    state_dir = state_dir or run_folder(spark, "csv_movement_load")
+    control_dir = f"{state_dir}/cursors"
+    cursor = incremental.cursor_for(incremental.load_cursors(spark, control_dir), "movement_feed")
+    rows = incremental.filter_incremental(read_movement_feed(spark, feed), "modified_date", cursor)
+    loaded = spark.read.parquet(write_version(cleaning.clean_movements(rows), f"{state_dir}/movement_feed"))
+    incremental.save_cursors(spark, control_dir, incremental.high_water_marks(
+        {"movement_feed": (loaded, "modified_date")}, incremental.cursor_table(spark, control_dir)))
+    return loaded.select("movement_id", "product_id", "movement_type", "from_warehouse_id", "to_warehouse_id",
+                         F.col("quantity").cast("double").alias("quantity"), "reason", "modified_date")
+
+
 def sink_parquet_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the movement table as Parquet under the name ``movements`` and read it back."""
     out_dir = out_dir or run_folder(spark, "sink_parquet")
@@ -119,7 +142,8 @@ def summaries(inv: DataFrame, mov: DataFrame, settings: Settings) -> dict[str, D
         "inventory_summary": inventory.inventory_summary(inv, mov, settings.as_of, settings.dead_stock_days),
         "movement_summary": movement.movement_summary(timed, settings.trend_window_days),
         "warehouse_summary": warehouse.warehouse_summary(inv, mov, settings.default_capacity),
-        "financial_summary": financial.financial_summary(inv, settings.holding_cost_rate),
+        "financial_summary": financial.financial_summary(inv, settings.holding_cost_rate,
+                                                         a=settings.class_a_share, b=settings.class_b_share),
     }
 
 
@@ -188,37 +212,37 @@ def report_preview(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def etl_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, out_dir: str | None = None,
-            state_dir: str | None = None) -> DataFrame:
+            state_dir: str | None = None, jdbc: dict | None = None, movement_feed: str | None = None) -> DataFrame:
     """Run the batch job end to end and return a manifest of what it wrote.
 
-    Order of effects: extract increments into the accumulated tables, write
-    the summaries and the report, then save the cursors, so a failure before
-    the end leaves the cursors where they were.
+    A first run reads the whole history; later runs read what changed since and merge it into the
+    accumulated tables, so the summaries always cover everything. Inventory comes from the data folder or a database
+    (``jdbc``, see :func:`inventory_source`), movements from the folder or the CSV text at ``movement_feed``.
+
+    Order of effects: merge the increments, write the summaries and the report, then save the
+    cursors, so a failure before the end leaves the cursors where they were.
     """
     out_dir = out_dir or run_folder(spark, "etl_run")
     state_dir = state_dir or f"{out_dir}/state"
     control_dir = f"{state_dir}/cursors"
     saved = incremental.load_cursors(spark, control_dir)
-    empty_inv = spark.createDataFrame([], schema_of("site_inventory"))
-    empty_mov = spark.createDataFrame([], schema_of("stock_movements"))
+    current, reads = {}, {}
 
-    def extract(table, key, col, enabled, first_since):
+    def extract(table: str, key: str, column: str, enabled: bool, source) -> None:
         if not enabled:
-            return (empty_inv if table == "site_inventory" else empty_mov), None
-        src = read_source(spark, data_dir, table)
-        increment = incremental.filter_incremental(src, col, saved.get(table, first_since))
-        prev = latest_version_path(spark, f"{state_dir}/{table}")
-        acc = spark.read.parquet(prev) if prev else None
-        path = write_version(incremental.merge_latest(acc, increment, key, col), f"{state_dir}/{table}")
-        return spark.read.parquet(path), (increment, col)
-
-    inv_raw, inv_read = extract("site_inventory", "inventory_id", "last_updated", settings.inventory_source_enabled,
-                                incremental.first_run_cursor(settings.as_of, settings.lookback_days))
-    mov_raw, mov_read = extract("stock_movements", "movement_id", "modified_date", settings.movement_source_enabled,
-                                None)
-    inv = cleaning.clean_inventory(inv_raw).persist()
-    mov = cleaning.clean_movements(mov_raw).persist()
-    outputs = summaries(inv, mov, settings)
+            current[table] = spark.createDataFrame([], schema_of(table))
+            return
+        cursor = incremental.cursor_for(saved, table)
+        current[table], read = incremental.merge_increment(source(cursor), table, key, column, state_dir, cursor)
+        reads[table] = (read, column)
+
+    extract("site_inventory", "inventory_id", "last_updated", settings.inventory_source_enabled,
+            lambda since: inventory_source(spark, data_dir, since, jdbc))
+    extract("stock_movements", "movement_id", "modified_date", settings.movement_source_enabled,
+            lambda _: read_movement_feed(spark, movement_feed) if movement_feed
+            else read_source(spark, data_dir, "stock_movements"))
+    outputs = summaries(cleaning.clean_inventory(current["site_inventory"]),
+                        cleaning.clean_movements(current["stock_movements"]), settings)
     manifest, written = [], {}
     for name, df in outputs.items():
         csv = settings.csv_output and name in ("inventory_summary", "movement_summary")
@@ -227,11 +251,7 @@ def etl_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, ou
         if csv:
             manifest.append((name, output_path(out_dir, name, "csv")))
     manifest.append(("report", write_report(spark, report_preview_rows(written), out_dir)))
-    reads = {k: v for k, v in (("site_inventory", inv_read), ("stock_movements", mov_read)) if v is not None}
     if reads:
         incremental.save_cursors(spark, control_dir,
                                  incremental.high_water_marks(reads, incremental.cursor_table(spark, control_dir)))
-    inv.unpersist()
-    mov.unpersist()
     return spark.createDataFrame(manifest, "artifact string, path string")
-

@@ -16,7 +16,7 @@ from ledgerlake.plans.outputs import publish
 from ledgerlake.plans.settings import DEFAULT, Settings
 from ledgerlake.schemas import TABLES
 from ledgerlake.session import run_folder
-from ledgerlake.sources.files import write_version
+from ledgerlake.sources.files import append_new, write_version
 from ledgerlake.sources.tables import read_table
 
 # The relational movement table: its columns, in order, with their types.
@@ -86,7 +86,7 @@ def delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """New consecutive ids for the current movements in (created_at, movement_id) order."""
     return (ids.assign_ids(current_movements(spark, data_dir).select("movement_id", "created_at"),
-                           [("created_at", True), ("movement_id", True)], start=1, by_width=True)
+                           [("created_at", True), ("movement_id", True)], start=1)
             .select("movement_id", "new_id"))
 
 
@@ -98,6 +98,10 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.table_counts(_tables(spark, data_dir))
 
 
+# What makes an audit row one row, however often its run is repeated.
+AUDIT_KEY = ["table_name", "operation", "record_id", "changed_at"]
+
+
 # --- audit ----------------------------------------------------------------
 
 def _inventory_changes(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -121,8 +125,7 @@ def audit_log_entries(spark: SparkSession, data_dir: str, settings: Settings = D
                       out_dir: str | None = None) -> DataFrame:
     """Audit log rows for the inventory changes, appended to the audit log table."""
     out_dir = out_dir or run_folder(spark, "audit_log")
-    path = write_version(audit_log_entries_frame(spark, data_dir, settings), f"{out_dir}/audit_log")
-    return spark.read.parquet(path)
+    return append_new(audit_log_entries_frame(spark, data_dir, settings), f"{out_dir}/audit_log", AUDIT_KEY)
 
 
 def audit_stock_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
@@ -131,7 +134,7 @@ def audit_stock_changes(spark: SparkSession, data_dir: str, settings: Settings =
     out_dir = out_dir or run_folder(spark, "audit_stock_changes")
     rows = audit.audit_stock_changes(_inventory_changes(spark, data_dir, settings), "site_inventory",
                                      "inventory_id", settings.change_after)
-    return spark.read.parquet(write_version(rows, f"{out_dir}/audit_stock_changes"))
+    return append_new(rows, f"{out_dir}/audit_stock_changes", AUDIT_KEY)
 
 
 def audit_trail(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:

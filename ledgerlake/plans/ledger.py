@@ -17,7 +17,7 @@ from ledgerlake.operators import replenishment, valuation
 from ledgerlake.plans.inputs import current_movements
 from ledgerlake.plans.settings import DEFAULT, Settings
 from ledgerlake.session import checkpoint_root, run_folder
-from ledgerlake.sources.files import write_version
+from ledgerlake.sources.files import append_new, write_version
 from ledgerlake.sources.tables import read_table
 
 
@@ -108,10 +108,13 @@ def stock_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def record_movements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Record valid receipts and issues; update stock (negatives allowed) and open a layer per receipt."""
+    """Record valid receipts and issues; update stock (negatives allowed) and open a layer per receipt.
+
+    Movements are appended to those recorded earlier in ``out_dir``, each once. Stock and layers follow from
+    all of them, so a run that broke off after the append is made good by the next.
+    """
     out_dir = out_dir or run_folder(spark, "record_movements")
-    recorded_path = write_version(ops.record_movements(valid_movements(spark, data_dir)), f"{out_dir}/movements")
-    recorded = spark.read.parquet(recorded_path)
+    recorded = append_new(ops.record_movements(valid_movements(spark, data_dir)), f"{out_dir}/movements", ["movement_id"])
     legs = ops.recorded_legs(recorded)
     write_version(ops.balances_create(legs), f"{out_dir}/stock")
     write_version(layer_ops.cost_layers(legs), f"{out_dir}/layers")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import ledger as ops
 from ledgerlake.operators import planning
+from ledgerlake.plans.inputs import current_movements
 from ledgerlake.plans.ledger import ledger_legs
 from ledgerlake.plans.settings import DEFAULT, Settings
 from ledgerlake.sources.tables import read_table
@@ -27,3 +28,8 @@ def open_order_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
         ops.balances_create(ledger_legs(spark, data_dir)),
         read_table(spark, data_dir, "purchase_order_lines"), read_table(spark, data_dir, "purchase_orders"),
         read_table(spark, data_dir, "sales_order_lines"), read_table(spark, data_dir, "sales_orders"))
+
+
+def demand_forecast_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected daily demand per product, month and weekday, from the movement history."""
+    return planning.demand_baseline(current_movements(spark, data_dir))

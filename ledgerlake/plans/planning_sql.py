@@ -26,14 +26,14 @@ FROM r"""
 OPEN_ORDER_EXPOSURE_SQL = VALIDATED + """,
 bal AS (SELECT product_id, warehouse_id, sum(delta)::DECIMAL(18,4) AS on_hand FROM legs GROUP BY 1, 2),
 inb AS (
-  SELECT l.product_id, o.warehouse_id, sum(l.quantity - coalesce(l.received_quantity, 0))::DECIMAL(18,4) AS q
+  SELECT l.product_id, o.warehouse_id, sum(greatest(l.quantity - coalesce(l.received_quantity, 0), 0))::DECIMAL(18,4) AS q
   FROM purchase_order_lines l JOIN purchase_orders o USING (purchase_order_id)
-  WHERE o.status IN ('DRAFT', 'PENDING') AND l.product_id IS NOT NULL AND o.warehouse_id IS NOT NULL
+  WHERE o.status IN ('DRAFT', 'PENDING') AND l.product_id IS NOT NULL AND o.warehouse_id IS NOT NULL AND l.quantity > 0
   GROUP BY 1, 2),
 outb AS (
-  SELECT l.product_id, o.warehouse_id, sum(l.quantity - coalesce(l.shipped_quantity, 0))::DECIMAL(18,4) AS q
+  SELECT l.product_id, o.warehouse_id, sum(greatest(l.quantity - coalesce(l.shipped_quantity, 0), 0))::DECIMAL(18,4) AS q
   FROM sales_order_lines l JOIN sales_orders o USING (sales_order_id)
-  WHERE o.status = 'CONFIRMED' AND l.product_id IS NOT NULL AND o.warehouse_id IS NOT NULL
+  WHERE o.status = 'CONFIRMED' AND l.product_id IS NOT NULL AND o.warehouse_id IS NOT NULL AND l.quantity > 0
   GROUP BY 1, 2),
 k AS (SELECT product_id, warehouse_id FROM bal UNION SELECT product_id, warehouse_id FROM inb
       UNION SELECT product_id, warehouse_id FROM outb)
@@ -43,3 +43,17 @@ SELECT k.product_id, k.warehouse_id, coalesce(b.on_hand, 0)::DECIMAL(18,4) AS on
 FROM k LEFT JOIN bal b ON b.product_id = k.product_id AND b.warehouse_id = k.warehouse_id
 LEFT JOIN inb i ON i.product_id = k.product_id AND i.warehouse_id = k.warehouse_id
 LEFT JOIN outb o ON o.product_id = k.product_id AND o.warehouse_id = k.warehouse_id"""
+
+DEMAND_FORECAST_BASELINE_SQL = """
+WITH m AS (
+  SELECT product_id, modified_date::DATE AS d, coalesce(quantity, 0) AS q,
+         lower(movement_type) IN ('out', 'sale', 'dispatch', 'issued') AS is_demand
+  FROM (SELECT *, row_number() OVER (PARTITION BY movement_id ORDER BY modified_date DESC NULLS LAST) AS n FROM stock_movements)
+  WHERE n = 1 AND product_id IS NOT NULL AND modified_date IS NOT NULL),
+cal AS (
+  SELECT month(d)::INT AS month, isodow(d)::INT AS weekday, count(*) AS days
+  FROM (SELECT unnest(generate_series((SELECT min(d) FROM m), (SELECT max(d) FROM m), INTERVAL 1 DAY)) AS d) GROUP BY 1, 2)
+SELECT p.product_id, cal.month, cal.weekday, cal.days, coalesce(sum(m.q), 0)::DOUBLE / cal.days AS baseline_qty
+FROM (SELECT DISTINCT product_id FROM m WHERE is_demand) p CROSS JOIN cal
+LEFT JOIN m ON m.product_id = p.product_id AND m.is_demand AND month(m.d) = cal.month AND isodow(m.d) = cal.weekday
+GROUP BY 1, 2, 3, 4"""

@@ -17,7 +17,7 @@ from ledgerlake.sources.tables import read_table, table_path
 from ledgerlake.streaming import movements as streaming
 
 
-def movement_feed(spark: SparkSession, data_dir: str, files_per_trigger: int | None = 1) -> DataFrame:
+def movement_feed(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """The movement table as a file stream (a single file or a folder of part files)."""
     path = table_path(data_dir, "stock_movements")
     if is_directory(spark, path):
@@ -33,44 +33,27 @@ def stream_ingest_movements(spark: SparkSession, data_dir: str, work_dir: str |
     return spark.read.schema(read_table(spark, data_dir, "stock_movements").schema).parquet(f"{work_dir}/movements")
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large streaming state in RocksDB (on disk) unless the session already chose a provider."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-
-
 def stream_stock_balances(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Balances kept current from the streamed feed (every leg nets; corrections replace versions).
-
-    The per-movement version state never expires (late rows must still
-    apply), so it lives in the RocksDB state store.
-    """
+    """Balances kept current from the streamed feed (every leg nets; corrections replace versions)."""
     work_dir = work_dir or run_folder(spark, "stream_stock_balances")
-    use_rocksdb_state(spark)
-    updates = streaming.stream_balances(movement_feed(spark, data_dir), read_table(spark, data_dir, "products"),
-                                        read_table(spark, data_dir, "warehouses"))
-    streaming.keep_balances(updates, f"{work_dir}/balances", f"{work_dir}/checkpoint")
-    return streaming.read_versioned(spark, f"{work_dir}/balances", streaming.balance_schema())
+    streaming.balance_stream(movement_feed(spark, data_dir), read_table(spark, data_dir, "products"),
+                             read_table(spark, data_dir, "warehouses"), work_dir, f"{work_dir}/checkpoint")
+    return streaming.read_table_log(spark, f"{work_dir}/balances", streaming.balance_schema())
 
 
 def stream_stock_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Each micro-batch of the feed applied onto the stored stock snapshot (trigger rule)."""
+    """The stored stock snapshot with the streamed feed applied (trigger rule)."""
     work_dir = work_dir or run_folder(spark, "stream_stock_upsert")
     snapshot = ledger.latest_snapshot(read_table(spark, data_dir, "stock_levels")).select(
         *ledger.KEY, "quantity", "reserved_quantity", "reorder_point", "safety_stock", "last_movement_at")
     streaming.upsert_stream(movement_feed(spark, data_dir), snapshot, read_table(spark, data_dir, "products"),
-                            read_table(spark, data_dir, "warehouses"), f"{work_dir}/stock", f"{work_dir}/checkpoint")
-    return streaming.read_versioned(spark, f"{work_dir}/stock", snapshot.schema)
+                            read_table(spark, data_dir, "warehouses"), work_dir, f"{work_dir}/checkpoint")
+    return streaming.read_upserted(spark, snapshot, work_dir)
 
 
 def stream_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
                  work_dir: str | None = None) -> DataFrame:
-    """Audit rows appended per micro-batch for inserted movements and changed balances."""
+    """Audit rows for accepted movement versions and changed balances."""
     work_dir = work_dir or run_folder(spark, "stream_audit")
     streaming.audit_stream(movement_feed(spark, data_dir), read_table(spark, data_dir, "products"),
                            read_table(spark, data_dir, "warehouses"), f"{work_dir}/out", f"{work_dir}/checkpoint",

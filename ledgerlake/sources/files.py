@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlake.schemas import schema_of
+
 log = logging.getLogger(__name__)
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -81,6 +83,34 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     return df
 
 
+def read_movement_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Movements from headed CSV text, in the declared columns and types.
+
+    Header names are trimmed and lower-cased, absent columns and unreadable values are null, and so are
+    empty fields. A missing feed gives a warning and no rows.
+    """
+    schema = schema_of("stock_movements")
+    if not path_exists(spark, path):
+        log.warning("movement feed %s not found; no rows read", path)
+        return spark.createDataFrame([], schema)
+    raw = spark.read.options(**{**CSV_OPTIONS, "nullValue": ""}).csv(path)
+    raw = raw.toDF(*[c.strip().lower() for c in raw.columns])
+    text = {c: F.nullif(F.col(c), F.lit("")) for c in raw.columns}
+    return raw.select(*[text.get(f.name, F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def append_new(rows: DataFrame, table_dir: str, key: list[str]) -> DataFrame:
+    """Append the rows whose key the table doesn't hold yet, and return the whole table.
+
+    A repeated run therefore adds nothing twice. Key columns must not be null.
+    """
+    spark = rows.sparkSession
+    if path_exists(spark, f"{table_dir}/_SUCCESS"):
+        rows = rows.join(spark.read.parquet(table_dir).select(*key), key, "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(table_dir)
+    return spark.read.parquet(table_dir)
+
+
 def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet") -> str:
     """Write ``df`` as a new version folder under ``table_dir`` and return its path.
 

@@ -90,25 +90,40 @@ def merge_latest(accumulated: DataFrame | None, increment: DataFrame, key: str,
     return latest_version(rows, key, version_col)
 
 
+def cursor_for(cursors: dict[str, object], source_name: str, first_run_since=None):
+    """The saved cursor of a source, or ``first_run_since`` while it has none (an empty run saves a null)."""
+    saved = cursors.get(source_name)
+    return first_run_since if saved is None else saved
+
+
+def merge_increment(source: DataFrame, source_name: str, key: str, version_col: str, state_dir: str,
+                    cursor) -> tuple[DataFrame, DataFrame]:
+    """Read a source from ``cursor`` on and merge it into its accumulated table.
+
+    The rows read are stored first, and both the table and the next cursor come from
+    what was stored, so rows that reach a live source meanwhile wait for the next run.
+    Returns the accumulated table and the rows read.
+    """
+    spark, table_dir = source.sparkSession, f"{state_dir}/{source_name}"
+    read = spark.read.parquet(write_version(filter_incremental(source, version_col, cursor), f"{table_dir}-increments"))
+    previous = latest_version_path(spark, table_dir)
+    accumulated = spark.read.parquet(previous) if previous else None
+    written = write_version(merge_latest(accumulated, read, key, version_col), table_dir)
+    return spark.read.parquet(written), read
+
+
 def load_increment(spark: SparkSession, source: DataFrame, source_name: str, key: str, version_col: str,
                    state_dir: str, since=None, first_run_since=None) -> tuple[DataFrame, object]:
     """One incremental run: filter, merge into the accumulated table, write it, then save the cursor.
 
-    ``since`` overrides the saved cursor; ``first_run_since`` is used when no
-    cursor was saved yet (``None`` reads everything, null stamps included).
+    ``since`` overrides the saved cursor; ``first_run_since`` is used while no
+    cursor was saved (``None`` reads everything, null stamps included).
     Returns the accumulated table as written and the new cursor.
     """
     control_dir = f"{state_dir}/cursors"
-    table_dir = f"{state_dir}/{source_name}"
     saved = cursor_table(spark, control_dir)
-    cursors = load_cursors(spark, control_dir)
-    cursor = since if since is not None else cursors.get(source_name, first_run_since)
-    increment = filter_incremental(source, version_col, cursor)
-    previous = latest_version_path(spark, table_dir)
-    accumulated = spark.read.parquet(previous) if previous else None
-    written = write_version(merge_latest(accumulated, increment, key, version_col), table_dir)
+    cursor = since if since is not None else cursor_for(load_cursors(spark, control_dir), source_name, first_run_since)
+    table, read = merge_increment(source, source_name, key, version_col, state_dir, cursor)
     # The cursor is saved only once the accumulated table is safely written.
-    marks = high_water_marks({source_name: (increment, version_col)}, saved)
-    save_cursors(spark, control_dir, marks)
-    new_cursor = load_cursors(spark, control_dir).get(source_name)
-    return spark.read.parquet(written), new_cursor
+    save_cursors(spark, control_dir, high_water_marks({source_name: (read, version_col)}, saved))
+    return table, load_cursors(spark, control_dir).get(source_name)

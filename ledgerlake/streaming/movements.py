@@ -2,41 +2,29 @@
 
 * :func:`ingest_movements` appends each new feed file, cleaned, to a Parquet
   table; the checkpoint records which files were processed.
-* :func:`stream_balances` keeps stock balances current: a stateful step keyed
-  by ``movement_id`` turns each delivery into leg deltas (retracting the legs
-  of a version that a later one replaces, ignoring repeats and stale
-  versions), and a streaming aggregate nets the deltas per (product,
-  warehouse). State never expires, so late rows still apply.
-* :func:`upsert_stream` applies every micro-batch onto the stored stock
-  snapshot with the trigger rule (debits on keys without a row are lost).
-* :func:`audit_stream` appends, per micro-batch, audit rows for the inserted
-  movements and for the balances the batch changed.
-
-Tables maintained by ``foreachBatch`` are written as versions named after the
-batch id, so a replayed batch rewrites the same version instead of applying
-twice.
+* :func:`balance_stream`, :func:`upsert_stream` and :func:`audit_stream` keep stock
+  balances, an updated stock snapshot, and an audit log.
+
+The last three share one ledger (:func:`post_batch`). Each micro-batch first drops repeats and versions
+older than those already known. It then appends the accepted versions and their legs, and takes back the legs of the versions they
+replace. The balances of the keys it touched follow from their legs as they stand, so
+whatever the order and grouping of deliveries, the result is that of the batch jobs.
+
+Every table is a log with one folder per micro-batch: a batch writes in proportion to
+what it brings, and a replayed batch rewrites its own folder instead of applying twice.
 """
 
 from __future__ import annotations
 
-import sys
-from decimal import Decimal
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from ledgerlake.operators import audit, cleaning, ledger
+from ledgerlake.operators.versions import latest_version
 from ledgerlake.schemas import BALANCE_DDL, schema_of
 from ledgerlake.sources.files import child_dirs, path_exists
 
-OLDEST_STAMP = -(2 ** 63)
-LEG_DELTA_DDL = "product_id bigint, warehouse_id bigint, delta decimal(18,4), created_us bigint, is_new boolean"
-VERSION_STATE_DDL = "stamp bigint, valid boolean, product_id bigint, legs string"
-
 
 def movement_stream(spark: SparkSession, feed_dir: str, pattern: str | None = None,
                     files_per_trigger: int | None = None) -> DataFrame:
@@ -61,174 +49,131 @@ def ingest_movements(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _legs(row) -> list[tuple[int, Decimal]]:
-    """(warehouse, signed quantity) legs of one valid movement."""
-    t, frm, to, q = row.movement_type, row.from_warehouse_id, row.to_warehouse_id, Decimal(row.quantity)
-    legs = []
-    if t in ("OUT", "TRANSFER") or (t == "ADJUSTMENT" and pd.isna(to)):
-        legs.append((int(frm), -q))
-    if t in ("IN", "TRANSFER") or (t == "ADJUSTMENT" and not pd.isna(to)):
-        legs.append((int(to), q))
-    return legs
+def balance_schema() -> StructType:
+    return StructType.fromDDL(BALANCE_DDL)
 
 
-def _version_deltas(key, batches, state):
-    """Stateful step per movement id: emit leg deltas when a newer version arrives.
+def _append(rows: DataFrame, log_dir: str, batch_id: int) -> DataFrame:
+    """Write a batch's part of a log and return it as written."""
+    path = f"{log_dir}/batch-{batch_id:012d}"
+    rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
-    The state keeps the current version's stamp, validity, product and legs.
-    A newer version retracts the old legs (when they counted) and adds its own
-    (when valid); repeats and older versions change nothing.
-    """
-    rows = pd.concat(list(batches))
-    latest = rows.sort_values("stamp", kind="stable").iloc[-1]
-    if state.exists:
-        old_stamp, old_valid, old_product, old_legs = state.get
-        if not latest.stamp > old_stamp:
-            return
-    else:
-        old_valid, old_product, old_legs = False, None, ""
-    created = int(latest.created_us)
-    out = []
-    if old_valid and old_legs:
-        for leg in old_legs.split(";"):
-            wh, q = leg.split(":")
-            out.append((old_product, int(wh), -Decimal(q), created, False))
-    legs = _legs(latest) if latest.valid else []
-    for wh, q in legs:
-        out.append((int(latest.product_id), wh, q, created, True))
-    product = None if pd.isna(latest.product_id) else int(latest.product_id)
-    state.update((int(latest.stamp), bool(latest.valid), product, ";".join(f"{w}:{q}" for w, q in legs)))
-    if out:
-        yield pd.DataFrame(out, columns=["product_id", "warehouse_id", "delta", "created_us", "is_new"])
-
-
-def balance_deltas(stream: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Leg deltas of the validated stream, one stateful group per movement id.
-
-    The per-group function is shipped to the Python workers by value, so the
-    workers need not have this package installed.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    checked = ledger.validate_movements(stream, products, warehouses)
-    slim = checked.select(
-        "movement_id", "product_id", "movement_type", "from_warehouse_id", "to_warehouse_id",
-        F.col("quantity").cast("string").alias("quantity"),
-        F.unix_micros("created_at").alias("created_us"),
-        F.coalesce(F.unix_micros("modified_date"), F.lit(OLDEST_STAMP)).alias("stamp"),
-        "valid")
-    return (slim.groupBy("movement_id")
-            .applyInPandasWithState(_version_deltas, LEG_DELTA_DDL, VERSION_STATE_DDL, "append",
-                                    GroupStateTimeout.NoTimeout))
-
-
-def stream_balances(stream: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Streaming balances per (product, warehouse), updated every micro-batch (update mode).
-
-    ``last_movement_at`` is the latest event time of the legs added so far; a
-    retraction does not lower it.
-    """
-    return (balance_deltas(stream, products, warehouses).groupBy(*ledger.KEY)
-            .agg(F.sum("delta").cast(ledger.QTY).alias("quantity"),
-                 F.timestamp_micros(F.max(F.when(F.col("is_new"), F.col("created_us"))))
-                 .alias("last_movement_at")))
 
+def read_log(spark: SparkSession, log_dir: str, before: int | None = None) -> DataFrame | None:
+    """All complete parts of a log (optionally of batches before ``before``), or None if there are none."""
+    paths = [f"{log_dir}/{n}" for n in child_dirs(spark, log_dir, "batch-")
+             if (before is None or int(n.split("-")[1]) < before) and path_exists(spark, f"{log_dir}/{n}/_SUCCESS")]
+    return spark.read.parquet(*paths) if paths else None
 
-def balance_schema() -> StructType:
-    return StructType.fromDDL(BALANCE_DDL)
 
+def _standing(legs: DataFrame) -> DataFrame:
+    """Legs that were added and not taken back."""
+    columns = [c for c in legs.columns if c not in ("sign", "batch_id")]
+    return legs.groupBy(*columns).agg(F.sum("sign").alias("sign")).where("sign > 0").drop("sign")
 
-def _batch_dir(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir}/batch-{batch_id:012d}"
 
+def post_batch(batch: DataFrame, batch_id: int, products: DataFrame, warehouses: DataFrame,
+               ledger_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Post a micro-batch to the ledger.
 
-def batch_version(spark: SparkSession, table_dir: str, before: int | None = None) -> str | None:
-    """The newest complete batch version of a table (optionally written by a batch before ``before``)."""
-    names = [n for n in child_dirs(spark, table_dir, "batch-")
-             if (before is None or int(n.split("-")[1]) < before)
-             and path_exists(spark, f"{table_dir}/{n}/_SUCCESS")]
-    return f"{table_dir}/{max(names)}" if names else None
+    Returns the accepted movement versions, the (product, warehouse) keys they touch, and all legs of
+    these keys as they stand now.
+    """
+    spark = batch.sparkSession
+    rows = latest_version(batch, "movement_id", "modified_date")
+    known = read_log(spark, f"{ledger_dir}/movements", before=batch_id)
+    if known is not None:
+        # A missing stamp is older than any other.
+        stamp = lambda c: F.coalesce(F.unix_micros(c), F.lit(-(2 ** 63)))
+        newest = known.groupBy("movement_id").agg(F.max(stamp(F.col("modified_date"))).alias("_known"))
+        rows = rows.join(newest, "movement_id", "left").where(
+            F.col("_known").isNull() | (stamp(F.col("modified_date")) > F.col("_known"))).drop("_known")
+    accepted = _append(ledger.validate_movements(rows, products, warehouses), f"{ledger_dir}/movements", batch_id)
+    legs = ledger.movement_legs(accepted.where("valid")).withColumn("sign", F.lit(1))
+    earlier = read_log(spark, f"{ledger_dir}/legs", before=batch_id)
+    if earlier is not None:
+        replaced = _standing(earlier.join(accepted.select("movement_id"), "movement_id", "left_semi"))
+        legs = legs.unionByName(replaced.withColumn("sign", F.lit(-1)))
+    touched = _append(legs, f"{ledger_dir}/legs", batch_id).select(*ledger.KEY).distinct()
+    standing = _standing(read_log(spark, f"{ledger_dir}/legs", before=batch_id + 1).join(touched, ledger.KEY, "left_semi"))
+    return accepted, touched, standing
+
+
+def _run(stream: DataFrame, step, checkpoint: str) -> None:
+    query = (stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
-def keep_balances(updates: DataFrame, table_dir: str, checkpoint: str) -> None:
-    """Merge each micro-batch of updated balances into a versioned balance table."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = batch_version(spark, table_dir, before=batch_id)
-        merged = batch
-        if prev is not None:
-            merged = (spark.read.parquet(prev).join(batch.select(*ledger.KEY), ledger.KEY, "left_anti")
-                      .unionByName(batch))
-        merged.write.mode("overwrite").parquet(_batch_dir(table_dir, batch_id))
-
-    query = (updates.writeStream.outputMode("update").foreachBatch(merge)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+def _keep(rows: DataFrame, touched: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
+    """Log the new rows of all touched keys; a key without one is logged as gone."""
+    return _append(touched.join(rows.withColumn("present", F.lit(True)), ledger.KEY, "left"), table_dir, batch_id)
+
+
+def read_table_log(spark: SparkSession, table_dir: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """A table kept by one of the streams: the last logged row of every key that isn't gone."""
+    log = read_log(spark, table_dir, before)
+    if log is None:
+        return spark.createDataFrame([], schema)
+    last = F.max_by(F.struct(*[c for c in log.columns if c not in (*ledger.KEY, "batch_id")]), "batch_id").alias("last")
+    return log.groupBy(*ledger.KEY).agg(last).select(*ledger.KEY, "last.*").where("present").select(*schema.names)
+
 
+def balance_stream(stream: DataFrame, products: DataFrame, warehouses: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Keep the balance of every (product, warehouse) under ``out_dir/balances``; every leg counts."""
+    def step(batch: DataFrame, batch_id: int) -> None:
+        _, touched, legs = post_batch(batch, batch_id, products, warehouses, f"{out_dir}/ledger")
+        _keep(ledger.balances_create(legs), touched, f"{out_dir}/balances", batch_id)
 
-def read_versioned(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
-    path = batch_version(spark, table_dir)
-    return spark.read.parquet(path) if path else spark.createDataFrame([], schema)
+    _run(stream, step, checkpoint)
 
 
 def upsert_stream(stream: DataFrame, snapshot: DataFrame, products: DataFrame, warehouses: DataFrame,
-                  table_dir: str, checkpoint: str) -> None:
-    """Apply each micro-batch of valid movements onto the stored snapshot (trigger rule)."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = batch_version(spark, table_dir, before=batch_id)
-        base = snapshot if prev is None else spark.read.parquet(prev)
-        valid, _ = ledger.split_valid(ledger.validate_movements(batch, products, warehouses))
-        ledger.apply_movements(base, ledger.movement_legs(valid)).write.mode("overwrite").parquet(
-            _batch_dir(table_dir, batch_id))
+                  out_dir: str, checkpoint: str) -> None:
+    """Keep ``snapshot`` with all movements applied (trigger rule); see :func:`read_upserted`."""
+    def step(batch: DataFrame, batch_id: int) -> None:
+        _, touched, legs = post_batch(batch, batch_id, products, warehouses, f"{out_dir}/ledger")
+        rows = ledger.apply_movements(snapshot.join(touched, ledger.KEY, "left_semi"), legs)
+        _keep(rows, touched, f"{out_dir}/stock", batch_id)
+
+    _run(stream, step, checkpoint)
 
-    query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+
+def read_upserted(spark: SparkSession, snapshot: DataFrame, out_dir: str) -> DataFrame:
+    """The snapshot as the stream left it: rows of untouched keys are those of ``snapshot``."""
+    stock = read_table_log(spark, f"{out_dir}/stock", snapshot.schema)
+    return snapshot.join(stock.select(*ledger.KEY), ledger.KEY, "left_anti").unionByName(stock)
 
 
 def audit_stream(stream: DataFrame, products: DataFrame, warehouses: DataFrame, out_dir: str,
                  checkpoint: str, user: str | None = None) -> None:
-    """Per micro-batch: audit rows for inserted movements and for the balances the batch changed.
+    """Log an audit row for every accepted movement version and every balance a batch changed.
 
-    The balances kept here net every valid leg delivered; a balance's audit
-    row holds its old and new image. Audit rows of batch ``n`` go to
-    ``audit/batch-n`` and the balances after it to ``balances/batch-n``.
+    A movement row holds the new image; a balance row the old and the new one. Rows carry the time of the newest version
+    in their batch, so a replay writes the same rows.
     """
-    balance_dir, audit_dir = f"{out_dir}/balances", f"{out_dir}/audit"
-
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed_at = F.current_timestamp()
-        movement_audit = batch.select(
+        accepted, touched, legs = post_batch(batch, batch_id, products, warehouses, f"{out_dir}/ledger")
+        before = read_table_log(spark, f"{out_dir}/balances", balance_schema(), batch_id).join(touched, ledger.KEY, "left_semi")
+        after = _keep(ledger.balances_create(legs), touched, f"{out_dir}/balances", batch_id).where("present").select(
+            *balance_schema().names)
+        at = F.lit(accepted.agg(F.max("modified_date")).head()[0]).cast("timestamp").alias("changed_at")
+        by = F.lit(user).cast("string").alias("changed_by")
+        movements = accepted.select(
             F.lit("stock_movements").alias("table_name"), F.lit("INSERT").alias("operation"),
-            F.col("movement_id").alias("record_id"), F.lit(user).cast("string").alias("changed_by"),
-            changed_at.alias("changed_at"),
+            F.col("movement_id").alias("record_id"), by, at,
             audit.row_json(F.struct(F.struct(*batch.columns).alias("new"))).alias("diff"))
-        valid, _ = ledger.split_valid(ledger.validate_movements(batch, products, warehouses))
-        moved = ledger.balances_create(ledger.movement_legs(valid))
-        prev = batch_version(spark, balance_dir, before=batch_id)
-        old = spark.read.parquet(prev) if prev else spark.createDataFrame([], balance_schema())
-        touched = old.join(moved.select(*ledger.KEY), ledger.KEY, "left_semi")
-        new_rows = (touched.unionByName(moved).groupBy(*ledger.KEY)
-                    .agg(F.sum("quantity").cast(ledger.QTY).alias("quantity"),
-                         F.max("last_movement_at").alias("last_movement_at")))
-        merged = old.join(moved.select(*ledger.KEY), ledger.KEY, "left_anti").unionByName(new_rows)
-        merged.write.mode("overwrite").parquet(_batch_dir(balance_dir, batch_id))
         key = F.concat_ws("|", *ledger.KEY)
-        changes = audit.capture_changes(touched.withColumn("balance_key", key),
-                                        new_rows.withColumn("balance_key", key), "balance_key")
-        balance_audit = changes.select(
-            F.lit("stock_balances").alias("table_name"), "operation", F.lit(None).cast("bigint").alias("record_id"),
-            F.lit(user).cast("string").alias("changed_by"), changed_at.alias("changed_at"),
+        balances = audit.capture_changes(before.withColumn("balance_key", key), after.withColumn("balance_key", key), "balance_key").select(
+            F.lit("stock_balances").alias("table_name"), "operation", F.lit(None).cast("bigint").alias("record_id"), by, at,
             audit.row_json(F.struct("old", "new")).alias("diff"))
-        (movement_audit.unionByName(balance_audit).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(_batch_dir(audit_dir, batch_id)))
+        _append(movements.unionByName(balances), f"{out_dir}/audit", batch_id)
 
-    query = (stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    _run(stream, step, checkpoint)
 
 
 def read_audit(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All audit rows written so far (every batch version)."""
-    return spark.read.option("recursiveFileLookup", "true").parquet(f"{out_dir}/audit")
+    """All audit rows written so far; fails before the first batch."""
+    return read_log(spark, f"{out_dir}/audit")

@@ -66,3 +66,16 @@ def assert_same(spark_df, duck_rel, columns=None):
         assert len(g) == len(w)
         for c, a, b in zip(cols, g, w):
             assert _close(a, b), f"column {c}: {a!r} != {b!r} in {g} vs {w}"
+
+
+class _Relation:
+    def __init__(self, df):
+        self.columns, self._df = df.columns, df
+
+    def fetchall(self):
+        return [tuple(r) for r in self._df.collect()]
+
+
+def assert_same_frames(got, want):
+    """:func:`assert_same` for two Spark results."""
+    assert_same(got, _Relation(want))

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from compare import assert_same_frames
 from conftest import data_dir
 from ledgerlake.operators import cleaning
 from ledgerlake.plans import batch, ledger, streams
@@ -117,12 +118,50 @@ def test_stream_balances_equal_batch_balances(spark):
     assert _same_multiset(streamed, batch_balances)
 
 
-def test_stream_upsert_and_audit_run(spark):
-    upserted = streams.stream_stock_upsert(spark, data_dir())
-    assert upserted.count() == upserted.select("product_id", "warehouse_id").distinct().count()
+def test_stream_upsert_equals_batch_upsert(spark):
+    assert _same_multiset(streams.stream_stock_upsert(spark, data_dir()), ledger.stock_upsert(spark, data_dir()))
+
+
+def test_stream_audit_logs_each_version_once(spark):
     audited = streams.stream_audit(spark, data_dir())
-    assert audited.filter(F.col("table_name") == "stock_movements").count() == \
-        read_table(spark, data_dir(), "stock_movements").count()
+    movements = read_table(spark, data_dir(), "stock_movements").select("movement_id").distinct()
+    assert audited.filter(F.col("table_name") == "stock_movements").count() == movements.count()
+
+
+def test_streams_match_the_batch_result_over_several_batches(spark):
+    """A made-up feed with repeats, a changed warehouse, a late older version and a correction that is invalid."""
+    from datetime import datetime, timedelta, timezone
+    from decimal import Decimal
+    from ledgerlake.operators import ledger as ops, versions
+    from ledgerlake.schemas import schema_of
+    t = datetime(2025, 1, 1, tzinfo=timezone.utc)
+
+    def movement(mid, kind, frm, to, qty, version=0):
+        return (mid, "ref", 1, kind, frm, to, Decimal(qty), None, None, None, None, None, t + timedelta(hours=mid), t + timedelta(days=version))
+
+    parts = [[movement(1, "OUT", 7, None, "4"), movement(2, "IN", None, 7, "10"), movement(3, "IN", None, 8, "5", 2), movement(6, "IN", None, 7, "1")],
+             [movement(2, "IN", None, 7, "10"), movement(2, "IN", None, 8, "10", 3), movement(3, "IN", None, 8, "50", 1), movement(4, "OUT", 8, None, "3")],
+             [movement(6, "IN", None, 7, "-1", 5), movement(5, "TRANSFER", 8, 9, "2"), movement(5, "TRANSFER", 8, 9, "2")]]
+    feed = _scratch()
+    for i, rows in enumerate(parts):
+        spark.createDataFrame(rows, schema_of("stock_movements")).coalesce(1).write.parquet(f"{feed}/{i}")
+    products, warehouses = spark.createDataFrame([(1,)], "product_id bigint"), spark.createDataFrame([(7,), (8,), (9,)], "warehouse_id bigint")
+    stock = spark.createDataFrame([(1, 9, *[Decimal(3)] * 4, t), (2, 9, *[Decimal(1)] * 4, t)],
+                                  "product_id bigint, warehouse_id bigint, quantity decimal(18,4), reserved_quantity decimal(18,4), "
+                                  "reorder_point decimal(18,4), safety_stock decimal(18,4), last_movement_at timestamp")
+    everything = spark.createDataFrame([r for p in parts for r in p], schema_of("stock_movements"))
+    valid, _ = ops.split_valid(ops.validate_movements(versions.current_movements(everything), products, warehouses))
+    legs = ops.movement_legs(valid)
+    for at_once in (1, None):
+        out = _scratch()
+        stream = lambda: streaming.movement_stream(spark, f"{feed}/*", files_per_trigger=at_once)
+        streaming.balance_stream(stream(), products, warehouses, f"{out}/a", f"{out}/a/checkpoint")
+        assert _same_multiset(streaming.read_table_log(spark, f"{out}/a/balances", streaming.balance_schema()), ops.balances_create(legs))
+        streaming.upsert_stream(stream(), stock, products, warehouses, f"{out}/b", f"{out}/b/checkpoint")
+        assert _same_multiset(streaming.read_upserted(spark, stock, f"{out}/b"), ops.apply_movements(stock, legs))
+        streaming.audit_stream(stream(), products, warehouses, f"{out}/c", f"{out}/c/checkpoint")
+        seen = streaming.read_audit(spark, f"{out}/c").where("table_name = 'stock_movements'").count()
+        assert seen == (8 if at_once else 6)
 
 
 def test_scan_csv_parses_time_and_tolerates_missing_path(spark):
@@ -160,15 +199,38 @@ def test_report_preview_rows_and_no_data_section(spark):
     assert len(empty) == 4 and all(json.loads(r["row_json"]) == {"message": "No data"} for r in empty)
 
 
-def test_etl_run_writes_outputs_then_cursors(spark):
+def test_etl_run_summarizes_the_whole_history(spark):
+    from ledgerlake.plans import kpis
     out = _scratch()
     manifest = {r["path"] for r in batch.etl_run(spark, data_dir(), out_dir=out).collect()}
+    cursors = incremental.load_cursors(spark, f"{out}/state/cursors")
+    assert set(cursors) == {"site_inventory", "stock_movements"} and None not in cursors.values()
     for name in ("inventory_summary", "movement_summary", "warehouse_summary", "financial_summary"):
         assert any(p.endswith(f"{name}.parquet") for p in manifest)
-    cursors = incremental.load_cursors(spark, f"{out}/state/cursors")
-    assert set(cursors) == {"site_inventory", "stock_movements"}
-    batch.etl_run(spark, data_dir(), out_dir=out)
-    assert incremental.load_cursors(spark, f"{out}/state/cursors") == cursors
+        assert_same_frames(spark.read.parquet(f"{out}/{name}.parquet"), getattr(kpis, name)(spark, data_dir()))
+
+
+def test_two_etl_runs_equal_one(spark):
+    """Rows stamped after a split arrive before the second run."""
+    first, whole, out = _scratch(), _scratch(), _scratch()
+    for table, column in (("site_inventory", "last_updated"), ("stock_movements", "modified_date")):
+        rows = spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet").where(F.col(column).isNotNull())
+        rows.where(F.col(column) < "2025-06-01").write.parquet(f"{first}/{table}.parquet")
+        rows.write.parquet(f"{whole}/{table}.parquet")
+    batch.etl_run(spark, first, out_dir=out)
+    batch.etl_run(spark, whole, out_dir=out)
+    batch.etl_run(spark, whole, out_dir=f"{out}-whole")
+    for name in ("inventory_summary", "movement_summary", "warehouse_summary", "financial_summary"):
+        assert_same_frames(spark.read.parquet(f"{out}/{name}.parquet"), spark.read.parquet(f"{out}-whole/{name}.parquet"))
+
+
+def test_an_empty_first_run_keeps_the_lookback(spark):
+    empty, state = _scratch(), _scratch()
+    rows = spark.read.parquet(f"{data_dir()}/site_inventory.parquet")
+    rows.limit(0).write.parquet(f"{empty}/site_inventory.parquet")
+    assert batch.inventory_incremental_load(spark, empty, state_dir=state).count() == 0
+    later = batch.inventory_incremental_load(spark, data_dir(), state_dir=state)
+    assert 0 < later.count() < rows.count() and later.where("last_updated < '2025-12-25'").count() == 0
 
 
 def test_jdbc_source_needs_the_password_variable(spark, monkeypatch):
@@ -200,6 +262,33 @@ def test_stream_upsert_applies_batches_in_order(spark):
                                          "reserved_quantity decimal(18,4), reorder_point decimal(18,4), "
                                          "safety_stock decimal(18,4), last_movement_at timestamp")
     stream = streaming.movement_stream(spark, f"{feed}/*", files_per_trigger=1)
-    streaming.upsert_stream(stream, snapshot, products, warehouses, f"{work}/stock", f"{work}/ckpt")
-    final = streaming.read_versioned(spark, f"{work}/stock", snapshot.schema).collect()
+    streaming.upsert_stream(stream, snapshot, products, warehouses, work, f"{work}/ckpt")
+    final = streaming.read_upserted(spark, snapshot, work).collect()
     assert [(r["warehouse_id"], r["quantity"]) for r in final] == [(7, Decimal(7))]
+
+
+def test_repeated_runs_append_once(spark):
+    from dataclasses import replace
+    from ledgerlake.plans import governance
+    out, settings = _scratch(), governance.DEFAULT
+    later = replace(settings, change_before="2025-01-01T00:00:00Z", change_after="2025-07-01T00:00:00Z")
+    for job in (governance.audit_log_entries, governance.audit_stock_changes):
+        first = job(spark, data_dir(), settings, out_dir=out).count()
+        assert job(spark, data_dir(), settings, out_dir=out).count() == first > 0
+        assert job(spark, data_dir(), later, out_dir=out).count() == first + job(spark, data_dir(), later).count()
+    recorded = ledger.record_movements(spark, data_dir("sf0.001"), out_dir=out)
+    both = ledger.record_movements(spark, data_dir(), out_dir=out)
+    assert recorded.count() < both.count() == both.select("movement_id").distinct().count()
+
+
+def test_csv_movement_feed(spark):
+    """Made-up records: stray header names, an unreadable quantity and date, and text with every special character."""
+    feed, state = f"{_scratch()}/feed.csv", _scratch()
+    with open(feed, "w", encoding="utf-8") as file:
+        file.write(' MOVEMENT_ID ,Product_ID,MOVEMENT_TYPE,QUANTITY,REASON, MODIFIED_DATE\n'
+                   '1,5," Out",12 pcs,"a, ""b"" \\ c\né ",2025-01-02T03:04:05.000006Z\n2,5,,2.5,,2025-02-30\n3,,in,1,,\n4,6,in,-1,,2025-03-01T00:00:00Z\n')
+    rows = {r["movement_id"]: r for r in batch.csv_movement_load(spark, feed, state).collect()}
+    assert set(rows) == {1, 2, 4} and rows[1]["reason"] == 'a, "b" \\ c\né ' and rows[1]["movement_type"] == " Out"
+    assert [rows[i]["quantity"] for i in (1, 2, 4)] == [0.0, 2.5, -1.0] and rows[2]["modified_date"] is None
+    assert [r["movement_id"] for r in batch.csv_movement_load(spark, feed, state).collect()] == [4]
+    assert batch.csv_movement_load(spark, feed + ".absent").count() == 0

@@ -63,7 +63,7 @@ def test_assign_ids_do_not_depend_on_partitioning(spark):
     base = governance.assign_ids(spark, data_dir())
     shuffled = ids.assign_ids(current_movements(spark, data_dir()).select("movement_id", "created_at")
                               .repartition(7, "movement_id"), [("created_at", True), ("movement_id", True)],
-                              start=1, by_width=True).select("movement_id", "new_id")
+                              start=1).select("movement_id", "new_id")
     assert _same_multiset(base, shuffled)
     n = base.count()
     assert base.agg(F.min("new_id"), F.max("new_id")).first() == (1, n)

@@ -2,15 +2,25 @@ import pytest
 
 from conftest import data_dir
 from compare import assert_same
+from ledgerlake.operators import planning as ops
 from ledgerlake.plans import planning, planning_sql
 
 CASES = [
     ("layer_aging", planning_sql.LAYER_AGING_SQL),
     ("stock_turnover_by_warehouse", planning_sql.STOCK_TURNOVER_BY_WAREHOUSE_SQL),
     ("open_order_exposure", planning_sql.OPEN_ORDER_EXPOSURE_SQL),
+    ("demand_forecast_baseline", planning_sql.DEMAND_FORECAST_BASELINE_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_planning_job_matches_reference_sql(spark, duck, name, sql):
     assert_same(getattr(planning, name)(spark, data_dir()), duck.sql(sql))
+
+
+def test_demand_baseline_of_one_sale_in_a_year(spark):
+    rows = spark.createDataFrame([(1, "Sale", 10, "2024-01-01"), (2, "in", 5, "2024-12-31"), (None, "out", 3, "2023-01-01")],
+                                 "product_id long, movement_type string, quantity int, day string")
+    got = ops.demand_baseline(rows.selectExpr("*", "cast(day as timestamp) modified_date")).collect()
+    assert {r.product_id for r in got} == {1} and len(got) == 84 and sum(r.days for r in got) == 366
+    assert {(r.month, r.weekday, r.days): r.baseline_qty for r in got if r.baseline_qty} == {(1, 1, 5): 2.0}

@@ -11,7 +11,7 @@ def test_global_running_sum_with_ties_and_many_buckets(spark):
     # A third of the rows share one value, so the buckets must split a run of ties.
     rows = [(i, 0.0 if i % 3 == 0 else float(i % 17)) for i in range(1, 3001)]
     df = spark.createDataFrame(rows, "id bigint, v double")
-    got = global_running_sum(df, [("v", False), ("id", True)], {"cum": F.col("v"), "pos": F.lit(1)}, buckets=37)
+    got = global_running_sum(df, [("v", False), ("id", True)], {"cum": F.col("v"), "pos": F.lit(1)}, partitions=37)
     ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
     want_cum = dict(zip([r[0] for r in ordered], accumulate(r[1] for r in ordered)))
     want_pos = {r[0]: i + 1 for i, r in enumerate(ordered)}
@@ -34,16 +34,9 @@ def test_keyed_running_sums_over_chunks(spark):
         assert (r["run"], r["_total_run"]) == want[(r["k"], r["t"])]
 
 
-def test_width_buckets_give_the_same_positions(spark):
-    rows = [(i, (i * 7919) % 1000) for i in range(1, 2001)]
-    df = spark.createDataFrame(rows, "id bigint, t bigint")
-    import ledgerlake.operators.scans as scans
-    saved = scans.ROWS_PER_BUCKET
-    scans.ROWS_PER_BUCKET = 100
-    try:
-        got = {r["id"]: r["pos"] for r in scans.global_running_sum(
-            df, [("t", True), ("id", True)], {"pos": F.lit(1)}, by_width=True).collect()}
-    finally:
-        scans.ROWS_PER_BUCKET = saved
-    ordered = sorted(rows, key=lambda r: (r[1], r[0]))
-    assert got == {r[0]: i + 1 for i, r in enumerate(ordered)}
+def test_one_outlier_does_not_fill_a_partition(spark):
+    df = spark.range(20_000).select(F.col("id"), F.when(F.col("id") == 7, 10**15).otherwise(F.col("id")).alias("t"))
+    got = global_running_sum(df, [("t", True), ("id", True)], {"pos": F.lit(1)}, partitions=10)
+    assert got.where("pos <> case when id = 7 then 20000 when id > 7 then id else id + 1 end").count() == 0
+    ranged = df.repartitionByRange(10, "t", "id").groupBy(F.spark_partition_id()).count()
+    assert ranged.agg(F.max("count")).first()[0] < 4000
