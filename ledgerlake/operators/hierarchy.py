@@ -54,3 +54,21 @@ def tree_paths(nodes: DataFrame, node_col: str, parent_col: str) -> DataFrame:
         F.when(ok, F.col("depth")).cast("int").alias("depth"),
         F.when(ok, F.array_join(F.transform("path", lambda x: x.cast("string")), "/")).alias("path"),
     )
+
+
+def covered_nodes(nodes: DataFrame, node_col: str, parent_col: str) -> DataFrame:
+    """Pairs ``ancestor, node``: every node with itself and with all nodes that its ancestors' chain leads to.
+
+    Nodes of a cycle cover each other, and parents missing from the table cover nothing. Known reaches are joined with
+    each other until none is new, so a chain of depth ``d`` takes about ``log2(d)`` rounds.
+    """
+    checkpoint_root(nodes.sparkSession)
+    ids = nodes.select(F.col(node_col).alias("ancestor")).distinct()
+    links = nodes.select(F.col(parent_col).alias("ancestor"), F.col(node_col).alias("node")).join(ids, "ancestor")
+    reach, known = links.unionByName(ids.withColumn("node", F.col("ancestor"))).distinct().checkpoint(), 0
+    while (size := reach.count()) > known:
+        known = size
+        further = reach.select("ancestor", F.col("node").alias("_via")).join(
+            reach.select(F.col("ancestor").alias("_via"), "node"), "_via")
+        reach = further.select("ancestor", "node").distinct().checkpoint()
+    return reach

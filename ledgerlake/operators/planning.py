@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import OUTBOUND_TYPES, ts_lit
-from ledgerlake.operators.ledger import KEY, QTY
+from ledgerlake.operators.hierarchy import covered_nodes
+from ledgerlake.operators.ids import assign_ids
+from ledgerlake.operators.ledger import CHUNK_SECONDS, KEY, QTY, with_chunk
+from ledgerlake.operators.scans import keyed_running_sums, next_payload
 
 # Age buckets of remaining cost layers: (label, largest whole-day age in the bucket).
 AGE_BUCKETS = [("0-30", 30), ("31-90", 90), ("91-180", 180)]
@@ -101,3 +104,93 @@ def demand_baseline(movements: DataFrame, time_col: str = "modified_date") -> Da
     wanted = demand.select("product_id").distinct().select("product_id", F.inline(slots))
     return wanted.join(demand, ["product_id", "month", "weekday"], "left").select(
         "product_id", "month", "weekday", "days", (F.coalesce("total", F.lit(0.0)) / F.col("days")).alias("baseline_qty"))
+
+
+def stockout_periods(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Longest stretches without stock per (product, warehouse): start, end and lowest balance.
+
+    Legs of one instant count together. All instants of a stretch have the same next instant with stock, which
+    ends it; a stretch that lasts has no end.
+    """
+    instants = with_chunk(legs.groupBy(*KEY, "moved_at").agg(F.sum("delta").alias("_change")), chunk_seconds)
+    balances = keyed_running_sums(instants, KEY, "_chunk", [F.col("moved_at")], {"_balance": F.col("_change")}).withColumn(
+        "_stocked_at", F.when(F.col("_balance") > 0, F.col("moved_at")))
+    return next_payload(balances, KEY, "_chunk", ["moved_at"], "_stocked_at", "ended_at").where("_balance <= 0").groupBy(
+        *KEY, "ended_at").agg(F.min("moved_at").alias("started_at"), F.min("_balance").cast(QTY).alias("lowest_balance")).select(
+        *KEY, "started_at", "ended_at", "lowest_balance")
+
+
+def allocate_orders(snapshot: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """What each open line of a confirmed sales order gets from stock, first come first served.
+
+    All reservations are made anew from ``quantity + reserved_quantity`` of the snapshot (one row per key). Lines of orders
+    without a warehouse, or without a product, get nothing.
+    """
+    zero = F.lit(0).cast(QTY)
+    confirmed = orders.where(F.col("status").isin(*OPEN_SALES_STATUSES)).select("sales_order_id", "warehouse_id", "order_date")
+    wanted = lines.join(confirmed, "sales_order_id").select(
+        "sod_id", "sales_order_id", *KEY, "order_date",
+        (F.col("quantity") - F.coalesce("shipped_quantity", zero)).cast(QTY).alias("open_qty")).where("open_qty > 0")
+    pools = snapshot.select(*KEY, F.greatest(F.col("quantity") + F.coalesce("reserved_quantity", zero), zero).alias("_pool"))
+    placed = F.col("product_id").isNotNull() & F.col("warehouse_id").isNotNull()
+    served = keyed_running_sums(
+        wanted.where(placed).withColumn("_day", F.coalesce(F.unix_date("order_date"), F.lit(-(2 ** 31)))), KEY, "_day",
+        [F.col("sales_order_id"), F.col("sod_id")], {"_upto": F.col("open_qty")}, key_attributes=pools)
+    left = F.coalesce("_pool", zero) - (F.col("_upto") - F.col("open_qty"))
+    got = served.withColumn("allocated_qty", F.greatest(zero, F.least("open_qty", left)).cast(QTY)).unionByName(
+        wanted.where(~placed).withColumn("allocated_qty", zero), allowMissingColumns=True)
+    return got.select("sod_id", "sales_order_id", *KEY, "open_qty", "allocated_qty",
+                      (F.col("open_qty") - F.col("allocated_qty")).cast(QTY).alias("backorder_qty"))
+
+
+def reserve(snapshot: DataFrame, allocated: DataFrame) -> DataFrame:
+    """The snapshot with the allocated quantities reserved, and everything else free."""
+    zero = F.lit(0).cast(QTY)
+    held = allocated.groupBy(*KEY).agg(F.sum("allocated_qty").alias("_held"))
+    stock = F.col("quantity") + F.coalesce("reserved_quantity", zero)
+    return snapshot.join(held, KEY, "left").withColumn("_held", F.coalesce("_held", zero)).withColumns(
+        {"quantity": (stock - F.col("_held")).cast(QTY), "reserved_quantity": F.col("_held").cast(QTY)}).select(*snapshot.columns)
+
+
+def stock_shortages(snapshot: DataFrame, products: DataFrame, suppliers: DataFrame, purchase_orders: DataFrame,
+                    lines: DataFrame) -> DataFrame:
+    """Keys whose stock and open purchases stay below their thresholds, with supplier and price.
+
+    ``supplier_id`` is null where the product, or its supplier, is unknown.
+    """
+    zero = F.lit(0).cast(QTY)
+    expected = purchase_orders.where(F.col("status").isin(*OPEN_PURCHASE_STATUSES)).select("purchase_order_id", "warehouse_id")
+    coming = lines.join(expected, "purchase_order_id").groupBy(*KEY).agg(F.sum(F.greatest(
+        F.col("quantity") - F.coalesce("received_quantity", zero), zero)).alias("_coming"))
+    need = F.coalesce("reorder_point", zero) + F.coalesce("safety_stock", zero) - F.col("quantity") - F.coalesce("_coming", zero)
+    short = snapshot.join(coming, KEY, "left").select(*KEY, need.cast(QTY).alias("quantity")).where("quantity > 0")
+    known = products.join(suppliers.select("supplier_id"), "supplier_id").select(
+        "product_id", "supplier_id", F.col("purchase_price").cast(QTY).alias("unit_price"))
+    return short.join(known, "product_id", "left")
+
+
+def draft_orders(shortages: DataFrame, last_order_id: int) -> DataFrame:
+    """One order per supplier and warehouse with a line per short product; ids follow ``last_order_id``."""
+    amount = F.col("quantity") * F.coalesce("unit_price", F.lit(0).cast(QTY))
+    orders = shortages.where("supplier_id is not null").groupBy("supplier_id", "warehouse_id").agg(
+        F.sum(amount).cast("decimal(38,8)").alias("total_amount"))
+    numbered = assign_ids(orders, [("supplier_id", True), ("warehouse_id", True)], last_order_id + 1, "purchase_order_id")
+    return shortages.join(numbered, ["supplier_id", "warehouse_id"]).select(
+        "purchase_order_id", "supplier_id", "warehouse_id", "product_id", "quantity", "unit_price", "total_amount")
+
+
+def category_sales(categories: DataFrame, products: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Shipped units, revenue and cost per category, subcategories included; ``own_units`` without them."""
+    money = "decimal(38,8)"
+    zero = F.lit(0).cast(QTY)
+    units = F.coalesce("shipped_quantity", zero)
+    sold = (lines.join(orders.where("status = 'SHIPPED'").select("sales_order_id"), "sales_order_id").groupBy("product_id")
+            .agg(F.sum(units).alias("units"), F.sum(units * F.coalesce("unit_price", zero)).alias("revenue")))
+    own = (sold.join(products.select("product_id", "category_id", "purchase_price"), "product_id")
+           .withColumn("cost", F.col("units").cast("decimal(22,4)") * F.coalesce("purchase_price", F.lit(0)).cast("decimal(14,4)"))
+           .groupBy("category_id").agg(*[F.sum(c).alias(c) for c in ("units", "revenue", "cost")]))
+    reach = covered_nodes(categories, "category_id", "parent_category_id")
+    total = lambda c, kind: F.coalesce(F.sum(c), F.lit(0)).cast(kind)
+    return reach.join(own.withColumnRenamed("category_id", "node"), "node", "left").groupBy(F.col("ancestor").alias("category_id")).agg(
+        total(F.when(F.col("node") == F.col("ancestor"), F.col("units")), "decimal(28,4)").alias("own_units"),
+        total("units", "decimal(28,4)").alias("units"), total("revenue", money).alias("revenue"), total("cost", money).alias("cost"))
