@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.ledger import CHUNK_SECONDS, KEY, QTY, with_chunk
-from ledgerlake.operators.scans import next_payload
+from ledgerlake.operators.scans import keyed_running_sums, next_payload
 
 ROWS_PER_VALUE_CHUNK = 100_000
 # Quantities have four decimal places; scans run on exact integer counts of 1/10000 units.
@@ -45,7 +45,7 @@ def _from_units(c):
 
 
 def _positions(legs: DataFrame, chunk_seconds: int) -> DataFrame:
-    """Per leg, in 1/10000 units: cum_in, cum_out, taken (E so far), whether it takes any, and the key's final E."""
+    """Per leg, in 1/10000 units: cum_in, cum_out, taken (E so far), what the leg got (0 for credits), and the key's final E."""
     chunked = with_chunk(legs, chunk_seconds).withColumns({
         "_in": F.when(F.col("delta") > 0, _units(F.col("delta"))).otherwise(F.lit(0).cast("bigint")),
         "_out": F.when(F.col("delta") < 0, _units(-F.col("delta"))).otherwise(F.lit(0).cast("bigint")),
@@ -80,8 +80,8 @@ def _positions(legs: DataFrame, chunk_seconds: int) -> DataFrame:
     before = F.greatest(F.lit(0), F.col("_p_before"), F.col("_o_out") - F.col("_o_in") + F.col("_l_maxb"))
     return joined.select(
         *legs.columns,
-        # A debit takes something if the key had units on hand: the shortage so far exceeds debits less credits.
-        (before > F.col("_o_out") - F.col("_o_in") + F.col("_l_d") - F.col("_out")).alias("takes"),
+        # A debit gets what it asks for, less what it adds to the shortage.
+        (F.col("_out") - F.greatest(F.col("_o_out") - F.col("_o_in") + F.col("_l_d") - before, F.lit(0))).alias("got"),
         (F.col("_o_in") + F.col("_l_in")).alias("cum_in"),
         (F.col("_o_out") + F.col("_l_out")).alias("cum_out"),
         ((F.col("_o_out") + F.col("_l_out")) - F.greatest(F.lit(0), run_max)).alias("taken"),
@@ -90,6 +90,12 @@ def _positions(legs: DataFrame, chunk_seconds: int) -> DataFrame:
     )
 
 
+def _chunk_width(rows_per_chunk: int):
+    """Width of the chunks that cut a key's quantity axis into about ``rows_per_chunk`` rows each."""
+    return F.greatest(F.col("_key_in").cast("double")
+                      / F.greatest(F.lit(1.0), F.col("_key_rows") / F.lit(float(rows_per_chunk))), F.lit(1e-9))
+
+
 def _layers_with_emptying(positions: DataFrame, rows_per_chunk: int) -> DataFrame:
     """Each layer with its remaining quantity and the time of the first debit whose ``taken`` reaches its upper bound.
 
@@ -99,15 +105,13 @@ def _layers_with_emptying(positions: DataFrame, rows_per_chunk: int) -> DataFram
     holding about ``rows_per_chunk`` rows of their key (see
     :func:`ledgerlake.operators.scans.next_payload`).
     """
-    width = F.greatest(F.col("_key_in").cast("double")
-                       / F.greatest(F.lit(1.0), F.col("_key_rows") / F.lit(float(rows_per_chunk))),
-                       F.lit(1e-9))
+    width = _chunk_width(rows_per_chunk)
     # Every leg is either a layer (a credit, at its upper bound cum_in) or a debit (at taken).
     q = _units(F.col("delta"))
     is_layer = F.col("delta") > 0
     consumed = F.least(q, F.greatest(F.lit(0).cast("bigint"), F.col("taken_final") - (F.col("cum_in") - q)))
     # Debits during a shortage take nothing and empty no layer.
-    merged = positions.where(is_layer | F.col("takes")).select(
+    merged = positions.where(is_layer | (F.col("got") > 0)).select(
         *KEY, "moved_at", "movement_id", "leg_no",
         F.when(is_layer, F.col("cum_in")).otherwise(F.col("taken")).alias("_v"),
         F.when(is_layer, 0).otherwise(1).alias("_kind"),
@@ -130,3 +134,44 @@ def cost_layers(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS,
                 rows_per_value_chunk: int = ROWS_PER_VALUE_CHUNK) -> DataFrame:
     """One layer per credit leg with what remains of it and when it was emptied."""
     return _layers_with_emptying(_positions(legs, chunk_seconds), rows_per_value_chunk).select(*LAYER_COLUMNS)
+
+
+def issue_costs(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS,
+                rows_per_value_chunk: int = ROWS_PER_VALUE_CHUNK) -> DataFrame:
+    """What every debit cost, by the oldest layers it used up.
+
+    The units that a debit got are a stretch of its key's credits in the order of their receipt. Its cost is the value of
+    all credits up to the end of the stretch, less the value up to its start. Both ends find their layer by a
+    next-row lookup along the quantity axis. Units without a unit cost add none and are counted apart, as is the shortage.
+    """
+    credit, value = F.col("delta") > 0, "decimal(30,8)"
+    unit_cost = F.coalesce(F.col("unit_cost"), F.lit(0).cast(QTY))
+    no_cost = F.when(F.col("unit_cost").isNull(), F.col("delta")).otherwise(F.lit(0)).cast(QTY)
+    valued = keyed_running_sums(
+        with_chunk(legs, chunk_seconds), KEY, "_chunk", [F.col("moved_at"), F.col("movement_id"), F.col("leg_no")],
+        {"_value": F.when(credit, (F.col("delta") * unit_cost).cast(value)).otherwise(F.lit(0).cast(value)),
+         "_uncosted": F.when(credit, no_cost).otherwise(F.lit(0).cast(QTY))}).drop("_chunk")
+    positions = _positions(valued, chunk_seconds).withColumn("_w", _chunk_width(rows_per_value_chunk))
+    layer = F.when(credit, F.struct(
+        (F.col("cum_in") - _units(F.col("delta"))).alias("prior"), unit_cost.alias("unit_cost"), F.col("unit_cost").isNull().alias("no_cost"),
+        (F.col("_value").cast(value) - (F.col("delta") * unit_cost).cast(value)).cast(value).alias("value"),
+        (F.col("_uncosted") - no_cost).cast("decimal(28,4)").alias("uncosted")))
+    end = lambda at, sign: F.struct(at.alias("at"), F.lit(sign).alias("sign"))
+    ends = (F.when(credit, F.array(end(F.col("cum_in"), 0)))
+            .when(F.col("got") > 0, F.array(end(F.col("taken"), 1), end(F.col("taken") - F.col("got"), -1)))
+            .otherwise(F.array(end(F.lit(0).cast("bigint"), 0))))
+    # A debit that got nothing needs no layer and is kept off the axis, in chunks below zero.
+    chunk = F.when(credit | (F.col("got") > 0), F.floor(F.col("at").cast("double") / F.col("_w"))).otherwise(
+        -1 - F.pmod(F.col("movement_id"), F.lit(1024)))
+    points = positions.select(*KEY, "movement_id", "movement_type", "moved_at", "delta", "got", "_w", layer.alias("_layer"),
+                              F.inline(ends)).withColumns({"_vc": chunk, "_kind": F.when(credit, 1).otherwise(0)})
+    found = next_payload(points, KEY, "_vc", ["at", "_kind", "movement_id", "sign"], "_layer", "_at").where("_kind = 0")
+    part = _from_units(F.col("at") - F.col("_at.prior"))
+    upto = F.col("_at.value") + (part * F.col("_at.unit_cost")).cast(value)
+    uncosted = F.col("_at.uncosted") + F.when(F.col("_at.no_cost"), part).otherwise(F.lit(0))
+    total = lambda c: F.coalesce(F.sum(F.when(F.col("sign") > 0, c).when(F.col("sign") < 0, -c)), F.lit(0))
+    quantity = -F.col("delta")
+    return found.groupBy("movement_id", *KEY, "movement_type", "moved_at", "delta", "got").agg(
+        total(upto.cast(value)).cast("decimal(38,8)").alias("cost"), total(uncosted.cast("decimal(28,4)")).cast(QTY).alias("uncosted_qty")).select(
+        "movement_id", *KEY, "movement_type", quantity.cast(QTY).alias("quantity"), "cost", "uncosted_qty",
+        (quantity - _from_units(F.col("got"))).cast(QTY).alias("shortage_qty"), F.col("moved_at").alias("created_at"))

@@ -135,6 +135,11 @@ def cost_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None)
                                             f"{out_dir}/layers"))
 
 
+def issue_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost of goods of every issue, by the oldest receipts it used up."""
+    return layer_ops.issue_costs(ledger_legs(spark, data_dir))
+
+
 def reorder_check(spark: SparkSession, data_dir: str, warehouse_id: int | None = None) -> DataFrame:
     return replenishment.reorder_check(read_table(spark, data_dir, "products"),
                                        read_table(spark, data_dir, "stock_levels"), warehouse_id)

@@ -219,9 +219,44 @@ def test_a_hot_key_is_cut_evenly_along_its_quantities(spark):
 def test_debits_in_a_long_shortage_are_left_out_of_the_search(spark):
     rows = [("IN", None, 1, "10", "2")] + [("OUT", 1, None, "4", None)] * 3000 + [("IN", None, 1, "6", "3"), ("OUT", 1, None, "6", None)]
     legs = ledger.movement_legs(_movements(spark, rows))
-    taking = layers._positions(legs, 3600).where("delta < 0 and takes")
+    taking = layers._positions(legs, 3600).where("delta < 0 and got > 0")
     assert taking.count() == 4
     want = simulate_layers([r.asDict() for r in legs.collect()])
     got = _layers_by_key(layers.cost_layers(legs, rows_per_value_chunk=100))
     assert {k: (g["remaining_qty"], g["consumed_at"]) for k, g in got.items()} == \
         {k: (w["remaining_qty"], w["consumed_at"]) for k, w in want.items()}
+
+
+def simulate_issues(legs):
+    """(cost, uncosted, shortage) per debit, taking from a list of open layers."""
+    open_, out = {}, {}
+    for leg in sorted(legs, key=lambda r: (r["moved_at"], r["movement_id"], r["leg_no"])):
+        layers_ = open_.setdefault((leg["product_id"], leg["warehouse_id"]), [])
+        if leg["delta"] > 0:
+            layers_.append([leg["delta"], leg["unit_cost"]])
+            continue
+        need, cost, uncosted = -leg["delta"], Decimal(0), Decimal(0)
+        while need and layers_:
+            took = min(need, layers_[0][0])
+            cost, uncosted = cost + took * (layers_[0][1] or 0), uncosted + (took if layers_[0][1] is None else 0)
+            layers_[0][0] -= took
+            need -= took
+            if not layers_[0][0]:
+                layers_.pop(0)
+        out[leg["movement_id"]] = cost, uncosted, need
+    return out
+
+
+def test_issue_costs_use_up_the_oldest_receipts(spark):
+    rows = [("IN", None, 1, "100", "5"), ("IN", None, 1, "50", "6"), ("OUT", 1, None, "120", None), ("OUT", 1, None, "40", None)]
+    got = {r["movement_id"]: (r["cost"], r["shortage_qty"]) for r in layers.issue_costs(ledger.movement_legs(_movements(spark, rows))).collect()}
+    assert sorted(got.values()) == [(Decimal(180), Decimal(10)), (Decimal(620), Decimal(0))]
+
+
+@pytest.mark.parametrize("rows_per_chunk", [100_000, 50])
+def test_issue_costs_match_a_plain_loop(spark, rows_per_chunk):
+    legs = ledger_jobs.ledger_legs(spark, data_dir("sf0.001" if rows_per_chunk == 50 else "sf0.01"))
+    want = simulate_issues([r.asDict() for r in legs.collect()])
+    rows = layers.issue_costs(legs, rows_per_value_chunk=rows_per_chunk).collect()
+    assert len(rows) == len(want)
+    assert {r["movement_id"]: (r["cost"], r["uncosted_qty"], r["shortage_qty"]) for r in rows} == want
