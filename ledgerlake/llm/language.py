@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 DIMENSIONS = 1 << 13
 SLICES = 64
+HELD = 256
 UNKNOWN = "und"
 # ASCII other than letters separates words; bytes of other characters stay.
 TABLE = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
@@ -65,7 +66,14 @@ def vectors(texts: list[str], idf: np.ndarray) -> np.ndarray:
     out = np.empty((len(texts), DIMENSIONS), dtype=np.float32)
     for row, text in zip(out, texts):
         row[:] = np.sqrt(ngram_counts(text)) * idf
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+    out /= np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+    return out
+
+
+def nearness(texts: list[str], idf: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Cosine of every text with every centroid, with few vectors in memory at a time."""
+    parts = [vectors(texts[i:i + HELD], idf) @ centroids.T for i in range(0, len(texts), HELD)]
+    return np.concatenate([np.zeros((0, len(centroids)), dtype=np.float32), *parts])
 
 
 def inverse_frequencies(texts: DataFrame, text: str = "text") -> np.ndarray:
@@ -125,7 +133,7 @@ def fit(labelled: DataFrame, settings: Settings = Settings(), key: str = "doc_id
         centroids = cluster(whole, settings.clusters, settings.rounds)
         words = [t.split()[:20 * settings.piece_words] for t in texts]
         pieces = [" ".join(w[i:i + settings.piece_words]) for w in words for i in range(0, len(w), settings.piece_words)][:5000]
-        reached = np.max(vectors(pieces, idf) @ centroids.T, axis=1)
+        reached = np.max(nearness(pieces, idf, centroids), axis=1)
         floor = settings.margin * np.quantile(reached[reached > 0], settings.rejected) if (reached > 0).any() else 0.0
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(centroids), "floor": float(floor)})
 
@@ -134,7 +142,7 @@ def fit(labelled: DataFrame, settings: Settings = Settings(), key: str = "doc_id
                  np.array([r.floor for r in learned]))
 
 
-def predict(docs: DataFrame, model: Model, text: str = "text", batch: int = 256) -> DataFrame:
+def predict(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """Adds ``lang_pred``, ``score`` (the largest cosine, 0 to 1) and ``rejected`` to every row.
 
     A null text, or one without a letter, has language ``und``, score 0 and is rejected, as is every text if the
@@ -144,7 +152,7 @@ def predict(docs: DataFrame, model: Model, text: str = "text", batch: int = 256)
         lang, score, rejected = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.ones(len(texts), dtype=bool)
         known = [i for i, t in enumerate(texts) if model.languages and t and any(map(str.isalpha, t))]
         if known:
-            likeness = vectors([texts[i] for i in known], model.idf) @ model.centroids.T
+            likeness = nearness([texts[i] for i in known], model.idf, model.centroids)
             best = np.argmax(likeness, axis=1)
             score[known] = np.clip(likeness[np.arange(len(known)), best], 0, 1)
             rejected[known] = score[known] < model.floors[best]
@@ -155,7 +163,7 @@ def predict(docs: DataFrame, model: Model, text: str = "text", batch: int = 256)
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def guess(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in series:
-            yield pd.concat([label(list(texts[i:i + batch])) for i in range(0, len(texts), batch)] or [label([])])
+            yield label(list(texts))
 
     # Only a nondeterministic function is sure to run once for its three results.
     guess = guess.asNondeterministic()
