@@ -28,14 +28,35 @@ def capture_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     cols = before.columns
     old = before.select(F.col(key).alias("_k"), F.struct(*cols).alias("old"))
     new = after.select(F.col(key).alias("_k"), F.struct(*cols).alias("new"))
-    joined = old.join(new, "_k", "full_outer")
+    return _classified(old.join(new, "_k", "full_outer"), cols, key)
+
+
+def _classified(images: DataFrame, cols: list[str], key: str) -> DataFrame:
     same = null_safe_row_equal([F.col(f"old.{c}") for c in cols], [F.col(f"new.{c}") for c in cols])
     op = (F.when(F.col("old").isNull(), "INSERT").when(F.col("new").isNull(), "DELETE")
           .when(~same, "UPDATE"))
-    return (joined.withColumn("operation", op).filter(F.col("operation").isNotNull())
+    return (images.withColumn("operation", op).filter(F.col("operation").isNotNull())
             .select("operation", F.col("_k").alias(key), "old", "new"))
 
 
+def changes_between(history: DataFrame, key: str, version_col: str, start: Column, end: Column) -> DataFrame:
+    """Net change of each key between the table's states as of two instants, in one pass over its versions.
+
+    A state holds each key's latest version stamped before the instant, an unstamped version being the oldest.
+    The result is that of :func:`capture_changes` on the two states.
+    """
+    stamp = F.col(version_col)
+
+    def state(instant: Column) -> Column:
+        seen = stamp.isNull() | (stamp < instant)
+        # The stamp is wrapped because ``max_by`` passes over a bare null.
+        return F.max_by(F.when(seen, F.struct(*history.columns)), F.when(seen, F.struct(stamp)))
+
+    states = (history.filter(stamp.isNull() | (stamp < F.greatest(start, end)))
+              .groupBy(F.col(key).alias("_k")).agg(state(start).alias("old"), state(end).alias("new")))
+    return _classified(states, history.columns, key)
+
+
 def row_json(c: Column) -> Column:
     return F.to_json(c, JSON_OPTIONS)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake.functions.columns import ts_lit
-from ledgerlake.operators import audit, cleaning, hierarchy, ids, integrity, versions
+from ledgerlake.operators import audit, cleaning, hierarchy, ids, integrity
 from ledgerlake.plans.inputs import current_movements
 from ledgerlake.plans.outputs import publish
 from ledgerlake.plans.settings import DEFAULT, Settings
@@ -105,10 +105,8 @@ AUDIT_KEY = ["table_name", "operation", "record_id", "changed_at"]
 # --- audit ----------------------------------------------------------------
 
 def _inventory_changes(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    inv = read_table(spark, data_dir, "site_inventory")
-    before = versions.state_as_of(inv, "inventory_id", "last_updated", ts_lit(settings.change_before))
-    after = versions.state_as_of(inv, "inventory_id", "last_updated", ts_lit(settings.change_after))
-    return audit.capture_changes(before, after, "inventory_id")
+    return audit.changes_between(read_table(spark, data_dir, "site_inventory"), "inventory_id", "last_updated",
+                                 ts_lit(settings.change_before), ts_lit(settings.change_after))
 
 
 def capture_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:

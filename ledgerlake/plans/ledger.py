@@ -7,7 +7,6 @@ return what they wrote.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,21 +39,18 @@ def validate_movements(spark: SparkSession, data_dir: str, strict: bool = False,
                        out_dir: str | None = None) -> DataFrame:
     """Validate every current movement; quarantine the rejected ones with their reason.
 
-    Writes ``quarantine`` (rejected movements with ``reject_reason``) and
-    ``validation`` (movement_id, valid, reason) from one persisted
-    computation and returns the stored validation. In strict mode the first
+    Writes ``validation`` (every movement with ``valid`` and ``reject_reason``) and from it ``quarantine`` (the
+    rejected ones), and returns movement_id, valid and reason as stored. In strict mode the first
     rejected movement raises instead, before anything is written.
     """
     out_dir = out_dir or run_folder(spark, "validate_movements")
-    checked = validated_movements(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _, rejected = ops.split_valid(checked, strict)
-        write_version(rejected, f"{out_dir}/quarantine")
-        path = write_version(checked.select("movement_id", "valid", F.col("reject_reason").alias("reason")),
-                             f"{out_dir}/validation")
-    finally:
-        checked.unpersist()
-    return spark.read.parquet(path)
+    checked = validated_movements(spark, data_dir)
+    if strict:
+        ops.split_valid(checked, strict)
+    checked = spark.read.parquet(write_version(checked, f"{out_dir}/validation"))
+    _, rejected = ops.split_valid(checked)
+    write_version(rejected, f"{out_dir}/quarantine")
+    return checked.select("movement_id", "valid", F.col("reject_reason").alias("reason"))
 
 
 def legs_in(spark: SparkSession, data_dir: str) -> DataFrame:

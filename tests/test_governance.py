@@ -2,10 +2,11 @@ import json
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from compare import assert_same
-from ledgerlake.operators import audit, hierarchy
+from ledgerlake.operators import audit, hierarchy, versions
 from ledgerlake.plans import governance, governance_sql
 
 CASES = [
@@ -64,6 +65,23 @@ def test_capture_changes_and_audit_payloads(spark):
     assert rows[4]["inventory_id"] == 4 and rows[3]["inventory_id"] == 3 and set(rows[2]) == {"old", "new"}
 
 
+def test_one_pass_over_the_versions_finds_the_changes_between_two_states(spark):
+    day = lambda n: datetime(2025, 1, n, tzinfo=timezone.utc)
+    history = spark.createDataFrame(
+        [(1, 10, 1, 5.0, None, None),                                  # unstamped and unchanged
+         (2, 10, 1, 5.0, 1.0, None), (2, 10, 1, 6.0, 1.0, day(12)),    # changed in between
+         (3, 10, 1, 1.0, 1.0, day(12)), (3, 10, 1, 2.0, 1.0, day(15)),  # new, with two versions
+         (4, 10, 1, 1.0, 1.0, day(2)), (4, 10, 1, 9.0, 1.0, day(25)),  # changed only afterwards
+         (5, 10, 1, 1.0, 1.0, day(20)),                                # stamped at the end itself
+         (6, 10, 1, 1.0, 1.0, day(10))], ROW_DDL)                      # stamped at the start itself
+    start, end = F.lit(day(10)), F.lit(day(20))
+    states = [versions.state_as_of(history, "inventory_id", "last_updated", at) for at in (start, end)]
+    got = audit.changes_between(history, "inventory_id", "last_updated", start, end)
+    assert sorted(got.collect()) == sorted(audit.capture_changes(*states, "inventory_id").collect())
+    assert {(r.inventory_id, r.operation, r.new.quantity) for r in got.collect()} == {
+        (2, "UPDATE", 6.0), (3, "INSERT", 2.0), (6, "INSERT", 1.0)}
+
+
 def test_audit_trail_positions(spark):
     trail = governance.audit_trail(spark, data_dir()).orderBy("position").collect()
     assert [r["position"] for r in trail] == list(range(1, len(trail) + 1))
