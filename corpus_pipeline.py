@@ -20,9 +20,17 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
-    copies = near_dup.groups(docs, shingle=3, radius=3).where("doc_id <> component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group of near-duplicates, that with the smallest id.
+
+    Of repeated rows of that document one stays. Rows without an id stay.
+    """
+    found = stored(near_dup.groups(docs, shingle=3, radius=3), "groups")
+    left = docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return left
+    once = left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of all matches of the fixed patterns, kinds in the order of ``KINDS``."""
     found = [(0, s, e) for s, e in emails(text)]
     for m in IP.finditer(text):
-        if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split(".")):
+        parts = [p.lstrip("0") or "0" for p in m[0].split(".")]
+        if all(len(p) < 4 and int(p) <= 255 for p in parts):
             found.append((1, *m.span()))
     for m in CARD.finditer(text):
         digits = re.sub("[^0-9]", "", m[0])

@@ -35,6 +35,7 @@ def test_fixed_patterns_match_plain_regular_expressions():
 
 def test_very_long_words_take_no_longer_than_others():
     assert pii.fixed_spans("a" * 2_000_000 + " " + "7" * 2_000_000 + "@" * 1000) == []
+    assert pii.fixed_spans("0" * 5000 + "1.2.3.4") == [(1, 0, 5007)]
 
 
 def _texts():

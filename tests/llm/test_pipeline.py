@@ -26,3 +26,11 @@ def test_empty_and_odd_documents(spark):
     assert corpus_pipeline.run(spark, folder).count() > 0
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    text, other = (" ".join(f"{w}{i}" for i in range(200)) for w in ("word", "thing"))
+    rows = [(4, text), (4, text), (6, text), (9, text + " more"), (5, other), (5, other), (7, "neither of the two"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 4, 5, 7]
