@@ -2,8 +2,8 @@
 
 The page is read as a stream of parser events and cut into lines, one per block of text.
 Each line has a text-to-tag ratio: its characters outside links over its tags. The ratios are smoothed with a Gaussian and
-split by a threshold; lines above it mark the content, and the regions they lie in are kept whole, so that a
-short paragraph isn't lost. Parts that are never main text, such as menus and forms, don't take part.
+split by a threshold; lines above it mark the content, and the article or container around them is kept whole, so that
+short paragraphs, sections and table cells aren't lost. Parts that are never main text, such as menus and forms, don't take part.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ CLOSED_BY = {
 }
 # A region is the nearest of these around a line.
 REGIONS = frozenset("html body main article section div td center".split())
+# Regions that pages name as their content.
+CONTENT = frozenset(["article", "main"])
 
 
 @dataclass
@@ -62,7 +64,9 @@ class Lines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []  # name, beside the main text, region
-        self.lines, self.regions, self.links = [Line(0, [])], 0, 0
+        self.lines, self.links = [Line(0, [])], 0
+        # Of each region, numbered as they open: its name, the region around it, and the outermost article or main it is in, or 0.
+        self.names, self.around, self.content = [""], [0], [0]
 
     def _state(self) -> tuple[bool, int]:
         return self.open[-1][1:] if self.open else (False, 0)
@@ -81,8 +85,10 @@ class Lines(HTMLParser):
             hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
             aside = aside or tag in ASIDE or hidden or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)) and tag not in ("html", "body", "article", "main")
             if tag in REGIONS:
-                self.regions += 1
-                region = self.regions
+                self.names.append(tag)
+                self.around.append(region)
+                region, outer = len(self.names) - 1, self.content[region]
+                self.content.append(outer or (region if tag in CONTENT else 0))
         if tag not in VOID:
             self.open.append((tag, aside, region))
         self.links += tag == "a"
@@ -119,11 +125,22 @@ def smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
     return np.convolve(ratios, weights)[middle] / np.convolve(np.ones(len(ratios)), weights)[middle]
 
 
+def container(around: list[int], regions: set[int]) -> int:
+    """The innermost region that holds all of ``regions``."""
+    low, high = min(regions), max(regions)
+    while low != high:  # an outer region has a smaller number than those in it
+        low, high = sorted((low, around[high]))
+    return low
+
+
 def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.3) -> str:
     """The main text of a page, blocks joined by a space; empty if there is none.
 
-    Lines whose smoothed ratio reaches ``threshold`` times the mean ratio choose the regions to keep;
-    a line of nothing but links never does.
+    Lines whose smoothed ratio reaches ``threshold`` times the usual ratio mark the content; a line of nothing but links never
+    does. The usual ratio is the mean, or the median of lines with text if that is less, so that one long line can't raise it.
+    If most of the marked text is in an ``article`` or ``main``, all lines of the outermost ones are kept, and marked regions beside them.
+    Otherwise all lines of the innermost region around the marked ones are kept, but for divisions of nothing but links
+    before or after all text, which are menus.
     """
     html = html or ""
     if (cut := html.rfind("<")) > html.rfind(">") and html[cut + 1:cut + 2].isalpha():
@@ -135,9 +152,22 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.3) -> s
     if not lines:
         return ""
     ratios = np.array([max(0, len(words) - line.linked) / line.tags for line, words in lines])
-    chosen = (smoothed(ratios, sigma) >= threshold * ratios.mean()) & (ratios > 0)
-    regions = {line.region for (line, _), keep in zip(lines, chosen) if keep}
-    return " ".join(words for line, words in lines if line.region in regions)
+    if not ratios.any():
+        return ""
+    usual = min(ratios.mean(), np.median(ratios[ratios > 0]))
+    marked = [lines[i] for i in np.flatnonzero((smoothed(ratios, sigma) >= threshold * usual) & (ratios > 0))]
+    regions = {line.region for line, _ in marked}
+    named = {parser.content[region] for region in regions} - {0}
+    if 2 * sum(len(words) for line, words in marked if parser.content[line.region]) >= sum(len(words) for _, words in marked):
+        return " ".join(words for line, words in lines if line.region in regions or parser.content[line.region] in named)
+    inside = [False] * len(parser.around)
+    inside[container(parser.around, regions)] = True
+    for region, outer in enumerate(parser.around):
+        inside[region] |= inside[outer]
+    held = [(line, words, ratio > 0) for (line, words), ratio in zip(lines, ratios) if inside[line.region]]
+    texts = [i for i, (_, _, text) in enumerate(held) if text]
+    return " ".join(words for i, (line, words, _) in enumerate(held)
+                    if texts[0] <= i <= texts[-1] or line.region in regions or parser.names[line.region] == "td")
 
 
 def extract(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:

@@ -17,6 +17,9 @@ PAGES = {
     "line breaks and cells": (f"<p>{LONG}<br>Next<hr>Last&nbsp;&#233;", f"{LONG} Next Last é"),
     "cut off": (f"<article><p>{LONG}<p>And then <a hre", f"{LONG} And then"),
     "plain text": ("just words", "just words"),
+    "menu beside several divisions": (
+        f"<div><div>{'<p><a href=x>Some other page</a>' * 4}</div><div><p>{LONG}</div><div><a href=y>Source</a></div><div><p>{LONG}</div></div>",
+        f"{LONG} Source {LONG}"),
 }
 
 
@@ -26,6 +29,19 @@ def test_main_text(name):
     assert html_text.main_text(page) == want
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<main><div>{}</div></main>", "<div>{}</div>", "{}"])
+def test_long_and_short_parts_of_an_article_stay(around):
+    menu, foot = "<nav><a href=/>Menu</a></nav>", "<footer>Us</footer>"
+    long = "word " * 20_000
+    sections = [f"{i} " + "text " * 60 for i in range(50)]
+    page = menu + around.format(f"<p>{long}</p>" + "".join(f"<section><p>{s}</p></section>" for s in sections)) + foot
+    assert html_text.main_text(page).split() == (long + " ".join(sections)).split()
+    paragraphs, cells = [f"{i} " + "text " * 100 for i in range(10)], [f"c{i}" for i in range(40)]
+    table = "<table>" + "".join(f"<tr><td>{a}<td><a href=x>{b}</a></tr>" for a, b in zip(cells[::2], cells[1::2])) + "</table>"
+    page = menu + around.format("".join(f"<p>{p}</p>" for p in paragraphs) + table) + foot
+    assert html_text.main_text(page).split() == " ".join(paragraphs + cells).split()
+
+
 def test_odd_pages(spark):
     rows = [(1, None, 1), (1, "", 2), (None, "<p></p><!-- <p>no</p> -->", 3), (2, "<p>" + "word " * 50_000, 4), (3, "</p></div><b>x</i>", 5), (3, "<" * 3000, 6)]
     pages = spark.createDataFrame(rows, "page_id long, html string, text int")
