@@ -1,6 +1,7 @@
 """Find passages of benchmark items in a corpus.
 
-For each item, windows of the item's own length slide over every text.
+For each item, windows of the item's own length slide over every text. A text shorter than the item is one window, which is
+compared exactly if it can be similar enough.
 
 1. Windows that share no word shingle with any item cannot resemble one and are passed over.
 2. The others get a SimHash of their shingles. Its four 16-bit blocks are looked up in a table of
@@ -102,6 +103,7 @@ class ItemIndex:
         found = []
         for size, items in self.by_size.items():
             if size > len(hashes):
+                found += self._compare_whole(hashes, len(shared), size, items)
                 continue
             # Window starts from which a shared shingle is reached.
             edges = np.zeros(len(hashes) + 1, dtype=np.int64)
@@ -115,6 +117,17 @@ class ItemIndex:
             best[number] = max(best.get(number, (0.0, 0, 0)), (score, -start, size))
         return [(n, -s, size + self.search.shingle - 1, score) for n, (score, s, size) in best.items()]
 
+    def _compare_whole(self, hashes: np.ndarray, shared: int, size: int, items: list) -> Iterator[tuple[int, int, int, float]]:
+        """Items of ``size`` shingles that a shorter text resembles, of whose shingles ``shared`` are in any item."""
+        total = len(hashes) + size
+        if shared / (total - shared) < self.search.similarity:
+            return
+        have = Counter(hashes.tolist())
+        for number, weights in items:
+            both = (have & weights).total()
+            if (score := both / (total - both)) >= self.search.similarity:
+                yield number, 0, len(hashes), score
+
     def _verify(self, hashes: np.ndarray, starts: np.ndarray, size: int, items: list) -> Iterator[tuple[int, int, int, float]]:
         if not len(starts):
             return
@@ -133,7 +146,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search(), key:
           item: str = "item_id") -> DataFrame:
     """Every benchmark item found in every document: ``key, item, first_word, words, similarity``.
 
-    A document without a finding has no row. The best window counts, the first of equals. Items shorter than a shingle, and
+    A document without a finding has no row. The best window counts, the first of equals; ``words`` is its
+    length, which is less than the item's if the whole document is. Items shorter than a shingle, and
     null texts on either side, match nothing; repeated documents or items are found each. Large benchmarks are searched
     in parts of about ``ITEMS`` items, so that what each task holds is bounded.
     """

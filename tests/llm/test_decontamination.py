@@ -18,12 +18,12 @@ ITEMS = {i: passage(n) for i, n in enumerate([14, 14, 20, 33, 60, 5, 120])}
 
 
 def plain_leaks(text, items):
-    """The best similarity of every item over all windows of its length."""
+    """The best similarity of every item over all windows of its length, or the whole text if that is shorter."""
     grams = lambda words: [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
     words, found = re.findall(r"[^\W_]+", text.lower()), {}
     for number, item in items.items():
         want = Counter(grams(item))
-        for i in range(len(words) - len(item) + 1):
+        for i in range(max(1, len(words) - len(item) + 1)):
             have = Counter(grams(words[i:i + len(item)]))
             score = (want & have).total() / (want | have).total()
             if score >= 0.8 and score > found.get(number, (0, 0))[0]:
@@ -61,6 +61,15 @@ def test_findings_match_comparing_every_window(spark, monkeypatch, at_once):
     assert got == want and len(want) > 15
 
 
+def test_shortened_copies_are_found(spark):
+    long = ITEMS[4]
+    texts = [" ".join(words) for words in (long[:-3], long[3:], long[:30] + long[31:], long[:-11], long[:-12], long[:20])]
+    docs, items = frames(spark, texts, [(k, " ".join(v)) for k, v in ITEMS.items()])
+    got = {(r.doc_id, r.item_id): (r.first_word, r.words, round(r.similarity, 6)) for r in decontamination.leaks(docs, items).collect()}
+    assert got == {(i, n): (at, len(texts[i].split()), round(s, 6)) for i, t in enumerate(texts) for n, (s, at) in plain_leaks(t, ITEMS).items()}
+    assert sorted(got) == [(i, 4) for i in range(4)]
+
+
 def test_odd_rows_on_both_sides(spark):
     item = " ".join(ITEMS[2])
     docs, items = frames(spark, [None, "", "four words are few", item, item, "x " * 50_000 + item],
