@@ -32,6 +32,8 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Numbers of at least seven digits in any spelling.
 NUMBER = re.compile(r"(?<![0-9A-Za-z])[(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,18}(?![0-9A-Za-z])")
+# What a word has before its first number, as in "tel:0743" and "tel:(0743)".
+BEFORE_NUMBER = r"^([^0-9]*[^0-9+(])[+(]?[0-9]"
 DIGITS_OF = {"card": (13, 19), "phone": (7, 15)}
 
 FOUND = "array<struct<kind:int,start:long,end:long>>"
@@ -109,14 +111,15 @@ def spans(text: str | None) -> tuple[list[tuple], list[tuple]]:
 def trusted_patterns(cued: DataFrame, words: DataFrame, settings: Bootstrap) -> DataFrame:
     """``kind`` and ``cue`` of the patterns that the bootstrap trusts.
 
-    ``cued`` has rows of ``kind, cue, value, seed``; ``words`` the number of uses ``n`` of each ``cue``.
+    ``cued`` has rows of ``kind, cue, value, seed``; ``words`` the number of uses ``n`` of each ``cue``. A cue has at least the
+    uses that ``cued`` shows, also if ``words`` lacks it.
     """
     graph = stored(cued.where("cue <> ''").groupBy("kind", "cue", "value").agg(F.max("seed").alias("seed"), F.count("*").alias("uses"))
-                   .join(words, "cue"), "graph")
+                   .join(words, "cue", "left"), "graph")
     scores = graph.where("seed").select("kind", "value").distinct().withColumn("score", F.lit(1.0))
     for turn in range(settings.rounds):
         patterns = graph.join(scores, ["kind", "value"], "left").groupBy("kind", "cue").agg(
-            (F.sum(F.coalesce("score", F.lit(0.0)) * F.col("uses")) / F.max("n")).alias("trust"),
+            (F.sum(F.coalesce("score", F.lit(0.0)) * F.col("uses")) / F.greatest(F.max("n"), F.sum("uses"))).alias("trust"),
             F.count_if("seed").alias("seeds")).where(F.col("seeds") >= settings.seeds)
         if turn < settings.rounds - 1:
             scores = graph.join(patterns, ["kind", "cue"]).groupBy("kind", "value").agg(
@@ -126,6 +129,14 @@ def trusted_patterns(cued: DataFrame, words: DataFrame, settings: Bootstrap) ->
     return patterns.where(F.col("trust") >= settings.confidence).select("kind", "cue")
 
 
+def cue_uses(texts: DataFrame, text: str) -> DataFrame:
+    """How often each ``cue`` is used: ``n`` counts it as a word of its own and written directly against a number."""
+    words = texts.select(F.explode(split_words(F.col(text))).alias("word")).groupBy("word").count()
+    cues = F.array("word", F.regexp_extract("word", BEFORE_NUMBER, 1))
+    return words.select(F.explode(cues).alias("cue"), "count").where("cue <> ''").groupBy(F.lower("cue").alias("cue")).agg(
+        F.sum("count").alias("n"))
+
+
 def find(docs: DataFrame, settings: Bootstrap = Bootstrap(), key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``fixed`` and ``found`` for every row.
 
@@ -143,9 +154,7 @@ def find(docs: DataFrame, settings: Bootstrap = Bootstrap(), key: str = "doc_id"
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("_key"), search(F.col(text)).alias("x"))
     searched = stored(rows.select("row", "_key", "x.*"), "spans")
     cued = searched.select("row", F.inline("cued"))
-    words = docs.select(F.explode(split_words(F.col(text))).alias("cue")).groupBy("cue").count().groupBy(
-        F.lower("cue").alias("cue")).agg(F.sum("count").alias("n"))
-    trusted = trusted_patterns(cued, words, settings)
+    trusted = trusted_patterns(cued, cue_uses(docs, text), settings)
     more = cued.where("not seed").join(trusted, ["kind", "cue"]).groupBy("row", "start", "end").agg(F.min("kind").alias("kind")).groupBy(
         "row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("more"))
     none = F.array().cast(FOUND)

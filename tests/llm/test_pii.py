@@ -57,6 +57,22 @@ def test_contexts_of_known_numbers_reveal_others(spark):
     assert all(got[i].found[0].kind == 3 for i in range(35))
 
 
+def test_contexts_written_against_numbers_reveal_others(spark):
+    seeds = [f"Call me, tel:+1 (743) 555-{i:04d} or write." for i in range(30)]
+    unseen = ["Or tel:0743 555 1234 today.", "Or Tel:(0743) 555 1235 today."]
+    plain = [f"It is item:{i}, no item:1234567{i} here." for i in range(5)]
+    rows = spark.createDataFrame(list(enumerate(seeds + unseen + plain)), "doc_id long, text string")
+    got = {r.doc_id: r.found for r in pii.find(rows).collect()}
+    assert [len(got[i]) for i in range(37)] == [1] * 32 + [0] * 5
+    assert [t[f.start:f.end] for i, t in enumerate(unseen, 30) for f in got[i]] == ["0743 555 1234", "(0743) 555 1235"]
+
+
+def test_uses_of_cues_count_those_before_numbers(spark):
+    rows = spark.createDataFrame([("tel: Tel:0743 tel:(0743) (tel:+44 12 a1b2",), (None,)], "text string")
+    got = {r.cue: r.n for r in pii.cue_uses(rows, "text").collect()}
+    assert got == {"tel:": 3, "tel:0743": 1, "tel:(0743)": 1, "(tel:": 1, "(tel:+44": 1, "12": 1, "a": 1, "a1b2": 1}
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     rows = [(1, "mail a@b.org or c@d.org.", 5), (1, "mail a@b.org or c@d.org.", 6), (None, None, 7), (2, "", 8), (3, "é 10.0.0.1", 9)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, found int")
