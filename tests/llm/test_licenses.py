@@ -39,6 +39,26 @@ def test_notices_may_differ_by_a_word(spark):
     assert got[0].findings[0].score == 1.0 and 0.8 <= got[1].findings[0].score < 1
 
 
+def test_short_notices_may_differ_by_a_word_but_not_in_their_license(spark):
+    texts = {
+        "Licensed under a CC BY-NC 4.0 license": ["cc-by-nc-4.0"],
+        "Licensed under Apache License, Version 2.0": ["apache-2.0"],
+        "licensed under the Apache License 2.0": ["apache-2.0"],
+        "Licensed under the CC BY 4.0": ["cc-by-4.0"],
+        "Licensed under CC BY-NC-SA 4.0": ["cc-by-nc-4.0", "cc-by-sa-4.0"],
+        "Licensed under CC BY-ND 4.0": [],
+        "released under the permissive MIT License": ["mit"],
+        "released under the ISC License": [],
+        "licensed under the GNU General Public License, version 3": ["gpl-3.0"],
+        "licensed under GNU General Public License, version 3": ["gpl-3.0"],
+        "licensed under the GNU General Public License, version 2": [],
+        "licensed under the GNU Lesser General Public License, version 3": [],
+        "under the terms of the public": [],
+    }
+    got = scanned(spark, list(texts))
+    assert {t: sorted(f.label for f in got[i].findings if not f.phrase) for i, t in enumerate(texts)} == texts
+
+
 def test_repeated_rows_and_empty_tables(spark):
     rows = spark.createDataFrame([(1, "mit license", 0), (1, "mit license", 0), (None, "cc by", 1)], "doc_id long, text string, row int")
     assert [len(r.findings) for r in licenses.scan(rows).collect()] == [1, 1, 1]
