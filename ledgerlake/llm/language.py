@@ -27,7 +27,7 @@ TABLE = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 @dataclass(frozen=True)
 class Settings:
     """``sample``: labelled texts per language from which centroids are clustered; ``clusters``: centroids per
-    language; ``piece_words``: length of the pieces that set the limit of rejection, which is ``margin`` times the cosine
+    language; ``piece_words``: length of the pieces of all these texts that set the limit of rejection, which is ``margin`` times the cosine
     that all but a share of ``rejected`` of them reach."""
 
     sample: int = 500
@@ -48,6 +48,11 @@ class Model:
     floors: np.ndarray
 
 
+def buckets(grams: np.ndarray, n: int) -> np.ndarray:
+    """The hash bucket of each run of ``n`` bytes."""
+    return (grams * np.uint32(2654435761) + np.uint32(n * 40503)) >> np.uint32(19)
+
+
 def ngram_counts(text: str) -> np.ndarray:
     """Hashed counts of the runs of two to four bytes in the lower-cased words of ``text``."""
     words = text.lower().encode("utf-8", "replace").translate(TABLE).split()
@@ -57,7 +62,7 @@ def ngram_counts(text: str) -> np.ndarray:
         return counts
     for n in (2, 3, 4):
         grams = (grams[:-1] << np.uint32(8)) | data[n - 1:]
-        counts += np.bincount((grams * np.uint32(2654435761) + np.uint32(n * 40503)) >> np.uint32(19), minlength=DIMENSIONS)
+        counts += np.bincount(buckets(grams, n), minlength=DIMENSIONS)
     return counts
 
 
@@ -76,6 +81,28 @@ def nearness(texts: list[str], idf: np.ndarray, centroids: np.ndarray) -> np.nda
     return np.concatenate([np.zeros((0, len(centroids)), dtype=np.float32), *parts])
 
 
+def piece_nearness(text: str, words: int, idf: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """The largest cosine of every run of ``words`` words of ``text`` that has letters; only n-grams that occur are held."""
+    split, out = text.split(), [np.zeros(0)]
+    for start in range(0, len(split), HELD * words):
+        some = split[start:start + HELD * words]
+        pieces = [" ".join(some[i:i + words]).lower().encode("utf-8", "replace").translate(TABLE).split() for i in range(0, len(some), words)]
+        if not (parts := [b" " + b" ".join(p) + b" " for p in pieces if p]):
+            continue
+        grams = data = np.frombuffer(b"".join(parts), dtype=np.uint8).astype(np.uint32)
+        owner, places = np.repeat(np.arange(len(parts)), [len(p) for p in parts]), []
+        for n in (2, 3, 4):
+            grams = (grams[:-1] << np.uint32(8)) | data[n - 1:]
+            within = owner[n - 1:] == owner[:1 - n]
+            places.append(owner[n - 1:][within] * DIMENSIONS + buckets(grams[within], n))
+        places, counts = np.unique(np.concatenate(places), return_counts=True)
+        piece, bucket = np.divmod(places, DIMENSIONS)
+        weights = np.sqrt(counts) * idf[bucket]
+        cosines = [np.bincount(piece, weights * c[bucket]) for c in centroids]
+        out.append(np.max(cosines, axis=0) / np.sqrt(np.bincount(piece, weights ** 2)))
+    return np.concatenate(out)
+
+
 def inverse_frequencies(texts: DataFrame, text: str = "text") -> np.ndarray:
     """IDF of every n-gram bucket over all rows; only the summed vector reaches the driver."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,9 +158,7 @@ def fit(labelled: DataFrame, settings: Settings = Settings(), key: str = "doc_id
         if not len(whole):
             return pd.DataFrame({"lang": [], "centroid": [], "floor": []})
         centroids = cluster(whole, settings.clusters, settings.rounds)
-        words = [t.split()[:20 * settings.piece_words] for t in texts]
-        pieces = [" ".join(w[i:i + settings.piece_words]) for w in words for i in range(0, len(w), settings.piece_words)][:5000]
-        reached = np.max(nearness(pieces, idf, centroids), axis=1)
+        reached = np.concatenate([piece_nearness(t, settings.piece_words, idf, centroids) for t in texts])
         floor = settings.margin * np.quantile(reached[reached > 0], settings.rejected) if (reached > 0).any() else 0.0
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(centroids), "floor": float(floor)})
 

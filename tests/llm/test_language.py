@@ -44,6 +44,16 @@ def test_fit_does_not_depend_on_partitions(spark):
     assert a.languages == b.languages and a.centroids == pytest.approx(b.centroids, abs=1e-5)
 
 
+def test_limit_of_rejection_comes_from_all_pieces(spark):
+    texts = sentences("en", 150, 4, words=150)
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    model = language.fit(docs, language.Settings(rejected=0.0, margin=1.0))
+    pieces = [" ".join(t.split()[i:i + 3]) for t in texts for i in range(0, len(t.split()), 3)]
+    reached = language.nearness(pieces, model.idf, model.centroids).max(axis=1)
+    assert model.floors[0] == pytest.approx(reached[reached > 0].min(), abs=1e-5)
+    assert len(pieces) == 7500 and reached.reshape(150, 50)[:, :20].min() > model.floors[0] + 1e-4  # lower than all early pieces
+
+
 def test_without_labels_nothing_is_known(spark):
     none = language.fit(spark.createDataFrame([], "doc_id long, text string, lang string"))
     rows = spark.createDataFrame([("a text", 7)], "text string, score int")
