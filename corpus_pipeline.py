@@ -34,9 +34,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark item."""
-    leaks = decontamination.leaks(docs, read(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drops documents that hold a benchmark item, also those without an id: rows are matched by a digest of the text."""
+    marked = docs.withColumn("_digest", F.md5("text"))
+    leaks = decontamination.leaks(marked, read(spark, sf_dir, "benchmark"), key="_digest")
+    return marked.join(leaks.select("_digest"), "_digest", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,6 +28,15 @@ def test_empty_and_odd_documents(spark):
         assert stage(spark, docs.limit(0), folder).count() == 0
 
 
+def test_documents_with_benchmark_items_go_with_or_without_an_id(spark, tmp_path):
+    item = " ".join(f"word{i}" for i in range(20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, "so " + item), (1, item + " then"), (2, "nothing of it"), (None, "nor here"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and sorted(r.text or "" for r in kept.collect()) == ["", "nor here", "nothing of it"]
+
+
 def test_one_row_of_each_group_of_copies_stays(spark):
     text, other = (" ".join(f"{w}{i}" for i in range(200)) for w in ("word", "thing"))
     rows = [(4, text), (4, text), (6, text), (9, text + " more"), (5, other), (5, other), (7, "neither of the two"), (None, "no id")]
