@@ -10,9 +10,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import (chat, decontamination, html_text, language, licenses, mixing, near_dup, pii, quality,
-                            url_filter)
-from ledgerlake.llm.common import read
+from ledgerlake.llm import (chat, decontamination, html_text, language, lexical_search, licenses, mixing, near_dup, pii, quality,
+                            url_filter, vector_codes)
+from ledgerlake.llm.common import read, stored
 
 # Which sites to take: all of .com but one section, none of two sections of .net.
 URL_RULES = {
@@ -115,3 +115,18 @@ def conversation_digests(conversations: DataFrame, tokenizer: str | None = None)
     return formatted.select("conv_id", digest("text", "loss_spans").alias("digest"), F.length("text").cast("long").alias(
         "formatted_chars"), F.size("token_ids").cast("long").alias("n_tokens")).select(
         "conv_id", "digest.*", "formatted_chars", "n_tokens")
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all vectors and what they lose, also summed over equal labels."""
+    found, books = vector_codes.compress(read(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    found = stored(found, "codes")
+    labels = found.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "_label")
+    code = F.concat_ws("", F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")))
+    return found.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
+
+
+def item_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.ranked(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
