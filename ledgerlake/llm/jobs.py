@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (chat, decontamination, html_text, language, lexical_search, licenses, mixing, near_dup, pii, quality,
-                            url_filter, vector_codes)
+                            repeated_text, url_filter, vector_codes)
 from ledgerlake.llm.common import read, stored
 
 # Which sites to take: all of .com but one section, none of two sections of .net.
@@ -130,3 +130,23 @@ def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return lexical_search.ranked(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that also stand elsewhere."""
+    @F.pandas_udf("binary")
+    def without(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        def rest(data: bytes | None, runs) -> bytes | None:
+            if data is None:
+                return None
+            edges = [0, *[x for run in runs for x in (run["start"], run["end"])], len(data)]
+            return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+
+        return pd.Series([rest(t, s) for t, s in zip(texts, spans)], dtype=object)
+
+    found = repeated_text.find(read(spark, data_dir, "documents"), length=200)
+    removed = F.aggregate("repeated", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    changed = F.size("repeated") > 0
+    kept = F.when(changed, without(F.when(changed, F.col("data")), F.col("repeated"))).otherwise(F.col("data"))
+    return found.select("doc_id", F.octet_length("data").cast("long").alias("n_bytes"), removed.alias("n_removed"),
+                        F.size("repeated").cast("long").alias("n_spans"), F.sha2(kept, 256).alias("kept_sha256"))
