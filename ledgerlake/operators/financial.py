@@ -56,3 +56,18 @@ def financial_summary(inventory: DataFrame, rate: float = HOLDING_COST_RATE,
     classes = abc_classification(inventory, a, b)
     return holding_cost(inventory, rate).join(classes, "product_id", "left").select(
         *inventory.columns, "inventory_value", "annual_holding_cost", "class")
+
+
+def stock_value_cube(inventory: DataFrame, products: DataFrame) -> DataFrame:
+    """Stock quantity and value per product category and site, with all subtotals and the grand total.
+
+    ``all_categories`` and ``all_sites`` tell a subtotal from the group of rows without a category or site. Rows are summed per
+    product and site before they meet their categories.
+    """
+    sums = lambda n: [n.alias("inventory_rows"), F.sum("quantity").alias("quantity"), F.sum("inventory_value").alias("inventory_value")]
+    held = row_inventory_value(inventory).groupBy("product_id", "site_id").agg(*sums(F.count("*")))
+    placed = held.join(products.select("product_id", "category_id"), "product_id", "left")
+    cube = placed.cube("category_id", "site_id").agg(
+        (F.grouping("category_id") == 1).alias("all_categories"), (F.grouping("site_id") == 1).alias("all_sites"), *sums(F.sum("inventory_rows")))
+    # A cube over no rows still has a grand total.
+    return cube.where("inventory_rows > 0").select("all_categories", "all_sites", "category_id", "site_id", "inventory_rows", "quantity", "inventory_value")
