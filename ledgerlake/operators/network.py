@@ -26,17 +26,15 @@ def importance(lanes: DataFrame, follow: float = 0.85, tolerance: float = 1e-9)
     shares = keep(used.join(outgoing, "src").select("src", "dst", (F.col("quantity") / F.col("_all")).alias("share")), "shares")
     sites = used.select(F.explode(F.array("src", "dst")).alias("site")).distinct()
     count = sites.count()
-    ranks, turn = sites.withColumn("rank", F.lit(1.0 / max(count, 1))), 0
+    ranks, turn = sites.select("site", F.lit(1.0 / max(count, 1)).alias("rank"), F.lit(0.0).alias("_in")), 0
     while count:
         turn += 1
         reached = shares.join(ranks, F.col("src") == F.col("site")).groupBy("dst").agg((follow * F.sum(F.col("share") * F.col("rank"))).alias("_in"))
-        step = keep(ranks.join(reached, F.col("site") == F.col("dst"), "left").select(
-            "site", F.col("rank").alias("_before"), F.coalesce("_in", F.lit(0.0)).alias("_in")), f"step-{turn}")
-        # What no lane carries is spread evenly.
-        even = (1 - step.agg(F.sum("_in")).head()[0]) / count
-        ranks = step.select("site", (F.col("_in") + even).alias("rank"), "_before")
-        change = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_before")))).head()[0]
-        ranks = ranks.select("site", "rank")
-        if change * follow / (1 - follow) < tolerance:
+        step = keep(ranks.select("site", F.col("_in").alias("_before")).join(reached, F.col("site") == F.col("dst"), "left").select(
+            "site", "_before", F.coalesce("_in", F.lit(0.0)).alias("_in")), f"step-{turn}")
+        carried, change = step.agg(F.sum("_in"), F.sum(F.abs(F.col("_in") - F.col("_before")))).head()
+        # What no lane carries is spread evenly, which at most doubles the change.
+        ranks = step.select("site", (F.col("_in") + (1 - carried) / count).alias("rank"), "_in")
+        if 2 * change * follow / (1 - follow) < tolerance:
             break
     return ranks.select(F.col("site").alias("warehouse_id"), F.col("rank").alias("importance"))

@@ -59,3 +59,11 @@ def stream_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
                            read_table(spark, data_dir, "warehouses"), f"{work_dir}/out", f"{work_dir}/checkpoint",
                            settings.audit_user)
     return streaming.read_audit(spark, f"{work_dir}/out")
+
+
+def stock_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Alerts for products that stay out of stock in a warehouse for seven days, raised while the feed streams in."""
+    work_dir = work_dir or run_folder(spark, "stock_alerts")
+    streaming.alert_stream(movement_feed(spark, data_dir), read_table(spark, data_dir, "products"),
+                           read_table(spark, data_dir, "warehouses"), work_dir, f"{work_dir}/checkpoint")
+    return streaming.read_alerts(spark, work_dir)
