@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCKS = 4
+STRETCH = 4096  # windows that are fingerprinted together start within so many words
 ITEMS = 5000  # benchmark items that are searched in one pass over the corpus
 TABLE = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
@@ -110,7 +111,8 @@ class ItemIndex:
             np.add.at(edges, np.maximum(shared - size + 1, 0), 1)
             np.add.at(edges, shared + 1, -1)
             starts = np.flatnonzero(np.cumsum(edges)[:len(hashes) - size + 1])
-            for some in np.array_split(starts, len(starts) // 4096 + 1):
+            # Starts that lie far apart are fingerprinted apart, without what is between them.
+            for some in np.split(starts, np.flatnonzero(np.diff(starts // STRETCH)) + 1):
                 found += self._verify(hashes, some, size, items)
         best: dict[int, tuple[float, int, int]] = {}
         for number, start, size, score in found:

@@ -23,15 +23,24 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd ma
 # Elements beside the main text.
 ASIDE = frozenset("""
 head title script style noscript template nav header footer aside form button select option textarea label
-dialog menu iframe object svg canvas audio video map figcaption
+dialog menu iframe object svg canvas audio video map
 """.split())
-# Words in class, id or role that name such parts.
-ASIDE_NAMES = frozenset("""
-ad ads adbox advert adverts advertisement advertising banner sponsor sponsored promo promotion comment comments disqus replies
-reply cookie cookies consent notice notices alert popup modal newsletter subscribe signup login sidebar menu nav navbar navigation
-breadcrumb breadcrumbs pagination footer header masthead related recommended share sharing social widget toolbar skip legal copyright
-complementary contentinfo search
+# Roles of such parts.
+ASIDE_ROLES = frozenset("banner complementary contentinfo navigation search menu menubar dialog alertdialog alert form".split())
+ADVERTS = frozenset("ad ads adbox advert adverts advertisement advertising sponsor sponsored promo promotion".split())
+# Words that name such parts at the end of a class or id, as in "site-footer", or before a word for a box, as in "comment-list".
+ASIDE_NAMES = ADVERTS | frozenset("""
+banner comment comments disqus replies reply cookie cookies consent notice notices alert popup modal newsletter subscribe
+signup login sidebar menu nav navbar navigation breadcrumb breadcrumbs pagination footer header masthead related recommended share
+sharing social widget toolbar skip legal copyright search
 """.split())
+BOXES = frozenset("""
+area bar block bottom box buttons container content form group inner items left links list main outer panel posts right section slot thread top
+unit wrap wrapper
+""".split())
+# Words at the start that say what a page has or lacks, as in "with-sidebar".
+ABOUT = frozenset("with without no not has have is hide show".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # An opening tag of the second kind ends an open element of the first.
 CLOSED_BY = {
     "p": frozenset("p div ul ol dl table h1 h2 h3 h4 h5 h6 section article blockquote pre hr main nav header footer aside form figure address".split()),
@@ -44,6 +53,34 @@ REGIONS = frozenset("html body main article section div td center".split())
 CONTENT = frozenset(["article", "main"])
 
 
+def names_aside(name: str, nouns: frozenset) -> bool:
+    """Whether a whole class name or id stands for a part beside the main text."""
+    words = [w for w in re.split(r"[^a-z]+", name.lower()) if w]
+    if not words or words[0] in ABOUT:
+        return False
+    while len(words) > 1 and words[-1] in BOXES:
+        words.pop()
+    return words[-1] in nouns
+
+
+def beside(tag: str, attrs: dict) -> bool:
+    """Whether an element is beside the main text: by its kind, because it is hidden, or by its role and names.
+
+    Headings and the regions that hold the page's content aren't judged by their names, nor sections by their ids, which are often made from
+    the heading's text. Of inline elements only adverts are named.
+    """
+    if tag in ASIDE or "hidden" in attrs or attrs.get("aria-hidden") == "true":
+        return True
+    if tag in HEADINGS or tag in ("html", "body", "article", "main"):
+        return False
+    names = (attrs.get("class") or "").split()
+    if tag in INLINE:
+        return any(names_aside(n, ADVERTS) for n in names)
+    if tag != "section":
+        names.append(attrs.get("id") or "")
+    return (attrs.get("role") or "").lower() in ASIDE_ROLES or any(names_aside(n, ASIDE_NAMES) for n in names)
+
+
 @dataclass
 class Line:
     """A block of text: its words, its region, and what its ratio is made of."""
@@ -80,10 +117,8 @@ class Lines(HTMLParser):
         while self.open and tag in CLOSED_BY.get(self.open[-1][0], ()):
             self.open.pop()
         aside, region = self._state()
+        aside = aside or beside(tag, dict(attrs))
         if tag not in INLINE:
-            names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-            hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-            aside = aside or tag in ASIDE or hidden or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)) and tag not in ("html", "body", "article", "main")
             if tag in REGIONS:
                 self.names.append(tag)
                 self.around.append(region)

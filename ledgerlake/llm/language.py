@@ -137,22 +137,22 @@ def fit(labelled: DataFrame, settings: Settings = Settings(), key: str = "doc_id
     """Learn from rows with a text and a language.
 
     N-gram frequencies come from all rows. Centroids come from ``settings.sample`` texts per language,
-    those with the smallest hashes of their keys, and each language is clustered in a task of its own. The model holds ``clusters`` vectors
+    those with the smallest hashes of their keys (repeated rows count once), and each language is clustered in a task of its own. The model holds ``clusters`` vectors
     per language. Rows without a key, text or language are left out; without any row the model knows no language.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).where(
-        "text is not null and lang is not null")
+        "text is not null and lang is not null").withColumn("hash", F.xxhash64("text"))
     idf = inverse_frequencies(rows)
-    chosen = rows.select("key", "lang").withColumn("slice", F.pmod(F.xxhash64("key", F.lit(1)), F.lit(SLICES)))
+    chosen = rows.select("key", "lang", "hash").distinct().withColumn("slice", F.pmod(F.xxhash64("key", F.lit(1)), F.lit(SLICES)))
     # Keys only, at most ``sample`` per language. A common language is first cut down slice by slice.
     for group in (["lang", "slice"], ["lang"]):
-        by_hash = Window.partitionBy(*group).orderBy(F.xxhash64("key"), "key")
+        by_hash = Window.partitionBy(*group).orderBy(F.xxhash64("key"), "key", "hash")
         chosen = chosen.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= settings.sample)
-    chosen = chosen.select("key", "lang")
-    sample = rows.join(F.broadcast(chosen), ["key", "lang"])
+    chosen = chosen.select("key", "lang", "hash")
+    sample = rows.join(F.broadcast(chosen), ["key", "lang", "hash"]).groupBy("key", "lang", "hash").agg(F.first("text").alias("text"))
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
-        texts = list(group.sort_values("key")["text"])
+        texts = list(group.sort_values(["key", "hash"])["text"])
         whole = vectors(texts, idf)
         whole = whole[np.linalg.norm(whole, axis=1) > 0.5]
         if not len(whole):

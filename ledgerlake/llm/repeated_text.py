@@ -185,7 +185,7 @@ def repeats(texts: DataFrame, length: int) -> DataFrame:
     cut = stored(_cut(texts, length), "strips")
     rows = cut.select(*TEXT, F.col("copies").alias("n"), F.inline("strips"))
     # The smallest and largest content tell whether an anchor has different strips.
-    anchors = rows.groupBy("anchor").agg(F.sum("n").alias("all"), F.min("code").alias("least"), F.max("code").alias("most")).where("all > 1")
+    anchors = stored(rows.groupBy("anchor").agg(F.sum("n").alias("all"), F.min("code").alias("least"), F.max("code").alias("most")).where("all > 1"), "anchors")
     met = stored(rows.join(anchors.select("anchor", (F.col("least") != F.col("most")).alias("mixed")), "anchor"), "met")
     out = [cut.where("copies > 1").select(*TEXT, F.lit(0).alias("start"), F.expr("element_at(strips, -1).start + element_at(strips, -1).passages").alias("passages")),
            met.where("not mixed and n = 1").select(*TEXT, "start", "passages")]

@@ -19,7 +19,7 @@ from ledgerlake.llm.common import lower_ascii
 
 # Invented site names for a first classifier; replace them by labelled URLs of your own crawl.
 BLOCKED_NAMES = """
-casino online-casino casino-royal win-casino casino-games best-casino free-bets sportbets bets-now cheap-pills pills-shop diet-pills
+casino online-casino casino-royal win-casino casino-games best-casino sportbets bets-now pills-shop diet-pills
 adult adult-chat adult-video xxx-adult spam
 spam-links seo-spam link-farm ads ads-server click-ads ads-now click-track
 payday-loans quick-loans porn-tube porn-pics poker-win free-slots replica-watches crack-keygen cheap-viagra win-prize

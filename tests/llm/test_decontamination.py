@@ -77,3 +77,16 @@ def test_odd_rows_on_both_sides(spark):
     got = sorted((r.doc_id, r.item_id or 0) for r in decontamination.leaks(docs, items).collect())
     assert got == [(d, i) for d in (3, 4, 5) for i in (0, 1, 1)]
     assert decontamination.leaks(docs, items.limit(0)).count() == decontamination.leaks(docs.limit(0), items).count() == 0
+
+
+def test_items_at_both_ends_of_a_long_text():
+    """What lies between them isn't fingerprinted, which would take 256 bytes a word."""
+    import tracemalloc
+    item = " ".join(f"word{i}" for i in range(40))
+    index = decontamination.ItemIndex([(1, item)], decontamination.Search())
+    text = item + " other" * 400_000 + " " + item
+    tracemalloc.start()
+    found = index.find(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [f[:3] for f in found] == [(1, 0, 40)] and peak < 90e6

@@ -29,6 +29,20 @@ def test_main_text(name):
     assert html_text.main_text(page) == want
 
 
+@pytest.mark.parametrize("page, want", [
+    (f"<div class='page with-sidebar'><p>{LONG}</p></div>", LONG),
+    (f"<div class='no-banner main'><p>{LONG}</p></div>", LONG),
+    (f"<article><h2 id='social-life'>Social life</h2><p>{LONG}</p><h2 id='search-for-work'>Search</h2><p>{LONG}</p></article>", f"Social life {LONG} Search {LONG}"),
+    (f"<article><section id='legal-history'><p>{LONG}</p></section></article>", LONG),
+    (f"<article><p>{LONG}</p><figure><img src=x><figcaption>A caption</figcaption></figure></article>", f"{LONG} A caption"),
+    (f"<article><p>{LONG} <span class='ad'>Buy</span><a class='advert' href=x>Now</a><span hidden>not seen</span> end.</p></article>", f"{LONG} end."),
+    (f"<article><p>{LONG}</p><pre><span class='comment'># why</span> x = 1</pre></article>", f"{LONG} # why x = 1"),
+    (f"<article><p>{LONG}</p><ol class='comment-list'><li>{LONG}</ol><div class='site-footer'>Us</div><div role='search'>Find</div></article>", LONG),
+])
+def test_names_drop_only_the_parts_they_name(page, want):
+    assert html_text.main_text(f"<body><nav>Menu</nav>{page}</body>") == want
+
+
 @pytest.mark.parametrize("around", ["<article>{}</article>", "<main><div>{}</div></main>", "<div>{}</div>", "{}"])
 def test_long_and_short_parts_of_an_article_stay(around):
     menu, foot = "<nav><a href=/>Menu</a></nav>", "<footer>Us</footer>"

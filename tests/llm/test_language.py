@@ -59,3 +59,33 @@ def test_without_labels_nothing_is_known(spark):
     rows = spark.createDataFrame([("a text", 7)], "text string, score int")
     assert [(r.lang_pred, r.rejected, r.score) for r in language.predict(rows, none).collect()] == [("und", True, 0.0)]
     assert language.predict(rows.limit(0), none).count() == 0
+
+
+def test_repeated_rows_count_once_in_the_sample(spark):
+    rows = [(i, t, "en") for i, t in enumerate(sentences("en", 30, 5))]
+    schema = "doc_id long, text string, lang string"
+    once = spark.createDataFrame(rows, schema)
+    often = once.unionByName(spark.range(10_000).selectExpr("7L doc_id", f"'{rows[7][1]}' text", "'en' lang"))
+    settings = language.Settings(sample=50)
+    a, b = language.fit(once, settings), language.fit(often, settings)
+    assert a.languages == b.languages and a.centroids.shape == b.centroids.shape
+
+
+def test_predictions_equal_a_plain_loop(spark, model):
+    def weights(text):
+        words = "".join(c if c.isalpha() or ord(c) > 127 else " " for c in text.lower()).encode().split()
+        data, counts = b" " + b" ".join(words) + b" ", {}
+        for n in (2, 3, 4):
+            for i in range(len(data) - n + 1):
+                bucket = ((int.from_bytes(data[i:i + n], "big") * 2654435761 + n * 40503) % 2**32) >> 19
+                counts[bucket] = counts.get(bucket, 0) + 1
+        return {b: c ** 0.5 * model.idf[b] for b, c in counts.items()}
+
+    texts = [t for lang in WORDS for t in sentences(lang, 5, 6, words=6)] + ["über die Straße, and back!"]
+    got = language.predict(spark.createDataFrame([(t,) for t in texts], "text string"), model).collect()
+    for r in got:
+        w = weights(r.text)
+        size = sum(x * x for x in w.values()) ** 0.5
+        cosines = [sum(x * c[b] for b, x in w.items()) / size for c in model.centroids]
+        best = max(range(len(cosines)), key=cosines.__getitem__)
+        assert r.lang_pred == model.languages[best] and r.score == pytest.approx(cosines[best], abs=1e-4)

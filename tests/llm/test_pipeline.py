@@ -43,3 +43,14 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 4, 5, 7]
+
+
+def test_different_texts_with_one_id_stay(spark):
+    a, b = (" ".join(f"{w}{i}" for i in range(200)) for w in ("word", "thing"))
+    docs = spark.createDataFrame([(1, a), (5, a), (5, b)], "doc_id long, text string")
+    assert {(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {(1, a), (5, b)}
+
+
+def test_texts_stay_if_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.identify_languages(spark, docs, "").collect() == docs.collect()
