@@ -14,23 +14,25 @@ from ledgerlake.llm.common import read, stored
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts in no known language and fills in missing languages."""
-    found = language.predict(docs, language.fit(docs)).where("not rejected")
+    """Drops texts in no known language and fills in missing languages. Without any labelled text, all stay as they are."""
+    model = language.fit(docs)
+    if not model.languages:
+        return docs
+    found = language.predict(docs, model).where("not rejected")
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates, that with the smallest id.
+    """Keeps one row of each group of near-duplicates, that with the smallest id.
 
-    Of repeated rows of that document one stays. Rows without an id stay.
+    Rows are told apart by their own numbers, so different texts with one id both stay. Of rows without an id, or with the same, any may stand
+    for their group.
     """
-    found = stored(near_dup.groups(docs, shingle=3, radius=3), "groups")
-    left = docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    repeated = found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return left
-    once = left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_dup.groups(rows, shingle=3, radius=3, key="_row").select("_row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
