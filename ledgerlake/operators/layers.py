@@ -14,9 +14,9 @@ whose ``E`` reached its upper bound ``cum_in``.
 
 Everything is computed with two-level scans: windows per (key, hour of the
 leg) plus a window over the per-key chunk summaries, and for the emptying
-debit a merge of layer bounds and debit positions along the quantity axis
-cut into chunks of about ``rows_per_value_chunk`` rows. No step scans a whole
-key in one task.
+debit a merge of layer bounds and debit positions along the quantity axis,
+cut into ranges of about equally many rows. No step scans a whole
+key in one task, and a receipt of any size fills no range.
 """
 
 from __future__ import annotations
@@ -25,9 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.ledger import CHUNK_SECONDS, KEY, QTY, with_chunk
-from ledgerlake.operators.scans import keyed_running_sums, next_payload
+from ledgerlake.operators.scans import by_range, keyed_running_sums, next_payload
 
-ROWS_PER_VALUE_CHUNK = 100_000
 # Quantities have four decimal places; scans run on exact integer counts of 1/10000 units.
 UNITS_PER_QTY = 10_000
 
@@ -59,8 +58,7 @@ def _positions(legs: DataFrame, chunk_seconds: int) -> DataFrame:
     local = local.withColumns({"_l_maxd": F.max("_l_d").over(w_run), "_l_maxb": F.max("_l_d").over(w_before)})
 
     chunks = (local.groupBy(*KEY, "_chunk")
-              .agg(F.max("_l_in").alias("_t_in"), F.max("_l_out").alias("_t_out"), F.max("_l_d").alias("_t_maxd"),
-                   F.count(F.lit(1)).alias("_t_rows")))
+              .agg(F.max("_l_in").alias("_t_in"), F.max("_l_out").alias("_t_out"), F.max("_l_d").alias("_t_maxd")))
     w_prev = Window.partitionBy(*KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     w_key = Window.partitionBy(*KEY)
     zero = F.lit(0).cast("bigint")
@@ -71,9 +69,7 @@ def _positions(legs: DataFrame, chunk_seconds: int) -> DataFrame:
     chunks = chunks.withColumns({
         "_p_before": F.max("_peak").over(w_prev),
         "_e_final": F.sum("_t_out").over(w_key) - F.greatest(F.lit(0), F.max("_peak").over(w_key)),
-        "_key_in": F.sum("_t_in").over(w_key),
-        "_key_rows": F.sum("_t_rows").over(w_key),
-    }).drop("_t_in", "_t_out", "_t_maxd", "_t_rows", "_peak")
+    }).drop("_t_in", "_t_out", "_t_maxd", "_peak")
 
     joined = local.join(chunks, [*KEY, "_chunk"])
     run_max = F.greatest(F.col("_p_before"), F.col("_o_out") - F.col("_o_in") + F.col("_l_maxd"))
@@ -86,32 +82,17 @@ def _positions(legs: DataFrame, chunk_seconds: int) -> DataFrame:
         (F.col("_o_out") + F.col("_l_out")).alias("cum_out"),
         ((F.col("_o_out") + F.col("_l_out")) - F.greatest(F.lit(0), run_max)).alias("taken"),
         F.col("_e_final").alias("taken_final"),
-        "_key_in", "_key_rows",
     )
 
 
-def _chunk_width(rows_per_chunk: int):
-    """Width of the chunks that cut a key's quantity axis into about ``rows_per_chunk`` rows each."""
-    return F.greatest(F.col("_key_in").cast("double")
-                      / F.greatest(F.lit(1.0), F.col("_key_rows") / F.lit(float(rows_per_chunk))), F.lit(1e-9))
-
-
-def _layers_with_emptying(positions: DataFrame, rows_per_chunk: int) -> DataFrame:
-    """Each layer with its remaining quantity and the time of the first debit whose ``taken`` reaches its upper bound.
-
-    Layer bounds and debit positions are merged along the quantity axis:
-    sorted by (value, layers before debits, ledger order), the emptying debit
-    is the next debit after the layer. The axis is cut into value chunks
-    holding about ``rows_per_chunk`` rows of their key (see
-    :func:`ledgerlake.operators.scans.next_payload`).
-    """
-    width = _chunk_width(rows_per_chunk)
+def merged_positions(positions: DataFrame) -> DataFrame:
+    """Layers (``_kind`` 0) at their upper bounds and debits (1) at what was taken so far, along each key's quantity axis ``_v``."""
     # Every leg is either a layer (a credit, at its upper bound cum_in) or a debit (at taken).
     q = _units(F.col("delta"))
     is_layer = F.col("delta") > 0
     consumed = F.least(q, F.greatest(F.lit(0).cast("bigint"), F.col("taken_final") - (F.col("cum_in") - q)))
     # Debits during a shortage take nothing and empty no layer.
-    merged = positions.where(is_layer | (F.col("got") > 0)).select(
+    return positions.where(is_layer | (F.col("got") > 0)).select(
         *KEY, "moved_at", "movement_id", "leg_no",
         F.when(is_layer, F.col("cum_in")).otherwise(F.col("taken")).alias("_v"),
         F.when(is_layer, 0).otherwise(1).alias("_kind"),
@@ -119,25 +100,31 @@ def _layers_with_emptying(positions: DataFrame, rows_per_chunk: int) -> DataFram
         F.when(is_layer, F.col("delta")).cast(QTY).alias("received_qty"),
         F.when(is_layer, _from_units(q - consumed)).alias("remaining_qty"),
         F.when(is_layer, F.col("unit_cost")).alias("unit_cost"),
-        width.alias("_w"),
-    ).withColumn("_vc", F.floor(F.col("_v").cast("double") / F.col("_w")))
-    # Sorted by (value, layers before debits, ledger order), the emptying debit is the next debit row.
-    found = next_payload(merged, KEY, "_vc", ["_v", "_kind", "moved_at", "movement_id", "leg_no"],
-                         "_debit_at", "_emptied_by")
+    )
+
+
+def _layers_with_emptying(positions: DataFrame, partitions: int | None) -> DataFrame:
+    """Each layer with its remaining quantity and the time of the first debit whose ``taken`` reaches its upper bound.
+
+    Sorted by (value, layers before debits, ledger order), the emptying debit is the next debit after the layer.
+    """
+    order = ["_v", "_kind", "moved_at", "movement_id", "leg_no"]
+    found = next_payload(by_range(merged_positions(positions), [*KEY, *order], partitions), KEY, "_part", order, "_debit_at", "_emptied_by")
     return (found.filter(F.col("_kind") == 0)
             .select("movement_id", *KEY, "received_qty", "remaining_qty", "unit_cost",
                     F.col("moved_at").alias("received_at"),
                     F.when(F.col("remaining_qty") == 0, F.col("_emptied_by")).alias("consumed_at")))
 
 
-def cost_layers(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS,
-                rows_per_value_chunk: int = ROWS_PER_VALUE_CHUNK) -> DataFrame:
-    """One layer per credit leg with what remains of it and when it was emptied."""
-    return _layers_with_emptying(_positions(legs, chunk_seconds), rows_per_value_chunk).select(*LAYER_COLUMNS)
+def cost_layers(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS, partitions: int | None = None) -> DataFrame:
+    """One layer per credit leg with what remains of it and when it was emptied.
+
+    For ``partitions`` see :func:`ledgerlake.operators.scans.by_range`.
+    """
+    return _layers_with_emptying(_positions(legs, chunk_seconds), partitions).select(*LAYER_COLUMNS)
 
 
-def issue_costs(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS,
-                rows_per_value_chunk: int = ROWS_PER_VALUE_CHUNK) -> DataFrame:
+def issue_costs(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS, partitions: int | None = None) -> DataFrame:
     """What every debit cost, by the oldest layers it used up.
 
     The units that a debit got are a stretch of its key's credits in the order of their receipt. Its cost is the value of
@@ -151,8 +138,8 @@ def issue_costs(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS,
         with_chunk(legs, chunk_seconds), KEY, "_chunk", [F.col("moved_at"), F.col("movement_id"), F.col("leg_no")],
         {"_value": F.when(credit, (F.col("delta") * unit_cost).cast(value)).otherwise(F.lit(0).cast(value)),
          "_uncosted": F.when(credit, no_cost).otherwise(F.lit(0).cast(QTY))}).drop("_chunk")
-    positions = _positions(valued, chunk_seconds).withColumn("_w", _chunk_width(rows_per_value_chunk))
-    layer = F.when(credit, F.struct(
+    positions = _positions(valued, chunk_seconds)
+    layer =F.when(credit, F.struct(
         (F.col("cum_in") - _units(F.col("delta"))).alias("prior"), unit_cost.alias("unit_cost"), F.col("unit_cost").isNull().alias("no_cost"),
         (F.col("_value").cast(value) - (F.col("delta") * unit_cost).cast(value)).cast(value).alias("value"),
         (F.col("_uncosted") - no_cost).cast("decimal(28,4)").alias("uncosted")))
@@ -160,12 +147,10 @@ def issue_costs(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS,
     ends = (F.when(credit, F.array(end(F.col("cum_in"), 0)))
             .when(F.col("got") > 0, F.array(end(F.col("taken"), 1), end(F.col("taken") - F.col("got"), -1)))
             .otherwise(F.array(end(F.lit(0).cast("bigint"), 0))))
-    # A debit that got nothing needs no layer and is kept off the axis, in chunks below zero.
-    chunk = F.when(credit | (F.col("got") > 0), F.floor(F.col("at").cast("double") / F.col("_w"))).otherwise(
-        -1 - F.pmod(F.col("movement_id"), F.lit(1024)))
-    points = positions.select(*KEY, "movement_id", "movement_type", "moved_at", "delta", "got", "_w", layer.alias("_layer"),
-                              F.inline(ends)).withColumns({"_vc": chunk, "_kind": F.when(credit, 1).otherwise(0)})
-    found = next_payload(points, KEY, "_vc", ["at", "_kind", "movement_id", "sign"], "_layer", "_at").where("_kind = 0")
+    points = positions.select(*KEY, "movement_id", "movement_type", "moved_at", "delta", "got", layer.alias("_layer"),
+                              F.inline(ends)).withColumn("_kind", F.when(credit, 1).otherwise(0))
+    order = ["at", "_kind", "movement_id", "sign"]
+    found = next_payload(by_range(points, [*KEY, *order], partitions), KEY, "_part", order, "_layer", "_at").where("_kind = 0")
     part = _from_units(F.col("at") - F.col("_at.prior"))
     upto = F.col("_at.value") + (part * F.col("_at.unit_cost")).cast(value)
     uncosted = F.col("_at.uncosted") + F.when(F.col("_at.no_cost"), part).otherwise(F.lit(0))

@@ -35,6 +35,19 @@ def _order_keys(df: DataFrame, order: list[tuple[str, bool]]) -> list[Column]:
     return keys
 
 
+def by_range(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
+    """``df`` with a number ``_part`` that never decreases along ``order``, each for about equally many rows.
+
+    The rows are range-partitioned and stored once in the shared folder, so that all later steps see the same numbers. Cuts
+    follow the number of rows, however unevenly values are spread. ``partitions`` sets how many parts there are; by
+    default the session's shuffle settings do.
+    """
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    path = run_folder(df.sparkSession, "ranges")
+    ranged.withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def global_running_sum(df: DataFrame, order: list[tuple[str, bool]], values: dict[str, Column],
                        partitions: int | None = None) -> DataFrame:
     """Inclusive running sums of ``values`` over the whole table in ``order``.
@@ -44,15 +57,10 @@ def global_running_sum(df: DataFrame, order: list[tuple[str, bool]], values: dic
     ``values`` holds the sum of its expression over all rows up to and
     including the row.
 
-    The rows are range-partitioned by the whole order and stored once in the shared folder, so that all later
-    steps see the same partitions. ``partitions`` sets their number; by default the session's shuffle settings do.
+    For ``partitions`` see :func:`by_range`.
     """
     keys = {f"_k{i}": key for i, key in enumerate(_order_keys(df, order))}
-    ranged = df.withColumns(keys)
-    ranged = ranged.repartitionByRange(partitions, *keys) if partitions else ranged.repartitionByRange(*keys)
-    path = run_folder(df.sparkSession, "ranges")
-    ranged.withColumn("_part", F.spark_partition_id()).write.parquet(path)
-    stored = df.sparkSession.read.parquet(path)
+    stored = by_range(df.withColumns(keys), list(keys), partitions)
     run = Window.partitionBy("_part").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = stored.withColumns({f"_l_{n}": F.sum(v).over(run) for n, v in values.items()})
     # One row per partition.

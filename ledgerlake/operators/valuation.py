@@ -13,10 +13,11 @@ For FIFO and LIFO each layer takes ``min(remaining, max(0, Q - prior))``,
 where ``prior`` is the remaining quantity of the layers before it in the
 chosen order; uncovered units and non-positive stock are worth 0, and a null
 unit cost counts as 0. ``prior`` is a per-key running sum computed in two
-levels (per key and hour of receipt, then over the hourly totals), and each
-stock row finds the one layer its quantity reaches by a next-row lookup along
-the quantity axis, so a hot key is neither scanned in one task nor paired
-row by row with its layers.
+levels (per key and hour of receipt, then over the hourly totals). One scan serves both
+methods: what lies before a layer in LIFO order is the key's total less everything up to it in
+FIFO order. Each stock row finds the one layer its quantity reaches by a next-row lookup along
+the quantity axis, which is cut into ranges of about equally many rows, so a hot key is neither
+scanned in one task nor paired row by row with its layers, however large a single quantity is.
 """
 
 from __future__ import annotations
@@ -25,13 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.ledger import KEY, QTY
-from ledgerlake.operators.scans import keyed_running_sums, next_payload
+from ledgerlake.operators.scans import by_range, keyed_running_sums, next_payload
 
 METHODS = ("FIFO", "LIFO", "AVG", "WEIGHTED_AVG")
 VALUE = "decimal(38,8)"
 PART = "decimal(30,8)"
 RUN_QTY = "decimal(28,4)"
-ROWS_PER_VALUE_CHUNK = 100_000
 LAYER_CHUNK_SECONDS = 3600
 
 
@@ -47,93 +47,56 @@ def _cost() -> Column:
     return (F.col("remaining_qty") * F.coalesce(F.col("unit_cost"), F.lit(0).cast(QTY))).cast(PART)
 
 
-def layer_priors(layers: DataFrame, newest_first: bool, tie: str = "batch_id",
-                 chunk_seconds: int = LAYER_CHUNK_SECONDS, key_attributes: DataFrame | None = None) -> DataFrame:
-    """Add the per-key running position of each layer in the chosen order.
+def layer_bounds(layers: DataFrame, methods: tuple[str, ...], tie: str, most: DataFrame) -> DataFrame:
+    """Where each layer ends on its key's quantity axis, for each of ``methods``: ``method, _v, _layer``.
 
-    ``prior`` is the remaining quantity of the layers before it, ``upto``
-    includes it, and ``value_before`` is the cost (null cost as 0) of the layers
-    before it. ``layers`` needs ``product_id, warehouse_id, remaining_qty,
-    unit_cost, received_at`` and the tie-break column ``tie``. The columns of
-    ``key_attributes`` (one row per key) are added to the key's layers.
+    ``_layer`` holds the remaining quantity (``prior``) and the value of the layers before it, and its unit cost. Used-up layers, and
+    those beyond the largest quantity on hand (``_most`` of ``most``), can't be reached and are left out.
     """
-    hour = F.floor(F.unix_seconds("received_at") / F.lit(chunk_seconds))
-    if newest_first:
-        chunk, order = -hour, [F.col("received_at").desc(), F.col(tie).desc()]
-    else:
-        chunk, order = hour, [F.col("received_at").asc(), F.col(tie).asc()]
-    scanned = keyed_running_sums(layers.withColumn("_chunk", chunk), KEY, "_chunk", order,
-                                 {"upto": F.col("remaining_qty"), "_value_upto": _cost()},
-                                 key_attributes=key_attributes)
-    return (scanned.withColumns({"prior": (F.col("upto") - F.col("remaining_qty")).cast(RUN_QTY),
-                                 "value_before": (F.col("_value_upto").cast(PART) - _cost()).cast(PART)})
-            .drop("_value_upto", "_chunk"))
-
-
-def quantity_cuts(stock: DataFrame, layers: DataFrame, rows_per_chunk: int) -> DataFrame:
-    """Per key, the largest quantity on hand (``_most``) and where to cut the quantity axis (``_cuts``).
-
-    Keys with more than ``rows_per_chunk`` different quantities are cut at their percentiles, and keys
-    with more layers than that at a hundred even steps; other keys aren't cut.
-    """
-    percentiles = [i / 100 for i in range(1, 100)]
-    asked = stock.groupBy(*KEY).agg(
-        F.max("_q").alias("_most"), F.count("*").alias("_n"),
-        F.percentile_approx(F.col("_q").cast("double"), percentiles, 10_000).alias("_at"))
-    held = layers.groupBy(*KEY).agg(F.count("*").alias("_layers"))
-    none = F.array().cast("array<double>")
-    even = F.transform(F.sequence(F.lit(1), F.lit(99)), lambda i: F.col("_most").cast("double") * i / 100)
-    cuts = F.concat(F.when(F.col("_n") > rows_per_chunk, F.col("_at")).otherwise(none),
-                    F.when(F.col("_layers") > rows_per_chunk, even).otherwise(none))
-    return asked.join(held, KEY, "left").select(*KEY, "_most", F.array_distinct(cuts).alias("_cuts"))
-
-
-def lookup_rows(asked: DataFrame, layers: DataFrame, newest_first: bool, tie: str,
-                rows_per_chunk: int = ROWS_PER_VALUE_CHUNK) -> DataFrame:
-    """Quantities (``_kind`` 0) and layer bounds (1) along each key's quantity axis, cut into chunks ``_vc``.
-
-    Used-up layers and layers beyond the largest quantity can't be reached and are left out.
-    """
-    layers = layers.where("remaining_qty > 0")
-    cuts = quantity_cuts(asked, layers, rows_per_chunk)
-    bounds = layer_priors(layers, newest_first, tie, key_attributes=cuts).where("prior < _most")
-    chunk = lambda v: F.size(F.filter("_cuts", lambda c: c < F.col(v).cast("double")))
-    layer = F.struct(F.col("prior").cast(RUN_QTY).alias("prior"), F.col("value_before").cast(PART).alias("value_before"),
-                     F.col("unit_cost").cast(QTY).alias("unit_cost"))
-    queries = asked.join(cuts, KEY).select(
-        *KEY, F.col("_q").cast(RUN_QTY).alias("_v"), F.lit(0).alias("_kind"), "_q",
-        F.lit(None).cast("struct<prior:decimal(28,4),value_before:decimal(30,8),unit_cost:decimal(18,4)>").alias("_layer"),
-        chunk("_q").alias("_vc"))
-    return queries.unionByName(bounds.select(
-        *KEY, F.col("upto").cast(RUN_QTY).alias("_v"), F.lit(1).alias("_kind"), F.lit(None).cast(QTY).alias("_q"),
-        layer.alias("_layer"), chunk("upto").alias("_vc")))
-
-
-def value_rows_by_layers(stock: DataFrame, row_key: list[str], layers: DataFrame, newest_first: bool,
-                         tie: str = "batch_id", rows_per_chunk: int = ROWS_PER_VALUE_CHUNK) -> DataFrame:
-    """``total_value`` per stock row (identified by ``row_key``) under FIFO or LIFO.
+    hour = F.floor(F.unix_seconds("received_at") / F.lit(LAYER_CHUNK_SECONDS))
+    run = keyed_running_sums(layers.where("remaining_qty > 0").withColumn("_chunk", hour), KEY, "_chunk", [F.col("received_at"), F.col(tie)],
+                             {"_upto": F.col("remaining_qty"), "_value": _cost()}, key_totals=True, key_attributes=most)
+    before = {"FIFO": (F.col("_upto") - F.col("remaining_qty"), F.col("_value").cast(PART) - _cost()),
+              "LIFO": (F.col("_total__upto") - F.col("_upto"), F.col("_total__value").cast(PART) - F.col("_value").cast(PART))}
+    layer = lambda prior, value: F.struct(prior.cast(RUN_QTY).alias("prior"), value.cast(PART).alias("value_before"), F.col("unit_cost").cast(QTY).alias("unit_cost"))
+    each = F.explode(F.array(*[F.struct(F.lit(m).alias("method"), layer(*before[m]).alias("_layer")) for m in methods]))
+    return run.select(*KEY, "_most", "remaining_qty", each.alias("_x")).select(*KEY, "_most", "remaining_qty", "_x.*").where(
+        F.col("_layer.prior") < F.col("_most")).select("method", *KEY, (F.col("_layer.prior") + F.col("remaining_qty")).cast(RUN_QTY).alias("_v"), "_layer")
+
+
+def lookup_rows(asked: DataFrame, layers: DataFrame, methods: tuple[str, ...], tie: str, partitions: int | None = None) -> DataFrame:
+    """Quantities (``_kind`` 0) and layer bounds (1) along each key's quantity axis, in ranges ``_part`` of about equally many rows."""
+    most = asked.groupBy(*KEY).agg(F.max("_q").alias("_most"))
+    bounds = layer_bounds(layers, methods, tie, most).withColumn("_kind", F.lit(1))
+    queries = asked.select(F.explode(F.array(*[F.lit(m) for m in methods])).alias("method"), *KEY, F.col("_q").cast(RUN_QTY).alias("_v"), F.lit(0).alias("_kind"), "_q")
+    return by_range(queries.unionByName(bounds, allowMissingColumns=True), ["method", *KEY, "_v", "_kind"], partitions)
+
+
+def value_rows_by_layers(stock: DataFrame, row_key: list[str], layers: DataFrame, methods: tuple[str, ...],
+                         tie: str = "batch_id", partitions: int | None = None) -> DataFrame:
+    """``method`` and ``total_value`` per stock row (identified by ``row_key``) under FIFO, LIFO or both.
 
     A row with quantity Q takes whole layers while their running total stays
     within Q and part of the first layer that reaches it, so its value is
-    ``value_before + cost * (Q - prior)`` of the first layer whose ``upto``
+    ``value_before + cost * (Q - prior)`` of the first layer whose bound
     reaches Q, or the key's whole layer value when no layer does; Q <= 0 is
     worth 0. That first layer is found once per different quantity of a key, by merging
     quantities and layer bounds along the quantity axis (a next-row lookup).
     """
     extra = [k for k in KEY if k not in row_key]
-    rows = stock.select(*row_key, *extra, F.col("quantity").alias("_q"))
-    asked = rows.where("_q > 0").select(*KEY, "_q").distinct()
+    rows = stock.select(F.explode(F.array(*[F.lit(m) for m in methods])).alias("method"), *row_key, *extra, F.col("quantity").alias("_q"))
+    asked = stock.select(*KEY, F.col("quantity").alias("_q")).where("_q > 0").distinct()
     # A quantity sorts before a layer bound of the same value: a bound equal to Q reaches it.
-    found = next_payload(lookup_rows(asked, layers, newest_first, tie, rows_per_chunk), KEY, "_vc", ["_v", "_kind"],
-                         "_layer", "_reach").where("_kind = 0").select(*KEY, "_q", "_reach")
+    found = next_payload(lookup_rows(asked, layers, methods, tie, partitions), ["method", *KEY], "_part", ["_v", "_kind"],
+                         "_layer", "_reach").where("_kind = 0").select("method", *KEY, "_q", "_reach")
     totals = layers.groupBy(*KEY).agg(F.sum(_cost()).alias("_key_value"))
     reach = F.col("_reach")
     gap = (F.col("_q") - reach["prior"]).cast(QTY)
     partial = reach["value_before"] + F.coalesce(reach["unit_cost"], F.lit(0).cast(QTY)) * gap
-    priced = found.join(totals, KEY, "left").select(*KEY, "_q", F.when(reach.isNotNull(), partial.cast(VALUE)).otherwise(
+    priced = found.join(totals, KEY, "left").select("method", *KEY, "_q", F.when(reach.isNotNull(), partial.cast(VALUE)).otherwise(
         F.coalesce(F.col("_key_value"), F.lit(0)).cast(VALUE)).alias("_value"))
-    return rows.join(priced, [*KEY, "_q"], "left").select(
-        *row_key, *extra, F.col("_q").alias("total_qty"),
+    return rows.join(priced, ["method", *KEY, "_q"], "left").select(
+        "method", *row_key, *extra, F.col("_q").alias("total_qty"),
         F.when(F.col("_q") <= 0, F.lit(0)).otherwise(F.col("_value")).cast(VALUE).alias("total_value"))
 
 
@@ -143,11 +106,11 @@ def usable_layers(receipts: DataFrame) -> DataFrame:
 
 
 def valuation_fifo(stock: DataFrame, receipts: DataFrame) -> DataFrame:
-    return value_rows_by_layers(stock, ["stock_id"], usable_layers(receipts), newest_first=False)
+    return value_rows_by_layers(stock, ["stock_id"], usable_layers(receipts), ("FIFO",)).drop("method")
 
 
 def valuation_lifo(stock: DataFrame, receipts: DataFrame) -> DataFrame:
-    return value_rows_by_layers(stock, ["stock_id"], usable_layers(receipts), newest_first=True)
+    return value_rows_by_layers(stock, ["stock_id"], usable_layers(receipts), ("LIFO",)).drop("method")
 
 
 def valuation_avg(stock: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -188,10 +151,10 @@ def stock_valuation(stock: DataFrame, receipts: DataFrame, methods=METHODS) -> D
     """Every stock row under each method, stacked, with the value as a double."""
     for m in methods:
         check_method(m)
-    parts = [stock_value(stock, receipts, m)
-             .select(F.lit(m).alias("method"), "stock_id", *KEY, "total_qty",
-                     F.col("total_value").cast("double").alias("total_value"))
-             for m in methods]
+    by_layers = tuple(m for m in METHODS[:2] if m in methods)  # one scan of the layers for both
+    parts = [value_rows_by_layers(stock, ["stock_id"], usable_layers(receipts), by_layers)] if by_layers else []
+    parts += [stock_value(stock, receipts, m).withColumn("method", F.lit(m)) for m in dict.fromkeys(methods) if m not in by_layers]
+    parts = [p.select("method", "stock_id", *KEY, "total_qty", F.col("total_value").cast("double").alias("total_value")) for p in parts]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -201,4 +164,4 @@ def stock_valuation(stock: DataFrame, receipts: DataFrame, methods=METHODS) -> D
 def valuation_from_ledger(balances: DataFrame, layers: DataFrame) -> DataFrame:
     """FIFO value of ledger balances against ledger-built layers (remaining > 0, oldest first)."""
     open_layers = layers.filter(F.col("remaining_qty") > 0)
-    return value_rows_by_layers(balances, KEY, open_layers, newest_first=False, tie="movement_id")
+    return value_rows_by_layers(balances, KEY, open_layers, ("FIFO",), tie="movement_id").drop("method")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from ledgerlake.operators import layers, ledger, valuation
+from ledgerlake.operators import layers, ledger, scans, valuation
 from ledgerlake.plans import ledger as ledger_jobs
 
 T0 = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -68,7 +68,7 @@ def test_layers_and_balances_match_plain_loop_on_ledger(spark):
     legs = ledger_jobs.ledger_legs(spark, data_dir())
     rows = [r.asDict() for r in legs.collect()]
     want = simulate_layers(rows)
-    got = _layers_by_key(layers.cost_layers(legs, rows_per_value_chunk=50))
+    got = _layers_by_key(layers.cost_layers(legs, partitions=60))
     assert set(got) == set(want)
     for k, w in want.items():
         g = got[k]
@@ -79,8 +79,8 @@ def test_layers_and_balances_match_plain_loop_on_ledger(spark):
 
 def test_layers_do_not_depend_on_chunking(spark):
     legs = ledger_jobs.ledger_legs(spark, data_dir())
-    a = layers.cost_layers(legs, chunk_seconds=3600, rows_per_value_chunk=7)
-    b = layers.cost_layers(legs, chunk_seconds=86400 * 30, rows_per_value_chunk=10 ** 9)
+    a = layers.cost_layers(legs, chunk_seconds=3600, partitions=90)
+    b = layers.cost_layers(legs, chunk_seconds=86400 * 30, partitions=1)
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
@@ -158,7 +158,7 @@ def test_hot_key_is_spread_and_exact(spark):
     mv = spark.createDataFrame(rows, MOVEMENT_DDL)
     legs = ledger.movement_legs(mv)
     want = simulate_layers([r.asDict() for r in legs.collect()])
-    got = _layers_by_key(layers.cost_layers(legs, rows_per_value_chunk=100))
+    got = _layers_by_key(layers.cost_layers(legs, partitions=40))
     assert {k: (g["remaining_qty"], g["consumed_at"]) for k, g in got.items()} == \
         {k: (w["remaining_qty"], w["consumed_at"]) for k, w in want.items()}
     # The scans partition by (key, hour): no single partition holds more than a sliver of the hot key.
@@ -204,11 +204,11 @@ def test_a_hot_key_is_cut_evenly_along_its_quantities(spark):
     stock = spark.range(8000).selectExpr("id stock_id", "1L product_id", "1L warehouse_id",
                                          "cast(100 + (id % 4000) / 100 as decimal(18,4)) quantity")
     asked = stock.selectExpr("product_id", "warehouse_id", "quantity _q").distinct()
-    rows = valuation.lookup_rows(asked, layers_, False, "batch_id", rows_per_chunk=200)
+    rows = valuation.lookup_rows(asked, layers_, ("FIFO",), "batch_id", partitions=60)
     assert rows.count() < 4100
-    assert rows.groupBy("_vc").count().agg(F.max("count")).first()[0] <= 200
+    assert rows.groupBy("_part").count().agg(F.max("count")).first()[0] <= 200
     got = {r["stock_id"]: r["total_value"] for r in valuation.value_rows_by_layers(
-        stock, ["stock_id"], layers_, False, rows_per_chunk=200).collect()}
+        stock, ["stock_id"], layers_, ("FIFO",), partitions=60).collect()}
     costs = [(i % 7) for i in range(4000) if i % 2]
     for i in range(0, 8000, 37):
         q = Decimal(100) + Decimal(i % 4000) / 100
@@ -222,7 +222,7 @@ def test_debits_in_a_long_shortage_are_left_out_of_the_search(spark):
     taking = layers._positions(legs, 3600).where("delta < 0 and got > 0")
     assert taking.count() == 4
     want = simulate_layers([r.asDict() for r in legs.collect()])
-    got = _layers_by_key(layers.cost_layers(legs, rows_per_value_chunk=100))
+    got = _layers_by_key(layers.cost_layers(legs, partitions=40))
     assert {k: (g["remaining_qty"], g["consumed_at"]) for k, g in got.items()} == \
         {k: (w["remaining_qty"], w["consumed_at"]) for k, w in want.items()}
 
@@ -253,10 +253,25 @@ def test_issue_costs_use_up_the_oldest_receipts(spark):
     assert sorted(got.values()) == [(Decimal(180), Decimal(10)), (Decimal(620), Decimal(0))]
 
 
-@pytest.mark.parametrize("rows_per_chunk", [100_000, 50])
-def test_issue_costs_match_a_plain_loop(spark, rows_per_chunk):
-    legs = ledger_jobs.ledger_legs(spark, data_dir("sf0.001" if rows_per_chunk == 50 else "sf0.01"))
+@pytest.mark.parametrize("partitions", [None, 50])
+def test_issue_costs_match_a_plain_loop(spark, partitions):
+    legs = ledger_jobs.ledger_legs(spark, data_dir("sf0.001" if partitions else "sf0.01"))
     want = simulate_issues([r.asDict() for r in legs.collect()])
-    rows = layers.issue_costs(legs, rows_per_value_chunk=rows_per_chunk).collect()
+    rows = layers.issue_costs(legs, partitions=partitions).collect()
     assert len(rows) == len(want)
     assert {r["movement_id"]: (r["cost"], r["uncosted_qty"], r["shortage_qty"]) for r in rows} == want
+
+
+def test_one_huge_quantity_fills_no_range(spark):
+    """A receipt, or a stock row, a million times the usual; ranges aim at 100 rows."""
+    size = "cast(if(id = 1500, 5000000, 5) as decimal(18,4))"
+    legs = spark.range(4000).selectExpr(
+        "id movement_id", "if(id % 2 = 0, 2, 1) leg_no", "1L product_id", "1L warehouse_id", f"cast(if(id % 2 = 0, {size}, -3) as decimal(18,4)) delta",
+        "cast(2 as decimal(18,4)) unit_cost", "timestamp'2024-01-01' + make_interval(0, 0, 0, 0, cast(id as int)) moved_at", "'IN' movement_type")
+    merged = layers.merged_positions(layers._positions(legs, 3600))
+    ranged = scans.by_range(merged, ["product_id", "warehouse_id", "_v", "_kind"], 40)
+    assert ranged.groupBy("_part").count().agg(F.max("count")).first()[0] <= 300
+    stock = spark.range(2000).selectExpr("1L product_id", "1L warehouse_id", "cast(if(id = 7, 5000000, id + 1) as decimal(18,4)) _q")
+    batches = legs.where("delta > 0").selectExpr("movement_id batch_id", "product_id", "warehouse_id", "delta remaining_qty", "unit_cost", "moved_at received_at")
+    rows = valuation.lookup_rows(stock, batches, ("FIFO", "LIFO"), "batch_id", partitions=80)
+    assert rows.groupBy("method", "_part").count().agg(F.max("count")).first()[0] <= 300
