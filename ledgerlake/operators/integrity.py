@@ -148,25 +148,19 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     column), so a value used by a third of all rows is one row before any
     join; only the dangling values are then matched back to the child rows.
     """
-    refs, parents = [], []
-    for child, column, parent, parent_id in FOREIGN_KEYS:
-        if child not in tables or parent not in tables:
-            continue
-        refs.append(tables[child].select(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
-                                         F.lit(parent).alias("_parent_table"), F.col(column).alias("ref_value"))
-                    .filter(F.col("ref_value").isNotNull()))
-        parents.append(tables[parent].select(F.lit(parent).alias("_parent_table"), F.col(parent_id).alias("ref_value")))
-    distinct_refs = _union(refs).distinct()
-    dangling = distinct_refs.join(_union(parents).distinct(), ["_parent_table", "ref_value"], "left_anti")
-    rows = []
-    for child, column, parent, _ in FOREIGN_KEYS:
-        if child not in tables or parent not in tables:
-            continue
-        key = tables[child].columns[0]
-        rows.append(tables[child].select(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
-                                         F.col(key).cast("string").alias("row_key"), F.col(column).alias("ref_value")))
-    missing = dangling.select("table_name", "column_name", "ref_value")
-    return (_union(rows).join(missing, ["table_name", "column_name", "ref_value"], "left_semi")
+    known = [k for k in FOREIGN_KEYS if k[0] in tables and k[2] in tables]
+    refs = []
+    for child in dict.fromkeys(k[0] for k in known):
+        # All references of a table come from one scan of it.
+        each = F.array(*[F.struct(F.lit(column).alias("column_name"), F.lit(parent).alias("_parent_table"), F.col(column).alias("ref_value"))
+                         for table, column, parent, _ in known if table == child])
+        refs.append(tables[child].select(F.lit(child).alias("table_name"), F.col(tables[child].columns[0]).cast("string").alias("row_key"), F.inline(each)))
+    rows = _union(refs).where("ref_value is not null")
+    parents = _union([tables[parent].select(F.lit(parent).alias("_parent_table"), F.col(parent_id).alias("ref_value"))
+                      for parent, parent_id in dict.fromkeys(k[2:] for k in known)]).distinct()
+    missing = rows.select("table_name", "column_name", "_parent_table", "ref_value").distinct().join(
+        parents, ["_parent_table", "ref_value"], "left_anti").select("table_name", "column_name", "ref_value")
+    return (rows.join(missing, ["table_name", "column_name", "ref_value"], "left_semi")
             .groupBy("table_name", "column_name", "row_key").agg(F.min("ref_value").alias("ref_value")))
 
 

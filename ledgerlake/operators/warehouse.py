@@ -44,8 +44,14 @@ def transfer_flows(movements: DataFrame, src: str = "from_warehouse_id", dst: st
 
 def warehouse_summary(inventory: DataFrame, movements: DataFrame,
                       default_capacity: int = DEFAULT_CAPACITY) -> DataFrame:
-    """Each site repeated once per outgoing lane, or once with null lane columns."""
-    sites = site_utilization(inventory, default_capacity)
+    """Each site repeated once per outgoing lane, or once with null lane columns.
+
+    Inventory without a ``site_id`` column gives one row for the whole network, labelled ALL, which has no lanes.
+    """
     lanes = transfer_flows(movements).withColumnRenamed("quantity", "transfer_quantity")
+    if "site_id" not in inventory.columns:
+        return overall_utilization(inventory, default_capacity).select(
+            "*", *[F.lit(None).cast(lanes.schema[c].dataType).alias(c) for c in lanes.columns])
+    sites = site_utilization(inventory, default_capacity)
     return (sites.join(lanes, sites["site_id"] == lanes["src"], "left")
             .select("site_id", "quantity", "capacity", "utilization", "src", "dst", "transfer_quantity"))

@@ -161,7 +161,8 @@ def abc_classification(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def financial_summary_frame(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    return financial.financial_summary(kpi_inventory(spark, data_dir), settings.holding_cost_rate)
+    return financial.financial_summary(kpi_inventory(spark, data_dir), settings.holding_cost_rate,
+                                       a=settings.class_a_share, b=settings.class_b_share)
 
 
 def financial_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,

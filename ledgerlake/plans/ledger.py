@@ -88,7 +88,8 @@ def post_movements(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     (the balances) as new versions and returns the stored balances.
     """
     out_dir = out_dir or run_folder(spark, "post_movements")
-    checked = validated_movements(spark, data_dir)
+    # Stored once, as the quarantine and the balances both need the validated rows.
+    checked = spark.read.parquet(write_version(validated_movements(spark, data_dir), f"{out_dir}/validated"))
     valid, rejected = ops.split_valid(checked)
     write_version(rejected, f"{out_dir}/quarantine")
     path = write_version(ops.balances_skip(ops.movement_legs(valid)), f"{out_dir}/stock")
