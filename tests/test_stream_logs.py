@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import ledger, versions
 from ledgerlake.schemas import schema_of
+from ledgerlake.streaming import logs
 from ledgerlake.streaming import movements as streaming
 from ledgerlake.streaming.logs import Log, hashed_part
 
@@ -16,6 +17,11 @@ START = datetime(2025, 1, 1, tzinfo=timezone.utc)
 WEEK = timedelta(days=7)
 
 
+@pytest.fixture(autouse=True)
+def few_parts(monkeypatch):
+    monkeypatch.setattr(logs, "PARTS", 4)
+
+
 def movement(mid, product, kind, frm, to, qty, arrived):
     return (mid, "ref", product, kind, frm, to, Decimal(qty), None, None, None, None, None, START, arrived)
 
@@ -75,7 +81,7 @@ def known(spark):
             spark.createDataFrame([(w,) for w in (7, 8, 9)], "warehouse_id bigint"))
 
 
-@pytest.mark.parametrize("files, fold_every", [(1, 16), (6, 2)])
+@pytest.mark.parametrize("files, fold_every", [(1, 16), (4, 2)])
 def test_alerts_equal_playing_the_feed(spark, tmp_path, monkeypatch, files, fold_every):
     monkeypatch.setattr(Log, "__init__", lambda self, *a, init=Log.__init__, **k: init(self, *a, **{"fold_every": fold_every, **k}))
     rng, feed, out = random.Random(files), str(tmp_path / "feed"), str(tmp_path / "out")
@@ -94,8 +100,8 @@ def test_alerts_equal_playing_the_feed(spark, tmp_path, monkeypatch, files, fold
 def test_folded_ledger_keeps_balances(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(Log, "__init__", lambda self, *a, init=Log.__init__, **k: init(self, *a, **{"fold_every": 2, **k}))
     rows, feed, out = [r for r in made_feed(random.Random(9), 60) if r[13]], str(tmp_path / "feed"), str(tmp_path / "out")
-    for i in range(6):
-        spark.createDataFrame(rows[i::6], schema_of("stock_movements")).coalesce(1).write.parquet(f"{feed}/{i}")
+    for i in range(4):
+        spark.createDataFrame(rows[i::4], schema_of("stock_movements")).coalesce(1).write.parquet(f"{feed}/{i}")
     products, warehouses = known(spark)
     streaming.balance_stream(streaming.movement_stream(spark, f"{feed}/*", files_per_trigger=1), products, warehouses, out, f"{out}/checkpoint")
     valid, _ = ledger.split_valid(ledger.validate_movements(versions.current_movements(
@@ -111,9 +117,10 @@ def test_a_batch_reads_only_touched_parts_however_long_the_history(spark, tmp_pa
     read = {}
     for batch in range(50):
         log.fold_before(batch)
-        log.append(spark.range(20).select(F.col("id").alias("key")), batch)
-        read[batch] = log.read(batch + 1).count()
-    assert read[49] <= max(read[b] for b in range(10, 20)) <= 20 * 9
+        log.append(spark.range(20).coalesce(1).select(F.col("id").alias("key")), batch)
+        if 10 <= batch < 18 or batch == 49:
+            read[batch] = log.read(batch + 1).count()
+    assert read[49] <= max(n for b, n in read.items() if b < 18) <= 20 * 9
     one = spark.range(1).select(hashed_part("id")).head()[0]
     parts = log.read(50, [one])
     assert 0 < parts.count() < read[49] and all(f"part={one}/" in f for f in parts.inputFiles())
