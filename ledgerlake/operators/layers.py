@@ -34,20 +34,20 @@ LAYER_COLUMNS = ["movement_id", "product_id", "warehouse_id", "received_qty", "r
                  "unit_cost", "received_at", "consumed_at"]
 
 
-def _units(c):
+def to_units(c):
     """A ``decimal(18,4)`` quantity as an exact count of 1/10000 units (a long, fast to sum)."""
     return (c * F.lit(UNITS_PER_QTY)).cast("bigint")
 
 
-def _from_units(c):
+def from_units(c):
     return (c.cast("decimal(38,0)") / F.lit(UNITS_PER_QTY)).cast(QTY)
 
 
-def _positions(legs: DataFrame, chunk_seconds: int) -> DataFrame:
+def ledger_positions(legs: DataFrame, chunk_seconds: int) -> DataFrame:
     """Per leg, in 1/10000 units: cum_in, cum_out, taken (E so far), what the leg got (0 for credits), and the key's final E."""
     chunked = with_chunk(legs, chunk_seconds).withColumns({
-        "_in": F.when(F.col("delta") > 0, _units(F.col("delta"))).otherwise(F.lit(0).cast("bigint")),
-        "_out": F.when(F.col("delta") < 0, _units(-F.col("delta"))).otherwise(F.lit(0).cast("bigint")),
+        "_in": F.when(F.col("delta") > 0, to_units(F.col("delta"))).otherwise(F.lit(0).cast("bigint")),
+        "_out": F.when(F.col("delta") < 0, to_units(-F.col("delta"))).otherwise(F.lit(0).cast("bigint")),
     })
     order = [F.col("moved_at"), F.col("movement_id"), F.col("leg_no")]
     w_run = (Window.partitionBy(*KEY, "_chunk").orderBy(*order)
@@ -88,7 +88,7 @@ def _positions(legs: DataFrame, chunk_seconds: int) -> DataFrame:
 def merged_positions(positions: DataFrame) -> DataFrame:
     """Layers (``_kind`` 0) at their upper bounds and debits (1) at what was taken so far, along each key's quantity axis ``_v``."""
     # Every leg is either a layer (a credit, at its upper bound cum_in) or a debit (at taken).
-    q = _units(F.col("delta"))
+    q = to_units(F.col("delta"))
     is_layer = F.col("delta") > 0
     consumed = F.least(q, F.greatest(F.lit(0).cast("bigint"), F.col("taken_final") - (F.col("cum_in") - q)))
     # Debits during a shortage take nothing and empty no layer.
@@ -98,7 +98,7 @@ def merged_positions(positions: DataFrame) -> DataFrame:
         F.when(is_layer, 0).otherwise(1).alias("_kind"),
         F.when(~is_layer, F.col("moved_at")).alias("_debit_at"),
         F.when(is_layer, F.col("delta")).cast(QTY).alias("received_qty"),
-        F.when(is_layer, _from_units(q - consumed)).alias("remaining_qty"),
+        F.when(is_layer, from_units(q - consumed)).alias("remaining_qty"),
         F.when(is_layer, F.col("unit_cost")).alias("unit_cost"),
     )
 
@@ -121,7 +121,7 @@ def cost_layers(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS, partitions:
 
     For ``partitions`` see :func:`ledgerlake.operators.scans.by_range`.
     """
-    return _layers_with_emptying(_positions(legs, chunk_seconds), partitions).select(*LAYER_COLUMNS)
+    return _layers_with_emptying(ledger_positions(legs, chunk_seconds), partitions).select(*LAYER_COLUMNS)
 
 
 def issue_costs(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS, partitions: int | None = None) -> DataFrame:
@@ -138,9 +138,9 @@ def issue_costs(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS, partitions:
         with_chunk(legs, chunk_seconds), KEY, "_chunk", [F.col("moved_at"), F.col("movement_id"), F.col("leg_no")],
         {"_value": F.when(credit, (F.col("delta") * unit_cost).cast(value)).otherwise(F.lit(0).cast(value)),
          "_uncosted": F.when(credit, no_cost).otherwise(F.lit(0).cast(QTY))}).drop("_chunk")
-    positions = _positions(valued, chunk_seconds)
-    layer =F.when(credit, F.struct(
-        (F.col("cum_in") - _units(F.col("delta"))).alias("prior"), unit_cost.alias("unit_cost"), F.col("unit_cost").isNull().alias("no_cost"),
+    positions = ledger_positions(valued, chunk_seconds)
+    layer = F.when(credit, F.struct(
+        (F.col("cum_in") - to_units(F.col("delta"))).alias("prior"), unit_cost.alias("unit_cost"), F.col("unit_cost").isNull().alias("no_cost"),
         (F.col("_value").cast(value) - (F.col("delta") * unit_cost).cast(value)).cast(value).alias("value"),
         (F.col("_uncosted") - no_cost).cast("decimal(28,4)").alias("uncosted")))
     end = lambda at, sign: F.struct(at.alias("at"), F.lit(sign).alias("sign"))
@@ -151,7 +151,7 @@ def issue_costs(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS, partitions:
                               F.inline(ends)).withColumn("_kind", F.when(credit, 1).otherwise(0))
     order = ["at", "_kind", "movement_id", "sign"]
     found = next_payload(by_range(points, [*KEY, *order], partitions), KEY, "_part", order, "_layer", "_at").where("_kind = 0")
-    part = _from_units(F.col("at") - F.col("_at.prior"))
+    part = from_units(F.col("at") - F.col("_at.prior"))
     upto = F.col("_at.value") + (part * F.col("_at.unit_cost")).cast(value)
     uncosted = F.col("_at.uncosted") + F.when(F.col("_at.no_cost"), part).otherwise(F.lit(0))
     total = lambda c: F.coalesce(F.sum(F.when(F.col("sign") > 0, c).when(F.col("sign") < 0, -c)), F.lit(0))
@@ -159,4 +159,4 @@ def issue_costs(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS, partitions:
     return found.groupBy("movement_id", *KEY, "movement_type", "moved_at", "delta", "got").agg(
         total(upto.cast(value)).cast("decimal(38,8)").alias("cost"), total(uncosted.cast("decimal(28,4)")).cast(QTY).alias("uncosted_qty")).select(
         "movement_id", *KEY, "movement_type", quantity.cast(QTY).alias("quantity"), "cost", "uncosted_qty",
-        (quantity - _from_units(F.col("got"))).cast(QTY).alias("shortage_qty"), F.col("moved_at").alias("created_at"))
+        (quantity - from_units(F.col("got"))).cast(QTY).alias("shortage_qty"), F.col("moved_at").alias("created_at"))

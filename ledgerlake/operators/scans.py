@@ -136,3 +136,26 @@ def next_payload(df: DataFrame, keys: list[str], chunk: str, order: list[str], p
     return (local.join(later, [*keys, chunk], "left")
             .withColumn(out, F.coalesce("_next_here", "_next_later"))
             .drop("_next_here", "_next_later"))
+
+
+def common_stretches(left: DataFrame, right: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
+    """Where stretches of two tables overlap on the axis of their key.
+
+    Both tables hold ``keys``, ``lo``, ``hi`` (longs, ``lo < hi``) and further columns; the stretches of one table don't
+    overlap each other within a key. The result has ``keys``, the overlap as ``lo`` and ``hi``, and both rows as structs ``l`` and ``r``.
+
+    Every overlap ends where one of its two stretches ends, and the other one is then the next to end on its side. So
+    both ends are sorted together and each looks up its next neighbour, which takes time in proportion to the rows, not
+    to their pairs. For ``partitions`` see :func:`by_range`.
+    """
+    left_row, right_row = (F.struct(*[c for c in df.columns if c not in keys]) for df in (left, right))
+    ends = left.select(*keys, F.col("hi").alias("_at"), F.lit(0).alias("_side"), left_row.alias("_l")).unionByName(
+        right.select(*keys, F.col("hi").alias("_at"), F.lit(1).alias("_side"), right_row.alias("_r")), allowMissingColumns=True)
+    order = ["_at", "_side"]
+    stored = by_range(ends, [*keys, *order], partitions)
+    for side in ("l", "r"):
+        stored = next_payload(stored, keys, "_part", order, f"_{side}", f"_next_{side}")
+    pairs = stored.select(*keys, F.col("_at").alias("hi"), F.when(F.col("_side") == 0, F.col("_l")).otherwise(F.col("_next_l")).alias("l"),
+                          F.when(F.col("_side") == 1, F.col("_r")).otherwise(F.col("_next_r")).alias("r"))
+    return pairs.withColumn("lo", F.greatest("l.lo", "r.lo")).where("l is not null and r is not null and lo < hi").select(
+        *keys, "lo", "hi", "l", "r")

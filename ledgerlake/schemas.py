@@ -45,10 +45,16 @@ TABLE_DDL = {
 
 TABLES = tuple(TABLE_DDL)
 
+# Tables that are read by single jobs and belong to no integrity rule.
+EXTRA_TABLE_DDL = {
+    "purchase_receipts": "receipt_id bigint, purchase_order_id bigint, received_at timestamp, delivery_note string, "
+                         "received_by string",
+}
+
 # Balances produced by the ledger operators.
 BALANCE_DDL = "product_id bigint, warehouse_id bigint, quantity decimal(18,4), last_movement_at timestamp"
 
 
 def schema_of(table: str) -> StructType:
     """The declared schema of one inventory table."""
-    return StructType.fromDDL(TABLE_DDL[table])
+    return StructType.fromDDL((TABLE_DDL | EXTRA_TABLE_DDL)[table])

@@ -4,7 +4,7 @@ import tempfile
 import duckdb
 import pytest
 
-from ledgerlake.schemas import TABLES
+from ledgerlake.schemas import EXTRA_TABLE_DDL, TABLES
 from ledgerlake.session import build_session
 
 
@@ -30,7 +30,7 @@ def spark():
 def duck():
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in [*TABLES, *EXTRA_TABLE_DDL]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir()}/{t}.parquet')")
     yield con
     con.close()

@@ -219,7 +219,7 @@ def test_a_hot_key_is_cut_evenly_along_its_quantities(spark):
 def test_debits_in_a_long_shortage_are_left_out_of_the_search(spark):
     rows = [("IN", None, 1, "10", "2")] + [("OUT", 1, None, "4", None)] * 3000 + [("IN", None, 1, "6", "3"), ("OUT", 1, None, "6", None)]
     legs = ledger.movement_legs(_movements(spark, rows))
-    taking = layers._positions(legs, 3600).where("delta < 0 and got > 0")
+    taking = layers.ledger_positions(legs, 3600).where("delta < 0 and got > 0")
     assert taking.count() == 4
     want = simulate_layers([r.asDict() for r in legs.collect()])
     got = _layers_by_key(layers.cost_layers(legs, partitions=40))
@@ -268,7 +268,7 @@ def test_one_huge_quantity_fills_no_range(spark):
     legs = spark.range(4000).selectExpr(
         "id movement_id", "if(id % 2 = 0, 2, 1) leg_no", "1L product_id", "1L warehouse_id", f"cast(if(id % 2 = 0, {size}, -3) as decimal(18,4)) delta",
         "cast(2 as decimal(18,4)) unit_cost", "timestamp'2024-01-01' + make_interval(0, 0, 0, 0, cast(id as int)) moved_at", "'IN' movement_type")
-    merged = layers.merged_positions(layers._positions(legs, 3600))
+    merged = layers.merged_positions(layers.ledger_positions(legs, 3600))
     ranged = scans.by_range(merged, ["product_id", "warehouse_id", "_v", "_kind"], 40)
     assert ranged.groupBy("_part").count().agg(F.max("count")).first()[0] <= 300
     stock = spark.range(2000).selectExpr("1L product_id", "1L warehouse_id", "cast(if(id = 7, 5000000, id + 1) as decimal(18,4)) _q")

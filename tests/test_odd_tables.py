@@ -7,8 +7,8 @@ import pytest
 
 from compare import assert_same
 from conftest import data_root
-from ledgerlake.plans import governance, governance_sql, kpis, kpis_sql, ledger, ledger_sql
-from ledgerlake.schemas import TABLES
+from ledgerlake.plans import governance, governance_sql, kpis, kpis_sql, ledger, ledger_sql, supply, supply_sql
+from ledgerlake.schemas import EXTRA_TABLE_DDL, TABLES
 
 ODD = os.path.join(data_root(), "odd")
 
@@ -24,6 +24,10 @@ CASES = [
     (ledger.stock_reconciliation, ledger_sql.STOCK_RECONCILIATION_SQL),
     (governance.integrity_audit, governance_sql.INTEGRITY_AUDIT_SQL),
     (governance.category_tree_paths, governance_sql.CATEGORY_TREE_PATHS_SQL),
+    (supply.supplier_lead_times, supply_sql.SUPPLIER_LEAD_TIMES_SQL),
+    (supply.safety_stock_plan, supply_sql.SAFETY_STOCK_PLAN_SQL),
+    (supply.transfer_proposals, supply_sql.TRANSFER_PROPOSALS_SQL),
+    (supply.closing_restatements, supply_sql.CLOSING_RESTATEMENTS_SQL),
 ]
 
 
@@ -31,7 +35,7 @@ CASES = [
 def odd_duck():
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in [*TABLES, *EXTRA_TABLE_DDL]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{ODD}/{t}.parquet')")
     yield con
     con.close()
