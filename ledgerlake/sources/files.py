@@ -111,14 +111,14 @@ def append_new(rows: DataFrame, table_dir: str, key: list[str]) -> DataFrame:
     return spark.read.parquet(table_dir)
 
 
-def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet") -> str:
+def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet", partition_by: str | None = None) -> str:
     """Write ``df`` as a new version folder under ``table_dir`` and return its path.
 
     A table is a folder of immutable versions, so a job never overwrites data
     that its own plan is still reading.
     """
     path = f"{table_dir.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").format(fmt).save(path)
+    df.write.mode("errorifexists").format(fmt).save(path, partitionBy=partition_by)
     return path
 
 
@@ -148,6 +148,6 @@ def child_dirs(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
 
 
 def latest_version_path(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest version folder of a versioned table, or None when it has none."""
-    names = child_dirs(spark, table_dir, "v-")
-    return f"{table_dir.rstrip('/')}/{names[-1]}" if names else None
+    """Path of the newest version that was written to its end, or None when there is none."""
+    paths = (f"{table_dir.rstrip('/')}/{name}" for name in reversed(child_dirs(spark, table_dir, "v-")))
+    return next((path for path in paths if path_exists(spark, f"{path}/_SUCCESS")), None)

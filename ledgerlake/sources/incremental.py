@@ -21,6 +21,10 @@ from ledgerlake.operators.versions import latest_version
 from ledgerlake.sources.files import latest_version_path, write_version
 
 
+# Successive ids in one part of an accumulated table: about a gigabyte of movements.
+KEYS_PER_PART = 10_000_000
+
+
 def filter_incremental(df: DataFrame, column: str, since) -> DataFrame:
     """Rows with ``column >= since``; with no cursor every row (nulls included) is kept."""
     if since is None:
@@ -97,23 +101,37 @@ def cursor_for(cursors: dict[str, object], source_name: str, first_run_since=Non
 
 
 def merge_increment(source: DataFrame, source_name: str, key: str, version_col: str, state_dir: str,
-                    cursor) -> tuple[DataFrame, DataFrame]:
+                    cursor, keys_per_part: int = KEYS_PER_PART) -> tuple[DataFrame, DataFrame]:
     """Read a source from ``cursor`` on and merge it into its accumulated table.
 
     The rows read are stored first, and both the table and the next cursor come from
     what was stored, so rows that reach a live source meanwhile wait for the next run.
     Returns the accumulated table and the rows read.
+
+    The table is filed in parts of ``keys_per_part`` successive ids. Only parts that the increment touches are written anew, and
+    since ids rise with time, these are mostly the latest. A small list, written last, names the folder of every
+    part, so a run that breaks off leaves the table as it was.
     """
     spark, table_dir = source.sparkSession, f"{state_dir}/{source_name}"
     read = spark.read.parquet(write_version(filter_incremental(source, version_col, cursor), f"{table_dir}-increments"))
-    previous = latest_version_path(spark, table_dir)
-    accumulated = spark.read.parquet(previous) if previous else None
-    written = write_version(merge_latest(accumulated, read, key, version_col), table_dir)
-    return spark.read.parquet(written), read
+    listed = latest_version_path(spark, f"{table_dir}-parts")
+    folders = dict(spark.read.parquet(listed).select("part", "folder").collect()) if listed else {}
+    part = F.coalesce(F.floor(F.col(key) / F.lit(keys_per_part)), F.lit(-1)).cast("bigint")
+    touched = [r.part for r in read.select(part.alias("part")).distinct().collect()]
+    if touched:
+        old = [folders[p] for p in touched if p in folders]
+        merged = merge_latest(spark.read.schema(read.schema).parquet(*old) if old else None, read, key, version_col)
+        # Rebalancing gathers a part in few files, and divides one that is too large for a task.
+        written = write_version(merged.withColumn("key_part", part).hint("rebalance", "key_part"), table_dir, partition_by="key_part")
+        folders.update({p: f"{written}/key_part={p}" for p in touched})
+        write_version(spark.createDataFrame(sorted(folders.items()), "part bigint, folder string").coalesce(1), f"{table_dir}-parts")
+    table = spark.read.schema(read.schema).parquet(*folders.values()) if folders else spark.createDataFrame([], read.schema)
+    return table, read
 
 
 def load_increment(spark: SparkSession, source: DataFrame, source_name: str, key: str, version_col: str,
-                   state_dir: str, since=None, first_run_since=None) -> tuple[DataFrame, object]:
+                   state_dir: str, since=None, first_run_since=None,
+                   keys_per_part: int = KEYS_PER_PART) -> tuple[DataFrame, object]:
     """One incremental run: filter, merge into the accumulated table, write it, then save the cursor.
 
     ``since`` overrides the saved cursor; ``first_run_since`` is used while no
@@ -123,7 +141,7 @@ def load_increment(spark: SparkSession, source: DataFrame, source_name: str, key
     control_dir = f"{state_dir}/cursors"
     saved = cursor_table(spark, control_dir)
     cursor = since if since is not None else cursor_for(load_cursors(spark, control_dir), source_name, first_run_since)
-    table, read = merge_increment(source, source_name, key, version_col, state_dir, cursor)
+    table, read = merge_increment(source, source_name, key, version_col, state_dir, cursor, keys_per_part)
     # The cursor is saved only once the accumulated table is safely written.
     save_cursors(spark, control_dir, high_water_marks({source_name: (read, version_col)}, saved))
     return table, load_cursors(spark, control_dir).get(source_name)

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -292,3 +293,19 @@ def test_csv_movement_feed(spark):
     assert [rows[i]["quantity"] for i in (1, 2, 4)] == [0.0, 2.5, -1.0] and rows[2]["modified_date"] is None
     assert [r["movement_id"] for r in batch.csv_movement_load(spark, feed, state).collect()] == [4]
     assert batch.csv_movement_load(spark, feed + ".absent").count() == 0
+
+
+def test_an_increment_rewrites_only_the_parts_it_touches(spark, tmp_path):
+    ddl, stamp = "id long, stamp timestamp, v string", lambda d: datetime(2025, 1, d, tzinfo=timezone.utc)
+    first = [(i, stamp(1), "old") for i in range(100)] + [(None, None, "no id")]
+    load = lambda rows: incremental.load_increment(spark, spark.createDataFrame(rows, ddl), "things", "id", "stamp", str(tmp_path), keys_per_part=10)
+    before, _ = load(first)
+    files = set(before.inputFiles())
+    after, _ = load([(37, stamp(3), "new"), (105, stamp(2), "new")])
+    kept = files & set(after.inputFiles())
+    assert len(files) == 11 and len(kept) == 10 and len(after.inputFiles()) == 12
+    assert {r.id: r.v for r in after.collect()} == {i: v for i, _, v in first} | {37: "new", 105: "new"}
+    # A version that was not written to its end doesn't count.
+    (tmp_path / "things-parts" / "v-99999999999999999999-broken").mkdir()
+    again, _ = load([])
+    assert again.count() == 102
