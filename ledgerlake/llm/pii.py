@@ -3,12 +3,12 @@
 Fixed patterns find e-mail addresses, IP addresses, payment cards and phone numbers. These
 are the seeds of a bootstrap for numbers in other spellings:
 
-1. The word before each seed, such as ``phone:``, is a pattern, and the identifier an instance. Unrecognised
-   numbers are instances too.
+1. Every word close to a seed, such as ``phone`` in "my phone number is", is a pattern, and the identifier an instance.
+   It may stand on either side. Unrecognised numbers are instances too.
 2. Patterns and instances form a graph. A pattern's score is the summed score of its instances over all uses
    of its word in the corpus, so a common word scores near zero. An unrecognised instance gets the best score among its patterns.
    A few rounds spread the scores.
-3. Unrecognised numbers behind patterns of high confidence are findings.
+3. Unrecognised numbers near patterns of high confidence are findings.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import split_words, stored
+from ledgerlake.llm.common import stored
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
@@ -32,12 +32,13 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Numbers of at least seven digits in any spelling.
 NUMBER = re.compile(r"(?<![0-9A-Za-z])[(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,18}(?![0-9A-Za-z])")
-# What a word has before its first number, as in "tel:0743" and "tel:(0743)".
-BEFORE_NUMBER = r"^([^0-9]*[^0-9+(])[+(]?[0-9]"
+# Words of contexts, and how many characters from a number they reach.
+WORD = re.compile(r"[^\W\d_]+")
+CONTEXT = 40
 DIGITS_OF = {"card": (13, 19), "phone": (7, 15)}
 
 FOUND = "array<struct<kind:int,start:long,end:long>>"
-CUED = "array<struct<kind:int,start:long,end:long,cue:string,value:string,seed:boolean>>"
+CUED = "array<struct<kind:int,start:long,end:long,cues:array<string>,value:string,seed:boolean>>"
 
 
 @dataclass(frozen=True)
@@ -85,17 +86,21 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _cue(text: str, start: int) -> str:
-    """The word before ``start``, in lower case; empty at the start of a text."""
-    before = text[max(0, start - 60):start].split()
-    return before[-1].lower() if before else ""
+def context(text: str, start: int, end: int) -> list[str]:
+    """The different words that lie whole within ``CONTEXT`` characters of a number, in lower case."""
+    first, last = max(0, start - CONTEXT), min(len(text), end + CONTEXT)
+    found = set()
+    # One character more on each side shows whether a word goes on there.
+    for low, high in ((max(0, first - 1), start), (end, min(len(text), last + 1))):
+        found |= {m[0].lower() for m in WORD.finditer(text, low, high) if m.start() >= first and m.end() <= last}
+    return sorted(found)
 
 
 def spans(text: str | None) -> tuple[list[tuple], list[tuple]]:
     """The fixed findings of a text, and all cued instances: findings as seeds, and other numbers."""
     text = text or ""
     fixed = fixed_spans(text)
-    cued = [(k, s, e, _cue(text, s), re.sub(r"[^\w@]", "", text[s:e]).lower(), True) for k, s, e in fixed if KINDS[k] in DIGITS_OF]
+    cued = [(k, s, e, context(text, s, e), re.sub(r"[^\w@]", "", text[s:e]).lower(), True) for k, s, e in fixed if KINDS[k] in DIGITS_OF]
     ends, taken = 0, sorted((s, e) for _, s, e in fixed)
     for m in NUMBER.finditer(text):
         while ends < len(taken) and taken[ends][1] <= m.start():
@@ -103,7 +108,7 @@ def spans(text: str | None) -> tuple[list[tuple], list[tuple]]:
         if ends < len(taken) and taken[ends][0] < m.end():
             continue
         digits = re.sub("[^0-9]", "", m[0])
-        cued += [(k, *m.span(), _cue(text, m.start()), digits, False) for k, kind in enumerate(KINDS)
+        cued += [(k, *m.span(), context(text, *m.span()), digits, False) for k, kind in enumerate(KINDS)
                  if kind in DIGITS_OF and DIGITS_OF[kind][0] <= len(digits) <= DIGITS_OF[kind][1]]
     return fixed, cued
 
@@ -114,7 +119,10 @@ def trusted_patterns(cued: DataFrame, words: DataFrame, settings: Bootstrap) ->
     ``cued`` has rows of ``kind, cue, value, seed``; ``words`` the number of uses ``n`` of each ``cue``. A cue has at least the
     uses that ``cued`` shows, also if ``words`` lacks it.
     """
-    graph = stored(cued.where("cue <> ''").groupBy("kind", "cue", "value").agg(F.max("seed").alias("seed"), F.count("*").alias("uses"))
+    # Words near too few seeds can't become patterns.
+    likely = cued.where("seed").select("kind", "cue", "value").distinct().groupBy("kind", "cue").count().where(
+        F.col("count") >= settings.seeds).select("kind", "cue")
+    graph = stored(cued.join(likely, ["kind", "cue"]).groupBy("kind", "cue", "value").agg(F.max("seed").alias("seed"), F.count("*").alias("uses"))
                    .join(words, "cue", "left"), "graph")
     scores = graph.where("seed").select("kind", "value").distinct().withColumn("score", F.lit(1.0))
     for turn in range(settings.rounds):
@@ -129,12 +137,10 @@ def trusted_patterns(cued: DataFrame, words: DataFrame, settings: Bootstrap) ->
     return patterns.where(F.col("trust") >= settings.confidence).select("kind", "cue")
 
 
-def cue_uses(texts: DataFrame, text: str) -> DataFrame:
-    """How often each ``cue`` is used: ``n`` counts it as a word of its own and written directly against a number."""
-    words = texts.select(F.explode(split_words(F.col(text))).alias("word")).groupBy("word").count()
-    cues = F.array("word", F.regexp_extract("word", BEFORE_NUMBER, 1))
-    return words.select(F.explode(cues).alias("cue"), "count").where("cue <> ''").groupBy(F.lower("cue").alias("cue")).agg(
-        F.sum("count").alias("n"))
+def word_uses(texts: DataFrame, text: str) -> DataFrame:
+    """How often each word, a ``cue``, is used: ``n``."""
+    words = F.regexp_extract_all(F.col(text), F.lit(r"\p{L}+"), F.lit(0))
+    return texts.select(F.explode(words).alias("word")).groupBy("word").count().groupBy(F.lower("word").alias("cue")).agg(F.sum("count").alias("n"))
 
 
 def find(docs: DataFrame, settings: Bootstrap = Bootstrap(), key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -145,7 +151,7 @@ def find(docs: DataFrame, settings: Bootstrap = Bootstrap(), key: str = "doc_id"
     """
     @F.pandas_udf(f"fixed {FOUND}, cued {CUED}")
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        names = ("kind", "start", "end", "cue", "value", "seed")
+        names = ("kind", "start", "end", "cues", "value", "seed")
         for batch in batches:
             rows = [spans(t) for t in batch]
             yield pd.DataFrame({"fixed": [[dict(zip(names, x)) for x in a] for a, _ in rows],
@@ -153,8 +159,8 @@ def find(docs: DataFrame, settings: Bootstrap = Bootstrap(), key: str = "doc_id"
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("_key"), search(F.col(text)).alias("x"))
     searched = stored(rows.select("row", "_key", "x.*"), "spans")
-    cued = searched.select("row", F.inline("cued"))
-    trusted = trusted_patterns(cued, cue_uses(docs, text), settings)
+    cued = searched.select("row", F.inline("cued")).withColumn("cue", F.explode("cues")).drop("cues")
+    trusted = trusted_patterns(cued, word_uses(docs, text), settings)
     more = cued.where("not seed").join(trusted, ["kind", "cue"]).groupBy("row", "start", "end").agg(F.min("kind").alias("kind")).groupBy(
         "row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("more"))
     none = F.array().cast(FOUND)

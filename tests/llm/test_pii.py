@@ -67,10 +67,25 @@ def test_contexts_written_against_numbers_reveal_others(spark):
     assert [t[f.start:f.end] for i, t in enumerate(unseen, 30) for f in got[i]] == ["0743 555 1234", "(0743) 555 1235"]
 
 
-def test_uses_of_cues_count_those_before_numbers(spark):
-    rows = spark.createDataFrame([("tel: Tel:0743 tel:(0743) (tel:+44 12 a1b2",), (None,)], "text string")
-    got = {r.cue: r.n for r in pii.cue_uses(rows, "text").collect()}
-    assert got == {"tel:": 3, "tel:0743": 1, "tel:(0743)": 1, "(tel:": 1, "(tel:+44": 1, "12": 1, "a": 1, "a1b2": 1}
+def test_words_further_off_and_behind_numbers_reveal_them(spark):
+    seeds = [f"{i} {word} phone: +1 (743) 555-{i:04d}" for i, word in enumerate("north south east west upper lower".split() * 5)]
+    unseen = ["phone 0743 555 1234", "my phone number is 0743 555 1235", "0743 555 1236 is my phone number"]
+    plain = ["parcel 0743 555 1237 was sent", "0743 555 1238", "The phone rang. " + "It was late then. " * 3 + "0743 555 1239"]
+    rows = spark.createDataFrame(list(enumerate(seeds + unseen + plain)), "doc_id long, text string")
+    got = {r.doc_id: len(r.found) for r in pii.find(rows).collect()}
+    assert [got[i] for i in range(36)] == [1] * 33 + [0] * 3
+
+
+def test_contexts_hold_whole_words_only():
+    text = "x" * 50 + " Tel:_No 0743 555 1234, or " + "y" * 50
+    start = text.index("0743")
+    assert pii.context(text, start, start + 13) == ["no", "or", "tel"]
+    assert pii.context("0743", 0, 4) == []
+
+
+def test_uses_of_words_ignore_case(spark):
+    rows = spark.createDataFrame([("tel: Tel:0743 (tel:+44 a1b2 \u00c9t\u00e9",), (None,)], "text string")
+    assert {r.cue: r.n for r in pii.word_uses(rows, "text").collect()} == {"tel": 3, "a": 1, "b": 1, "\u00e9t\u00e9": 1}
 
 
 def test_redaction_keeps_rows_and_columns(spark):
