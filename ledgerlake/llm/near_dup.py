@@ -9,7 +9,8 @@ linked, directly or through others, form a group.
 * A cell is searched with the index: its fingerprints are sorted by Gray rank, neighbours are
   gathered under nodes that hold the bits all of them share, and differences add up on the
   way down. A node whose sum exceeds the radius is left with everything beneath it.
-* A crowded cell is dealt out in slices, and every two slices meet in one task.
+* A crowded cell is divided by its remaining bits, cut into ``radius + 1`` blocks: linked fingerprints agree on at least one
+  of these. What is still crowded then is dealt out in slices, and every two slices meet in one task.
 * Each task reports a spanning forest of its links instead of all pairs, which keeps every
   group whole.
 """
@@ -23,14 +24,14 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import stored
 
 BITS = 64
 FANOUT = 16
-CELL = 4096  # fingerprints of a cell that are searched in one slice
+CELL = 4096  # fingerprints that are searched together
 QUERIES = 256  # fingerprints that go down the index together, which bounds the memory
 SEED = 42
 
@@ -127,27 +128,46 @@ def forest(codes: np.ndarray, radius: int) -> np.ndarray:
     return group
 
 
-def _cells(nodes: DataFrame, radius: int) -> DataFrame:
-    """Nodes with the cell of every two blocks: ``blocks, value, node, fingerprint``."""
-    edges = np.linspace(0, BITS, radius + 3).astype(int)
-    masks = [((1 << int(b)) - 1) ^ ((1 << int(a)) - 1) for a, b in zip(edges, edges[1:])]
-    pairs = [int(np.array([x | y], dtype=np.uint64).view(np.int64)[0]) for x, y in combinations(masks, 2)]
-    return nodes.select("node", "fingerprint", F.explode(F.array(*[F.lit(m).cast("long") for m in pairs])).alias("blocks")).withColumn(
+def block_masks(bits: list[int], blocks: int) -> list[int]:
+    """``bits`` (their places) cut into ``blocks`` masks of about equal size."""
+    return [sum(1 << int(b) for b in part) for part in np.array_split(bits, blocks)]
+
+
+def _signed(mask: int) -> int:
+    return mask - (1 << BITS) if mask >> (BITS - 1) else mask
+
+
+def _in_cells(rows: DataFrame, masks: Column) -> DataFrame:
+    """``rows`` in one cell for each of ``masks``: ``blocks, value, node, fingerprint``."""
+    return rows.select("node", "fingerprint", F.explode(masks).alias("blocks")).withColumn(
         "value", F.col("fingerprint").bitwiseAND(F.col("blocks")))
 
 
+def _cells(nodes: DataFrame, radius: int) -> DataFrame:
+    """Nodes in cells where all that are within ``radius`` bits meet, with the number of ``slices`` of each cell.
+
+    Cells of one node are left out. A first cell holds two blocks' values, and one of over ``CELL`` nodes gives way to cells that hold a third.
+    """
+    first = [x | y for x, y in combinations(block_masks(list(range(BITS)), radius + 2), 2)]
+    finer = F.create_map(*[x for mask in first for x in (F.lit(_signed(mask)).cast("long"), F.array(*[
+        F.lit(_signed(mask | more)).cast("long") for more in block_masks([b for b in range(BITS) if not mask >> b & 1], radius + 1)]))])
+    cells = _in_cells(nodes, F.array(*[F.lit(_signed(m)).cast("long") for m in first]))
+    sizes = lambda of: of.groupBy("blocks", "value").agg(F.count("*").alias("size")).where("size > 1")
+    counts = stored(sizes(cells), "cells")
+    crowded = _in_cells(cells.join(counts.where(F.col("size") > CELL), ["blocks", "value"]), finer[F.col("blocks")])
+    return cells.join(counts.where(F.col("size") <= CELL), ["blocks", "value"]).unionByName(
+        crowded.join(sizes(crowded), ["blocks", "value"])).withColumn("slices", F.ceil(F.col("size") / CELL).cast("int")).drop("size")
+
+
 def links(nodes: DataFrame, radius: int) -> DataFrame:
     """Pairs ``a > b`` of nodes that connect all nodes within ``radius`` bits of each other.
 
     ``nodes`` has distinct ``fingerprint`` values and their ``node`` numbers.
     """
-    cells = _cells(nodes, radius)
-    crowds = cells.groupBy("blocks", "value").count().where("count > 1").withColumn(
-        "slices", F.ceil(F.col("count") / CELL).cast("int")).drop("count")
     other = F.transform(F.sequence(F.lit(0), F.col("slices") - 1), lambda x: F.when(
         x != F.col("slice"), F.struct(F.least(x, "slice").alias("i"), F.greatest(x, "slice").alias("j"))))
     alone = F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))
-    met = (cells.join(crowds, ["blocks", "value"])
+    met = (_cells(nodes, radius)
            .withColumn("slice", F.pmod(F.xxhash64("fingerprint"), "slices").cast("int"))
            .select("blocks", "value", "node", "fingerprint",
                    F.explode(F.when(F.col("slices") == 1, alone).otherwise(F.array_compact(other))).alias("pair"))
