@@ -3,7 +3,11 @@
 For each item, windows of the item's own length slide over every text. A text shorter than the item is one window, which is
 compared exactly if it can be similar enough.
 
-1. Windows that share no word shingle with any item cannot resemble one and are passed over.
+The corpus is read once, however many items there are. Each item has a few rare word shingles, its anchors, so many that a window without
+any of them can't be similar enough. A bitmap of all anchors picks the texts that may hold one, and a join tells which items each of
+these texts is compared with:
+
+1. Windows that share no word shingle with these items cannot resemble one and are passed over.
 2. The others get a SimHash of their shingles. Its four 16-bit blocks are looked up in a table of
    the blocks near those of the items of this length: two fingerprints within the radius
    differ in at most a quarter of it on one block, so none is missed.
@@ -16,17 +20,20 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.common import stored
+
 BLOCKS = 4
 STRETCH = 4096  # windows that are fingerprinted together start within so many words
-ITEMS = 5000  # benchmark items that are searched in one pass over the corpus
+ITEMS = 100  # items that a text is compared with at once
+BITS = 27  # the bitmap of anchors has 2**BITS bits, 16 MB
 TABLE = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
@@ -144,29 +151,81 @@ class ItemIndex:
                     yield number, int(starts[i]), size, score
 
 
+@lru_cache(maxsize=4)
+def item_index(items: tuple[tuple[int, str], ...], search: Search) -> ItemIndex:
+    """An index of (number, text); neighbouring texts often need the same one."""
+    return ItemIndex(list(items), search)
+
+
+def item_anchors(items: DataFrame, search: Search) -> DataFrame:
+    """``number, gram``: shingles of each item, of which every window that is similar enough has at least one.
+
+    Such a window has a share of ``search.similarity`` of the item's shingles or more, so it can't lack more than the rest. The shingles that the
+    fewest items have are taken.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for number, text in zip(batch["number"], batch["text"]):
+                grams, uses = np.unique(shingle_hashes(text, search.shingle).view(np.int64), return_counts=True)
+                yield pd.DataFrame({"number": number, "gram": grams, "uses": uses})
+
+    grams = stored(items.mapInPandas(count, "number long, gram long, uses long"), "item-shingles")
+    item = Window.partitionBy("number")
+    before = F.sum("uses").over(item.orderBy("items", "gram")) - F.col("uses")
+    spare = F.sum("uses").over(item) * (1 - search.similarity) + 1e-6
+    return (grams.join(grams.groupBy("gram").agg(F.count("*").alias("items")), "gram")
+            .select("number", "gram", before.alias("before"), spare.alias("spare")).where("before <= spare").select("number", "gram"))
+
+
+def anchor_bitmap(anchors: DataFrame) -> np.ndarray:
+    """A bitmap in which two bits are set for every anchor. Its size is fixed; with many anchors more texts pass it in vain."""
+    places: list[Column] = [F.shiftrightunsigned("gram", i * BITS).bitwiseAND(F.lit((1 << BITS) - 1)) for i in range(2)]
+    filled = anchors.select(F.explode(F.array(*places)).alias("place")).groupBy(F.shiftright("place", 3).alias("byte")).agg(
+        F.expr("bit_or(shiftleft(1, cast(place & 7 as int)))").alias("bits")).toArrow()
+    bitmap = np.zeros(1 << BITS - 3, dtype=np.uint8)
+    bitmap[filled["byte"].to_numpy()] = filled["bits"].to_numpy()
+    return bitmap
+
+
+def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The hashes, each once, whose two bits are set."""
+    for i in range(2):
+        place = (hashes >> np.uint64(i * BITS)) & np.uint64((1 << BITS) - 1)
+        hashes = hashes[bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1]
+    return np.unique(hashes)
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search(), key: str = "doc_id", text: str = "text",
           item: str = "item_id") -> DataFrame:
     """Every benchmark item found in every document: ``key, item, first_word, words, similarity``.
 
     A document without a finding has no row. The best window counts, the first of equals; ``words`` is its
     length, which is less than the item's if the whole document is. Items shorter than a shingle, and
-    null texts on either side, match nothing; repeated documents or items are found each. Large benchmarks are searched
-    in parts of about ``ITEMS`` items, so that what each task holds is bounded.
+    null texts on either side, match nothing; repeated documents or items are found each. Neither table passes through Spark's driver.
     """
-    parts = max(1, ceil(benchmark.count() / ITEMS))
-    schema = f"`{key}` {docs.schema[key].dataType.simpleString()}, number long, first_word long, words long, similarity double"
-    out = None
-    for part in range(parts):
-        rows = benchmark.where(F.pmod(F.xxhash64(text), F.lit(parts)) == part).select(item, text).collect()
-        index = ItemIndex(list(enumerate(r[1] for r in rows)), search)
-
-        def find(batches: Iterator[pd.DataFrame], index: ItemIndex = index) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                yield pd.DataFrame([(k, *hit) for k, t in zip(batch.iloc[:, 0], batch.iloc[:, 1]) for hit in index.find(t)],
-                                   columns=[key, "number", "first_word", "words", "similarity"])
-
-        numbers = benchmark.sparkSession.createDataFrame([(i, r[0]) for i, r in enumerate(rows)], f"number long, `{item}` {benchmark.schema[item].dataType.simpleString()}")
-        hits = docs.select(F.col(key), F.col(text)).mapInPandas(find, schema).join(F.broadcast(numbers), "number").select(
-            key, item, "first_word", "words", "similarity")
-        out = hits if out is None else out.unionByName(hits)
-    return out
+    listed = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text")).where("text is not null")
+    items = stored(listed.select("text").distinct().select(F.monotonically_increasing_id().alias("number"), "text"), "items")
+    anchors = stored(item_anchors(items, search), "anchors")
+    bitmap = docs.sparkSession.sparkContext.broadcast(anchor_bitmap(anchors))
+
+    @F.pandas_udf("array<long>")
+    def anchors_in(texts: pd.Series) -> pd.Series:
+        return pd.Series([in_bitmap(bitmap.value, shingle_hashes(t, search.shingle)).view(np.int64) for t in texts], dtype=object)
+
+    @F.pandas_udf("array<struct<number:long,first_word:long,words:long,similarity:double>>")
+    def compare(texts: pd.Series, items: pd.Series) -> pd.Series:
+        names = ("number", "first_word", "words", "similarity")
+        return pd.Series([[dict(zip(names, hit)) for hit in item_index(tuple((i["number"], i["text"]) for i in some), search).find(t)]
+                          for t, some in zip(texts, items)], dtype=object)
+
+    # Declared as not deterministic, the function runs once a text and not again for the filter.
+    picked = stored(docs.select(F.col(key).alias("key"), F.col(text).alias("text"), anchors_in.asNondeterministic()(text).alias("grams"))
+                    .where(F.size("grams") > 0).withColumn("row", F.monotonically_increasing_id()), "texts-with-anchors")
+    met = picked.select("row", F.explode("grams").alias("gram")).join(anchors, "gram").select("row", "number").distinct()
+    # A text that meets many items is compared with some at a time.
+    turn = F.floor((F.row_number().over(Window.partitionBy("row").orderBy("number")) - 1) / ITEMS)
+    together = met.withColumn("turn", turn).join(items, "number").groupBy("row", "turn").agg(
+        F.sort_array(F.collect_list(F.struct("number", "text"))).alias("items"))
+    found = picked.select("row", "key", "text").join(together, "row").select("key", compare("text", "items").alias("found"))
+    return found.select("key", F.inline("found")).join(items, "number").join(listed, "text").select(
+        F.col("key").alias(key), F.col("item").alias(item), "first_word", "words", "similarity")

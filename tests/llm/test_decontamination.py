@@ -51,7 +51,7 @@ def frames(spark, texts, items):
     return docs, spark.createDataFrame(items, "item_id long, text string")
 
 
-@pytest.mark.parametrize("at_once", [5000, 2])
+@pytest.mark.parametrize("at_once", [100, 2])
 def test_findings_match_comparing_every_window(spark, monkeypatch, at_once):
     monkeypatch.setattr(decontamination, "ITEMS", at_once)
     texts = corpus()
@@ -79,6 +79,27 @@ def test_odd_rows_on_both_sides(spark):
     assert decontamination.leaks(docs, items.limit(0)).count() == decontamination.leaks(docs.limit(0), items).count() == 0
 
 
+def test_similar_windows_have_an_anchor(spark):
+    items = spark.createDataFrame([(k, " ".join(v)) for k, v in ITEMS.items()], "number long, text string")
+    search = decontamination.Search()
+    anchors = {}
+    for r in decontamination.item_anchors(items, search).collect():
+        anchors.setdefault(r.number, set()).add(r.gram)
+    for number, item in ITEMS.items():
+        size = len(item) - 4
+        assert len(anchors[number]) == size // 5 + 1
+        # Without all its anchors, too little of the item is left.
+        assert size - len(anchors[number]) < 0.8 * size
+
+
+def test_text_that_holds_many_items(spark):
+    """Each item is found, though they are compared in several turns."""
+    many = [" ".join(passage(30)) for _ in range(250)]
+    docs, items = frames(spark, [" ".join(many), many[7]], list(enumerate(many)))
+    got = sorted((r.doc_id, r.item_id, r.first_word) for r in decontamination.leaks(docs, items).collect())
+    assert got == [(0, i, 30 * i) for i in range(250)] + [(1, 7, 0)]
+
+
 def test_items_at_both_ends_of_a_long_text():
     """What lies between them isn't fingerprinted, which would take 256 bytes a word."""
     import tracemalloc
