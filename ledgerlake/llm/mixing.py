@@ -6,8 +6,8 @@ integer boundary once per copy. Documents are summed in the order of their sizes
 neighbours are alike and a source's words stay near its target.
 
 A running sum over a source is its number of earlier documents times the rate. It is found
-from counts per size and slice, where the slice is a hash of the key: neither a hot
-source nor a hot size is ever in one task.
+from counts per size and slice, where the slice is a hash of the key. A size has as many slices as its
+documents need, so neither a hot source nor a hot size is ever in one task.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import split_words, stored
 
-SLICES = 64
+SLICE = 100_000  # documents of one source and size that are ordered together, about
 
 
 def targets(sources: DataFrame, weights: tuple[float, ...], most: float) -> DataFrame:
@@ -57,22 +57,24 @@ def copies(docs: DataFrame, size: Column | None = None, weights: tuple[float, ..
     their table of sizes is ordered in one task.
     """
     size = F.size(split_words(F.col(text))) if size is None else size
-    sized = stored(docs.select(F.col(key), F.col(source).alias("source"), size.cast("long").alias("size"))
-                   .withColumn("slice", F.pmod(F.xxhash64(key), F.lit(SLICES))), "sizes")
+    # Rows without a key are told apart by their texts.
+    others = [F.when(F.col(key).isNull(), F.col(text))] if text in docs.columns else []
+    sized = stored(docs.select(F.col(key), F.col(source).alias("source"), size.cast("long").alias("size"),
+                               F.xxhash64(key, *others, F.lit(seed)).alias("draw")), "sizes")
     goals = targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
-    cells = sized.groupBy("source", "size", "slice").count()
     # Documents of smaller sizes, then those of the same size in earlier slices. A source of W words has at most
     # sqrt(2 W) different sizes, so the first running sum stays short.
     smaller = Window.partitionBy("source").orderBy("size").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = cells.groupBy("source", "size").agg(F.sum("count").alias("count")).select(
-        "source", "size", F.coalesce(F.sum("count").over(smaller), F.lit(0)).alias("smaller"))
+    sizes = stored(sized.groupBy("source", "size").count().select(
+        "source", "size", F.ceil(F.col("count") / SLICE).alias("slices"), F.coalesce(F.sum("count").over(smaller), F.lit(0)).alias("smaller")), "counts")
+    sliced = sized.alias("r").join(sizes.alias("s"), F.col("r.source").eqNullSafe(F.col("s.source")) & (F.col("r.size") == F.col("s.size"))).select(
+        "r.*", "smaller", F.pmod("draw", "slices").alias("slice"))
     alike = Window.partitionBy("source", "size").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    cells = cells.withColumn("alike", F.coalesce(F.sum("count").over(alike), F.lit(0)))
-    plan = (cells.alias("c").join(sizes.alias("s"), F.col("c.source").eqNullSafe(F.col("s.source")) & (F.col("c.size") == F.col("s.size")))
-            .join(goals.alias("g"), F.col("c.source").eqNullSafe(F.col("g.source")))
-            .select("c.source", "c.size", "slice", (F.col("smaller") + F.col("alike")).alias("earlier"), "source_size", "target"))
-    within = Window.partitionBy("source", "size", "slice").orderBy(F.xxhash64(key, F.lit(seed)), key)
-    ranked = sized.withColumn("rank", F.row_number().over(within))
+    cells = sliced.groupBy("source", "size", "slice", "smaller").count().withColumn("alike", F.coalesce(F.sum("count").over(alike), F.lit(0)))
+    plan = cells.alias("c").join(goals.alias("g"), F.col("c.source").eqNullSafe(F.col("g.source"))).select(
+        "c.source", "c.size", "slice", (F.col("smaller") + F.col("alike")).alias("earlier"), "source_size", "target")
+    within = Window.partitionBy("source", "size", "slice").orderBy("draw", key)
+    ranked = sliced.withColumn("rank", F.row_number().over(within))
     offset = random.Random(seed).random()
     rate = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
     upto = lambda n: F.floor(n * rate + offset)

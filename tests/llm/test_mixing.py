@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.llm import mixing
 
@@ -65,3 +66,17 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id or 0, r.size, r.copies * r.size) for r in mixing.copies(rows).collect())
     assert [g[:2] for g in got] == [(0, 0), (1, 0), (1, 0), (2, 2)]
     assert mixing.copies(rows.limit(0)).count() == 0
+
+
+def test_slices_follow_the_number_of_rows(spark, monkeypatch):
+    """However finely a size is cut, each source's copies are those of one running sum over its documents."""
+    rows = [(i if i % 3 else None, "ab"[i % 7 == 0], f"{i} " + "w " * (i % 4)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    for slice_ in (1_000, 20, 1):
+        monkeypatch.setattr(mixing, "SLICE", slice_)
+        got = mixing.copies(docs).groupBy("source_size", "target").agg(
+            F.sum("copies").alias("copies"), F.count("*").alias("rows"), F.min("copies").alias("least"), F.max("copies").alias("most")).collect()
+        assert sorted(r.rows for r in got) == [86, 514]
+        for r in got:
+            rate = r.target / r.source_size
+            assert abs(r.copies - r.rows * rate) < 1 and int(rate) <= r.least <= r.most <= int(rate) + 1
