@@ -82,7 +82,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = pii.find(read(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("fixed", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{kind}")
+    # A second parameter of the function would receive places in the array.
+    counts = [F.size(F.filter("fixed", lambda x: x["kind"] == k)).cast("long").alias(f"n_{kind}")
               for k, kind in enumerate(pii.KINDS)]
     return found.select("doc_id", *counts, F.sha2(pii.listed(F.col("fixed")), 256).alias("base_sha256"),
                         pii.listed(F.col("found")).alias("spans"))

@@ -3,7 +3,7 @@
 import random
 import re
 
-from ledgerlake.llm import pii
+from ledgerlake.llm import jobs, pii
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -95,3 +95,10 @@ def test_redaction_keeps_rows_and_columns(spark):
     want = "mail <email> or <email>."
     assert got == [(1, want, 5), (1, want, 6), (None, None, 7), (2, "", 8), (3, "é <ip>", 9)]
     assert pii.redact(docs.limit(0)).count() == pii.find(docs.limit(0)).count() == 0
+
+
+def test_findings_are_counted_by_kind(spark, tmp_path):
+    texts = ["10.0.0.1 and 10.0.0.2", "4111 1111 1111 1111", "+1 (743) 555-3824, a@b.org, c@d.org, e@f.org", "none", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in jobs.personal_data(spark, str(tmp_path)).collect()}
+    assert got == {0: (0, 2, 0, 0), 1: (0, 0, 1, 0), 2: (3, 0, 0, 1), 3: (0, 0, 0, 0), 4: (0, 0, 0, 0)}
