@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 GRAM = 3  # letters of a group
+ORDERS_PER_TASK = 10_000
 
 
 def same_customers(orders: DataFrame, name: str = "customer_name") -> DataFrame:
@@ -41,17 +42,19 @@ def same_customers(orders: DataFrame, name: str = "customer_name") -> DataFrame:
         first["name"].alias("name_a"), second["name"].alias("name_b"), "distance", first["orders"].alias("orders_a"), second["orders"].alias("orders_b"))
 
 
-def products_sold_together(lines: DataFrame, least: int = 10) -> DataFrame:
+def products_sold_together(lines: DataFrame, least: int = 10, orders_per_task: int = ORDERS_PER_TASK) -> DataFrame:
     """Sets of two or more products that lie together in at least ``least`` orders, found by frequent-pattern growth.
 
-    ``lift`` tells how many times more often the products meet than if they were bought independently.
+    ``lift`` tells how many times more often the products meet than if they were bought independently. Each task holds
+    the pattern trees of about ``orders_per_task`` orders, so more orders take more tasks, not more memory.
     """
-    baskets = lines.where("sales_order_id is not null and product_id is not null").groupBy("sales_order_id").agg(
-        F.collect_set("product_id").alias("items"))
-    total = baskets.count()
+    lines = lines.where("sales_order_id is not null and product_id is not null").select("sales_order_id", "product_id")
+    total = lines.select("sales_order_id").distinct().count()
+    tasks = total // orders_per_task + 1
+    baskets = lines.repartition(tasks, "sales_order_id").groupBy("sales_order_id").agg(F.collect_set("product_id").alias("items"))
     # Support is a share of all baskets; half an order less keeps rounding from raising the limit.
-    found = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / max(total, 1))).fit(baskets).freqItemsets
-    single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("product"), (F.col("freq") / total).alias("share"))
+    found = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / max(total, 1)), numPartitions=tasks).fit(baskets).freqItemsets
+    single = lines.distinct().groupBy(F.col("product_id").alias("product")).agg((F.count("*") / total).alias("share"))
     sets = found.where(F.size("items") > 1).select(F.array_sort("items").alias("products"), F.col("freq").alias("orders"))
     return sets.select("products", "orders", F.explode("products").alias("product")).join(single, "product").groupBy("products", "orders").agg(
         F.product("share").alias("_chance")).select("products", "orders", (F.col("orders") / total / F.col("_chance")).alias("lift"))

@@ -103,6 +103,20 @@ def test_sets_of_products_equal_a_plain_count(spark):
     assert orders.products_sold_together(spark.createDataFrame([], "sales_order_id long, product_id long")).collect() == []
 
 
+def test_more_orders_take_more_tasks_not_larger_ones(spark, monkeypatch):
+    sizes = []
+
+    class Recorded(orders.FPGrowth):
+        def _fit(self, baskets):
+            sizes.append((self.getNumPartitions(), max(baskets.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect())))
+            return super()._fit(baskets)
+
+    monkeypatch.setattr(orders, "FPGrowth", Recorded)
+    lines = spark.range(4000).selectExpr("id div 2 as sales_order_id", "id % 2 as product_id")
+    assert [(r.products, r.orders, r.lift) for r in orders.products_sold_together(lines, orders_per_task=100).collect()] == [([0, 1], 2000, 1.0)]
+    assert sizes[0][0] == 21 and sizes[0][1] < 200
+
+
 def changes(a, b):
     """Edit distance by the full table."""
     row = list(range(len(b) + 1))
