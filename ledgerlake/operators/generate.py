@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.scans import global_running_sum
+from ledgerlake.operators.scans import by_range, global_running_sum, next_payload
 
 TWO_POW_53 = float(2 ** 53)
 
@@ -169,17 +169,19 @@ def inject_defects(movements: DataFrame, fraction: float, seed: int) -> DataFram
     In the random order of the chosen rows, the j-th (from 0) gets defect
     ``j mod 4``: 0 null quantity; 1 negative quantity (-1 when null); 2 the
     reference cut to 4 characters; 3 the reference of the previous row in
-    ``movement_id`` order (the first row keeps its own). Positions come from
-    distributed running counts, so nothing is ranked in a single task.
+    ``movement_id`` order (the first row keeps its own). Rows are chosen and look
+    up the previous reference by ids and references alone, in parts of about equally many
+    rows; whole rows only meet their defects. Each ``movement_id`` stands for one row.
     """
-    n = movements.count()
-    m = int(math.floor(fraction * n))
-    keyed = movements.withColumn("_h", F.xxhash64(F.lit(seed), F.col("movement_id"), F.lit("defect")))
-    by_hash = global_running_sum(keyed, [("_h", True), ("movement_id", True)], {"_rank": F.lit(1).cast("bigint")})
-    by_id = global_running_sum(by_hash, [("movement_id", True)], {"_pos": F.lit(1).cast("bigint")})
-    chosen = by_id.withColumn("_kind", F.when(F.col("_rank") <= F.lit(m), (F.col("_rank") - 1) % 4))
-    previous = by_id.select((F.col("_pos") + 1).alias("_pos"), F.col("movement_reference").alias("_prev_ref"))
-    joined = chosen.join(previous, "_pos", "left")
+    backwards = movements.select("movement_id", (-F.col("movement_id")).alias("_place"), F.struct("movement_reference").alias("_row"))
+    ordered = by_range(backwards, ["_place"])
+    m = int(math.floor(fraction * ordered.count()))
+    hashed = ordered.where("movement_id is not null").select(
+        "movement_id", F.xxhash64(F.lit(seed), F.col("movement_id"), F.lit("defect")).alias("_h"))
+    chosen = global_running_sum(hashed, [("_h", True), ("movement_id", True)], {"_rank": F.lit(1).cast("bigint")}).where(
+        F.col("_rank") <= m).select("movement_id", ((F.col("_rank") - 1) % 4).alias("_kind"))
+    previous = next_payload(ordered, [], "_part", ["_place"], "_row", "_previous").select("movement_id", "_previous")
+    joined = movements.join(chosen.join(previous, "movement_id"), "movement_id", "left")
     kind = F.col("_kind")
     qty = F.col("quantity")
     out = joined.withColumns({
@@ -187,7 +189,7 @@ def inject_defects(movements: DataFrame, fraction: float, seed: int) -> DataFram
                      .when(kind == 1, F.coalesce(-F.abs(qty), F.lit(-1).cast("decimal(18,4)")))
                      .otherwise(qty),
         "movement_reference": F.when(kind == 2, F.substring("movement_reference", 1, 4))
-                               .when((kind == 3) & (F.col("_pos") > 1), F.col("_prev_ref"))
+                               .when((kind == 3) & F.col("_previous").isNotNull(), F.col("_previous.movement_reference"))
                                .otherwise(F.col("movement_reference")),
     })
     return out.select(*movements.columns)

@@ -68,6 +68,31 @@ def test_inject_defects_counts(spark):
     assert nulls >= math.floor(m / 4) - 1 - src.filter(F.col("quantity").isNull()).count()
 
 
+def test_defects_equal_a_plain_loop_and_whole_rows_are_not_sorted(spark, monkeypatch):
+    from ledgerlake.operators import generate, scans
+    sorted_columns, by_range = [], scans.by_range
+
+    def recorded(df, *rest):
+        sorted_columns.extend(df.columns)
+        return by_range(df, *rest)
+
+    for module in (generate, scans):
+        monkeypatch.setattr(module, "by_range", recorded, raising=False)
+    rows = [(i, None if i % 7 == 0 else f"REF-{i:06d}", None if i % 5 == 0 else i * (-1) ** i, f"note {i}") for i in range(3, 803)]
+    table = spark.createDataFrame(rows, "movement_id long, movement_reference string, quantity int, reason string").withColumn(
+        "quantity", F.col("quantity").cast("decimal(18,4)"))
+    hashes = {r[0]: r[1] for r in table.select("movement_id", F.xxhash64(F.lit(7), "movement_id", F.lit("defect"))).collect()}
+    want, reference = {r[0]: list(r) for r in rows}, {r[0]: r[1] for r in rows}
+    for j, i in enumerate(sorted(hashes, key=lambda i: (hashes[i], i))[:400]):
+        row = want[i]
+        if j % 4 < 2:
+            row[2] = None if j % 4 == 0 else -1 if row[2] is None else -abs(row[2])
+        else:
+            row[1] = (row[1] and row[1][:4]) if j % 4 == 2 else reference.get(i - 1, row[1])
+    assert {r[0]: list(r) for r in generate.inject_defects(table, 0.5, 7).collect()} == want
+    assert "movement_id" in sorted_columns and "reason" not in sorted_columns
+
+
 def test_orders_have_one_to_five_lines(spark):
     po = generation.gen_purchase_orders(spark, data_dir(), n=20_000)
     per_order = po.groupBy("po_id").agg(F.count("*").alias("c"), F.first("total_lines").alias("t"))
