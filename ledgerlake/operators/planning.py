@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.columns import OUTBOUND_TYPES, ts_lit
 from ledgerlake.operators.hierarchy import covered_nodes
 from ledgerlake.operators.ids import assign_ids
-from ledgerlake.operators.ledger import CHUNK_SECONDS, KEY, QTY, with_chunk
-from ledgerlake.operators.scans import keyed_running_sums, next_payload
+from ledgerlake.operators.ledger import KEY, QTY
+from ledgerlake.operators.scans import by_range, keyed_running_sums, next_payload
 
 # Age buckets of remaining cost layers: (label, largest whole-day age in the bucket).
 AGE_BUCKETS = [("0-30", 30), ("31-90", 90), ("91-180", 180)]
@@ -17,6 +17,8 @@ OLDEST_BUCKET = "over 180"
 # Order statuses that still expect goods in (purchases) or out (sales); matched exactly.
 OPEN_PURCHASE_STATUSES = ("DRAFT", "PENDING")
 OPEN_SALES_STATUSES = ("CONFIRMED",)
+# Stock changes that one task scans for stretches without stock.
+ROWS_PER_TASK = 500_000
 
 
 def layer_aging(receipts: DataFrame, as_of) -> DataFrame:
@@ -106,16 +108,18 @@ def demand_baseline(movements: DataFrame, time_col: str = "modified_date") -> Da
         "product_id", "month", "weekday", "days", (F.coalesce("total", F.lit(0.0)) / F.col("days")).alias("baseline_qty"))
 
 
-def stockout_periods(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+def stockout_periods(legs: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Longest stretches without stock per (product, warehouse): start, end and lowest balance.
 
     Legs of one instant count together. All instants of a stretch have the same next instant with stock, which
-    ends it; a stretch that lasts has no end.
+    ends it; a stretch that lasts has no end. Keys are cut into ranges of about equally many instants, and a task
+    takes about ``rows_per_task`` of them, so neither a busy key nor a long ledger makes a task larger.
     """
-    instants = with_chunk(legs.groupBy(*KEY, "moved_at").agg(F.sum("delta").alias("_change")), chunk_seconds)
-    balances = keyed_running_sums(instants, KEY, "_chunk", [F.col("moved_at")], {"_balance": F.col("_change")}).withColumn(
+    instants = by_range(legs.groupBy(*KEY, "moved_at").agg(F.sum("delta").alias("_change")), [*KEY, "moved_at"])
+    divided = instants.repartition(instants.count() // rows_per_task + 1, *KEY, "_part")
+    balances = keyed_running_sums(divided, KEY, "_part", [F.col("moved_at")], {"_balance": F.col("_change")}).withColumn(
         "_stocked_at", F.when(F.col("_balance") > 0, F.col("moved_at")))
-    return next_payload(balances, KEY, "_chunk", ["moved_at"], "_stocked_at", "ended_at").where("_balance <= 0").groupBy(
+    return next_payload(balances, KEY, "_part", ["moved_at"], "_stocked_at", "ended_at").where("_balance <= 0").groupBy(
         *KEY, "ended_at").agg(F.min("moved_at").alias("started_at"), F.min("_balance").cast(QTY).alias("lowest_balance")).select(
         *KEY, "started_at", "ended_at", "lowest_balance")
 

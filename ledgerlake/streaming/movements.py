@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake.operators import audit, cleaning, ledger
-from ledgerlake.operators.planning import stockout_periods
+from ledgerlake.operators.planning import ROWS_PER_TASK, stockout_periods
 from ledgerlake.operators.versions import latest_version
 from ledgerlake.schemas import BALANCE_DDL, schema_of
 from ledgerlake.sources.files import child_dirs, path_exists
@@ -255,7 +255,8 @@ def alert_stream(stream: DataFrame, products: DataFrame, warehouses: DataFrame,
         touched = log.append(_summed_changes(changes), batch_id).select(*ledger.KEY).distinct()
         held = log.read(batch_id + 1, log.touched(batch_id))
         if held is not None:
-            legs = _summed_changes(held.join(touched, ledger.KEY, "left_semi"))
+            legs = _summed_changes(held.join(touched, ledger.KEY, "left_semi").repartition(
+                held.count() // ROWS_PER_TASK + 1, *ledger.KEY, "moved_at"))
             rows = stockout_periods(legs).groupBy(*ledger.KEY).agg(F.collect_list(F.struct(F.col("started_at").alias("out_since"), "ended_at")).alias("stretches"))
             _keep(rows, touched, f"{out_dir}/stretches", batch_id)
         # The newest arrival so far; earlier batches left theirs with their alerts.

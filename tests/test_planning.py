@@ -65,3 +65,19 @@ def test_categories_in_a_cycle_cover_each_other(spark):
     nodes = spark.createDataFrame([(1, None), (4, 1), (9, 4), (5, 6), (6, 5), (7, 99)], "id long, up long")
     got = {(r.ancestor, r.node) for r in covered_nodes(nodes, "id", "up").collect()}
     assert got == {(1, 1), (1, 4), (1, 9), (4, 4), (4, 9), (9, 9), (5, 5), (5, 6), (6, 5), (6, 6), (7, 7)}
+
+
+def test_more_stock_changes_take_more_tasks_not_larger_ones(spark, monkeypatch):
+    sizes, sums = [], ops.keyed_running_sums
+
+    def recorded(rows, *rest):
+        sizes.extend(rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect())
+        return sums(rows, *rest)
+
+    monkeypatch.setattr(ops, "keyed_running_sums", recorded)
+    legs = spark.range(6000).selectExpr("id % 300 as product_id", "1L as warehouse_id", "timestamp_seconds(id * 60) as moved_at",
+                                        "cast(if(id div 300 % 2 = 0, -1, 1) as decimal(18,4)) as delta")
+    # Every product is out of stock at once and never has more than none.
+    assert {(r.product_id, r.ended_at, int(r.lowest_balance)) for r in ops.stockout_periods(legs, rows_per_task=500).collect()} == {
+        (i, None, -1) for i in range(300)}
+    assert len(sizes) == 13 and sum(sizes) == 6000 and max(sizes) < 1500
