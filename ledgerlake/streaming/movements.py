@@ -113,7 +113,8 @@ def post_batch(batch: DataFrame, batch_id: int, products: DataFrame, warehouses:
         legs = legs.unionByName(ledger.movement_legs(replaced).withColumn("sign", F.lit(-1)))
     touched = posted.append(legs, batch_id).select(*ledger.KEY).distinct()
     held = posted.read(batch_id + 1, posted.touched(batch_id))
-    standing = _standing(legs.limit(0) if held is None else held.join(touched, ledger.KEY, "left_semi"))
+    standing = _standing(legs.limit(0) if held is None else held.join(touched, ledger.KEY, "left_semi").repartition(
+        held.count() // ROWS_PER_TASK + 1, *ledger.KEY, "movement_id"))
     return accepted, touched, standing
 
 

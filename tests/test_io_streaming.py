@@ -309,3 +309,16 @@ def test_an_increment_rewrites_only_the_parts_it_touches(spark, tmp_path):
     (tmp_path / "things-parts" / "v-99999999999999999999-broken").mkdir()
     again, _ = load([])
     assert again.count() == 102
+
+
+def test_more_legs_take_more_tasks(spark, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+    from ledgerlake.schemas import schema_of
+    from ledgerlake.streaming import movements as streaming
+    monkeypatch.setattr(streaming, "ROWS_PER_TASK", 100)
+    given = {"movement_id": "id", "product_id": "1", "to_warehouse_id": "1", "movement_type": "'IN'", "quantity": "1",
+             "created_at": "timestamp_seconds(id)", "modified_date": "timestamp_seconds(id)"}
+    batch = spark.range(2000).select(*[F.expr(given.get(f.name, "null")).cast(f.dataType).alias(f.name) for f in schema_of("stock_movements")])
+    one = spark.range(1, 2)
+    _, _, legs = streaming.post_batch(batch, 0, one.withColumnRenamed("id", "product_id"), one.withColumnRenamed("id", "warehouse_id"), str(tmp_path))
+    assert legs.count() == 2000 and legs.rdd.getNumPartitions() == 21
