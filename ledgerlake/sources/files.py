@@ -6,7 +6,7 @@ import logging
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,8 +25,9 @@ CSV_OPTIONS = {
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
     "dateFormat": "yyyy-MM-dd",
     "escape": "\"",
-    "multiLine": "true",
 }
+# A quoted field that ends on the line it starts on; quotes inside are doubled.
+CLOSED_FIELD = '(?<![^,])"[^"]*+(?:""[^"]*+)*+"(?![^,])'
 
 
 def output_path(out_dir: str, name: str, ext: str) -> str:
@@ -55,9 +56,20 @@ def sink_csv(df: DataFrame, out_dir: str, name: str) -> bool:
     return _write(df, output_path(out_dir, name, "csv"), "csv", CSV_OPTIONS)
 
 
+def _csv_reader(spark: SparkSession, path: str, **changes: str) -> DataFrameReader:
+    """A reader for the headed CSV text at ``path``.
+
+    Line breaks inside quoted fields keep Spark from dividing a file among tasks. So a pass over the lines first looks for
+    one with a quote outside its closed fields; without any, every record is one line and large files are read in parts.
+    """
+    stray_quote = F.regexp_replace("value", CLOSED_FIELD, "").contains('"')
+    breaks = not spark.read.text(path).where(stray_quote).isEmpty()
+    return spark.read.options(**{**CSV_OPTIONS, "multiLine": str(breaks).lower(), **changes})
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV written by :func:`sink_csv` (or any headed CSV) with a declared schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return _csv_reader(spark, path).schema(schema).csv(path)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None,
@@ -68,7 +80,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     leniently (an unreadable time becomes null).
     """
     try:
-        reader = spark.read.options(**CSV_OPTIONS)
+        reader = _csv_reader(spark, path)
         df = reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
         _ = df.schema  # resolves the path now, so a missing input shows here
     except Exception as exc:  # missing input is tolerated, as a warning
@@ -93,7 +105,7 @@ def read_movement_feed(spark: SparkSession, path: str) -> DataFrame:
     if not path_exists(spark, path):
         log.warning("movement feed %s not found; no rows read", path)
         return spark.createDataFrame([], schema)
-    raw = spark.read.options(**{**CSV_OPTIONS, "nullValue": ""}).csv(path)
+    raw = _csv_reader(spark, path, nullValue="").csv(path)
     raw = raw.toDF(*[c.strip().lower() for c in raw.columns])
     text = {c: F.nullif(F.col(c), F.lit("")) for c in raw.columns}
     return raw.select(*[text.get(f.name, F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -12,7 +12,7 @@ from conftest import data_dir
 from ledgerlake.operators import cleaning
 from ledgerlake.plans import batch, ledger, streams
 from ledgerlake.sources import incremental
-from ledgerlake.sources.files import output_path, read_csv, sink_csv, sink_parquet
+from ledgerlake.sources.files import output_path, read_csv, read_movement_feed, sink_csv, sink_parquet
 from ledgerlake.sources.tables import read_table
 from ledgerlake.streaming import movements as streaming
 
@@ -295,6 +295,26 @@ def test_csv_movement_feed(spark):
     assert batch.csv_movement_load(spark, feed + ".absent").count() == 0
 
 
+def test_a_large_feed_file_is_read_by_several_tasks(spark, tmp_path):
+    """Made-up records; only a line break inside a field needs one task for the whole file."""
+    plain, broken = tmp_path / "plain.csv", tmp_path / "broken.csv"
+    records = [f'{i},5,IN,1,"a, ""{i}"" é"\n' for i in range(20_000)]
+    header = "movement_id,product_id,movement_type,quantity,reason\n"
+    plain.write_text(header + "".join(records), encoding="utf-8")
+    # The line with the bare quote holds an even number of quotes, and so does the one that ends its field.
+    broken.write_text(header + "".join(records) + '-1,5,5" pipe,1,"one\ntwo",5" pipe\n', encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        rows, whole = (read_movement_feed(spark, str(path)) for path in (plain, broken))
+        assert rows.rdd.getNumPartitions() > 4 and whole.rdd.getNumPartitions() == 1
+        got = {r["movement_id"]: r["reason"] for r in rows.collect()}
+        assert got == {i: f'a, "{i}" é' for i in range(20_000)}
+        assert {r["movement_id"]: r["reason"] for r in whole.collect()} == got | {-1: "one\ntwo"}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_an_increment_rewrites_only_the_parts_it_touches(spark, tmp_path):
     ddl, stamp = "id long, stamp timestamp, v string", lambda d: datetime(2025, 1, d, tzinfo=timezone.utc)
     first = [(i, stamp(1), "old") for i in range(100)] + [(None, None, "no id")]
