@@ -16,7 +16,8 @@ Everything is computed with two-level scans: windows per (key, hour of the
 leg) plus a window over the per-key chunk summaries, and for the emptying
 debit a merge of layer bounds and debit positions along the quantity axis,
 cut into ranges of about equally many rows. No step scans a whole
-key in one task, and a receipt of any size fills no range.
+key in one task, and a receipt of any size fills no range. Issue costs do so only
+for keys too large for one task; all others are scanned whole.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.ledger import CHUNK_SECONDS, KEY, QTY, with_chunk
-from ledgerlake.operators.scans import by_range, keyed_running_sums, next_payload
+from ledgerlake.operators.scans import ROWS_PER_TASK, by_key_size, by_range, keyed_running_sums, next_payload
 
 # Quantities have four decimal places; scans run on exact integer counts of 1/10000 units.
 UNITS_PER_QTY = 10_000
@@ -43,6 +44,19 @@ def from_units(c):
     return (c.cast("decimal(38,0)") / F.lit(UNITS_PER_QTY)).cast(QTY)
 
 
+def _whole_positions(legs: DataFrame) -> DataFrame:
+    """What :func:`ledger_positions` gives, without the key's final E, each key scanned whole."""
+    zero = F.lit(0).cast("bigint")
+    received, asked = (F.when(side > 0, to_units(side)).otherwise(zero) for side in (F.col("delta"), -F.col("delta")))
+    run = (Window.partitionBy(*KEY).orderBy("moved_at", "movement_id", "leg_no")
+           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    summed = legs.withColumns({"cum_in": F.sum(received).over(run), "cum_out": F.sum(asked).over(run)})
+    lack = F.col("cum_out") - F.col("cum_in")
+    short = F.greatest(zero, F.max(lack).over(run))
+    short_before = F.greatest(zero, F.max(lack).over(run.rowsBetween(Window.unboundedPreceding, -1)))
+    return summed.withColumns({"got": asked - (short - short_before), "taken": F.col("cum_out") - short})
+
+
 def ledger_positions(legs: DataFrame, chunk_seconds: int) -> DataFrame:
     """Per leg, in 1/10000 units: cum_in, cum_out, taken (E so far), what the leg got (0 for credits), and the key's final E."""
     chunked = with_chunk(legs, chunk_seconds).withColumns({
@@ -124,21 +138,32 @@ def cost_layers(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS, partitions:
     return _layers_with_emptying(ledger_positions(legs, chunk_seconds), partitions).select(*LAYER_COLUMNS)
 
 
-def issue_costs(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS, partitions: int | None = None) -> DataFrame:
+def issue_costs(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS, partitions: int | None = None,
+                rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """What every debit cost, by the oldest layers it used up.
 
     The units that a debit got are a stretch of its key's credits in the order of their receipt. Its cost is the value of
     all credits up to the end of the stretch, less the value up to its start. Both ends find their layer by a
     next-row lookup along the quantity axis. Units without a unit cost add none and are counted apart, as is the shortage.
+
+    Only keys with more than ``rows_per_task`` legs are cut, by ``chunk_seconds`` and ``partitions``. Legs without a time have
+    no place in the ledger and are left out.
     """
+    return by_key_size(legs.dropna(subset=[*KEY, "moved_at"]), KEY,
+                       lambda rows, whole: _issue_costs(rows, None if whole else chunk_seconds, partitions), rows_per_task)
+
+
+def _issue_costs(legs: DataFrame, chunk_seconds: int | None, partitions: int | None) -> DataFrame:
+    """Costs of the debits in ``legs``; without ``chunk_seconds`` each key is scanned whole."""
+    whole = chunk_seconds is None
     credit, value = F.col("delta") > 0, "decimal(30,8)"
     unit_cost = F.coalesce(F.col("unit_cost"), F.lit(0).cast(QTY))
     no_cost = F.when(F.col("unit_cost").isNull(), F.col("delta")).otherwise(F.lit(0)).cast(QTY)
     valued = keyed_running_sums(
-        with_chunk(legs, chunk_seconds), KEY, "_chunk", [F.col("moved_at"), F.col("movement_id"), F.col("leg_no")],
+        legs if whole else with_chunk(legs, chunk_seconds), KEY, None if whole else "_chunk", [F.col("moved_at"), F.col("movement_id"), F.col("leg_no")],
         {"_value": F.when(credit, (F.col("delta") * unit_cost).cast(value)).otherwise(F.lit(0).cast(value)),
          "_uncosted": F.when(credit, no_cost).otherwise(F.lit(0).cast(QTY))}).drop("_chunk")
-    positions = ledger_positions(valued, chunk_seconds)
+    positions = _whole_positions(valued) if whole else ledger_positions(valued, chunk_seconds)
     layer = F.when(credit, F.struct(
         (F.col("cum_in") - to_units(F.col("delta"))).alias("prior"), unit_cost.alias("unit_cost"), F.col("unit_cost").isNull().alias("no_cost"),
         (F.col("_value").cast(value) - (F.col("delta") * unit_cost).cast(value)).cast(value).alias("value"),
@@ -150,7 +175,8 @@ def issue_costs(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS, partitions:
     points = positions.select(*KEY, "movement_id", "movement_type", "moved_at", "delta", "got", layer.alias("_layer"),
                               F.inline(ends)).withColumn("_kind", F.when(credit, 1).otherwise(0))
     order = ["at", "_kind", "movement_id", "sign"]
-    found = next_payload(by_range(points, [*KEY, *order], partitions), KEY, "_part", order, "_layer", "_at").where("_kind = 0")
+    ranged = points if whole else by_range(points, [*KEY, *order], partitions)
+    found = next_payload(ranged, KEY, None if whole else "_part", order, "_layer", "_at").where("_kind = 0")
     part = from_units(F.col("at") - F.col("_at.prior"))
     upto = F.col("_at.value") + (part * F.col("_at.unit_cost")).cast(value)
     uncosted = F.col("_at.uncosted") + F.when(F.col("_at.no_cost"), part).otherwise(F.lit(0))

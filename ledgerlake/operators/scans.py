@@ -12,18 +12,26 @@ here split the work in two levels:
   the event), and adds per-key offsets computed over the chunk totals, a
   table with one row per (key, chunk).
 
+Most keys are small enough for one task, though. :func:`by_key_size` leaves those whole and
+has only the others cut into chunks, which saves most shuffles.
+
 Results are exact: partition and chunk choices only change how the work is
 spread, never the numbers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerlake.session import run_folder
 
+# Rows that one task scans for keys that are not cut.
+ROWS_PER_TASK = 500_000
+
 
 def _order_keys(df: DataFrame, order: list[tuple[str, bool]]) -> list[Column]:
     """Numeric sort keys that all ascend: timestamps become microseconds, descending columns are negated."""
@@ -48,6 +56,29 @@ def by_range(df: DataFrame, order: list[str], partitions: int | None = None) ->
     return df.sparkSession.read.parquet(path)
 
 
+def by_key_size(df: DataFrame, keys: list[str], work: Callable[[DataFrame, bool], DataFrame],
+                rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``work(rows, whole)`` over all keys of ``df``, each key in one of at most two calls.
+
+    With ``whole`` true the rows are those of keys that fit in one task, already brought together by key; otherwise they
+    are those of keys with more than ``rows_per_task`` rows. ``df`` is stored once in the shared folder. Key
+    columns must not be null.
+    """
+    path = run_folder(df.sparkSession, "keys")
+    df.write.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    sizes = stored.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    is_large = F.col("_rows") > rows_per_task
+    rows, any_large = sizes.agg(F.coalesce(F.sum("_rows"), F.lit(0)), F.coalesce(F.bool_or(is_large), F.lit(False))).first()
+    tasks = rows // rows_per_task + 1
+    if not any_large:
+        return work(stored.repartition(tasks, *keys), True)
+    # At most one large key per full task.
+    large = F.broadcast(sizes.where(is_large).select(*keys))
+    return work(stored.join(large, keys, "left_anti").repartition(tasks, *keys), True).unionByName(
+        work(stored.join(large, keys, "left_semi"), False))
+
+
 def global_running_sum(df: DataFrame, order: list[tuple[str, bool]], values: dict[str, Column],
                        partitions: int | None = None) -> DataFrame:
     """Inclusive running sums of ``values`` over the whole table in ``order``.
@@ -71,7 +102,7 @@ def global_running_sum(df: DataFrame, order: list[tuple[str, bool]], values: dic
     return joined.withColumns({n: _exact_sum(joined, f"_o_{n}", f"_l_{n}") for n in values}).select(*df.columns, *values)
 
 
-def keyed_running_sums(df: DataFrame, keys: list[str], chunk: str, order: list[Column],
+def keyed_running_sums(df: DataFrame, keys: list[str], chunk: str | None, order: list[Column],
                        values: dict[str, Column], key_totals: bool = False,
                        key_attributes: DataFrame | None = None) -> DataFrame:
     """Inclusive running sums of ``values`` per key in ``order``, in two levels.
@@ -84,7 +115,12 @@ def keyed_running_sums(df: DataFrame, keys: list[str], chunk: str, order: list[C
     ``key_attributes`` (one row per key) is joined to the per-chunk offsets,
     not to the rows, so its columns reach every row without another shuffle
     of the full input.
+
+    Without a ``chunk`` each key is scanned whole; ``key_totals`` and ``key_attributes`` need one.
     """
+    if chunk is None:
+        run = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumns({n: F.sum(v).over(run) for n, v in values.items()})
     w_local = (Window.partitionBy(*keys, chunk).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     w_chunk = Window.partitionBy(*keys, chunk)
@@ -116,7 +152,7 @@ def _exact_sum(df: DataFrame, a: str, b: str) -> Column:
     return F.col(a) + F.col(b)
 
 
-def next_payload(df: DataFrame, keys: list[str], chunk: str, order: list[str], payload: str,
+def next_payload(df: DataFrame, keys: list[str], chunk: str | None, order: list[str], payload: str,
                  out: str) -> DataFrame:
     """For each row, ``payload`` of the nearest later row (by ``order`` within its key) that has one.
 
@@ -124,9 +160,12 @@ def next_payload(df: DataFrame, keys: list[str], chunk: str, order: list[str], p
     never decreases along that order. Inside a (key, chunk) the lookup is an
     incremental window over the rows in descending order; across chunks it
     comes from a window over one summary row per (key, chunk), so neither step
-    holds a whole key in one task.
+    holds a whole key in one task. Without a ``chunk`` each key is looked up whole.
     """
     desc = [F.col(c).desc() for c in order]
+    if chunk is None:
+        later_rows = Window.partitionBy(*keys).orderBy(*desc).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.last(payload, ignorenulls=True).over(later_rows))
     w_in = Window.partitionBy(*keys, chunk).orderBy(*desc).rowsBetween(Window.unboundedPreceding, -1)
     local = df.withColumn("_next_here", F.last(payload, ignorenulls=True).over(w_in))
     first = F.min_by(F.col(payload), F.when(F.col(payload).isNotNull(), F.struct(*order)))

@@ -262,6 +262,24 @@ def test_issue_costs_match_a_plain_loop(spark, partitions):
     assert {r["movement_id"]: (r["cost"], r["uncosted_qty"], r["shortage_qty"]) for r in rows} == want
 
 
+@pytest.mark.parametrize("rows_per_task", [1, 20])
+def test_issue_costs_of_keys_too_large_for_a_task(spark, rows_per_task):
+    legs = ledger_jobs.ledger_legs(spark, data_dir("sf0.001"))
+    sizes = [r["count"] for r in legs.groupBy("product_id", "warehouse_id").count().collect()]
+    assert min(sizes) <= rows_per_task < max(sizes)
+    want = simulate_issues([r.asDict() for r in legs.collect()])
+    rows = layers.issue_costs(legs, partitions=50, rows_per_task=rows_per_task).collect()
+    assert len(rows) == len(want)
+    assert {r["movement_id"]: (r["cost"], r["uncosted_qty"], r["shortage_qty"]) for r in rows} == want
+
+
+def test_issue_costs_shuffle_the_legs_once(spark):
+    """Keys that fit in one task stay there from the running sums to the costs."""
+    legs = ledger_jobs.ledger_legs(spark, data_dir("sf0.001"))
+    plan = layers.issue_costs(legs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
 def test_one_huge_quantity_fills_no_range(spark):
     """A receipt, or a stock row, a million times the usual; ranges aim at 100 rows."""
     size = "cast(if(id = 1500, 5000000, 5) as decimal(18,4))"
